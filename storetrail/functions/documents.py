@@ -5,6 +5,10 @@ line or two lines glued together can pass for a record. Here the text is parsed
 of an envelope whose second member can only be reached if the text was exactly one complete value.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +44,7 @@ def parse_untyped_envelope(text: Column | str) -> Column:
 
 
 def opened_members(envelope: Column) -> Column:
-    """The object's members as a map of variants; null unless it is complete and repeats no key."""
+    """The object's members as a map of variants; null if the text was not one complete JSON object."""
     return F.when(F.try_variant_get(envelope, "$.sealed", "boolean"), members(envelope, "$.body"))
 
 
@@ -49,20 +53,29 @@ def members(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "map<string, variant>")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant, as it was written."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+def variant_kind(value: Column) -> Column:
+    """The outermost SQL type of a variant, such as ``OBJECT`` or ``DECIMAL(3,1)``."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(kind: Column) -> Column:
+    """The JSON type that a ``variant_kind`` was written as."""
     return (
-        F.when(value.isNull() | (kind == "VOID"), "null")
+        F.when(kind.isNull() | (kind == "VOID"), "null")
         .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
         .otherwise("number")
     )
 
 
-def whole_number(value: Column) -> Column:
-    """A variant that is a whole number or a string of digits, as a bigint; otherwise null."""
-    text = value.cast("string")
+def whole_number(text: Column, document: Column | str, path: Sequence[str]) -> Column:
+    """A member that is a whole number or a string of digits, as a bigint; otherwise null.
+
+    ``text`` is the member at ``path`` of ``document``, read as a string. That loses its quotes, which
+    matter only for the likes of -1 and 2.0; just for those is the document parsed again.
+    """
+    number = text.try_cast("decimal(38,18)")
+    as_double = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "double")
+    is_unquoted = reduce(getitem, path, F.from_json(document, as_double)).isNotNull()
     return F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint")).when(
-        text.rlike(r"^-?\d+(\.0)?\z") & (F.schema_of_variant(value) != "STRING"),
-        value.try_cast("bigint"),
+        (number % 1 == 0) & is_unquoted, number.try_cast("bigint")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import total
-from storetrail.functions.text import ascii_lower, empty_as_null
+from storetrail.functions.text import ascii_lower, empty_as_null, first_group
 from storetrail.functions.times import MILLISECOND, elapsed
 
 # Operations by effect. The store has a file interface and a blob interface, so most come in pairs.
@@ -15,6 +15,7 @@ COMMITS = ("FlushFile", "PutBlob")
 DELETES = ("DeleteFile", "DeleteBlob")
 STATUS_CHECKS = ("GetPathStatus", "GetBlobProperties")
 
+_SCHEME_AND_HOST = r"^[^/]*//[^/?]*"
 _FOR_EVER = 2**62
 
 
@@ -25,12 +26,12 @@ def caller_host(address: Column | str) -> Column:
 
 def object_path(uri: Column | str) -> Column:
     """What follows the host and precedes any query string, undecoded; null if there is no path."""
-    return empty_as_null(F.regexp_extract(uri, r"^[^/]*//[^/?]*(/[^?]*)", 1))
+    return first_group(uri, _SCHEME_AND_HOST + r"(/[^?]*)")
 
 
 def dataset(path: Column | str) -> Column:
     """The container and first folder of an object path; null for objects outside any folder."""
-    return empty_as_null(F.regexp_extract(path, r"^(/[^/]+/[^/]+)/", 1))
+    return first_group(path, r"^(/[^/]+/[^/]+)/")
 
 
 def client_software(user_agent: Column | str) -> tuple[Column, Column]:
@@ -51,8 +52,8 @@ def has_caller() -> Column:
 
 
 def has_object() -> Column:
-    """The request names an object."""
-    return F.col("object_path").isNotNull()
+    """The request names an object. Testing ``object_path`` for null would extract the path once more."""
+    return F.col("uri").rlike(_SCHEME_AND_HOST + "/")
 
 
 def has_call_id() -> Column:

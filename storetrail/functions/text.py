@@ -21,6 +21,11 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def first_group(text: Column | str, pattern: str) -> Column:
+    """What the first group of ``pattern`` captures in its first match; null without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def has_content(text: Column | str) -> Column:
     """True unless the text is empty or only white space."""
     return F.rlike(text, F.lit(r"\S"))

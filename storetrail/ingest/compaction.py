@@ -1,12 +1,14 @@
 """Merging the many small files that frequent loads leave in a log table."""
 
+from collections.abc import Mapping
 from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import MIB
-from storetrail.operators.joins import join_matching_nulls
+from storetrail.operators.joins import join_groups
 from storetrail.sources.files import escape_glob
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.workspace import checkpoint
@@ -17,12 +19,20 @@ TARGET_BYTES = 128 * MIB
 PARTITIONS_PER_STEP = 500
 
 
-def compact(table: LogTable, target_bytes: int = TARGET_BYTES) -> DataFrame:
+def compact(
+    spark: SparkSession,
+    processed_root: str,
+    table_name: str,
+    *,
+    target_bytes: int = TARGET_BYTES,
+    file_format: str = "parquet",
+) -> DataFrame:
     """Rewrite the partitions with several small files into time-ordered files of about ``target_bytes``.
 
     A file is small below half the target. Other partitions are left alone, and a stop loses no rows.
     Returns each partition's rows, first and last timestamp, and number of files before and after.
     """
+    table = LogTable.open(spark, processed_root, table_name, file_format)
     table.require_batch_table()
     table.recover()
     before = checkpoint(file_statistics(table, target_bytes))
@@ -36,7 +46,7 @@ def compact(table: LogTable, target_bytes: int = TARGET_BYTES) -> DataFrame:
         F.max("timestamp").alias("last_timestamp"),
     )
     for name, files in (("files_before", before), ("files_after", file_statistics(table, target_bytes))):
-        content = join_matching_nulls(content, files.select(*HOUR_COLUMNS, F.col("files").alias(name)), HOUR_COLUMNS)
+        content = join_groups(content, files.select(*HOUR_COLUMNS, F.col("files").alias(name)), HOUR_COLUMNS)
     return content
 
 
@@ -51,12 +61,17 @@ def file_statistics(table: LogTable, target_bytes: int = TARGET_BYTES) -> DataFr
     )
 
 
-def _rewrite(table: LogTable, files_needed: dict[str, int]) -> None:
+def _rewrite(table: LogTable, files_needed: Mapping[str, int]) -> None:
     """Give each new file a task of its own, and deal each partition's rows evenly over its files."""
     *first_tasks, tasks = accumulate(files_needed.values(), initial=0)
-    shares = zip(files_needed, first_tasks, files_needed.values())
-    plan = F.create_map(*(F.lit(part) for name, *share in shares for part in (name, share)))[table.partition_name()]
-    # The draw is stored with the rows' safety copy, so a retried task deals them out the same way.
-    draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), plan[1])
-    rows = table.read_partitions(list(files_needed)).withColumn("_task", (plan[0] + draw).cast("int"))
-    table.replace(rows, spread=lambda copy: copy.repartitionById(tasks, "_task"))
+    shares = pa.table({"_name": list(files_needed), "_first": first_tasks, "_files": list(files_needed.values())})
+
+    def spread(stored: DataFrame) -> DataFrame:
+        # A row's place in its file decides, so a retried task deals the rows out in the same way.
+        drawn = stored.withColumn("_draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        # The broadcast side has at most PARTITIONS_PER_STEP rows.
+        placed = drawn.join(F.broadcast(table.spark.createDataFrame(shares)), table.partition_name() == F.col("_name"))
+        task = (F.col("_first") + F.pmod("_draw", "_files")).cast("int")
+        return placed.select(*stored.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
+
+    table.replace(table.read_partitions(list(files_needed)), spread=spread)

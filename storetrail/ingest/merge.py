@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.ingest.parse import log_rows
-from storetrail.operators.ranking import top_per_group
-from storetrail.sources.log_table import HOUR_COLUMNS, LOG_SCHEMA, LogTable
+from storetrail.operators.filters import where_computed
+from storetrail.operators.ranking import first_per_group
+from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.workspace import brief_snapshot
 
 # What makes one delivery later than another. It is stored with each row, so loads may come in any order.
 VERSION = ("appended_at", "file_path", "line_no")
-_SCHEMA = f"appended_at timestamp, file_path string, line_no bigint, {LOG_SCHEMA}"
+_LINEAGE = "appended_at timestamp, file_path string, line_no bigint"
 _KEY = "correlationId"
 
 
@@ -21,13 +22,14 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str,
     are left out. A revision can change a request's time, so the partition that held it is rewritten
     along with the one that gains it. Merging a load again, or after a stop, gives the same table.
     """
-    table = LogTable(spark, processed_root, table_name, schema=_SCHEMA)
-    delivered = _latest(_identified(log_rows(lines, keep=VERSION)))
-    if not (table.attach() and table.recover().get("merged")):
+    table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    identified = where_computed(log_rows(lines, keep=VERSION), F.col(_KEY).isNotNull())
+    delivered = first_per_group(identified, [_KEY], [F.desc(name) for name in VERSION])
+    if not table.attach():
         table.overwrite(delivered)
-        table.bookmark(merged=True)
         return table
 
+    table.recover()
     # Finding the known requests scans only the table's key and version columns.
     known = table.read().select(_KEY, F.struct(*VERSION).alias("known"), table.partition_name().alias("held_in"))
     is_news = F.col("known").isNull() | (F.struct(*VERSION) > F.col("known"))
@@ -38,12 +40,3 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str,
             kept = table.read_partitions(touched).join(news, _KEY, "left_anti")
             table.replace(kept.unionByName(news.drop("held_in")), touched)
     return table
-
-
-def _identified(rows: DataFrame) -> DataFrame:
-    # A plain filter would be pushed below the parsing and so parse every line twice.
-    return rows.withColumn(_KEY, F.explode(F.when(F.col(_KEY).isNotNull(), F.array(_KEY))))
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return top_per_group(rows, [_KEY], [F.desc(name) for name in VERSION], 1, "_rank").drop("_rank")

@@ -15,22 +15,22 @@ from storetrail.functions.text import has_content
 from storetrail.functions.times import hour_of_day, parse_instant, utc_date
 from storetrail.sources.log_table import LOG_COLUMNS, RECORD_COLUMNS
 
-# The service writes numbers now as numbers and now as text, so they are read as variants.
+# The service writes numbers now as numbers and now as text, so they are read as text and typed afterwards.
 RAW_SCHEMA = """
-    time string, callerIpAddress string, correlationId string, durationMs variant,
+    time string, callerIpAddress string, correlationId string, durationMs string,
     operationName string, operationVersion string,
     properties struct<
         clientRequestId string, conditionsUsed string, downloadRange string, etag string,
-        responseBodySize variant, serverLatencyMs variant, userAgentHeader string,
-        requestBodySize variant>,
-    protocol string, statusCode variant, statusText string, uri string"""
+        requestBodySize string, responseBodySize string, serverLatencyMs string, userAgentHeader string>,
+    protocol string, statusCode string, statusText string, uri string"""
 
-NUMBERS = ("durationMs", "responseBodySize", "serverLatencyMs", "statusCode")
+NUMBERS = ("durationMs", "requestBodySize", "responseBodySize", "serverLatencyMs", "statusCode")
 PROPERTIES = (
     "clientRequestId",
     "conditionsUsed",
     "downloadRange",
     "etag",
+    "requestBodySize",
     "responseBodySize",
     "serverLatencyMs",
     "userAgentHeader",
@@ -61,8 +61,7 @@ def decoded(lines: DataFrame) -> DataFrame:
 
 def unified(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flatten decoded read, write and delete records to the same 17 typed columns."""
-    typed = (whole_number(raw_field(name)) if name in NUMBERS else raw_field(name) for name in RECORD_COLUMNS)
-    return records.select(*keep, *(value.alias(name) for name, value in zip(RECORD_COLUMNS, typed)))
+    return records.select(*keep, *(where_kept(name, typed_field(name)).alias(name) for name in RECORD_COLUMNS))
 
 
 def with_derived_columns(rows: DataFrame) -> DataFrame:
@@ -76,6 +75,19 @@ def with_derived_columns(rows: DataFrame) -> DataFrame:
 
 
 def raw_field(name: str) -> Column:
-    """A field of a decoded record as it was written, or null if its category does not keep it."""
-    value = F.col(f"record.properties.{name}" if name in PROPERTIES else f"record.{name}")
+    """A field of a decoded record, as the text that was written."""
+    return F.col(".".join(["record", *_path(name)]))
+
+
+def typed_field(name: str) -> Column:
+    """A field of a decoded record. A numeric one is null unless it holds a whole number or digits."""
+    return whole_number(raw_field(name), "line_text", _path(name)) if name in NUMBERS else raw_field(name)
+
+
+def where_kept(name: str, value: Column) -> Column:
+    """``value`` in the categories that keep the field ``name``, and null in the others."""
     return F.when(F.col("category").isin(*KEPT_ONLY_IN[name]), value) if name in KEPT_ONLY_IN else value
+
+
+def _path(name: str) -> list[str]:
+    return ["properties", name] if name in PROPERTIES else [name]

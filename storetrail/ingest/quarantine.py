@@ -4,16 +4,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.functions.documents import whole_number
-from storetrail.functions.times import parse_instant
 from storetrail.ingest.load import for_each_share
-from storetrail.ingest.parse import NUMBERS, decoded, raw_field, unified, with_derived_columns
+from storetrail.ingest.parse import NUMBERS, decoded, raw_field, unified, where_kept, with_derived_columns
 from storetrail.sources.files import Location
 from storetrail.sources.layout import Layout, path_fact
-from storetrail.sources.log_table import LogTable, table_name_for
+from storetrail.sources.log_table import LOG_COLUMNS, LogTable, table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import save_table
 from storetrail.workspace import brief_snapshot
@@ -36,15 +34,17 @@ def judged_rows(lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``not_json``, ``bad_time``, ``bad_number`` and ``accepted``.
     Missing or extra fields are no fault, and neither is a bad value that the category drops anyway.
     """
+    numbers = (name for name in LOG_COLUMNS if name in NUMBERS)
+    lost_number = reduce(or_, (F.col(name).isNull() & where_kept(name, raw_field(name)).isNotNull() for name in numbers))
     verdict = (
         F.when(F.col("record").isNull(), "not_json")
-        .when(parse_instant(raw_field("time")).isNull(), "bad_time")
-        .when(reduce(or_, (_is_bad_number(raw_field(name)) for name in NUMBERS)), "bad_number")
+        .when(F.col("timestamp").isNull(), "bad_time")
+        .when(lost_number, "bad_number")
         .otherwise(ACCEPTED)
     )
-    judged = decoded(lines).withColumn("verdict", verdict)
-    judged = judged.withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
-    return with_derived_columns(unified(judged, keep=("file_path", "verdict", "line_text")))
+    rows = with_derived_columns(unified(decoded(lines), keep=("file_path", "category", "line_text", "record")))
+    evidence = F.when(F.col("verdict") != ACCEPTED, F.col("line_text")).alias("line_text")
+    return rows.withColumn("verdict", verdict).select("file_path", "verdict", evidence, *LOG_COLUMNS)
 
 
 def load_validated(
@@ -72,7 +72,3 @@ def load_validated(
 
         shares = verdicts.select(path_fact("file_path", "share_name")).distinct().collect()
         return ValidatedLoad(for_each_share(spark, sorted(name for (name,) in shares), load), quarantine, verdicts)
-
-
-def _is_bad_number(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value) & whole_number(value).isNull()

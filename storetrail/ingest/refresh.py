@@ -1,23 +1,27 @@
 """Incremental loads: bring a log table up to date after log files were added or grew.
 
-A ledger beside the table records each loaded file's size, number of lines and a digest of them. A
-refresh opens only the files whose size differs, and takes only the lines beyond those recorded. Its
-cost therefore follows what is new, and raw files may expire without the table losing their rows.
+Each row keeps the ``file_path`` it came from, and a ledger beside the table records each file's size
+and what it gave to each hour. A refresh opens only the files whose size differs, and exchanges their
+rows only in the hours where those differ. Its cost therefore follows what is new, and raw files may
+expire without the table losing their rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.ingest.load import require_share_outside
 from storetrail.ingest.parse import log_rows
-from storetrail.operators.joins import join_matching_nulls
+from storetrail.operators.joins import join_groups
 from storetrail.sources.files import escape_glob
 from storetrail.sources.layout import Layout
-from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
+from storetrail.sources.log_table import HOUR_COLUMNS, RECORD_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
-from storetrail.workspace import brief_snapshot, cached, checkpoint
+from storetrail.sources.tables import no_rows
+from storetrail.workspace import cached, checkpoint
 
-_LEDGER = "file_path string, file_size bigint, line_count bigint, digest bigint"
+_LINEAGE = "file_path string"
+_LEDGER = "file_path string, file_size bigint, partition string, row_count bigint, digest bigint"
+_CONTRIBUTION = ["file_path", "partition", "row_count", "digest"]
 
 
 def refresh_share(
@@ -25,99 +29,90 @@ def refresh_share(
 ) -> list[str]:
     """Add a share's new lines to its table and return the names of the partitions that were written.
 
-    The first call is a full load. Later calls replace the partitions that gain rows, whichever folder
-    the lines were filed in, and write nothing if no file has changed. Rows and ledger are committed
-    together, so a refresh that was stopped can be run again. A file whose loaded lines have changed
-    is an error: log files only grow, and anything else calls for a full load.
+    The first call is a full load. Later calls replace the partitions whose rows change, whichever folder
+    the lines were filed in, and write nothing if no file has changed. A line that was still being written
+    at one refresh is put right by the next. Rows and ledger are committed together, so a refresh that
+    was stopped can be run again.
     """
-    table = LogTable(spark, processed_root, table_name)
+    table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
     require_share_outside(table, raw_root, share)
     table.require_batch_table()
     tree = RawTree(spark, raw_root, layout)
-    ledger_name = table.recover().get("ledger") if table.attach() else None
-    ledger = _read_ledger(table, ledger_name)
-
-    if ledger_name is None:
-        lines = tree.lines(share)
-    else:
-        changed = tree.files(share).join(ledger, ["file_path", "file_size"], "left_anti")
-        # Spark plans any scan from a list of its files, so this list is no larger than that one.
-        paths = [row.file_path for row in changed.select("file_path").collect()]
-        if not paths:
-            return []
-        lines = tree.lines_of(paths)
-
-    # Open files keep growing, so they are read once and everything is derived from that copy.
-    with brief_snapshot(lines.withColumn("row_id", F.monotonically_increasing_id()), "lines") as copy:
-        lines = _mark_new(copy, ledger)
-        # Two ledgers take turns, so the current one stays whole until the next is committed.
-        next_name = "ledger-b" if ledger_name == "ledger-a" else "ledger-a"
-        if ledger_name is None:
-            table.overwrite(log_rows(copy))
-            _write_ledger(table, next_name, ledger, lines)
-            table.bookmark(ledger=next_name)
-            return table.partitions_of(table.read())
-
-        _write_ledger(table, next_name, ledger, lines)
-        with cached(log_rows(lines.where("is_new"))) as added:
-            touched = table.partitions_of(added)
-            table.replace(table.read_partitions(touched).unionByName(added), ledger=next_name)
-        return touched
+    version = table.recover().get("ledger")
+    if version is None:
+        return _load_all(table, tree, share)
+    table.attach()
+    return _load_changes(table, tree, share, version)
 
 
 def refresh_with_report(
     spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str, *, layout: Layout = Layout()
 ) -> DataFrame:
     """Refresh a table and return, per partition, its rows before and after and whether it was rewritten."""
-    table = LogTable(spark, processed_root, table_name)
-    earlier = table.read() if table.attach() else spark.read.load([], schema=table.schema)
-    before = checkpoint(earlier.groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_before")))
+    table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    ledger = _read_ledger(table, table.recover().get("ledger"))
+    before = checkpoint(ledger.groupBy("partition").agg(F.sum("row_count").alias("rows_before")))
     written = refresh_share(spark, raw_root, share, processed_root, table_name, layout=layout)
     after = table.read().groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_after"))
-    return join_matching_nulls(after, before, HOUR_COLUMNS, "left").select(
+    return join_groups(after.withColumn("partition", table.partition_name()), before, ["partition"], "left").select(
         *HOUR_COLUMNS,
         F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
         "rows_after",
-        table.partition_name().isin(written).alias("rewritten"),
+        F.col("partition").isin(written).alias("rewritten"),
     )
 
 
-def _mark_new(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``is_new``: whether a line lies beyond those that the ledger records for its file.
-
-    A large file is read in many splits, within each of which ``row_id`` counts up by one. So a line's
-    place in its file follows from the sizes of the earlier splits, and no lines need sorting.
-    """
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    loaded_here = F.coalesce("line_count", F.lit(0)) - F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    splits = (
-        lines.groupBy("file_path", "block_start")
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
-        .join(ledger, "file_path", "left")
-        .select("file_path", "block_start", (F.col("first_id") + loaded_here).alias("first_new_id"))
+def _load_all(table: LogTable, tree: RawTree, share: str) -> list[str]:
+    # Sizes are listed before the files are read, so a file that grows in between counts as changed next time.
+    files = tree.files(share)
+    table.overwrite(log_rows(tree.lines(share), keep=["file_path"]))
+    _write_ledger(table, 0, files.join(_contributions(table, table.read()), "file_path", "full"))
+    table.bookmark(ledger=0)
+    return _partition_names(_read_ledger(table, 0))
+
+
+def _load_changes(table: LogTable, tree: RawTree, share: str, version: int) -> list[str]:
+    ledger = _read_ledger(table, version)
+    changed = checkpoint(tree.files(share).join(ledger, ["file_path", "file_size"], "left_anti"))
+    # Spark plans any scan from a list of its files, so this list is no larger than that one.
+    paths = [row.file_path for row in changed.collect()]
+    if not paths:
+        return []
+
+    with cached(log_rows(tree.lines_of(paths), keep=["file_path"])) as rows:
+        entries = changed.join(_contributions(table, rows), "file_path", "left")
+        _write_ledger(table, version + 1, ledger.join(changed, "file_path", "left_anti").unionByName(entries))
+        in_either = ledger.unionByName(_read_ledger(table, version + 1)).groupBy(*_CONTRIBUTION).count()
+        touched = _partition_names(in_either.where(F.col("count") == 1))
+        kept = table.read_partitions(touched).join(changed, "file_path", "left_anti")
+        table.replace(kept.unionByName(rows.where(table.partition_name().isin(touched))), touched, ledger=version + 1)
+    return touched
+
+
+def _contributions(table: LogTable, rows: DataFrame) -> DataFrame:
+    """The number and a digest of the rows that each file gives to each partition."""
+    return (
+        rows.groupBy("file_path", *HOUR_COLUMNS)
+        .agg(F.count("*").alias("row_count"), F.sum(F.hash(*RECORD_COLUMNS)).alias("digest"))
+        .withColumn("partition", table.partition_name())
+        .select(*_CONTRIBUTION)
     )
-    return lines.join(splits, ["file_path", "block_start"]).withColumn("is_new", F.expr("row_id >= first_new_id"))
 
 
-def _read_ledger(table: LogTable, name: str | None) -> DataFrame:
-    paths = [escape_glob(f"{table.journal}/{name}")] if name else []
-    return table.spark.read.load(paths, "parquet", _LEDGER)
+def _partition_names(entries: DataFrame) -> list[str]:
+    return sorted(name for (name,) in entries.select("partition").dropna().distinct().collect())
 
 
-def _write_ledger(table: LogTable, name: str, ledger: DataFrame, lines: DataFrame) -> None:
-    """Write the ledger as it will be once ``lines`` are loaded; fail if their old part has changed."""
-    checksum = F.crc32("line_text")
-    entries = lines.groupBy("file_path").agg(
-        F.struct(
-            F.max("file_size").alias("file_size"), F.count("*").alias("line_count"), F.sum(checksum).alias("digest")
-        ).alias("entry"),
-        F.count_if(~F.col("is_new")).alias("old_lines"),
-        F.sum(F.when(~F.col("is_new"), checksum)).alias("old_digest"),
-    )
-    altered = (F.col("old_lines") != F.col("line_count")) | (F.col("old_digest") != F.col("digest"))
-    complaint = F.concat("file_path", F.lit(" was rewritten after it had been loaded; run a full load."))
-    entry = F.when(altered, F.raise_error(complaint)).otherwise(
-        F.coalesce("entry", F.struct("file_size", "line_count", "digest"))
-    )
-    updated = ledger.join(entries, "file_path", "full").select("file_path", entry.alias("entry"))
-    updated.select("file_path", "entry.*").write.parquet(f"{table.journal}/{name}", mode="overwrite")
+def _read_ledger(table: LogTable, version: int | None) -> DataFrame:
+    if version is None:
+        return no_rows(table.spark, _LEDGER)
+    return table.spark.read.schema(_LEDGER).parquet(escape_glob(_ledger_folder(table, version)))
+
+
+def _write_ledger(table: LogTable, version: int, entries: DataFrame) -> None:
+    entries.hint("rebalance").write.parquet(_ledger_folder(table, version), mode="overwrite")
+
+
+def _ledger_folder(table: LogTable, version: int) -> str:
+    # Two folders take turns, so the current ledger stays whole until the next is committed.
+    return f"{table.journal}/ledger-{version % 2}"

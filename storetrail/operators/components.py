@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.operators.joins import join_groups
 from storetrail.workspace import snapshot
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop()
     for leaders in reversed(merges):
         later = components.toDF("component", "_final")
-        components = leaders.join(later, "component", "left").select(
+        components = join_groups(leaders, later, ["component"], "left").select(
             "node", F.coalesce("_final", "component").alias("component")
         )
     return components
@@ -42,4 +43,4 @@ def _priority(node: str, seed: int) -> Column:
 
 def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace the first end of each edge by its leader, and turn the edge around."""
-    return edges.join(leaders.toDF("a", "_leader"), "a").select(F.col("b").alias("a"), F.col("_leader").alias("b"))
+    return join_groups(edges, leaders.toDF("a", "_leader"), ["a"]).select("b", "_leader").toDF("a", "b")

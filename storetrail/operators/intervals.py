@@ -2,47 +2,88 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storetrail.operators.running import Running, running
+from storetrail.functions.numbers import floor_div
+from storetrail.operators.running import TIME_SLICE, Running, running
 
 # Each level of the grid has cells eight times as wide as the level below.
 _BITS_PER_LEVEL = 3
 
 
-def boundaries(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Two rows per interval: ``change`` is +1 ``at`` its start and -1 at its end."""
-    edges = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")),
+def peak_overlaps(intervals: DataFrame, keys: Sequence[str], slice_width: int = TIME_SLICE) -> DataFrame:
+    """For each key and slice in which an interval starts: the earliest start ``at`` which the most are ``open``.
+
+    Each slice is swept by itself. What was open when it began adds the same amount throughout, and
+    follows from one row per earlier slice.
+    """
+    distinct = intervals.groupBy(*keys, "start", "end").agg(F.count("*").alias("copies"))
+    inside = Window.partitionBy("_slice", *keys).orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
+    candidate = F.when(F.col("change") > 0, F.struct("_level", (-F.col("at")).alias("earliness")))
+    slices = (
+        _boundaries(distinct, keys, F.col("copies"))
+        .withColumn("_slice", floor_div(F.col("at"), slice_width))
+        .withColumn("_level", F.sum("change").over(inside))
+        .groupBy("_slice", *keys)
+        .agg(F.sum("change").alias("change"), F.max(candidate).alias("peak"))
+    )
+    return (
+        slices.withColumn("_carried", F.coalesce(F.sum("change").over(_earlier(keys, "_slice")), F.lit(0)))
+        .where(F.col("peak").isNotNull())
+        .select(*keys, (-F.col("peak.earliness")).alias("at"), (F.col("peak._level") + F.col("_carried")).alias("open"))
     )
-    return intervals.select(*keys, F.inline(edges))
 
 
-def open_at_starts(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and distinct start ``at``, with the number of intervals that are ``open`` there."""
-    swept = running(
-        boundaries(intervals, keys),
-        keys,
-        "at",
-        {"open": Running(F.sum, F.col("change"))},
-        [F.max("change").alias("_rises")],
+def coverage(intervals: DataFrame, keys: Sequence[str], slice_width: int) -> DataFrame:
+    """Per key: the number of ``intervals``, their ``total_length``, and the ``covered_length`` of their union.
+
+    Taken in the order of their starts, each interval adds what it reaches beyond all earlier ones. That
+    is done once within the slices where intervals start or end, and once for the whole slices between.
+    """
+    start, end, begin, slice_no = F.col("start"), F.col("end"), F.col("_begin"), F.col("_slice")
+    last_part = F.greatest(start, floor_div(end - 1, slice_width) * slice_width)
+    parts = (
+        intervals.withColumn("_begin", F.explode(F.array_distinct(F.array(start, last_part))))
+        .groupBy(*keys, "_begin")
+        .agg(
+            F.count_if(begin == start).alias("intervals"),
+            F.sum(F.when(begin == start, end - start)).alias("total_length"),
+            F.max(end).alias("end"),
+        )
+        .withColumn("_slice", floor_div(begin, slice_width))
+    )
+    totals = [F.sum(name).alias(name) for name in ("intervals", "total_length")]
+    slices = (
+        parts.withColumn("_reached", F.max(end).over(_earlier(["_slice", *keys], "_begin")))
+        .groupBy("_slice", *keys)
+        .agg(
+            *totals,
+            F.sum(_beyond_reached(begin, F.least(end, (slice_no + 1) * slice_width))).alias("_inside"),
+            floor_div(F.max(end) - 1, slice_width).alias("_end_slice"),
+        )
+    )
+    inside = F.when(slice_no < F.col("_reached"), 0).otherwise(F.col("_inside"))
+    between = _beyond_reached(slice_no + 1, F.col("_end_slice")) * slice_width
+    return (
+        slices.withColumn("_reached", F.max("_end_slice").over(_earlier(keys, "_slice")))
+        .groupBy(*keys)
+        .agg(*totals, F.sum(inside + between).alias("covered_length"))
     )
-    return swept.where(F.col("_rises") > 0).drop("_rises")
 
 
-def flatten(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def flatten(intervals: DataFrame, keys: Sequence[str], slice_width: int = TIME_SLICE) -> DataFrame:
     """Cut each key's overlapping intervals into disjoint ones.
 
     ``open`` counts the original intervals that cover a piece, ``opened`` those that start with it.
     """
     swept = running(
-        boundaries(intervals, keys),
+        _boundaries(intervals, keys, F.lit(1)),
         keys,
         "at",
         {"open": Running(F.sum, F.col("change")), "end": Running(F.min, F.col("at"), ahead=True, strict=True)},
         [F.count_if(F.col("change") > 0).alias("opened")],
+        slice_width,
     )
     return swept.where(F.col("open") > 0).withColumnRenamed("at", "start")
 
@@ -59,11 +100,28 @@ def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     filed = graded.withColumn("_cell", F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))))
     probes = points.join(graded.select(*keys, "_bits").distinct(), list(keys)).withColumn("_cell", _cell(F.col(at)))
     return (
-        probes.join(filed, [*keys, "_bits", "_cell"])
+        probes.join(filed, ["_cell", "_bits", *keys])
         .where((F.col("start") <= F.col(at)) & (F.col(at) < F.col("end")))
         .drop("_bits", "_cell")
     )
 
 
+def _boundaries(intervals: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Two rows per interval: ``change`` is its weight ``at`` its start and the opposite at its end."""
+    edges = F.array(
+        F.struct(F.col("start").alias("at"), weight.alias("change")),
+        F.struct(F.col("end").alias("at"), (-weight).alias("change")),
+    )
+    return intervals.select(*keys, F.inline(edges))
+
+
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _beyond_reached(start: Column, end: Column) -> Column:
+    return F.greatest(end - F.greatest(start, "_reached"), F.lit(0))
+
+
 def _cell(position: Column) -> Column:
     return F.call_function("shiftright", position, F.col("_bits"))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.operators.joins import join_groups
 from storetrail.workspace import snapshot
 
 # The candidates from a basket larger than this are split over several tasks.
@@ -24,9 +25,8 @@ def frequent_itemsets(contents: DataFrame, max_size: int, min_baskets: int = 2)
     if min_baskets < 2 or max_size < 2:
         raise ValueError("A recurring set has at least two items and lies in at least two baskets.")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    contents = snapshot(
-        contents.join(sizes, "basket").select(F.struct("size", "basket").alias("basket"), "item"), "baskets"
-    )
+    sized = join_groups(contents, sizes, ["basket"]).select(F.struct("size", "basket").alias("basket"), "item")
+    contents = snapshot(sized, "baskets")
     occurrences = contents.select(F.array("item").alias("items"), "basket")
     levels = [_recurring(occurrences, min_baskets)]
     for size in range(1, max_size):
@@ -43,7 +43,7 @@ def _recurring(occurrences: DataFrame, min_baskets: int) -> DataFrame:
 def _extend(occurrences: DataFrame, recurring: DataFrame, contents: DataFrame, size: int) -> DataFrame:
     """From where sets of ``size`` items occur, find where the candidates with one more item occur."""
     seeds = (
-        occurrences.join(recurring, "items")
+        join_groups(occurrences, recurring, ["items"])
         .where(F.col("basket") != F.col("largest"))
         .select(
             "basket",

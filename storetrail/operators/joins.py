@@ -1,4 +1,4 @@
-"""Small helpers around equi-joins. Hot join keys are left to adaptive execution, which splits them."""
+"""Equi-joins that hold up when a side grows or a key runs hot."""
 
 from collections.abc import Sequence
 
@@ -13,8 +13,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.offset(max_rows).isEmpty() else rows
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, where null is a value like any other. The keys of ``left`` are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to the one row that ``groups`` has for their ``keys``. As in a grouping, null is a key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate on the same keys does not. Comparing the keys in this way makes Spark shuffle it anew.
+    """
+    renamed = {key: f"_group_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

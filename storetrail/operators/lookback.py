@@ -28,7 +28,7 @@ def over_recent(
     width = _REACHES_PER_SLICE * max(reach, 1)
     home = floor_div(position, width)
     lent = rows.withColumn("_slice", F.explode(F.sequence(home, floor_div(position + reach, width))))
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    window = Window.partitionBy("_slice", *keys).orderBy(*order)
     return lent.withColumns(columns(window)).where(F.col("_slice") == home).drop("_slice")
 
 

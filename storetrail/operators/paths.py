@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.operators.joins import join_groups
 from storetrail.workspace import snapshot
 
 # Shortcuts inside a cycle that nothing feeds double in length for ever; no real path is this long.
@@ -28,7 +29,7 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("fed").alias("in_degree"))
     is_source = F.col("in_degree") == 0
     tails = nodes.select(F.col("node").alias("tail"), is_source.alias("rooted"))
-    routes = edges.join(tails, "tail").withColumn("length", F.lit(1).cast("bigint"))
+    routes = join_groups(edges, tails, ["tail"]).withColumn("length", F.lit(1).cast("bigint"))
 
     for settled_depth in count(1):
         routes = snapshot(_shorten(routes, settled_depth), "routes")
@@ -53,7 +54,7 @@ def _shorten(routes: DataFrame, settled_depth: int) -> DataFrame:
     is_only_way = (F.col("ways") == 1) | (~way["unrooted"] & (way["length"] <= settled_depth))
     moved = F.when(is_only_way, way.withField("length", way["length"] + F.col("length"))).otherwise(route)
     return (
-        routes.join(ways_in.withColumnRenamed("head", "tail"), "tail", "left")
+        join_groups(routes, ways_in.withColumnRenamed("head", "tail"), ["tail"], "left")
         .select("head", moved.alias("route"), (~way["unrooted"]).alias("advanced"))
         .where((F.col("route.tail") != F.col("head")) & (F.col("route.length") <= _LONGEST_PATH))
         .groupBy("head", F.when(F.col("route.unrooted"), F.col("route.tail")))

@@ -1,38 +1,55 @@
-"""Exact quantiles per group, without gathering a group's values in one place."""
+"""Exact quantiles per group, from a histogram instead of a list of the group's values."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrail.operators.running import Running, running
 
-# One task ranks at most this many distinct values of a group.
-_VALUES_PER_SLICE = 2**18
-
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], sums: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    sums: Mapping[str, Column],
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Return one row per key with the additive aggregates in ``sums`` and nearest-rank percentiles.
 
     ``percents`` maps column names to percentages. Of the n non-null whole numbers in ``value``, the
     p-th percentile is the one at position ceil(p * n / 100); it is null if n is 0.
+
+    A task gets one row per distinct value of a key. For values from a narrow range, such as milliseconds
+    up to a timeout, that does not grow with the key's rows. For others give a ``slice_width``, and a task
+    gets no more values than that, at the price of reading ``rows`` twice.
     """
-    counted = F.col(value).isNotNull().cast("bigint")
-    histogram = running(
-        rows,
-        keys,
-        value,
-        {"_up_to": Running(F.sum, counted), "_above": Running(F.sum, counted, ahead=True, strict=True)},
-        [aggregate.alias(name) for name, aggregate in sums.items()],
-        _VALUES_PER_SLICE,
-    )
-    size = F.col("_up_to") + F.coalesce("_above", F.lit(0))
+    partial_sums = [aggregate.alias(name) for name, aggregate in sums.items()]
+    if slice_width is None:
+        histogram = _cumulated(rows, keys, value, partial_sums)
+    else:
+        histogram = _cumulated_in_slices(rows, keys, value, partial_sums, slice_width)
     return histogram.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(
-            F.min(F.when(F.col("_up_to") * 100 >= size * percent, F.col(value))).alias(name)
+            F.min(F.when(F.col("_up_to") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
             for name, percent in percents.items()
         ),
     )
+
+
+def _cumulated(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[Column]) -> DataFrame:
+    up_to = Window.partitionBy(*keys).orderBy(value)
+    whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("_count"), *sums)
+    return histogram.withColumns({"_up_to": F.sum("_count").over(up_to), "_size": F.sum("_count").over(whole)})
+
+
+def _cumulated_in_slices(
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[Column], slice_width: int
+) -> DataFrame:
+    counted = F.col(value).isNotNull().cast("bigint")
+    counts = {"_up_to": Running(F.sum, counted), "_above": Running(F.sum, counted, ahead=True, strict=True)}
+    histogram = running(rows, keys, value, counts, sums, slice_width)
+    return histogram.withColumn("_size", F.col("_up_to") + F.coalesce("_above", F.lit(0)))

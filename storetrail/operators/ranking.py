@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +25,33 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep each key's first row. Each task sends only its own first, so a hot key is harmless."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, lanes: int = 1024) -> DataFrame:
+    """Keep all rows and mark each key's first one in the column ``flag``. No two may tie in ``order``.
+
+    A key's rows are dealt to ``lanes``, and only the first of each lane goes on to meet the others.
+    """
+    leads_lane = F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy(*order)) == 1
+    return (
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*order), F.lit(lanes)))
+        .withColumn("_lane", F.when(~leads_lane, F.col("_lane")))
+        .withColumn(flag, leads_lane & F.col("_lane").isNull())
+        .drop("_lane")
+    )
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Number all rows from 1 in ``order``, without gaps, in the column ``number``."""
-    placed = _in_blocks(rows, order).withColumn("_block", F.shiftright("_place", _ROW_BITS))
+    placed = _in_blocks(rows, order).withColumn("_block", F.shiftright("_place", _ROW_BITS).cast("int"))
     # One row per shuffle partition, whatever the size of the data.
     sizes = dict(placed.groupBy("_block").count().collect())
-    shifts, before = [], 0
-    for block in range(max(sizes, default=0) + 1):
-        shifts.append(before + 1 - (block << _ROW_BITS))
-        before += sizes.get(block, 0)
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_block").cast("int")]
-    return placed.select((F.col("_place") + shift).alias(number), *rows.columns)
+    rows_before = np.cumsum([0, *(sizes.get(block, 0) for block in range(max(sizes, default=0)))], dtype=np.int64)
+    within_block = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    return placed.select((F.lit(rows_before)[F.col("_block")] + within_block + 1).alias(number), *rows.columns)
 
 
 def ranked_by_weight(rows: DataFrame, keys: Sequence[str], weight: str, ties: Sequence[Column | str]) -> DataFrame:

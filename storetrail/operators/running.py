@@ -59,16 +59,6 @@ def running_over_unique(
     return _accumulate(steps, rows, keys, position, columns, slice_width)
 
 
-def latest_time(condition: Column, time: str) -> Running:
-    """The latest time, at or before a row's own, at which ``condition`` held: an as-of lookup."""
-    return Running(F.max, F.when(condition, F.col(time)))
-
-
-def next_time(condition: Column, time: str, strict: bool = False) -> Running:
-    """The earliest time, at or (if ``strict``, only) after a row's own, at which ``condition`` holds."""
-    return Running(F.min, F.when(condition, F.col(time)), ahead=True, strict=strict)
-
-
 def _partials(columns: Mapping[str, Running]) -> list[Column]:
     return [spec.combine(spec.value).alias(name) for name, spec in columns.items()]
 
@@ -87,7 +77,7 @@ def _accumulate(
         for name, spec in columns.items()
     }
     inside = {
-        name: spec.combine(name).over(_frame([*keys, "_slice"], ["_own"], position, spec.ahead, spec.strict))
+        name: spec.combine(name).over(_frame(["_slice", *keys], ["_own"], position, spec.ahead, spec.strict))
         for name, spec in columns.items()
     }
     carried = (

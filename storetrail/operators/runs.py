@@ -1,29 +1,44 @@
-"""Cutting each key's ordered rows into runs."""
+"""Cutting each key's history into runs, and aggregating each run.
 
-from collections.abc import Mapping, Sequence
+No operator here sorts a whole key in one task. Runs are first found within slices of time. Only the
+pieces at the two ends of a slice can belong to a longer run, so only those meet the other slices of
+their key. The pieces in between pass through that step in a ``_lane`` of their own.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storetrail.functions.times import elapsed, periods_since
 from storetrail.operators.running import TIME_SLICE
 
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+class Measure(NamedTuple):
+    """``combine`` (``F.sum``, ``F.min`` or ``F.max``) of an aggregate over the rows of each instant."""
+
+    combine: Callable[[Column | str], Column]
+    per_instant: Column
+
 
 def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int, sums: Mapping[str, Column]) -> DataFrame:
     """Return one row per stretch of a key's rows in which no pause is longer than ``gap``.
 
     It has ``started_at``, ``ended_at`` and the additive aggregates in ``sums``. No session can break
-    inside a cell of time as wide as the gap, so rows are first reduced to one per cell.
+    inside a slice as wide as the gap, so each slice is a single piece and needs no sorting.
     """
-    cells = rows.groupBy(*keys, periods_since(time, gap).alias("_cell")).agg(
+    pieces = rows.groupBy(*keys, periods_since(time, gap).alias("_slice")).agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         *(value.alias(name) for name, value in sums.items()),
     )
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
+    across = Window.partitionBy(*keys).orderBy("_slice")
     return (
-        cells.withColumn("_pause", elapsed(F.lag("ended_at").over(in_order), "started_at"))
-        .withColumn("_session", F.count_if(F.col("_pause") > gap).over(in_order))
+        pieces.withColumn("_pause", elapsed(F.lag("ended_at").over(across), "started_at"))
+        .withColumn("_session", F.count_if(F.col("_pause") > gap).over(across))
         .groupBy(*keys, "_session")
         .agg(
             F.min("started_at").alias("started_at"),
@@ -34,50 +49,92 @@ def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: int, sums: Ma
     )
 
 
-def adjoining_runs(
-    ranges: DataFrame, keys: Sequence[str], time: str, start: str, end: str, slice_width: int = TIME_SLICE
+def segments(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_border: Column,
+    measures: Mapping[str, Measure],
+    *,
+    closing: bool = False,
+    slice_width: int = TIME_SLICE,
 ) -> DataFrame:
-    """Return one row per run of distinct ranges, in time order, that each start right after the last.
+    """Cut each key's rows at the instants where ``is_border`` holds, and return the ``measures`` of each part.
 
-    It has ``run_no`` (from 1 within the key), ``started_at``, ``ended_at``, ``start``, ``end`` and
-    ``members``. Runs are found within slices of time; one row per slice then tells how the slice's own
-    run numbers map to the key's, which also joins the runs that cross a border.
+    ``border`` is the instant that opens the segment or, with ``closing``, the one that ends it; all rows
+    of that instant belong to the segment. It is null for the rows before the first or after the last one.
     """
-    sliced = [*keys, "_slice"]
-    inside = Window.partitionBy(*sliced).orderBy(time, start, end)
+    nearest, direction = (F.min, F.desc) if closing else (F.max, F.asc)
+    combined = [measure.combine(name).alias(name) for name, measure in measures.items()]
+
+    instants = rows.groupBy(*keys, time).agg(
+        F.max(F.when(is_border, F.col(time))).alias("border"),
+        *(measure.per_instant.alias(name) for name, measure in measures.items()),
+    )
+    inside = Window.partitionBy("_slice", *keys).orderBy(direction(time))
+    borders = {"border": nearest("border").over(inside), "_last": nearest("border").over(inside.rowsBetween(*_WHOLE))}
     pieces = (
-        ranges.select(*keys, time, start, end)
+        instants.withColumn("_slice", periods_since(time, slice_width))
+        .withColumns(borders)
+        .groupBy("_slice", *keys, "border", F.when(F.col("border") != F.col("_last"), F.col("_slice")).alias("_lane"))
+        .agg(*combined)
+    )
+    across = Window.partitionBy(*keys, "_lane").orderBy(direction("_slice"), F.col("border").isNotNull())
+    return (
+        pieces.withColumn("border", F.coalesce("border", nearest("border").over(across)))
+        .groupBy(*keys, "_lane", "border")
+        .agg(*combined)
+        .drop("_lane")
+    )
+
+
+def adjoining_runs(ranges: DataFrame, keys: Sequence[str], time: str, slice_width: int = TIME_SLICE) -> DataFrame:
+    """Return one row per run of distinct ranges, in time order, that each begin right after the one before.
+
+    A range reaches from ``first`` to ``last``, and so does a run. It also has ``run_no`` (from 1 within
+    the key), ``started_at``, ``ended_at`` and its number of ``members``.
+    """
+    piece, lane = F.col("_piece"), F.col("_lane")
+    inside = Window.partitionBy("_slice", *keys).orderBy(time, "first", "last")
+    opened = F.count_if("_opens")
+    pieces = (
+        ranges.select(*keys, time, "first", "last")
         .distinct()
         .withColumn("_slice", periods_since(time, slice_width))
-        .withColumn("_opens", ~F.col(start).eqNullSafe(F.lag(end).over(inside) + 1))
-        .withColumn("_piece", F.count_if("_opens").over(inside))
-        .groupBy(*sliced, "_piece")
-        .agg(*_run_bounds(time, time, start, end), F.count("*").alias("members"))
+        .withColumn("_opens", _opens_run(inside))
+        .withColumns({"_piece": opened.over(inside), "_pieces": opened.over(inside.rowsBetween(*_WHOLE))})
+        .withColumn("_lane", F.when((piece > 1) & (piece < F.col("_pieces")), F.col("_slice")))
+        .groupBy("_slice", *keys, "_piece", "_lane")
+        .agg(*_run_bounds(time, time), F.count("*").alias("members"))
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    shifts = (
-        pieces.groupBy(*sliced)
+
+    # The outer pieces get their final numbers here. A slice's last piece counts for those between too.
+    across = Window.partitionBy(*keys, "_lane").orderBy("_slice", "_piece")
+    new_runs = F.when(piece == 1, _opens_run(across).cast("int")).otherwise(piece - 1)
+    runs = (
+        pieces.withColumn("run_no", F.when(lane.isNull(), F.sum(new_runs).over(across)).otherwise(piece))
+        .groupBy(*keys, "_lane", "run_no")
         .agg(
-            F.count("*").alias("_pieces"),
-            F.min_by(start, "_piece").alias(start),
-            F.max_by(end, "_piece").alias(end),
+            *_run_bounds("started_at", "ended_at"),
+            F.sum("members").alias("members"),
+            F.min("_slice").alias("_slice"),
+            F.min_by("_piece", "_slice").alias("_piece"),
         )
-        .withColumn("_joined", F.col(start).eqNullSafe(F.lag(end).over(across) + 1).cast("int"))
-        .withColumn("_shift", F.sum(F.col("_pieces") - F.col("_joined")).over(across) - F.col("_pieces"))
-        .where(F.col("_shift") != 0)
-        .select(*sliced, "_shift")
-    )
-    return (
-        pieces.join(shifts, sliced, "left")
-        .groupBy(*keys, (F.col("_piece") + F.coalesce("_shift", F.lit(0))).alias("run_no"))
-        .agg(*_run_bounds("started_at", "ended_at", start, end), F.sum("members").alias("members"))
     )
 
+    # The inner pieces are numbered on from the outer ones of their slice.
+    shift = F.max(F.when(lane.isNull(), F.col("run_no") - piece)).over(Window.partitionBy("_slice", *keys))
+    return runs.withColumn("run_no", piece + shift).drop("_slice", "_piece", "_lane")
+
+
+def _opens_run(in_order: WindowSpec) -> Column:
+    return ~F.col("first").eqNullSafe(F.lag("last").over(in_order) + 1)
+
 
-def _run_bounds(first_time: str, last_time: str, start: str, end: str) -> list[Column]:
+def _run_bounds(start_time: str, end_time: str) -> list[Column]:
     return [
-        F.min(first_time).alias("started_at"),
-        F.max(last_time).alias("ended_at"),
-        F.min(start).alias(start),
-        F.max(end).alias(end),
+        F.min(start_time).alias("started_at"),
+        F.max(end_time).alias("ended_at"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     ]

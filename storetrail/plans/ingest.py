@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.functions.times import Instant, instant
-from storetrail.ingest import load, lookups, merge, quarantine
+from storetrail.ingest import load, lookups, merge, quarantine, records
 from storetrail.ingest.parse import log_rows
 from storetrail.plans.defaults import SHARE
-from storetrail.plans.output import output
-from storetrail.sources.archive import read_archive, restored_copy, whole_file_path
+from storetrail.plans.output import output, output_folder
+from storetrail.sources.archive import read_archive, restored_tree, whole_file_path
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable
 
 
 def ingest_share_logs(spark: SparkSession, data_dir: str, share: str = SHARE, out_dir: str | None = None) -> DataFrame:
     """Load one share's files into an hour-partitioned catalog table."""
-    raw_root = restored_copy(read_archive(spark, data_dir, share))
-    return load.load_share(spark, raw_root, share, *output(spark, out_dir, "logs")).read()
+    with restored_tree(read_archive(spark, data_dir, share)) as raw_root:
+        return load.load_share(spark, raw_root, share, *output(spark, out_dir, "logs")).read()
 
 
 def ingest_all_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every share into a table of its own."""
-    raw_root = restored_copy(read_archive(spark, data_dir))
-    return load.rows_by_share(spark, load.load_all_shares(spark, raw_root, *output(spark, out_dir, "logs")))
+    with restored_tree(read_archive(spark, data_dir)) as raw_root:
+        return load.rows_by_share(spark, load.load_all_shares(spark, raw_root, *output(spark, out_dir, "logs")))
 
 
 def ingest_hour_range(
@@ -37,15 +37,15 @@ def ingest_hour_range(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Backfill a table from the folders of some categories and hours only."""
-    raw_root = restored_copy(read_archive(spark, data_dir, share))
     target = output(spark, out_dir, "backfill")
-    return load.load_share(spark, raw_root, share, *target, categories=categories, hours=(start, end)).read()
+    with restored_tree(read_archive(spark, data_dir, share)) as raw_root:
+        return load.load_share(spark, raw_root, share, *target, categories=categories, hours=(start, end)).read()
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all shares, setting bad lines aside, and count each file's lines by verdict."""
-    raw_root = restored_copy(read_archive(spark, data_dir))
-    verdicts = quarantine.load_validated(spark, raw_root, *output(spark, out_dir, "validated")).verdicts
+    with restored_tree(read_archive(spark, data_dir)) as raw_root:
+        verdicts = quarantine.load_validated(spark, raw_root, *output(spark, out_dir, "validated")).verdicts
     return verdicts.groupBy(whole_file_path("file_path").alias("file_path"), "verdict").agg(
         F.sum("line_count").alias("line_count")
     )
@@ -66,6 +66,12 @@ def merge_redelivered_requests(
     return table.read().select(*LOG_COLUMNS)
 
 
+def decode_access_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw lines of all shares into access records, in a new data folder that the reports can read."""
+    saved = records.save_access_records(read_archive(spark, data_dir), output_folder(spark, out_dir, "decoded"))
+    return saved.select("*", "properties.*").drop("properties")
+
+
 def preview_log(spark: SparkSession, data_dir: str, share: str = SHARE, count: int = 1000) -> DataFrame:
     """Show a share's first log rows in time order, without writing anything."""
     return lookups.earliest_rows(log_rows(read_archive(spark, data_dir, share)), count)

@@ -4,15 +4,16 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from storetrail.workspace import new_folder
+from storetrail.workspace import scratch_folder
 
 
 def output(spark: SparkSession, out_dir: str | None, label: str) -> tuple[str, str]:
     """Return the folder to write to, and a table name that runs into other folders will not take."""
-    folder = out_dir or new_folder(spark, label)
+    folder = out_dir or scratch_folder(spark, label).path
     return folder, f"{label}_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """Return a subfolder for output that has no catalog entry."""
-    return f"{out_dir or new_folder(spark, label)}/{label}"
+    folder, _ = output(spark, out_dir, label)
+    return f"{folder}/{label}"

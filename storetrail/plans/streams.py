@@ -8,14 +8,15 @@ from storetrail.functions.numbers import GIB
 from storetrail.functions.times import Instant
 from storetrail.plans.defaults import SHARE
 from storetrail.plans.output import output, output_folder
-from storetrail.sources.archive import read_archive, restored_copy
+from storetrail.sources.archive import read_archive, restored_tree
 from storetrail.sources.files import Location
 from storetrail.sources.tables import read_table
-from storetrail.streaming.feed import FeedJob, replay
+from storetrail.streaming.feed import FeedJob
 from storetrail.streaming.hourly_traffic import HourlyTraffic
 from storetrail.streaming.log_files import stream_closed_hours
 from storetrail.streaming.object_state import ObjectState
 from storetrail.streaming.read_budget import ReadBudget
+from storetrail.streaming.replay import replay
 from storetrail.streaming.retry_recovery import RetryRecovery
 from storetrail.streaming.throttle_alerts import ThrottleAlerts
 from storetrail.streaming.unique_requests import UniqueRequests
@@ -32,10 +33,11 @@ def stream_ingest_logs(
 ) -> DataFrame:
     """Stream a share's files into a table: the hours closed at each of ``run_times``, then the rest."""
     folder, name = output(spark, out_dir, "streamed_logs")
-    _require_unused(spark, f"{folder}/{name}")
-    raw_root = restored_copy(read_archive(spark, data_dir, share))
-    for closed_before in (*run_times, None):
-        table = stream_closed_hours(spark, raw_root, share, folder, name, closed_before)
+    if Location(spark, f"{folder}/{name}").exists():
+        raise FileExistsError(f"A stream has written to {folder} before, and would take the same files as new.")
+    with restored_tree(read_archive(spark, data_dir, share)) as raw_root:
+        for closed_before in (*run_times, None):
+            table = stream_closed_hours(spark, raw_root, share, folder, name, closed_before)
     return table.read()
 
 
@@ -84,12 +86,5 @@ def stream_read_budget(
 
 
 def _replayed(job: FeedJob, data_dir: str, batches: int) -> DataFrame:
-    _require_unused(job.spark, f"{job.folder}/checkpoints")
-    for feed in replay(read_table(job.spark, data_dir, "access_records"), batches):
-        job.catch_up(feed)
+    replay(job, read_table(job.spark, data_dir, "access_records"), batches)
     return job.result()
-
-
-def _require_unused(spark: SparkSession, folder: str) -> None:
-    if Location(spark, folder).exists():
-        raise FileExistsError(f"{folder} is left from an earlier run, which would take the same history as new.")

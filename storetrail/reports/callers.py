@@ -14,6 +14,7 @@ from storetrail.functions.requests import (
     succeeded,
 )
 from storetrail.functions.times import MINUTE
+from storetrail.operators.joins import join_groups
 from storetrail.operators.lookback import over_recent
 from storetrail.operators.quantiles import exact_percentiles
 from storetrail.operators.ranking import top_per_group
@@ -123,5 +124,5 @@ def operation_transitions(requests: DataFrame, reach: int = MINUTE) -> DataFrame
 def _with_request_share(groups: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each group's share of its account's ``requests``. A join, as an account may have countless groups."""
     totals = requests.groupBy("account").agg(F.count("*").alias("account_requests"))
-    shared = groups.join(totals, "account").withColumn("request_share", F.col("requests") / F.col("account_requests"))
-    return shared.drop("account_requests")
+    share = F.col("requests") / F.col("account_requests")
+    return join_groups(groups, totals, ["account"]).withColumn("request_share", share).drop("account_requests")

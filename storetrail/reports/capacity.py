@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storetrail.functions.numbers import heaviest
 from storetrail.functions.requests import has_time, in_flight
 from storetrail.functions.times import HOUR, MINUTE, SECOND, Instant, epoch_micros, periods_since, utc_date, within
-from storetrail.operators.intervals import open_at_starts
+from storetrail.operators.intervals import peak_overlaps
 from storetrail.operators.lookback import over_recent, trailing_sum
 
 
@@ -15,7 +15,8 @@ def peak_request_rate(requests: DataFrame) -> DataFrame:
     instants = requests.where(has_time()).groupBy("account", "request_micros").agg(F.count("*").alias("calls"))
 
     def rates(window: WindowSpec) -> dict[str, Column]:
-        return {"per_second": trailing_sum("calls", window, SECOND), "per_minute": trailing_sum("calls", window, MINUTE)}
+        spans = {"per_second": SECOND, "per_minute": MINUTE}
+        return {name: trailing_sum("calls", window, length) for name, length in spans.items()}
 
     time = F.timestamp_micros("request_micros")
     return (
@@ -35,7 +36,7 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     flights = requests.where(has_time() & (F.col("duration_ms") > 0)).select("account", *in_flight())
     time = F.timestamp_micros("at")
     return (
-        open_at_starts(flights, ["account"])
+        peak_overlaps(flights, ["account"])
         .groupBy("account", utc_date(time).alias("request_date"))
         .agg(F.max("open").alias("peak_in_flight"), heaviest(time, "open").alias("peak_at"))
     )

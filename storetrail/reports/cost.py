@@ -4,17 +4,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import GIB, total
+from storetrail.functions.requests import caller_host
 from storetrail.functions.times import utc_date
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.ranking import ranked_by_weight
-from storetrail.sources.tables import DERIVED_FIELDS, with_derived_fields
+from storetrail.sources.tables import DERIVED_FIELDS
 
 REQUESTS_PER_PRICE = 10_000
 
+_BILLING_FIELDS = (
+    "correlation_id",
+    "request_time",
+    "share_name",
+    "account",
+    "caller_ip_address",
+    "operation_name",
+    "response_body_size",
+)
+
 
 def billable(requests: DataFrame) -> DataFrame:
-    """Each request once: records that differ only in when they arrived are copies."""
-    return with_derived_fields(requests.drop("arrived_at", *DERIVED_FIELDS).distinct())
+    """Each request once, with the fields that bill it: records that differ only in when they arrived are copies.
+
+    The other fields only tell apart records that share an id and a time, so they are shuffled as a digest.
+    """
+    others = [F.col(name) for name in requests.columns if name not in {"arrived_at", *_BILLING_FIELDS, *DERIVED_FIELDS}]
+    # A hash skips nulls, so it is also told where they stand.
+    digest = F.xxhash64(*others, *(column.isNull() for column in others))
+    distinct = requests.select(*_BILLING_FIELDS, digest).distinct()
+    return distinct.select(*_BILLING_FIELDS, caller_host("caller_ip_address").alias("caller_host"))
 
 
 def with_prices(requests: DataFrame, operation_prices: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ Here a dataset is named by its account followed by its container and first folde
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import floor_div
 from storetrail.functions.requests import COMMITS, DOWNLOADS, dataset, has_caller, has_time, is_operation, succeeded
-from storetrail.functions.times import MINUTE, utc_date
+from storetrail.functions.times import MINUTE, periods_since, utc_date
 from storetrail.operators.components import connected_components
+from storetrail.operators.filters import where_computed
 from storetrail.operators.itemsets import frequent_itemsets
+from storetrail.operators.joins import join_groups
 from storetrail.operators.paths import nearest_sources
 from storetrail.workspace import snapshot
 
@@ -34,7 +35,7 @@ def workload_groups(requests: DataFrame) -> DataFrame:
         F.count_if(~is_dataset).alias("group_callers"),
         F.count_if(is_dataset).alias("group_datasets"),
     )
-    return nodes.join(groups, "component").drop("component")
+    return join_groups(nodes, groups, ["component"]).drop("component")
 
 
 def data_flows(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
@@ -48,7 +49,7 @@ def data_flows(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     def cells(operations: tuple[str, ...], name: str, use: str) -> DataFrame:
         return (
             _uses(requests.where(is_operation(*operations) & has_time()))
-            .groupBy("caller_host", floor_div(F.col("request_micros"), within).alias("cell"), F.col("dataset").alias(name))
+            .groupBy("caller_host", periods_since("request_time", within).alias("cell"), F.col("dataset").alias(name))
             .agg(F.min("request_micros").alias(f"first_{use}"), F.max("request_micros").alias(f"last_{use}"))
         )
 
@@ -86,5 +87,5 @@ def datasets_read_together(requests: DataFrame, min_baskets: int = 2) -> DataFra
 
 def _uses(requests: DataFrame) -> DataFrame:
     """The successful requests of known callers within some dataset."""
-    named = requests.where(succeeded() & has_caller()).withColumn("dataset", F.concat("account", dataset("object_path")))
-    return named.where(F.col("dataset").isNotNull())
+    uses = requests.where(succeeded() & has_caller()).withColumn("dataset", F.concat("account", dataset("object_path")))
+    return where_computed(uses, F.col("dataset").isNotNull())

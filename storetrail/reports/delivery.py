@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.functions.documents import json_type, members, opened_members, parse_untyped_envelope
+from storetrail.functions.documents import json_type, members, opened_members, parse_untyped_envelope, variant_kind
 from storetrail.functions.numbers import floor_div
 from storetrail.functions.requests import delivery_lag, has_time
 from storetrail.functions.times import HOUR, MINUTE, SECOND, Instant, epoch_micros, periods_since, utc_date
+from storetrail.operators.filters import where_computed
+from storetrail.operators.joins import join_groups
+from storetrail.session import overridden
 from storetrail.sources.layout import Layout, folder_hour, path_fact, path_facts
 from storetrail.workspace import checkpoint
 
@@ -31,10 +34,10 @@ def missing_log_hours(files: DataFrame, start: Instant, hours: int, layout: Layo
     """
     keys = ("share_name", "account", "category")
     hour_no = periods_since(folder_hour("file_path"), HOUR, start)
+    # Spark would drop a plain distinct below a set aggregate, and then parse the path of every line.
+    paths = files.groupBy("file_path").count()
     present = (
-        files.select("file_path")
-        .distinct()
-        .where(layout.fits("file_path"))
+        where_computed(paths, (F.col("count") > 0) & layout.fits("file_path"))
         .groupBy(*(path_fact("file_path", key).alias(key) for key in keys))
         .agg(F.sort_array(F.collect_set(F.when(hour_no.between(0, hours - 1), hour_no))).alias("hours"))
     )
@@ -60,46 +63,24 @@ def raw_schema_report(lines: DataFrame) -> DataFrame:
 
     It takes the place of schema inference: loads use a fixed schema, and this shows drift against it.
     """
-    objects = (
-        lines.select("category", "file_path", parse_untyped_envelope("line_text").alias("envelope"))
-        .select("category", folder_hour("file_path").alias("hour"), F.explode(F.array(opened_members(F.col("envelope")))))
-        .where(F.col("col").isNotNull())
-    )
-    top = objects.select("category", "hour", F.posexplode_outer("col").alias("place", "name", "value"))
-    top = top.withColumn("json_type", json_type(F.col("value")))
-    inner = F.when(F.col("json_type") == "object", members(F.col("value")))
-    pairs = top.select("*", F.posexplode_outer(inner).alias("inner_place", "inner_name", "inner_value"))
-
-    # A member that is an object has a row for each of its own members; the first stands for the object.
-    is_member, is_line = F.coalesce("inner_place", F.lit(0)) == 0, F.coalesce("place", F.lit(0)) == 0
-    counted = checkpoint(
-        pairs.groupBy("category", "name", "json_type", "inner_name", json_type(F.col("inner_value")).alias("inner_type")).agg(
-            F.count("*").alias("inner_lines"),
-            F.count_if(is_member).alias("lines"),
-            F.count_if(is_member & is_line).alias("opened_lines"),
-            F.min("hour").alias("hour"),
-        )
-    )
-    fields = F.stack(
-        F.lit(2),
-        *("name", "json_type", "lines"),
-        *(F.concat("name", F.lit("."), "inner_name"), "inner_type", "inner_lines"),
-    )
-    totals = counted.groupBy("category").agg(F.sum("opened_lines").alias("category_lines"))
-    return (
-        counted.select("category", "hour", fields.alias("field_name", "json_type", "lines"))
+    with overridden(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counted = checkpoint(_member_counts(lines))
+    outer = ("name", "kind", "lines")
+    inner = (F.concat("name", F.lit("."), "inner_name"), "inner_kind", "inner_lines")
+    fields = (
+        counted.select("category", "hour", F.stack(F.lit(2), *outer, *inner).alias("field_name", "kind", "lines"))
         .where(F.col("field_name").isNotNull())
-        .groupBy("category", "field_name", "json_type")
+        .groupBy("category", "field_name", json_type(F.col("kind")).alias("json_type"))
         .agg(F.sum("lines").alias("line_count"), F.min("hour").alias("first_folder_hour"))
-        .join(totals, "category")
-        .select(
-            "category",
-            "field_name",
-            "json_type",
-            "line_count",
-            (F.col("line_count") / F.col("category_lines")).alias("line_share"),
-            "first_folder_hour",
-        )
+    )
+    totals = counted.groupBy("category").agg(F.sum("lines_begun").alias("category_lines"))
+    return join_groups(fields, totals, ["category"]).select(
+        "category",
+        "field_name",
+        "json_type",
+        "line_count",
+        (F.col("line_count") / F.col("category_lines")).alias("line_share"),
+        "first_folder_hour",
     )
 
 
@@ -129,3 +110,29 @@ def delivery_health(requests: DataFrame, late_after: int = 15 * MINUTE) -> DataF
         "late",
         "max_lag_seconds",
     )
+
+
+def _member_counts(lines: DataFrame) -> DataFrame:
+    """Count the JSON objects among the lines by member and, if that is an object too, by its own members.
+
+    Such a member has a row for each of its own, of which the first counts for it in ``lines``. Likewise
+    a line's first member counts for the line in ``lines_begun``. So one parse yields all three counts.
+    """
+    parsed = lines.withColumn("members", parse_untyped_envelope("line_text"))
+    parsed = parsed.withColumn("members", opened_members(F.col("members")))
+    is_first_inner, is_first = (F.coalesce(name, F.lit(0)) == 0 for name in ("inner_place", "place"))
+    return (
+        where_computed(parsed, F.col("members").isNotNull())
+        .select("category", folder_hour("file_path").alias("hour"), "members")
+        .select("category", "hour", F.posexplode_outer("members").alias("place", "name", "value"))
+        .withColumn("members", members(F.col("value")))
+        .withColumn("kind", F.when(F.col("members").isNotNull(), "OBJECT").otherwise(variant_kind(F.col("value"))))
+        .select("*", F.posexplode_outer("members").alias("inner_place", "inner_name", "inner_value"))
+        .groupBy("category", "name", "kind", "inner_name", variant_kind(F.col("inner_value")).alias("inner_kind"))
+        .agg(
+            F.count("*").alias("inner_lines"),
+            F.count_if(is_first_inner).alias("lines"),
+            F.count_if(is_first_inner & is_first).alias("lines_begun"),
+            F.min("hour").alias("hour"),
+        )
+    )

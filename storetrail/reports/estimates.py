@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.requests import has_object, has_time
 from storetrail.functions.times import utc_date
-from storetrail.operators.joins import join_matching_nulls
+from storetrail.operators.joins import join_groups
 from storetrail.operators.ranking import top_per_group
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8 %.
@@ -87,8 +87,10 @@ def sample_requests(requests: DataFrame, per_stratum: int = 50, seed: int = 0) -
         .groupBy(*stratum, "correlation_id")
         .agg(F.min("request_time").alias("request_time"))
     )
-    sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    # Counted through ``request_time`` so that both uses need the same columns and share one shuffle.
+    size = F.count("request_time") + F.count_if(~has_time())
+    sizes = members.groupBy(*stratum).agg(size.alias("stratum_size"))
     draw = F.xxhash64(F.lit(seed), *stratum, "correlation_id")
     drawn = top_per_group(members, stratum, [draw, "correlation_id"], per_stratum, "_rank").drop("_rank")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return join_matching_nulls(drawn, sizes, stratum).withColumn("weight", weight)
+    return join_groups(drawn, sizes, stratum).withColumn("weight", weight)

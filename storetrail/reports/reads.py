@@ -7,9 +7,11 @@ from storetrail.functions.numbers import MIB, total
 from storetrail.functions.requests import downloaded, has_caller, has_object, has_time, in_category, succeeded
 from storetrail.functions.text import ascii_lower
 from storetrail.functions.times import MINUTE
+from storetrail.operators.filters import where_computed
+from storetrail.operators.intervals import coverage
+from storetrail.operators.joins import join_groups
 from storetrail.operators.lookback import over_recent
-from storetrail.operators.running import Running, next_time, running
-from storetrail.operators.runs import adjoining_runs
+from storetrail.operators.runs import Measure, adjoining_runs, segments
 
 
 def range_size_histogram(requests: DataFrame) -> DataFrame:
@@ -28,32 +30,20 @@ def range_size_histogram(requests: DataFrame) -> DataFrame:
 
 def contiguous_read_runs(requests: DataFrame) -> DataFrame:
     """The runs in which a caller reads an object range after adjoining range; one request could replace each."""
-    keys = ("account", "object_path", "caller_host")
-    reads = requests.where(_is_range_read() & has_caller() & has_time())
-    runs = adjoining_runs(reads, keys, "request_time", "range_start", "range_end")
-    return runs.withColumnsRenamed({"range_start": "first_byte", "range_end": "last_byte", "members": "reads"})
+    reads = _range_reads(requests.where(has_caller() & has_time()))
+    ranges = reads.withColumnsRenamed({"range_start": "first", "range_end": "last"})
+    runs = adjoining_runs(ranges, ("account", "object_path", "caller_host"), "request_time")
+    return runs.withColumnsRenamed({"first": "first_byte", "last": "last_byte", "members": "reads"})
 
 
 def read_amplification(requests: DataFrame) -> DataFrame:
-    """Per object version, the bytes requested in ranges against the distinct bytes that they cover.
-
-    Going through the ranges by their start, each adds what it reaches beyond all earlier ones.
-    """
-    keys = ("account", "object_path", "etag")
-    starts = running(
-        requests.where(_is_range_read()),
-        keys,
-        "range_start",
-        {"covered_to": Running(F.max, F.col("range_end"), strict=True)},
-        [F.count("*").alias("reads"), F.sum("range_bytes").alias("bytes"), F.max("range_end").alias("reaches")],
-        slice_width=4 * MIB,
-    )
-    new_bytes = F.greatest(F.col("reaches") - F.greatest(F.col("range_start") - 1, "covered_to"), F.lit(0))
-    return starts.groupBy(*keys).agg(
-        F.sum("reads").alias("reads"),
-        F.sum("bytes").alias("requested_bytes"),
-        F.sum(new_bytes).alias("distinct_bytes"),
-        (F.sum("bytes") / F.sum(new_bytes)).alias("amplification"),
+    """Per object version, the bytes requested in ranges against the distinct bytes that they cover."""
+    ranges = _range_reads(requests).withColumns({"start": F.col("range_start"), "end": F.col("range_end") + 1})
+    names = {"intervals": "reads", "total_length": "requested_bytes", "covered_length": "distinct_bytes"}
+    return (
+        coverage(ranges, ("account", "object_path", "etag"), slice_width=4 * MIB)
+        .withColumnsRenamed(names)
+        .withColumn("amplification", F.col("requested_bytes") / F.col("distinct_bytes"))
     )
 
 
@@ -83,28 +73,23 @@ def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE) -> DataFram
 def missing_path_polling(requests: DataFrame, min_misses: int = 5) -> DataFrame:
     """The streaks in which a caller keeps asking for a path that is not there, and when it then was.
 
-    The misses of one streak are exactly those that have the same next hit.
+    Most lookups are hits on paths that were never missed, so those are dropped before anything is sorted.
     """
     keys = ("account", "caller_host", "object_path")
     missed = F.col("status_code") == 404
     lookups = requests.where(in_category("read") & (missed | succeeded()) & has_caller() & has_time() & has_object())
-    instants = running(
-        lookups,
-        keys,
-        "request_micros",
-        {"found_at": next_time(succeeded(), "request_time")},
-        [F.bool_or(missed).alias("missed")],
-    )
+    polled = lookups.where(missed).groupBy(*keys).count().where(F.col("count") >= min_misses)
+    miss_time = F.max(F.when(missed, F.col("request_time")))
+    measures = {
+        "first_miss_at": Measure(F.min, miss_time),
+        "last_miss_at": Measure(F.max, miss_time),
+        "misses": Measure(F.sum, F.bool_or(missed).cast("int")),
+    }
+    suspects = join_groups(lookups, polled, keys, "left_semi")
     return (
-        instants.where("missed")
-        .groupBy(*keys, "found_at")
-        .agg(
-            F.timestamp_micros(F.min("request_micros")).alias("first_miss_at"),
-            F.timestamp_micros(F.max("request_micros")).alias("last_miss_at"),
-            F.count("*").alias("misses"),
-        )
+        segments(suspects, keys, "request_time", succeeded(), measures, closing=True)
         .where(F.col("misses") >= min_misses)
-        .select(*keys, "first_miss_at", "last_miss_at", "misses", "found_at")
+        .select(*keys, *measures, F.col("border").alias("found_at"))
     )
 
 
@@ -126,6 +111,7 @@ def conditional_request_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
-def _is_range_read() -> Column:
-    ranged = F.col("download_range").isNotNull() & F.col("range_bytes").isNotNull()
-    return in_category("read") & succeeded() & ranged & has_object()
+def _range_reads(requests: DataFrame) -> DataFrame:
+    """The successful reads of a usable byte range."""
+    reads = requests.where(in_category("read") & succeeded() & F.col("download_range").isNotNull())
+    return where_computed(reads, F.col("range_bytes").isNotNull() & F.col("object_path").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storetrail.functions.numbers import heaviest
 from storetrail.functions.requests import failed, has_call_id, has_caller, has_time, throttled
 from storetrail.functions.times import MINUTE, periods_since
-from storetrail.operators.joins import join_matching_nulls
+from storetrail.operators.joins import join_groups
 
 
 def error_breakdown(requests: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def error_breakdown(requests: DataFrame) -> DataFrame:
         )
     )
     totals = requests.groupBy(*operation).agg(F.count("*").alias("operation_requests"))
-    return join_matching_nulls(errors, totals, operation).select(
+    return join_groups(errors, totals, operation).select(
         *operation,
         "status_code",
         "status_text",

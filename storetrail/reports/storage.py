@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import GIB, MIB, total
+from storetrail.functions.numbers import GIB, KIB, MIB, total
 from storetrail.functions.requests import (
     COMMITS,
     DELETES,
@@ -19,7 +19,7 @@ from storetrail.functions.requests import (
 from storetrail.functions.times import DAY, HOUR, Instant, instant
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.quantiles import exact_percentiles
-from storetrail.operators.running import latest_time, running
+from storetrail.operators.running import Running, running
 
 SMALL_OBJECT_BYTES = 4 * MIB
 AGE_BANDS = {"under_1h": HOUR, "under_1d": DAY, "under_7d": 7 * DAY, "under_30d": 30 * DAY}
@@ -95,9 +95,9 @@ def small_file_datasets(stored_objects: DataFrame, requests: DataFrame, small: i
         "reads": total("downloads"),
         "small_reads": total(F.when(is_small, F.col("downloads"))),
     }
-    return exact_percentiles(objects, ["account", "dataset"], "size_bytes", {"median_bytes": 50}, sums).select(
-        "account", "dataset", "objects", "total_bytes", "median_bytes", "small_objects", "reads", "small_reads"
-    )
+    keys = ("account", "dataset")
+    datasets = exact_percentiles(objects, keys, "size_bytes", {"median_bytes": 50}, sums, slice_width=256 * KIB)
+    return datasets.select(*keys, "objects", "total_bytes", "median_bytes", "small_objects", "reads", "small_reads")
 
 
 def data_age_at_read(requests: DataFrame, stored_objects: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def data_age_at_read(requests: DataFrame, stored_objects: DataFrame) -> DataFram
         logged.unionByName(listed, allowMissingColumns=True),
         _OBJECT,
         "request_micros",
-        {"written": latest_time(~is_read, "request_micros")},
+        {"written": Running(F.max, F.when(~is_read, F.col("request_micros")))},
         [F.count_if(is_read).alias("reads"), total(F.when(is_read, F.col("response_body_size"))).alias("read_bytes")],
     )
     age = F.col("request_micros") - F.col("written")

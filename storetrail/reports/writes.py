@@ -17,7 +17,8 @@ from storetrail.functions.requests import (
 )
 from storetrail.functions.times import SECOND, elapsed
 from storetrail.operators.intervals import flatten, join_covering
-from storetrail.operators.running import latest_time, next_time, running
+from storetrail.operators.joins import join_groups
+from storetrail.operators.runs import Measure, segments
 from storetrail.workspace import snapshot
 
 _OBJECT = ("account", "object_path")
@@ -29,28 +30,20 @@ def upload_cycles(requests: DataFrame) -> DataFrame:
     ``unflushed`` marks the uploads whose last append was never committed.
     """
     creates, appends, flushes = (is_operation(name) for name in ("CreatePathFile", "AppendFile", "FlushFile"))
-    instants = running(
-        requests.where((creates | appends | flushes) & succeeded() & has_time() & has_object()),
-        _OBJECT,
-        "request_micros",
-        {"created_at": latest_time(creates, "request_time")},
-        [
-            F.count_if(appends).alias("appends"),
-            F.count_if(flushes).alias("flushes"),
-            F.sum(F.when(appends, F.col("request_body_size"))).alias("bytes"),
-        ],
-    )
-    last_append, last_flush = (F.max(F.when(F.col(kind) > 0, F.col("request_micros"))) for kind in ("appends", "flushes"))
+    steps = requests.where((creates | appends | flushes) & succeeded() & has_time() & has_object())
+    measures = {
+        "appends": Measure(F.sum, F.count_if(appends)),
+        "flushes": Measure(F.sum, F.count_if(flushes)),
+        "appended_bytes": Measure(F.sum, total(F.when(appends, F.col("request_body_size")))),
+        "last_flush_at": Measure(F.max, F.max(F.when(flushes, F.col("request_time")))),
+        "last_append_at": Measure(F.max, F.max(F.when(appends, F.col("request_time")))),
+    }
     return (
-        instants.where(F.col("created_at").isNotNull())
-        .groupBy(*_OBJECT, "created_at")
-        .agg(
-            F.sum("appends").alias("appends"),
-            F.sum("flushes").alias("flushes"),
-            total("bytes").alias("appended_bytes"),
-            F.timestamp_micros(last_flush).alias("last_flush_at"),
-            F.coalesce(last_append > last_flush, last_append.isNotNull()).alias("unflushed"),
-        )
+        segments(steps, _OBJECT, "request_time", creates, measures)
+        .where(F.col("border").isNotNull())
+        .withColumnRenamed("border", "created_at")
+        .withColumn("unflushed", F.coalesce(F.col("last_append_at") > F.col("last_flush_at"), F.col("appends") > 0))
+        .drop("last_append_at")
     )
 
 
@@ -59,23 +52,13 @@ def object_lifetimes(requests: DataFrame) -> DataFrame:
 
     All creates that have the same next delete belong to one life, which the first of them opens.
     """
-    instants = running(
-        requests.where(is_operation(*CREATES, *DELETES) & succeeded() & has_time() & has_object()),
-        _OBJECT,
-        "request_micros",
-        {"deleted_at": next_time(is_operation(*DELETES), "request_time")},
-        [F.bool_or(is_operation(*CREATES)).alias("creates")],
-    )
+    changes = requests.where(is_operation(*CREATES, *DELETES) & succeeded() & has_time() & has_object())
+    created = {"created_at": Measure(F.min, F.min(F.when(is_operation(*CREATES), F.col("request_time"))))}
     return (
-        instants.where("creates")
-        .groupBy(*_OBJECT, "deleted_at")
-        .agg(F.timestamp_micros(F.min("request_micros")).alias("created_at"))
-        .select(
-            *_OBJECT,
-            "created_at",
-            "deleted_at",
-            floor_div(elapsed("created_at", "deleted_at"), SECOND).alias("lifetime_seconds"),
-        )
+        segments(changes, _OBJECT, "request_time", is_operation(*DELETES), created, closing=True)
+        .where(F.col("created_at").isNotNull())
+        .select(*_OBJECT, "created_at", F.col("border").alias("deleted_at"))
+        .withColumn("lifetime_seconds", floor_div(elapsed("created_at", "deleted_at"), SECOND))
     )
 
 
@@ -86,13 +69,13 @@ def overlapping_writes(requests: DataFrame) -> DataFrame:
     how many are in flight, and each write reads off the other callers' values at its own start.
     """
     writer = (*_OBJECT, "caller_host")
+    records = requests.where(in_category("write") & (F.col("duration_ms") > 0) & has_caller() & has_time())
+    contested = records.where(has_object()).select(*writer).distinct().groupBy(*_OBJECT).count().where("count > 1")
     writes = (
-        requests.where(in_category("write") & (F.col("duration_ms") > 0) & has_caller() & has_time() & has_object())
+        join_groups(records, contested, _OBJECT, "left_semi")
         .groupBy(*writer, "request_micros")
         .agg(F.max("duration_ms").alias("duration_ms"))
     )
-    contested = writes.groupBy(*_OBJECT).agg((F.min("caller_host") < F.max("caller_host")).alias("contested"))
-    writes = writes.join(contested.where("contested"), list(_OBJECT), "left_semi")
     steps = snapshot(flatten(writes.select(*writer, *in_flight()), writer), "writes")
     starts = steps.where(F.col("opened") > 0).select(
         *_OBJECT, F.col("caller_host").alias("starter"), F.col("start").alias("at")

@@ -1,7 +1,7 @@
 """The Spark session that the command line uses. Every job also runs in a session of your own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Writing many small hourly files costs per file, so even a small load is spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Parquet keeps no statistics for the default INT96, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -39,3 +41,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block that scans a list of files: look them up in batches, and not in one task each."""
+    tasks = str(shuffle_partitions(spark))
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

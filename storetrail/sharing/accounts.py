@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.functions.requests import read_bytes
-from storetrail.operators.ranking import top_per_group
+from storetrail.operators.ranking import first_per_group, flag_first
 from storetrail.sharing.listings import account_entries
 
 # The order in which a lookup goes through the lists; it stops at the first entry with the name.
@@ -13,26 +13,21 @@ _SEARCH_ORDER = ("list_position", "entry_position", "subscription_id")
 
 def tenant_accounts(account_listings: DataFrame) -> DataFrame:
     """For each tenant and account name, the one entry that a lookup finds."""
-    named = account_entries(account_listings).where(F.col("account").isNotNull())
-    return top_per_group(named, ["tenant_id", "account"], _SEARCH_ORDER, 1, "_rank").drop("_rank")
+    return first_per_group(account_entries(account_listings), ["tenant_id", "account"], _SEARCH_ORDER)
 
 
 def account_directory(account_listings: DataFrame) -> DataFrame:
     """All entries of all lists; ``is_first`` marks those that a lookup within their tenant finds."""
-    place = ["subscription_id", "entry_position"]
-    found = tenant_accounts(account_listings).select(*place, F.lit(True).alias("found"))
-    return (
-        account_entries(account_listings)
-        .join(found, place, "left")
-        .select(
-            *place,
-            "tenant_id",
-            "account",
-            "resource_id",
-            "resource_group",
-            "location",
-            F.col("found").isNotNull().alias("is_first"),
-        )
+    entries = flag_first(account_entries(account_listings), ["tenant_id", "account"], _SEARCH_ORDER, "is_first")
+    return entries.select(
+        "subscription_id",
+        "entry_position",
+        "tenant_id",
+        "account",
+        "resource_id",
+        "resource_group",
+        "location",
+        (F.col("is_first") & F.col("account").isNotNull()).alias("is_first"),
     )
 
 
@@ -55,7 +50,7 @@ def traffic_by_location(requests: DataFrame, account_listings: DataFrame) -> Dat
     """
     traffic = requests.groupBy("account").agg(F.count("*").alias("requests"), read_bytes().alias("read_bytes"))
     order = ("list_position", "subscription_id", "entry_position")
-    homes = top_per_group(account_entries(account_listings), ["account"], order, 1, "_rank")
+    homes = first_per_group(account_entries(account_listings), ["account"], order)
     return (
         traffic.join(homes, "account", "left")
         .groupBy("location", "subscription_id", "resource_group")

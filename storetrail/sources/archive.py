@@ -4,18 +4,27 @@ Its columns are ``file_path``, ``line_no``, ``appended_at`` and ``line_text``.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetrail.operators.joins import broadcast_if_small, join_groups
+from storetrail.session import shuffle_partitions
 from storetrail.sources.files import Location
 from storetrail.sources.layout import Layout, path_fact
 from storetrail.sources.tables import read_table
 from storetrail.workspace import scratch_folder
 
-LINES_PER_PIECE = 1_000_000
+# About 100 MB of log lines.
+LINES_PER_PIECE = 150_000
 _PIECE = ".piece-"
 
 
@@ -27,25 +36,26 @@ def read_archive(spark: SparkSession, data_dir: str, share: str | None = None, l
     return archive.where(layout.fits("file_path")).withColumn("category", path_fact("file_path", "category"))
 
 
-def restored_copy(lines: DataFrame) -> str:
-    """Restore archived lines to a raw tree that lasts as long as the application, and return its root."""
-    root = scratch_folder(lines.sparkSession, "raw")
-    restore_tree(split_long_files(lines), root)
-    return root
+@contextmanager
+def restored_tree(lines: DataFrame) -> Iterator[str]:
+    """Restore archived lines to a raw tree for the length of a block, which is given its root."""
+    with scratch_folder(lines.sparkSession, "raw") as root:
+        restore_files(split_long_files(lines), root)
+        yield root
 
 
 def split_long_files(lines: DataFrame, max_lines: int = LINES_PER_PIECE) -> DataFrame:
     """Spread each file of more than ``max_lines`` over numbered pieces, so that no task has to write it all."""
-    long_files = (
-        lines.groupBy("file_path")
-        .agg(F.ceil(F.count("*") / max_lines).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
+    sizes = lines.groupBy("file_path").agg(F.ceil(F.count("*") / max_lines).alias("_pieces"))
+    long_files = sizes.where(F.col("_pieces") > 1)
     if long_files.isEmpty():
         return lines
     piece = F.pmod(F.xxhash64("line_no"), F.col("_pieces")).cast("string")
-    named = lines.join(long_files, "file_path", "left").withColumn("file_path", F.concat_ws(_PIECE, "file_path", piece))
-    return named.drop("_pieces")
+    return (
+        join_groups(lines, broadcast_if_small(long_files), ["file_path"], "left")
+        .withColumn("file_path", F.concat_ws(_PIECE, "file_path", piece))
+        .drop("_pieces")
+    )
 
 
 def whole_file_path(file_path: Column | str) -> Column:
@@ -53,7 +63,7 @@ def whole_file_path(file_path: Column | str) -> Column:
     return F.regexp_replace(file_path, re.escape(_PIECE) + r"\d+\z", "")
 
 
-def restore_tree(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> int:
+def restore_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> int:
     """Write archived lines out as files under ``root`` and return the number of files.
 
     Spark's own writers choose their file names, so the tasks write through Arrow's file systems. Each
@@ -62,35 +72,34 @@ def restore_tree(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",
     spark = lines.sparkSession
     uri = re.sub(r"^s3[an]:", "s3:", Location(spark, root).uri)
     grouped = (
-        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
-        .sortWithinPartitions("file_path", *order)
+        lines.repartition(shuffle_partitions(spark), "file_path")
+        .sortWithinPartitions(F.hash("file_path"), "file_path", *order)
         .select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
     )
-    written = grouped.mapInArrow(_file_writer(uri), "files bigint")
-    return sum(files for (files,) in written.collect())
+    return grouped.mapInArrow(_file_writer(uri), "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
 def _file_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task is a closure, which is shipped whole, so executors need not have this package."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import itertools
-        import uuid
-
-        from pyarrow.fs import FileSystem
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            paths = pc.run_end_encode(batch["file_path"])
+            by_path = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+            yield from zip(paths.values.to_pylist(), pc.binary_join(by_path, b"").to_pylist())
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
         files = 0
-        for path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
+        for path, file_chunks in groupby(chunks(batches), key=itemgetter(0)):
             if {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"{path!r} is not a plain relative path.")
             folder, _, name = f"{root}/{path}".rpartition("/")
             draft = f"{folder}/.{uuid.uuid4().hex}-{name}"
             system.create_dir(folder)
-            with system.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                for _, line in file_rows:
-                    stream.write(line)
+            with system.open_output_stream(draft) as stream:
+                for _, text in file_chunks:
+                    stream.write(text)
             system.move(draft, f"{folder}/{name}")
             files += 1
         yield pa.RecordBatch.from_pydict({"files": [files]})

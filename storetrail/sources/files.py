@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, for the little that DataFrames cannot do."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,8 +42,8 @@ class Location:
         return first.startswith(second) or second.startswith(first)
 
     def subfolders(self) -> list[str]:
-        """The sorted names of the folders in this one."""
-        entries = self._system.listStatus(self._path)
+        """The sorted names of the folders in this one; none if it does not exist."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
@@ -61,13 +62,29 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.qualified)
+
+class NewFolder(Location):
+    """A folder that is made under ``parent``, with a name that nothing else has. Only these are ever removed.
+
+    As a context manager it gives its path, and is removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_error: object) -> None:
+        self.remove()
 
     def remove(self) -> None:
-        """Remove a folder that the caller has just made under a name of its own."""
+        """Remove the folder with all that was written to it."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._path)

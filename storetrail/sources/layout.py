@@ -85,14 +85,6 @@ def hour_globs(start: Instant, end: Instant) -> list[str]:
     return [f"{parent}={{{','.join(values)}}}" for parent, values in siblings.items()]
 
 
-def down_to_files(time_glob: str) -> str:
-    """Extend a glob for year, month, day or hour folders to the log files within them."""
-    two = "[0-9]" * 2
-    levels = [f"y={two}{two}", f"m={two}", f"d={two}", f"h={two}", f"m={two}", "*"]
-    given = time_glob.split("/") if time_glob else []
-    return "/".join(given + levels[len(given) :])
-
-
 def _blocks_from(start: datetime) -> list[tuple[str, datetime]]:
     """The calendar folders that begin at ``start``, largest first, each with the time at which it ends."""
     year = "y={0.year:04}"

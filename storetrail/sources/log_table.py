@@ -3,11 +3,13 @@
 import hashlib
 import re
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storetrail.sources.files import Location, escape_glob
-from storetrail.sources.partitioned import PartitionedTable
+from storetrail.sources.partitioned import NULL_FOLDER, PartitionedTable
 
 HOUR_COLUMNS = ("year", "month", "day", "hour")
 
@@ -31,19 +33,29 @@ def table_name_for(share: str, prefix: str = "logs") -> str:
 
 
 class LogTable(PartitionedTable):
-    """The table ``name``, stored at ``<root>/<name>`` with the rows of each file in time order."""
+    """The table ``name``, stored at ``<root>/<name>`` with the rows of each file in time order.
 
-    def __init__(
-        self, spark: SparkSession, root: str, name: str, file_format: str = "parquet", schema: str = LOG_SCHEMA
-    ):
+    A job that must know where each row came from declares columns for that in ``lineage``. They stand
+    before the 24 log columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, file_format: str = "parquet", lineage: str = ""):
         if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
             raise ValueError(f"{name!r} is not a valid table name.")
-        super().__init__(spark, f"{root}/{name}", schema, HOUR_COLUMNS, ["timestamp"], file_format)
+        schema = f"{lineage}, {LOG_SCHEMA}" if lineage else LOG_SCHEMA
+        super().__init__(spark, f"{root}/{name}", schema, HOUR_COLUMNS, ["timestamp"])
         self.name = name
-
-    def exists(self) -> bool:
-        """Whether the table has been loaded at this location."""
-        return super().exists() and self._is_registered()
+        self.file_format = file_format
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> Self:
+        """The table that some earlier job wrote, with whatever lineage it has, entered in the catalog."""
+        plain = cls(spark, root, name, file_format)
+        lineage = StructType([field for field in plain._stored_schema() if field.name not in LOG_COLUMNS])
+        table = cls(spark, root, name, file_format, lineage.toDDL())
+        if not table.attach():
+            raise FileNotFoundError(f"There is no log table at {table.location}.")
+        return table
 
     def read(self) -> DataFrame:
         """All rows, through the catalog."""
@@ -51,44 +63,48 @@ class LogTable(PartitionedTable):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table, or replace all that it held, bookmarks included."""
-        self._writer(rows).saveAsTable(self.name, mode="overwrite", path=self.location, partitionOverwriteMode="static")
+        writer = self._writer(rows.select(*self.schema.names))
+        writer.saveAsTable(self.name, mode="overwrite", path=self.location, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if need be."""
         if self.attach():
             self.require_batch_table()
             self.recover()
-            self._writer(rows).saveAsTable(self.name, mode="append")
+            self._writer(rows.select(*self.schema.names)).saveAsTable(self.name, mode="append")
         else:
             self.overwrite(rows)
 
     def attach(self) -> bool:
-        """Enter files of an earlier run in a catalog that does not know them. False if there are none."""
-        if not super().exists():
+        """Check what an earlier run wrote, and enter it in a catalog that lacks it. False if there is nothing."""
+        if not self.exists():
             return False
-        if not self._is_registered():
-            self.register()
+        deviating = set(self._stored_schema().names) ^ set(self.schema.names)
+        if deviating:
+            raise ValueError(f"Another kind of job keeps the table {self.name}; it differs in {sorted(deviating)}.")
+        if self.register():
             self.find_partitions()
         return True
 
-    def find_partitions(self) -> None:
-        """Tell the catalog about all partition folders."""
-        # A table that is registered over a stream's output leaves its partitions to the stream's file list.
-        if "# Partition Information" in self._description():
-            self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
-
-    def register(self) -> None:
-        """Create the catalog entry. It is an error if another table has the name."""
+    def register(self) -> bool:
+        """Create the catalog entry; False if it was there. It is an error if another table has the name."""
+        if self._is_registered():
+            return False
         if self.spark.catalog.tableExists(self.name):
-            if self._is_registered():
-                return
             raise ValueError(f"The table {self.name} exists already, and not at {self.location}.")
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {self._identifier()} ({self.schema.toDDL()}) USING {self.file_format} "
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'"
         )
+        return True
+
+    def find_partitions(self) -> None:
+        """Tell the catalog about all partition folders."""
+        # A table that is registered over a stream's output leaves its partitions to the stream's file list.
+        if "# Partition Information" in self._description():
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
 
     def is_streamed(self) -> bool:
         """Whether a stream writes the table. Its readers then follow the stream's own list of files."""
@@ -101,18 +117,34 @@ class LogTable(PartitionedTable):
 
     def require_stream_table(self) -> None:
         """Refuse to stream into a table that was loaded in batch, whose rows would vanish from view."""
-        has_rows = Location(self.spark, f"{escape_glob(self.location)}/year=*").matches_anything()
-        if has_rows and not self.is_streamed():
+        if not self.is_streamed() and self._some_partition():
             raise ValueError(f"The table {self.name} was loaded in batch; a stream needs a table of its own.")
 
     def _published(self, partitions: Sequence[str]) -> None:
-        self.register()
-        if partitions:
+        if self.register():
+            self.find_partitions()
+        elif partitions:
             specs = (re.sub(r"=([^/]+)", r"='\1'", name).replace("/", ", ") for name in partitions)
-            clauses = " ".join(f"PARTITION ({spec})" for spec in specs).replace("'__HIVE_DEFAULT_PARTITION__'", "null")
+            clauses = " ".join(f"PARTITION ({spec})" for spec in specs).replace(f"'{NULL_FOLDER}'", "null")
             self.spark.sql(f"ALTER TABLE {self._identifier()} ADD IF NOT EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _stored_schema(self) -> StructType:
+        """The schema of the files in one partition, or the declared one if there are none."""
+        folder = self._some_partition()
+        if folder is None:
+            return self.schema
+        return self.spark.read.load(escape_glob(folder), self.file_format, basePath=self.location).schema
+
+    def _some_partition(self) -> str | None:
+        folder = self.location
+        for column in self.partition_by:
+            names = [name for name in Location(self.spark, folder).subfolders() if name.startswith(f"{column}=")]
+            if not names:
+                return None
+            folder = f"{folder}/{names[0]}"
+        return folder if Location(self.spark, f"{escape_glob(folder)}/part-*").matches_anything() else None
+
     def _is_registered(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):
             return False

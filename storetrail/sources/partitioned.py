@@ -7,7 +7,6 @@ A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -15,12 +14,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storetrail.sources.files import Location, escape_glob
+from storetrail.sources.files import Location, NewFolder, escape_glob
+from storetrail.sources.tables import no_rows, read_if_present
 from storetrail.workspace import cached
 
-Spread = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
@@ -30,21 +30,16 @@ class PartitionedTable:
     thing that is collected; they grow with the calendar and not with the rows.
     """
 
+    file_format = "parquet"
+
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.location = Location(spark, location).qualified
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
-        self.file_format = file_format
         self.journal = f"{self.location}/_journal"
 
     def exists(self) -> bool:
@@ -53,8 +48,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist yet."""
-        paths = [escape_glob(self.location)] if self.exists() else []
-        return self.spark.read.load(paths, self.file_format, self.schema).select(*self.schema.names)
+        return read_if_present(self.spark, self.location, self.schema).select(*self.schema.names)
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of the named partitions. No other partition is scanned."""
@@ -62,7 +56,7 @@ class PartitionedTable:
 
     def partition_name(self) -> Column:
         """The name of the partition to which a row belongs."""
-        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.partition_by)
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)) for name in self.partition_by)
         parts = (F.concat(F.lit(f"{name}="), value) for name, value in zip(self.partition_by, values))
         return F.concat_ws("/", *parts)
 
@@ -83,7 +77,7 @@ class PartitionedTable:
         return finished["bookmarks"] if finished else {}
 
     def replace(
-        self, rows: DataFrame, partitions: Sequence[str] = (), spread: Spread | None = None, **bookmarks: Any
+        self, rows: DataFrame, partitions: Sequence[str] = (), spread: Transform | None = None, **bookmarks: Any
     ) -> None:
         """Make ``rows`` the content of their partitions, and empty those of ``partitions`` that get no row.
 
@@ -91,17 +85,20 @@ class PartitionedTable:
         ``spread`` deals the rows out to the writing tasks, where the default sizes will not do.
         """
         bookmarks = {**self.recover(), **bookmarks}
-        copy = f"rows-{uuid.uuid4().hex}"
-        seen = Observation()
-        observed = rows.observe(seen, F.collect_set(self.partition_name()).alias("filled"))
-        observed.write.parquet(f"{self.journal}/{copy}")
-        filled = sorted(seen.get["filled"])
-        emptied = sorted(set(partitions) - set(filled))
-        note = {"copy": copy, "schema": rows.schema.json(), "filled": filled, "emptied": emptied}
-        note["bookmarks"] = bookmarks
+        copy, seen = NewFolder(self.spark, self.journal, "rows"), Observation()
+        observed = rows.select(*self.schema.names).observe(seen, F.collect_set(self.partition_name()).alias("filled"))
+        observed.write.parquet(copy.path, mode="append")
+        filled = set(seen.get["filled"])
+        note = {
+            "copy": copy.name,
+            "schema": self.schema.toDDL(),
+            "filled": sorted(filled),
+            "emptied": sorted(set(partitions) - filled),
+            "bookmarks": bookmarks,
+        }
         self._write_note("announced", note)
         self._publish(note, spread)
-        Location(self.spark, f"{self.journal}/{copy}").remove()
+        copy.remove()
 
     def bookmark(self, **bookmarks: Any) -> None:
         """Store bookmarks without changing any row."""
@@ -109,7 +106,7 @@ class PartitionedTable:
         self._write_note("announced", note)
         self._write_note("finished", note)
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **bookmarks: Any) -> None:
+    def upsert(self, changes: DataFrame, combine: Transform, **bookmarks: Any) -> None:
         """Merge ``changes`` into their partitions; ``combine`` reduces old and new rows to one per key."""
         self.recover()
         with cached(changes):
@@ -117,21 +114,21 @@ class PartitionedTable:
             if touched:
                 self.replace(combine(self.read_partitions(touched).unionByName(changes)), touched, **bookmarks)
 
-    def _writer(self, rows: DataFrame, spread: Spread | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, spread: Transform | None = None) -> DataFrameWriter:
         # Rebalancing gives a quiet partition one file and splits a busy one over many tasks. Unlike a
         # range shuffle it needs no sample, which would compute the rows twice.
         dealt = spread(rows) if spread else rows.hint("rebalance", *self.partition_by)
-        ordered = dealt.select(*self.schema.names).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        ordered = dealt.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.format(self.file_format).partitionBy(*self.partition_by)
 
-    def _publish(self, note: dict[str, Any], spread: Spread | None = None) -> None:
+    def _publish(self, note: dict[str, Any], spread: Transform | None = None) -> None:
         if note["filled"]:
-            schema = StructType.fromJson(json.loads(note["schema"]))
-            rows = self.spark.read.schema(schema).parquet(escape_glob(f"{self.journal}/{note['copy']}"))
+            rows = self.spark.read.schema(note["schema"]).parquet(escape_glob(f"{self.journal}/{note['copy']}"))
             self._writer(rows, spread).save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
-        for partition in note["emptied"]:
-            nothing = self.spark.read.load([], self.file_format, self.schema).drop(*self.partition_by)
-            nothing.write.save(f"{self.location}/{partition}", self.file_format, mode="overwrite")
+        for folder in (f"{self.location}/{partition}" for partition in note["emptied"]):
+            if Location(self.spark, folder).exists():
+                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+                nothing.write.save(folder, self.file_format, mode="overwrite")
         self._published(note["filled"])
         self._write_note("finished", note)
 

@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.functions.times import Instant, instant
+from storetrail.session import batched_listing
 from storetrail.sources.files import Location, escape_glob
-from storetrail.sources.layout import CATEGORIES, DEPTH, Layout, down_to_files, folder_hour, hour_globs, path_fact
+from storetrail.sources.layout import CATEGORIES, DEPTH, Layout, folder_hour, hour_globs, path_fact
+from storetrail.sources.tables import no_rows
 
-_LINES = "file_path string, category string, file_size bigint, block_start bigint, line_text string"
+_LINES = "file_path string, category string, appended_at timestamp, line_text string"
 _FILES = "file_path string, file_size bigint"
 
+# A carriage return does not end a line: within one it is white space or damage.
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
 # Globs are expanded one folder at a time, so they stop at months and Spark lists the rest in parallel.
 _MONTHS = "y=*/m=*"
 
@@ -22,9 +27,8 @@ _MONTHS = "y=*/m=*"
 class RawTree:
     """A folder with one subfolder of logs per share.
 
-    Lines come as ``file_path`` (from the share on), ``category``, ``line_text``, and the ``file_size``
-    and ``block_start`` of the split they were read from. Files outside the layout are never opened,
-    and a folder that is missing counts as empty.
+    Lines come as ``file_path`` (from the share on), ``category``, ``appended_at`` (when the file last
+    grew) and ``line_text``. Files outside the layout are never opened, and a missing folder is empty.
     """
 
     spark: SparkSession
@@ -56,7 +60,8 @@ class RawTree:
 
     def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
         """The lines of the given files."""
-        return self._lines([escape_glob(f"{self.root}/{path}") for path in file_paths])
+        with batched_listing(self.spark):
+            return self._lines([escape_glob(f"{self.root}/{path}") for path in file_paths])
 
     def stream(self, share: str, before: Instant | None = None, files_per_batch: int | None = None) -> DataFrame:
         """A share's lines as a stream, leaving out the hours from ``before`` on.
@@ -64,13 +69,13 @@ class RawTree:
         A file stream never returns to a file that it has listed. So open hours are kept out by the
         glob and not by a filter, and a later run with a later bound picks them up.
         """
-        times = [""] if before is None else hour_globs("1970-01-01", before)
-        files = ",".join(down_to_files(time) for time in times)
-        reader = self.spark.readStream.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
+        times = ",".join([_MONTHS] if before is None else hour_globs("1970-01-01", before))
+        # By default a file that is a week older than the newest one would be passed over.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **_TEXT_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        scan = reader.text(f"{escape_glob(f'{self.root}/{share}')}/{self.layout.account_glob()}/{{{files}}}")
-        return self._with_origin(scan)
+        share_glob = escape_glob(f"{self.root}/{share}")
+        return self._with_origin(reader.text(f"{share_glob}/{self.layout.account_glob()}/{{{times}}}"))
 
     def _globs(self, share_glob: str, categories: Sequence[str], times: Sequence[str]) -> list[str]:
         accounts = f"{escape_glob(self.root)}/{share_glob}/{self.layout.account_glob(categories)}"
@@ -80,14 +85,14 @@ class RawTree:
     def _files(self, share_glob: str) -> DataFrame:
         globs = self._globs(share_glob, CATEGORIES, [_MONTHS])
         if not globs:
-            return self.spark.createDataFrame([], _FILES)
+            return no_rows(self.spark, _FILES)
         scan = self.spark.read.load(globs, format="binaryFile", recursiveFileLookup=True)
         return scan.where(self.layout.fits(_encoded_path())).select(_file_path(), F.col("length").alias("file_size"))
 
     def _lines(self, globs: list[str], *conditions: Column) -> DataFrame:
         if not globs:
-            return self.spark.createDataFrame([], _LINES)
-        scan = self.spark.read.text(globs, recursiveFileLookup=True)
+            return no_rows(self.spark, _LINES)
+        scan = self.spark.read.options(**_TEXT_OPTIONS).text(globs)
         return self._with_origin(reduce(DataFrame.where, conditions, scan))
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
@@ -95,8 +100,7 @@ class RawTree:
         return scan.where(self.layout.fits(_encoded_path())).select(
             _file_path(),
             path_fact(_encoded_path(), "category").alias("category"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("_metadata.file_modification_time").alias("appended_at"),
             F.col("value").alias("line_text"),
         )
 

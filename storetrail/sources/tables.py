@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storetrail.functions.ranges import range_size, range_text
 from storetrail.functions.requests import caller_host, object_path
+from storetrail.sources.files import Location, escape_glob
 
 SCHEMAS = {
     "log_lines": "file_path string, line_no bigint, appended_at timestamp, line_text string",
@@ -33,7 +35,7 @@ SCHEMAS = {
     "tier_prices": "access_tier string, price_per_gib_month decimal(12,6)",
 }
 
-# The columns that ``with_derived_fields`` computes from the others.
+# The columns that ``as_requests`` computes from the others.
 DERIVED_FIELDS = ("caller_host", "object_path", "request_micros", "range_start", "range_end", "range_bytes")
 
 
@@ -48,13 +50,13 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_requests(records: DataFrame) -> DataFrame:
-    """Lift the properties of access records to the top level and add the derived fields."""
-    return with_derived_fields(records.select("*", "properties.*").drop("properties"))
+    """Lift the properties of access records to the top level and add the derived fields.
 
-
-def with_derived_fields(flat: DataFrame) -> DataFrame:
-    """Add the caller, object, time in microseconds and byte range. Spark skips those a job does not use."""
+    These are the caller, the object, the time in microseconds and the byte range. Spark computes only
+    those that a job uses.
+    """
     start, end = (bound.try_cast("bigint") for bound in range_text("download_range"))
+    flat = records.select("*", "properties.*").drop("properties")
     derived = flat.withColumns(
         {
             "caller_host": caller_host("caller_ip_address"),
@@ -67,6 +69,18 @@ def with_derived_fields(flat: DataFrame) -> DataFrame:
     return derived.withColumn("range_bytes", range_size(F.col("range_start"), F.col("range_end")))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. Unlike one made from an empty list, it starts no Python workers."""
+    return spark.read.load([], "parquet", schema)
+
+
+def read_if_present(spark: SparkSession, folder: str, schema: StructType | str, **options: bool) -> DataFrame:
+    """The Parquet files in ``folder``, or no rows if it does not exist yet."""
+    if not Location(spark, folder).exists():
+        return no_rows(spark, schema)
+    return spark.read.load(escape_glob(folder), "parquet", schema, **options)
+
+
 def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the external catalog table ``name``, stored at ``<root>/<name>``, and return it."""
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{root}/{name}")

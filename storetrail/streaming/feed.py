@@ -1,7 +1,7 @@
 """The feed of access records, and what the jobs that follow it have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storetrail.functions.requests import delivery_lag
 from storetrail.session import overridden
-from storetrail.sources.files import Location, escape_glob
-from storetrail.sources.tables import SCHEMAS, as_requests
-from storetrail.workspace import cached, scratch_folder
+from storetrail.sources.files import Location
+from storetrail.sources.tables import SCHEMAS, as_requests, read_if_present
+from storetrail.workspace import cached
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,21 +23,6 @@ def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = Non
     return as_requests(reader.parquet(inbox))
 
 
-def replay(records: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Play stored access records back in the order they arrived, to fill a new job's tables with history.
-
-    Each feed that is yielded reaches one batch further than the one before.
-    """
-    spark, arrival = records.sparkSession, F.unix_micros("arrived_at")
-    fractions = [(batch + 1) / batches for batch in range(batches)]
-    ends = records.select(F.percentile_approx(arrival, fractions, 100 * batches)).first()[0] or []
-    batch_no = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    inbox = scratch_folder(spark, "feed")
-    records.withColumn("batch", batch_no).write.partitionBy("batch").parquet(inbox, mode="append")
-    for reached in range(1, batches + 1):
-        yield read_feed(spark, f"{escape_glob(inbox)}/batch={{{','.join(map(str, range(reached)))}}}")
-
-
 def arrived_within(delay: int) -> Column:
     """The record has a time and came at most ``delay`` after it.
 
@@ -49,12 +34,16 @@ def arrived_within(delay: int) -> Column:
 class FeedJob(ABC):
     """A job that follows the feed and keeps its tables and checkpoints under one folder."""
 
+    # The fields of an access record that the job looks at; none stands for all.
+    fields: Sequence[str] = ()
+
     # SQL settings that the job's queries are started with.
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoints = f"{folder}/checkpoints"
 
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -68,7 +57,7 @@ class FeedJob(ABC):
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
         with overridden(self.spark, self.settings):
             return [
-                writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start()
+                writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoints}/{name}").start()
                 for name, writer in self.writers(feed).items()
             ]
 
@@ -97,14 +86,12 @@ class BatchLog:
 
     def last_batch(self) -> int | None:
         """The highest batch that has been stored."""
-        folder = Location(self.spark, self.location)
-        names = folder.subfolders() if folder.exists() else []
+        names = Location(self.spark, self.location).subfolders()
         return max((int(name.removeprefix("batch=")) for name in names), default=None)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        paths = [escape_glob(self.location)] if Location(self.spark, self.location).exists() else []
-        return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+        return read_if_present(self.spark, self.location, self.schema, recursiveFileLookup=True)
 
 
 def cached_batch(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from storetrail.functions.times import Instant, as_utc
 from storetrail.ingest.load import require_share_outside
 from storetrail.ingest.parse import log_rows
+from storetrail.session import batched_listing
 from storetrail.sources.layout import Layout
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
@@ -41,15 +42,12 @@ def stream_closed_hours(
     table.register()
     before = None if closed_before is None else first_open_hour(timedelta(), closed_before)
     rows = log_rows(RawTree(spark, raw_root, layout).stream(share, before, files_per_batch))
-    query = (
-        rows.hint("rebalance", *HOUR_COLUMNS)
-        .writeStream.partitionBy(*HOUR_COLUMNS)
-        .trigger(availableNow=True)
-        .start(table.location, "parquet", checkpointLocation=f"{table.journal}/checkpoint")
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = rows.hint("rebalance", *HOUR_COLUMNS).writeStream.partitionBy(*HOUR_COLUMNS).trigger(availableNow=True)
+    with batched_listing(spark):
+        query = writer.start(table.location, "parquet", checkpointLocation=f"{table.journal}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     table.find_partitions()
     return table

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storetrail.functions.requests import COMMITS, CREATES, DELETES, has_object, has_time, is_operation, succeeded
+from storetrail.session import shuffle_partitions
 from storetrail.sources.partitioned import PartitionedTable
 from storetrail.streaming.feed import FeedJob
 
@@ -19,11 +20,12 @@ class ObjectState(FeedJob):
     batch cluster in few directories, and only their buckets are rewritten.
     """
 
+    fields = ("account", "request_time", "operation_name", "status_code", "uri", "properties.etag")
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
         self.objects = PartitionedTable(spark, f"{folder}/objects", _SCHEMA, ["bucket"], ["account", "object_path"])
-        default = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.buckets = self.objects.recover().get("buckets", default)
+        self.buckets = self.objects.recover().get("buckets", buckets or shuffle_partitions(spark))
 
     def add_listing(self, stored_objects: DataFrame) -> None:
         """Take a listing of the store as a write of each object at its ``last_modified``."""

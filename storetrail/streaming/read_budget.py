@@ -16,10 +16,15 @@ _KEYS = ["account", "request_date"]
 _VOLUMES = "account string, request_date date, read_bytes bigint, crossed_at timestamp"
 _ALERTS = "account string, request_date date, crossed_at timestamp"
 
+# The volume of all earlier batches enters a running sum as one arrival before any other.
+_LONG_AGO = -(2**62)
+
 
 class ReadBudget(FeedJob):
     """The bytes read per account and date, with one alert at the arrival that takes them to ``budget``."""
 
+    fields = ("account", "category", "arrived_at", "request_time", "properties.response_body_size")
+
     def __init__(self, spark: SparkSession, folder: str, budget: int = GIB):
         super().__init__(spark, folder)
         self.budget = budget
@@ -31,7 +36,7 @@ class ReadBudget(FeedJob):
             "account",
             utc_date("request_time").alias("request_date"),
             F.unix_micros("arrived_at").alias("arrival"),
-            "response_body_size",
+            F.col("response_body_size").alias("read_bytes"),
         )
         return {"volumes": reads.writeStream.foreachBatch(cached_batch(self.add_batch))}
 
@@ -40,25 +45,22 @@ class ReadBudget(FeedJob):
         if self.volumes.recover().get("batch", -1) >= batch_id:
             return
         earlier = self.volumes.read_partitions(self.volumes.partitions_of(batch))
-        volume = F.coalesce("read_bytes", F.lit(0)) + F.col("in_batch")
-        crossing = F.timestamp_micros(F.min(F.when(volume >= self.budget, F.col("arrival"))))
+        arrivals = batch.unionByName(earlier.withColumn("arrival", F.lit(_LONG_AGO)), allowMissingColumns=True)
+        volume = {"volume": Running(F.sum, F.col("read_bytes"))}
+        crossed_earlier = F.min("crossed_at")
+        crossing = F.timestamp_micros(F.min(F.when(F.col("volume") >= self.budget, F.col("arrival"))))
         updated = (
-            running(batch, _KEYS, "arrival", {"in_batch": Running(F.sum, F.col("response_body_size"))})
-            .join(earlier, _KEYS, "left")
+            running(arrivals, _KEYS, "arrival", volume, [crossed_earlier.alias("crossed_at")])
             .groupBy(*_KEYS)
             .agg(
-                F.max(volume).alias("read_bytes"),
-                F.coalesce(F.min("crossed_at"), crossing).alias("crossed_at"),
-                (F.min("crossed_at").isNull() & crossing.isNotNull()).alias("crosses_now"),
+                F.max("volume").alias("read_bytes"),
+                F.coalesce(crossed_earlier, crossing).alias("crossed_at"),
+                (crossed_earlier.isNull() & crossing.isNotNull()).alias("crosses_now"),
             )
         )
         with cached(updated):
             self.alerts.append(updated.where("crosses_now").select(*_KEYS, "crossed_at").hint("rebalance"), batch_id)
-            self.volumes.upsert(updated.drop("crosses_now"), _latest, batch=batch_id)
+            self.volumes.replace(updated, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.volumes.read()
-
-
-def _latest(volumes: DataFrame) -> DataFrame:
-    return volumes.groupBy(*_KEYS).agg(F.max("read_bytes").alias("read_bytes"), F.min("crossed_at").alias("crossed_at"))

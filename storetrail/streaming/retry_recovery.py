@@ -1,13 +1,15 @@
 """Whether, and when, each server error was followed by a successful retry."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storetrail.functions.requests import has_call_id, has_caller
 from storetrail.functions.times import MINUTE
-from storetrail.operators.running import next_time, running
+from storetrail.operators.joins import join_groups
+from storetrail.operators.lookback import over_recent
 from storetrail.sources.files import escape_glob
+from storetrail.sources.tables import no_rows
 from storetrail.streaming.feed import BatchLog, FeedJob, arrived_within, cached_batch
 
 _CALL = ["account", "caller_host", "client_request_id"]
@@ -24,6 +26,8 @@ class RetryRecovery(FeedJob):
     ``outcomes`` once no record within ``max_delay`` can change its outcome.
     """
 
+    fields = ("account", "arrived_at", "request_time", "caller_ip_address", "status_code", "properties.client_request_id")
+
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = 15 * MINUTE, patience: int = 5 * MINUTE):
         super().__init__(spark, folder)
         self.max_delay = max_delay
@@ -51,24 +55,28 @@ class RetryRecovery(FeedJob):
         return self.outcomes.read().unionByName(self._match(self._recent(self.outcomes.last_batch())))
 
     def _match(self, attempts: DataFrame) -> DataFrame:
+        """Time is counted backwards here, so that the next success is one of the recent rows."""
         is_failure, time, success = F.col("is_failure"), F.col("request_micros"), F.col("success")
-        troubled = attempts.join(attempts.where(is_failure).select(*_CALL).distinct(), _CALL, "left_semi")
-        instants = running(
-            troubled,
-            _CALL,
-            "request_micros",
-            {"success": next_time(~is_failure, "request_micros", strict=True)},
-            [F.bool_or(is_failure).alias("is_failure")],
+        troubled = join_groups(attempts, attempts.where(is_failure).select(*_CALL).distinct(), _CALL, "left_semi")
+        instants = troubled.groupBy(*_CALL, time, (-time).alias("backwards")).agg(
+            F.bool_or(is_failure).alias("fails"), F.bool_or(~is_failure).alias("succeeds")
         )
-        return instants.where(is_failure).select(
+
+        def next_success(window: WindowSpec) -> dict[str, Column]:
+            later = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {"success": F.min(F.when(F.col("succeeds"), time)).over(later)}
+
+        failures = over_recent(instants, _CALL, ["backwards"], self.patience, next_success).where("fails")
+        return failures.select(
             *_CALL,
             F.timestamp_micros(time).alias("failed_at"),
             F.timestamp_micros(F.when(success - time <= self.patience, success)).alias("recovered_at"),
         )
 
     def _recent(self, batch_id: int | None) -> DataFrame:
-        paths = [] if batch_id is None else [escape_glob(self._recent_folder(batch_id))]
-        return self.spark.read.load(paths, "parquet", _ATTEMPTS)
+        if batch_id is None:
+            return no_rows(self.spark, _ATTEMPTS)
+        return self.spark.read.schema(_ATTEMPTS).parquet(escape_glob(self._recent_folder(batch_id)))
 
     def _recent_folder(self, batch_id: int) -> str:
         # Two folders take turns, so a batch that is repeated still finds what it started from.

@@ -19,6 +19,7 @@ class ThrottleAlerts(FeedJob):
     records come in. Spans leave the state once no record within ``max_delay`` can reach them.
     """
 
+    fields = ("account", "arrived_at", "request_time", "status_code")
     settings = {
         "spark.sql.streaming.multipleWatermarkPolicy": "min",
         # In update mode a batch without data emits nothing; old spans can wait for the next real one.

@@ -2,19 +2,18 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetrail.sources.files import Location
+from storetrail.sources.files import NewFolder, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that the cluster names for checkpoints.
+    """Return the library's part of the folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,19 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="storetrail-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return f"{folder.rstrip('/')}/storetrail"
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/storetrail/{label}-{uuid.uuid4().hex}"
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder in the shared folder that is removed when the application ends."""
-    folder = new_folder(spark, label)
-    Location(spark, folder).make_temporary_folder()
-    return folder
+def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
+    """Make a folder that all executors can reach."""
+    return NewFolder(spark, shared_folder(spark), label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -55,23 +47,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def snapshot(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+    """Write ``rows`` to a scratch table that lasts as long as the application, and read them back.
 
     Unlike a checkpoint, the copy has a known size, and its readers can skip columns.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, label))
+    folder = scratch_folder(rows.sparkSession, label)
+    folder.remove_at_exit()
+    return _copy(rows, folder.path)
 
 
 @contextmanager
 def brief_snapshot(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``snapshot``, but the copy is removed when the block ends."""
-    folder = new_folder(rows.sparkSession, label)
-    try:
+    with scratch_folder(rows.sparkSession, label) as folder:
         yield _copy(rows, folder, *partition_by)
-    finally:
-        Location(rows.sparkSession, folder).remove()
 
 
 def _copy(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
