@@ -1,5 +1,7 @@
 """What the fields of a request mean. The predicates and aggregates take the columns of ``as_requests``."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def dataset(path: Column | str) -> Column:
     return first_group(path, r"^(/[^/]+/[^/]+)/")
 
 
+def query_parameter(uri: Column | str, name: str) -> Column:
+    """The first value that a URI's query string gives ``name``, undecoded; null if it has none."""
+    return first_group(uri, rf"^[^?]*\?(?:.*?&)??{re.escape(name)}=([^&]*)")
+
+
 def client_software(user_agent: Column | str) -> tuple[Column, Column]:
     """The lower-cased product and the version in a user agent's first word, each null if absent."""
     word = F.substring_index(F.ltrim(user_agent), " ", 1)
@@ -86,6 +93,11 @@ def throttled() -> Column:
     return F.col("status_code") == 503
 
 
+def unencrypted() -> Column:
+    """The request came over plain HTTP."""
+    return F.col("protocol").rlike(r"(?i)^http\z")
+
+
 def downloaded() -> Column:
     """The request fetched content of a named object."""
     return is_operation(*DOWNLOADS) & succeeded() & has_object()

@@ -15,6 +15,7 @@ from storetrail.sources.files import Location
 from storetrail.sources.layout import CATEGORIES, Layout
 from storetrail.sources.log_table import LOG_SCHEMA, LogTable, table_name_for
 from storetrail.sources.raw_tree import RawTree
+from storetrail.sources.tables import no_rows
 
 # Loads run side by side so that small shares do not leave the cluster idle.
 CONCURRENT_LOADS = 8
@@ -83,7 +84,7 @@ def rows_by_share(spark: SparkSession, tables: Mapping[str, LogTable]) -> DataFr
     """The rows of several shares' tables, each headed by its ``share_name``."""
     parts = [table.read().select(F.lit(share).alias("share_name"), "*") for share, table in tables.items()]
     if not parts:
-        return spark.createDataFrame([], f"share_name string, {LOG_SCHEMA}")
+        return no_rows(spark, f"share_name string, {LOG_SCHEMA}")
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.requests import DELETES, has_caller, in_category, is_operation
 from storetrail.functions.times import Instant, as_utc
+from storetrail.session import shuffle_partitions
 from storetrail.workspace import checkpoint
 
 # The operations whose mix defines a caller's type.
@@ -105,5 +106,5 @@ def _share(condition: Column) -> Column:
 
 def _in_fixed_order(callers: DataFrame) -> DataFrame:
     """Spark's learners draw random numbers row by row, so a seed repeats a result only on the same layout."""
-    partitions = int(callers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(callers.sparkSession)
     return checkpoint(callers.repartition(partitions, "caller_host").sortWithinPartitions("caller_host"))

@@ -4,3 +4,20 @@ A data folder holds the input tables as ``<name>.parquet``. A plan reads the one
 them to the job. Plans that write take an ``out_dir``, by default a new folder under
 ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from storetrail.plans import behaviour, delivery, estimates, ingest, savings, sharing, streams, traffic
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by its name."""
+    return {
+        name: member
+        for module in (ingest, sharing, delivery, traffic, behaviour, savings, streams, estimates)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -21,6 +21,11 @@ def outdated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return callers.outdated_clients(read_requests(spark, data_dir))
 
 
+def signed_url_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who uses the signed URLs of each access policy, and whether unencrypted."""
+    return callers.signed_url_usage(read_requests(spark, data_dir))
+
+
 def caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each caller's requests into bursts of activity."""
     return callers.caller_sessions(read_requests(spark, data_dir))

@@ -21,6 +21,11 @@ def missing_log_hours(
     return delivery.missing_log_hours(read_table(spark, data_dir, "log_lines"), start, hours)
 
 
+def file_closing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after their hour the files still grow."""
+    return delivery.file_closing_delays(read_table(spark, data_dir, "log_lines"))
+
+
 def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields and types in the raw JSON."""
     return delivery.raw_schema_report(read_archive(spark, data_dir))

@@ -10,8 +10,10 @@ from storetrail.functions.requests import (
     has_caller,
     has_object,
     has_time,
+    query_parameter,
     read_bytes,
     succeeded,
+    unencrypted,
 )
 from storetrail.functions.times import MINUTE
 from storetrail.operators.joins import join_groups
@@ -53,8 +55,7 @@ def client_software_mix(requests: DataFrame) -> DataFrame:
 
 def outdated_clients(requests: DataFrame, oldest_supported: str = "2019-12-12") -> DataFrame:
     """The callers that use plain HTTP or an API version before ``oldest_supported``, and their last agent."""
-    plain = F.col("protocol").rlike(r"^[Hh][Tt][Tt][Pp]\z")
-    version = F.col("operation_version")
+    plain, version = unencrypted(), F.col("operation_version")
     old = (version < oldest_supported) & version.rlike(r"^\d{4}-\d\d-\d\d\z")
     last = F.max(F.when((plain | old) & has_time(), F.struct("request_time", "user_agent_header")))
     return (
@@ -71,6 +72,27 @@ def outdated_clients(requests: DataFrame, oldest_supported: str = "2019-12-12")
     )
 
 
+def signed_url_usage(requests: DataFrame) -> DataFrame:
+    """The use of signed URLs per account, access policy and permissions.
+
+    It shows whom revoking a policy would cut off, and which policies to revoke because their
+    signatures travelled unencrypted.
+    """
+    policy, permissions = (query_parameter("uri", name) for name in ("policy", "sp"))
+    return (
+        requests.where(F.col("uri").contains("sig=") & query_parameter("uri", "sig").isNotNull())
+        .groupBy("account", policy.alias("policy"), permissions.alias("permissions"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("caller_host").alias("callers"),
+            F.count_if(unencrypted()).alias("unencrypted"),
+            F.count_if(F.col("status_code") == 403).alias("denied"),
+            read_bytes().alias("read_bytes"),
+            F.max("request_time").alias("last_seen"),
+        )
+    )
+
+
 def caller_sessions(requests: DataFrame, gap: int = 10 * MINUTE) -> DataFrame:
     """Each caller's bursts of activity on an account; a pause of more than ``gap`` ends one."""
     sums = {"requests": F.count("*"), "failed": F.count_if(failed()), "read_bytes": read_bytes()}

@@ -1,6 +1,6 @@
 """Whether the logs themselves can be trusted: which files and fields came, which did not, and how late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrail.functions.documents import json_type, members, opened_members, parse_untyped_envelope, variant_kind
@@ -58,6 +58,27 @@ def missing_log_hours(files: DataFrame, start: Instant, hours: int, layout: Layo
     )
 
 
+def file_closing_delays(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """How long each share's files go on growing after their hour, to choose the grace period of a streamed load.
+
+    Per whole number of ``grace_hours``: the files that are complete only then, the lines that come only
+    then, and the share of all lines that a load which waits that long would see.
+    """
+    grace = F.greatest(F.col("hour_no") - periods_since(folder_hour("file_path"), HOUR), F.lit(0))
+    # Both windows hold one row per hour in which something was appended, however many lines that was.
+    is_last = F.col("hour_no") == F.max("hour_no").over(Window.partitionBy("file_path"))
+    share = Window.partitionBy("share_name")
+    return (
+        archive.groupBy("file_path", periods_since("appended_at", HOUR).alias("hour_no"))
+        .agg(F.count("*").alias("lines"))
+        .withColumn("is_last", is_last)
+        .transform(where_computed, layout.fits("file_path") & folder_hour("file_path").isNotNull())
+        .groupBy(path_fact("file_path", "share_name").alias("share_name"), grace.alias("grace_hours"))
+        .agg(F.count_if("is_last").alias("files_completed"), F.sum("lines").alias("lines"))
+        .withColumn("seen_share", F.sum("lines").over(share.orderBy("grace_hours")) / F.sum("lines").over(share))
+    )
+
+
 def raw_schema_report(lines: DataFrame) -> DataFrame:
     """The fields and JSON types that each category's lines really have, two levels deep, and since when.
 
