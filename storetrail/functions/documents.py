@@ -1,8 +1,8 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value and hand out whatever they read before an error, so a cut
-line or two lines glued together can pass for a record. Here the text is parsed as the first member
-of an envelope whose second member can only be reached if the text was exactly one complete value.
+line or two lines glued together can pass for a record. Here the text is put into a list in an envelope.
+It was exactly one complete value if the list has one element and the seal behind it is reached.
 """
 
 from collections.abc import Sequence
@@ -20,12 +20,12 @@ _STRICT = {
 
 
 def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('{"body":'), text, F.lit(',"sealed":true}'))
+    return F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
 
 
 def parse_envelope(text: Column | str, schema: str) -> Column:
     """Parse ``text`` with the DDL ``schema``. Select this once, then apply ``opened`` to the column."""
-    return F.from_json(_envelope(text), f"body struct<{schema}>, sealed boolean, mismatch string", _STRICT)
+    return F.from_json(_envelope(text), f"body array<struct<{schema}>>, sealed boolean, mismatch string", _STRICT)
 
 
 def opened(envelope: Column) -> Column:
@@ -35,7 +35,7 @@ def opened(envelope: Column) -> Column:
     a second time, to tell the two apart.
     """
     well_formed = envelope["mismatch"].isNull() | F.json_object_keys(envelope["mismatch"]).isNotNull()
-    return F.when(envelope["sealed"] & well_formed, envelope["body"])
+    return F.when(envelope["sealed"] & (F.size(envelope["body"]) == 1) & well_formed, envelope["body"][0])
 
 
 def parse_untyped_envelope(text: Column | str) -> Column:
@@ -45,7 +45,8 @@ def parse_untyped_envelope(text: Column | str) -> Column:
 
 def opened_members(envelope: Column) -> Column:
     """The object's members as a map of variants; null if the text was not one complete JSON object."""
-    return F.when(F.try_variant_get(envelope, "$.sealed", "boolean"), members(envelope, "$.body"))
+    is_alone = F.try_variant_get(envelope, "$.body[1]", "variant").isNull()
+    return F.when(F.try_variant_get(envelope, "$.sealed", "boolean") & is_alone, members(envelope, "$.body[0]"))
 
 
 def members(value: Column, path: str = "$") -> Column:

@@ -42,7 +42,9 @@ def cluster_callers(requests: DataFrame, clusters: int = 6, min_requests: int =
     if callers.isEmpty():
         return callers.withColumn("cluster_id", F.lit(0))
     points = callers.withColumn("features", array_to_vector(F.array(*OPERATION_SHARES)))
-    models = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points) for seed in range(starts))
+    # The default solver fails if there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, solver="row", predictionCol="cluster_id")
+    models = (learner.fit(points, {learner.seed: seed}) for seed in range(starts))
     # Sums over tasks differ in their last digits from run to run, which must not decide between equal fits.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
     return best.transform(points).drop("features")
