@@ -1,6 +1,9 @@
-"""Holding a Spark result against the same thing computed by DuckDB."""
+"""Holding a Spark result against expected rows or DuckDB's answer, and looking at how it is computed."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -8,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from storetrail.sources.tables import SCHEMAS
+from storetrail.specs import with_dependencies
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -22,12 +26,22 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def over_requests(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's answer to a statement over the view ``requests``."""
+    return connect(data_dir).execute(with_dependencies(f"-- uses: requests\n{sql}")).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows in a fixed order, with timestamps as plain UTC."""
     columns = (map(_plain, column.to_pylist()) for column in frame.toArrow().columns)
     return in_order(zip(*columns))
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    """The values of one column, in the order of ``rows_of``."""
+    return [value for (value,) in rows_of(frame.select(column))]
+
+
 def in_order(rows) -> list[tuple]:
     """Sort rows that may hold nulls. Floats decide last, since they may differ in their last digits."""
 
@@ -57,6 +71,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     return len(expected)
 
 
+def query_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """The plan has no join without keys, no window over all rows and no row-by-row Python."""
+    unscalable = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+    assert not re.findall(unscalable, query_plan(frame))
+
+
 def _plain(value):
     return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
 
