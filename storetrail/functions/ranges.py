@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storetrail.functions.text import empty_as_null
+
 # A closed HTTP byte range; both ends are included.
 RANGE_PATTERN = r"bytes=(\d+)-(\d+)"
 
@@ -15,6 +17,11 @@ def range_text(header: Column | str) -> tuple[Column, Column]:
     return F.regexp_extract(header, RANGE_PATTERN, 1), F.regexp_extract(header, RANGE_PATTERN, 2)
 
 
+def offset(digits: Column | str) -> Column:
+    """A bound as a number; null if it is empty or too long. A cast that fails is slow, so '' never gets there."""
+    return empty_as_null(digits).try_cast("bigint")
+
+
 def range_size(start: Column, end: Column) -> Column:
     """The bytes in a range; null if a bound is missing or too large, or the two are reversed."""
     return F.when((start <= end) & (end < OFFSET_LIMIT), end - start + 1)

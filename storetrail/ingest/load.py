@@ -1,25 +1,20 @@
 """Full loads: from the raw tree into one log table per share."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.functions.times import Instant
 from storetrail.ingest.parse import log_rows
-from storetrail.sources.files import Location
+from storetrail.session import side_by_side
 from storetrail.sources.layout import CATEGORIES, Layout
 from storetrail.sources.log_table import LOG_SCHEMA, LogTable, table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import no_rows
 
-# Loads run side by side so that small shares do not leave the cluster idle.
-CONCURRENT_LOADS = 8
-
 log = logging.getLogger(__name__)
 
 
@@ -37,12 +32,13 @@ def load_share(
 ) -> LogTable:
     """Load a share's logs into the table at ``<processed_root>/<table_name>``, replacing what it held.
 
+    Where each share has a container of its own, ``raw_root`` is its URI with ``{share}`` for its name.
     For a backfill, ``categories`` and ``hours`` (from, and up to but excluding) choose the folders that
     are read. The folder alone decides then, whatever the timestamps in its files say.
     """
-    table = LogTable(spark, processed_root, table_name, file_format)
-    require_share_outside(table, raw_root, share)
-    rows = log_rows(RawTree(spark, raw_root, layout).lines(share, categories, hours))
+    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, file_format)
+    tree.require_apart(share, table.location)
+    rows = log_rows(tree.lines(share, categories, hours))
     log.info("Loading share %s into %s with the schema\n%s", share, table.location, rows.schema.treeString())
     table.overwrite(rows)
     return table
@@ -54,10 +50,11 @@ def load_all_shares(
     processed_root: str,
     prefix: str = "logs",
     *,
+    shares: Sequence[str] | None = None,
     file_format: str = "parquet",
     layout: Layout = Layout(),
 ) -> dict[str, LogTable]:
-    """Load every share under ``raw_root`` into a table of its own, and check that the schemas agree.
+    """Load each of ``shares``, by default all, into a table of its own, and check that the schemas agree.
 
     Each load replaces its table, so after a stop the whole job can simply be run again.
     """
@@ -66,34 +63,16 @@ def load_all_shares(
         name = table_name_for(share, prefix)
         return load_share(spark, raw_root, share, processed_root, name, file_format=file_format, layout=layout)
 
-    tables = for_each_share(spark, RawTree(spark, raw_root, layout).shares(), load)
+    tables = side_by_side(spark, load, RawTree(spark, raw_root, layout).shares() if shares is None else shares)
     deviating = [t.name for t in tables.values() if t.read().schema.simpleString() != t.schema.simpleString()]
     if deviating:
         raise RuntimeError(f"These tables do not have the log schema: {', '.join(deviating)}")
     return tables
 
 
-def for_each_share(spark: SparkSession, shares: Sequence[str], load: Callable[[str], LogTable]) -> dict[str, LogTable]:
-    """Run ``load`` for all shares. A failure is raised once the other shares have had their turn."""
-    with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
-        loads = {share: pool.submit(inheritable_thread_target(spark)(load), share) for share in shares}
-    return {share: outcome.result() for share, outcome in loads.items()}
-
-
 def rows_by_share(spark: SparkSession, tables: Mapping[str, LogTable]) -> DataFrame:
     """The rows of several shares' tables, each headed by its ``share_name``."""
     parts = [table.read().select(F.lit(share).alias("share_name"), "*") for share, table in tables.items()]
     if not parts:
         return no_rows(spark, f"share_name string, {LOG_SCHEMA}")
     return reduce(DataFrame.unionByName, parts)
-
-
-def require_share_outside(table: LogTable, raw_root: str, share: str) -> None:
-    """Refuse a share name that is no plain folder name, and a table that would overwrite the raw files."""
-    if share in ("", ".", "..") or "/" in share:
-        raise ValueError(f"{share!r} is not the name of a share.")
-    source, target = Location(table.spark, f"{raw_root}/{share}"), Location(table.spark, table.location)
-    if source.overlaps(target):
-        raise ValueError(f"The table at {target.qualified} overlaps the raw files at {source.qualified}.")
-    if not Location(table.spark, raw_root).exists():
-        raise FileNotFoundError(f"There is no raw tree at {raw_root}.")

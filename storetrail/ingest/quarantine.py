@@ -7,8 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.ingest.load import for_each_share
 from storetrail.ingest.parse import NUMBERS, decoded, raw_field, unified, where_kept, with_derived_columns
+from storetrail.session import side_by_side
 from storetrail.sources.files import Location
 from storetrail.sources.layout import Layout, path_fact
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable, table_name_for
@@ -35,11 +35,11 @@ def judged_rows(lines: DataFrame) -> DataFrame:
     Missing or extra fields are no fault, and neither is a bad value that the category drops anyway.
     """
     numbers = (name for name in LOG_COLUMNS if name in NUMBERS)
-    lost_number = reduce(or_, (F.col(name).isNull() & where_kept(name, raw_field(name)).isNotNull() for name in numbers))
+    lost_numbers = (F.col(name).isNull() & where_kept(name, raw_field(name)).isNotNull() for name in numbers)
     verdict = (
         F.when(F.col("record").isNull(), "not_json")
         .when(F.col("timestamp").isNull(), "bad_time")
-        .when(lost_number, "bad_number")
+        .when(reduce(or_, lost_numbers), "bad_number")
         .otherwise(ACCEPTED)
     )
     rows = with_derived_columns(unified(decoded(lines), keep=("file_path", "category", "line_text", "record")))
@@ -55,10 +55,10 @@ def load_validated(
     The JSON is parsed once, into a scratch table from which all outputs are written. Each output is
     replaced as a whole, so running the job again doubles nothing.
     """
+    lines = RawTree(spark, raw_root, layout).all_lines()
     if Location(spark, raw_root).overlaps(Location(spark, processed_root)):
         raise ValueError(f"The tables under {processed_root} overlap the raw files at {raw_root}.")
-    judged = judged_rows(RawTree(spark, raw_root, layout).all_lines())
-    judged = judged.withColumn("share_name", path_fact("file_path", "share_name"))
+    judged = judged_rows(lines).withColumn("share_name", path_fact("file_path", "share_name"))
     with brief_snapshot(judged, "judged", "share_name") as rows:
         rejected = rows.where(F.col("verdict") != ACCEPTED).select("file_path", "line_text", "verdict")
         quarantine = save_table(rejected.hint("rebalance"), processed_root, f"{prefix}_quarantine")
@@ -71,4 +71,4 @@ def load_validated(
             return table
 
         shares = verdicts.select(path_fact("file_path", "share_name")).distinct().collect()
-        return ValidatedLoad(for_each_share(spark, sorted(name for (name,) in shares), load), quarantine, verdicts)
+        return ValidatedLoad(side_by_side(spark, load, sorted(name for (name,) in shares)), quarantine, verdicts)

@@ -9,7 +9,6 @@ expire without the table losing their rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.ingest.load import require_share_outside
 from storetrail.ingest.parse import log_rows
 from storetrail.operators.joins import join_groups
 from storetrail.sources.files import escape_glob
@@ -34,10 +33,9 @@ def refresh_share(
     at one refresh is put right by the next. Rows and ledger are committed together, so a refresh that
     was stopped can be run again.
     """
-    table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
-    require_share_outside(table, raw_root, share)
+    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    tree.require_apart(share, table.location)
     table.require_batch_table()
-    tree = RawTree(spark, raw_root, layout)
     version = table.recover().get("ledger")
     if version is None:
         return _load_all(table, tree, share)
@@ -79,7 +77,7 @@ def _load_changes(table: LogTable, tree: RawTree, share: str, version: int) -> l
     if not paths:
         return []
 
-    with cached(log_rows(tree.lines_of(paths), keep=["file_path"])) as rows:
+    with cached(log_rows(tree.lines_of(share, paths), keep=["file_path"])) as rows:
         entries = changed.join(_contributions(table, rows), "file_path", "left")
         _write_ledger(table, version + 1, ledger.join(changed, "file_path", "left_anti").unionByName(entries))
         in_either = ledger.unionByName(_read_ledger(table, version + 1)).groupBy(*_CONTRIBUTION).count()

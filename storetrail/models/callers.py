@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.requests import DELETES, has_caller, in_category, is_operation
 from storetrail.functions.times import Instant, as_utc
-from storetrail.session import shuffle_partitions
+from storetrail.session import shuffle_partitions, side_by_side
 from storetrail.workspace import checkpoint
 
 # The operations whose mix defines a caller's type.
@@ -44,9 +44,9 @@ def cluster_callers(requests: DataFrame, clusters: int = 6, min_requests: int =
     points = callers.withColumn("features", array_to_vector(F.array(*OPERATION_SHARES)))
     # The default solver fails if there are fewer distinct points than clusters.
     learner = KMeans(k=clusters, solver="row", predictionCol="cluster_id")
-    models = (learner.fit(points, {learner.seed: seed}) for seed in range(starts))
+    models = side_by_side(requests.sparkSession, lambda seed: learner.fit(points, {learner.seed: seed}), range(starts))
     # Sums over tasks differ in their last digits from run to run, which must not decide between equal fits.
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
+    best = min(models.values(), key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
     return best.transform(points).drop("features")
 
 

@@ -1,11 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.operators.joins import join_groups
 from storetrail.workspace import snapshot
 
+# A task holds this many Arrow batches at a time: by default a million edges.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``component`` for each end of the undirected ``links`` (columns ``a`` and ``b``).
@@ -14,14 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest hash. The graph shrinks by a constant factor each time, so even a chain takes a
     logarithmic number of passes. A hub's neighbours are only ever aggregated or joined, never listed.
     """
-    edges = snapshot(_both_ways(links), "edges")
-    merges = []
+    edges, merges = _shortened(links, seed=0), []
     while not merges or not edges.isEmpty():
-        seed = len(merges)
-        leaders = edges.groupBy(F.col("a").alias("node")).agg(F.min(_priority("b", seed)).alias("best"))
-        leaders = leaders.select("node", F.least("best", _priority("node", seed))["name"].alias("component"))
+        leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
-        edges = snapshot(_relabel(_relabel(edges, leaders), leaders).where("a <> b").distinct(), "edges")
+        edges = _shortened(_relabel(_relabel(edges, leaders), leaders).where("a <> b"), seed=len(merges))
 
     components = merges.pop()
     for leaders in reversed(merges):
@@ -32,9 +37,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return links.select(F.inline(F.array(F.struct("a", "b"), reverse)))
+def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+    """Store an equivalent graph, in which whatever one task sees to be connected is a star around its smallest hash.
+
+    The next pass merges each star at once, which spares the many passes that a small remainder would take.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+            by_draw = np.argsort(ends.field("draw").to_numpy())
+            nodes = ends.field("name").take(by_draw).dictionary_encode()
+            a, b = nodes.indices.to_numpy()[np.argsort(by_draw)].reshape(2, -1)
+            centre = np.arange(len(nodes.dictionary))
+            while (centre[a] != centre[b]).any():
+                np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+                while (centre[centre] != centre).any():
+                    centre = centre[centre]
+            yield pa.record_batch({"a": nodes.dictionary, "b": nodes.dictionary.take(centre)})
+
+    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ranked = distinct.select(*(_priority(end, seed).alias(end) for end in "ab"))
+    return snapshot(ranked.mapInArrow(stars, distinct.schema), "edges")
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one with the smallest hash among itself and its neighbours."""
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(_priority("a", seed), _priority("b", seed)).alias("best")
+    )
+    return ends.groupBy("node").agg(F.min("best")["name"].alias("component"))
 
 
 def _priority(node: str, seed: int) -> Column:

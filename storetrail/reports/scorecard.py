@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import KIB, heaviest, total
-from storetrail.functions.ranges import range_size
+from storetrail.functions.ranges import offset, range_size
 from storetrail.functions.times import hour_start
 from storetrail.ingest.parse import log_rows
 from storetrail.sources.files import escape_glob
@@ -16,7 +16,7 @@ SMALL_READ_BYTES = 64 * KIB
 def account_scorecard(lines: DataFrame) -> DataFrame:
     """Volume, shares of reads, failures, throttling and small reads, appends per flush, and the busiest hour."""
     keys = ("share_name", "account")
-    size = range_size(F.col("rangeStart").try_cast("bigint"), F.col("rangeEnd").try_cast("bigint"))
+    size = range_size(offset("rangeStart"), offset("rangeEnd"))
     tallies = {
         "reads": F.col("category") == "read",
         "failed": F.col("statusCode") >= 400,

@@ -1,10 +1,19 @@
 """The Spark session that the command line uses. Every job also runs in a session of your own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Outcome = TypeVar("Outcome")
+
+# Independent jobs run side by side, so that small ones do not leave the cluster idle.
+CONCURRENT_JOBS = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +57,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]) -> dict[Item, Outcome]:
+    """Run ``job`` once for each item. A failure is raised once the other items have had their turn."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in dict.fromkeys(items)}
+    return {item: run.result() for item, run in runs.items()}
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """For a block that scans a list of files: look them up in batches, and not in one task each."""
     tasks = str(shuffle_partitions(spark))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.documents import opened, parse_envelope
 
-# Greedy on purpose, as in the control plane's own tools: it runs up to the last "/providers".
+# The resource group in a resource id. It is greedy on purpose, and runs up to the last "/providers".
 RESOURCE_GROUP_PATTERN = r".*/resourceGroups/(.*)/providers.*"
 
 
@@ -29,7 +29,8 @@ def account_entries(account_listings: DataFrame) -> DataFrame:
         F.col("position").alias("entry_position"),
         F.col("entry.name").alias("account"),
         F.col("entry.id").alias("resource_id"),
-        F.regexp_extract("entry.id", RESOURCE_GROUP_PATTERN, 1).alias("resource_group"),
+        # Without the anchor, an id that does not match would be tried again from each of its characters.
+        F.regexp_extract("entry.id", f"(?m)^{RESOURCE_GROUP_PATTERN}", 1).alias("resource_group"),
         "entry.location",
     )
 

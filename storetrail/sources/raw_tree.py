@@ -22,10 +22,12 @@ _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 # Globs are expanded one folder at a time, so they stop at months and Spark lists the rest in parallel.
 _MONTHS = "y=*/m=*"
 
+_PLACEHOLDER = "{share}"
+
 
 @dataclass(frozen=True)
 class RawTree:
-    """A folder with one subfolder of logs per share.
+    """A folder with one subfolder of logs per share, or a URI in which ``{share}`` names a share's container.
 
     Lines come as ``file_path`` (from the share on), ``category``, ``appended_at`` (when the file last
     grew) and ``line_text``. Files outside the layout are never opened, and a missing folder is empty.
@@ -35,33 +37,47 @@ class RawTree:
     root: str
     layout: Layout = Layout()
 
+    def folder_of(self, share: str) -> str:
+        """Where a share's ``logs`` folder lies."""
+        if share in ("", ".", "..") or "/" in share:
+            raise ValueError(f"{share!r} is not the name of a share.")
+        return self.root.replace(_PLACEHOLDER, share) if _PLACEHOLDER in self.root else f"{self.root}/{share}"
+
+    def require_apart(self, share: str, target: str) -> None:
+        """Refuse a load that would overwrite the share's raw files, or empty ``target`` over a mistyped root."""
+        folder = self.folder_of(share)
+        if Location(self.spark, folder).overlaps(Location(self.spark, target)):
+            raise ValueError(f"The table at {target} overlaps the raw files at {folder}.")
+        self._require(self.root.replace(_PLACEHOLDER, share))
+
     def shares(self) -> list[str]:
         """The shares that have at least one log file."""
-        names = self._files("*").select(path_fact("file_path", "share_name")).distinct()
+        names = self._files(self._every_share()).select(path_fact("file_path", "share_name")).distinct()
         return sorted(name for (name,) in names.collect())
 
     def files(self, share: str) -> DataFrame:
         """``file_path`` and ``file_size`` of a share's log files that are not empty. None is opened."""
-        return self._files(escape_glob(share)).where(F.col("file_size") > 0)
+        return self._files(self._share(share)).where(F.col("file_size") > 0)
 
     def lines(
         self, share: str, categories: Sequence[str] = CATEGORIES, hours: tuple[Instant, Instant] | None = None
     ) -> DataFrame:
         """A share's lines, optionally only those filed from ``hours[0]`` up to but excluding ``hours[1]``."""
         if hours is None:
-            return self._lines(self._globs(escape_glob(share), categories, [_MONTHS]))
+            return self._lines(self._globs(self._share(share), categories, [_MONTHS]))
         filed = folder_hour(_encoded_path())
         in_range = (filed >= instant(hours[0])) & (filed < instant(hours[1]))
-        return self._lines(self._globs(escape_glob(share), categories, hour_globs(*hours)), in_range)
+        return self._lines(self._globs(self._share(share), categories, hour_globs(*hours)), in_range)
 
     def all_lines(self) -> DataFrame:
         """The lines of all shares."""
-        return self._lines(self._globs("*", CATEGORIES, [_MONTHS]))
+        return self._lines(self._globs(self._every_share(), CATEGORIES, [_MONTHS]))
 
-    def lines_of(self, file_paths: Sequence[str]) -> DataFrame:
-        """The lines of the given files."""
+    def lines_of(self, share: str, file_paths: Sequence[str]) -> DataFrame:
+        """The lines of some of a share's ``files``."""
+        folder = self.folder_of(share)
         with batched_listing(self.spark):
-            return self._lines([escape_glob(f"{self.root}/{path}") for path in file_paths])
+            return self._lines([escape_glob(f"{folder}/{path.partition('/')[2]}") for path in file_paths])
 
     def stream(self, share: str, before: Instant | None = None, files_per_batch: int | None = None) -> DataFrame:
         """A share's lines as a stream, leaving out the hours from ``before`` on.
@@ -74,11 +90,23 @@ class RawTree:
         reader = self.spark.readStream.options(maxFileAge="36500d", **_TEXT_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        share_glob = escape_glob(f"{self.root}/{share}")
-        return self._with_origin(reader.text(f"{share_glob}/{self.layout.account_glob()}/{{{times}}}"))
+        return self._with_origin(reader.text(f"{self._share(share)}/{self.layout.account_glob()}/{{{times}}}"))
+
+    def _share(self, share: str) -> str:
+        return escape_glob(self.folder_of(share))
+
+    def _every_share(self) -> str:
+        if _PLACEHOLDER in self.root:
+            raise ValueError(f"Containers cannot be listed, so name the shares to read from {self.root}.")
+        self._require(self.root)
+        return f"{escape_glob(self.root)}/*"
+
+    def _require(self, folder: str) -> None:
+        if not Location(self.spark, folder).exists():
+            raise FileNotFoundError(f"There is no raw tree at {folder}.")
 
     def _globs(self, share_glob: str, categories: Sequence[str], times: Sequence[str]) -> list[str]:
-        accounts = f"{escape_glob(self.root)}/{share_glob}/{self.layout.account_glob(categories)}"
+        accounts = f"{share_glob}/{self.layout.account_glob(categories)}"
         globs = (f"{accounts}/{time}" for time in times)
         return [glob for glob in globs if Location(self.spark, glob).matches_anything()]
 

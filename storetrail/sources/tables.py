@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storetrail.functions.ranges import range_size, range_text
+from storetrail.functions.ranges import offset, range_size, range_text
 from storetrail.functions.requests import caller_host, object_path
 from storetrail.sources.files import Location, escape_glob
 
@@ -55,7 +55,7 @@ def as_requests(records: DataFrame) -> DataFrame:
     These are the caller, the object, the time in microseconds and the byte range. Spark computes only
     those that a job uses.
     """
-    start, end = (bound.try_cast("bigint") for bound in range_text("download_range"))
+    start, end = map(offset, range_text("download_range"))
     flat = records.select("*", "properties.*").drop("properties")
     derived = flat.withColumns(
         {

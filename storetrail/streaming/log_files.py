@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import SparkSession
 
 from storetrail.functions.times import Instant, as_utc
-from storetrail.ingest.load import require_share_outside
 from storetrail.ingest.parse import log_rows
 from storetrail.session import batched_listing
 from storetrail.sources.layout import Layout
@@ -36,12 +35,12 @@ def stream_closed_hours(
     appears and wherever a run was stopped. Lines added to a file after that are not seen; use
     ``refresh_share`` for a service that does not keep to any grace period.
     """
-    table = LogTable(spark, processed_root, table_name)
-    require_share_outside(table, raw_root, share)
+    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name)
+    tree.require_apart(share, table.location)
     table.require_stream_table()
     table.register()
     before = None if closed_before is None else first_open_hour(timedelta(), closed_before)
-    rows = log_rows(RawTree(spark, raw_root, layout).stream(share, before, files_per_batch))
+    rows = log_rows(tree.stream(share, before, files_per_batch))
     writer = rows.hint("rebalance", *HOUR_COLUMNS).writeStream.partitionBy(*HOUR_COLUMNS).trigger(availableNow=True)
     with batched_listing(spark):
         query = writer.start(table.location, "parquet", checkpointLocation=f"{table.journal}/checkpoint")

@@ -125,6 +125,8 @@ def test_arguments_that_would_do_harm_are_refused(spark, raw, target):
         load_share(spark, raw, "acme", target[0], "../raw")
     with pytest.raises(FileNotFoundError):
         load_share(spark, f"{raw}-mistyped", "acme", *target)
+    with pytest.raises(FileNotFoundError):
+        load_validated(spark, f"{raw}-mistyped", *target)
     assert all(Path(raw, path).exists() for path in TREE)
 
 
@@ -137,6 +139,14 @@ def test_each_share_gets_its_own_table_however_often_it_is_loaded(spark, raw, ta
     assert len({table.location for table in tables.values()}) == 3
 
 
+def test_shares_in_containers_of_their_own_are_loaded_by_name(spark, raw, target):
+    append_lines(raw, {log_path(share=f"{share}@inbox"): [log_line(share)] for share in "ab"})
+    tables = load_all_shares(spark, raw + "/{share}@inbox", *target, shares=["b"])
+    assert_rows(rows_by_share(spark, tables).select("share_name", "correlationId"), [("b", "b")])
+    with pytest.raises(ValueError, match="name the shares"):
+        load_all_shares(spark, raw + "/{share}@inbox", *target)
+
+
 def test_validation_sets_bad_lines_aside_and_doubles_nothing(spark, raw, target):
     bad = {"cut{": "not_json", log_line("x", None): "bad_time", log_line("y", durationMs="slow"): "bad_number"}
     append_lines(raw, {log_path(): [log_line("a"), log_line("a"), "", *bad], log_path(share="007"): [log_line("b")]})
