@@ -15,12 +15,13 @@ from storetrail.ingest.load import load_all_shares, load_share
 from storetrail.ingest.lookups import earliest_rows
 from storetrail.ingest.parse import log_rows
 from storetrail.ingest.quarantine import load_validated
+from storetrail.ingest.reconcile import reconcile
 from storetrail.ingest.records import save_access_records
 from storetrail.ingest.refresh import refresh_share
 from storetrail.plans import all_plans
 from storetrail.session import get_session
 from storetrail.sources.layout import CATEGORIES, Layout
-from storetrail.sources.log_table import LogTable
+from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
 from storetrail.streaming.feed import read_feed
 from storetrail.streaming.hourly_traffic import HourlyTraffic
@@ -43,7 +44,7 @@ FEED_JOBS = {
 }
 
 _ARGUMENTS = {
-    "raw_root": "the folder that holds one folder of logs per share",
+    "raw_root": "the folder that holds one folder of logs per share, or a container's URI with {share} in it",
     "share": "the share's folder name",
     "processed_root": "the folder that holds the log tables",
     "table": "the table's name",
@@ -81,7 +82,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every share into a log table of its own."""
-    load_all_shares(spark, args.raw_root, args.processed_root, file_format=args.format, layout=args.layout)
+    roots = (args.raw_root, args.processed_root)
+    load_all_shares(spark, *roots, shares=args.shares, file_format=args.format, layout=args.layout)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,6 +108,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compact(spark, args.processed_root, args.table, file_format=args.format)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the hours in which a log table differs from the raw files."""
+    table = LogTable.open(spark, args.processed_root, args.table, args.format)
+    hours = reconcile(table.read(), RawTree(spark, args.raw_root, args.layout).lines(args.share))
+    return hours.where("missing_rows + surplus_rows > 0").orderBy(*HOUR_COLUMNS)
+
+
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a share's schema and first rows without loading it."""
     rows = log_rows(RawTree(spark, args.raw_root, args.layout).lines(args.share))
@@ -162,12 +171,14 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, *_SHARE_TO_TABLE, formats=True)
     load.add_argument("--categories", nargs="+", choices=CATEGORIES, default=CATEGORIES, help="read only these")
     load.add_argument("--hours", nargs=2, metavar=("FROM", "BEFORE"), help="read only these hour folders")
-    add("load-all", _load_all, "raw_root", "processed_root", formats=True)
+    load_all = add("load-all", _load_all, "raw_root", "processed_root", formats=True)
+    load_all.add_argument("--shares", nargs="+", metavar="SHARE", help="load only these")
     add("validate", _validate, "raw_root", "processed_root")
     add("refresh", _refresh, *_SHARE_TO_TABLE)
     stream = add("stream", _stream, *_SHARE_TO_TABLE)
     stream.add_argument("--grace-hours", type=float, default=2, help="how long after its hour a file may grow")
     add("compact", _compact, "processed_root", "table", formats=True)
+    add("reconcile", _reconcile, *_SHARE_TO_TABLE, formats=True)
     add("preview", _preview, "raw_root", "share")
     add("sql", _sql, "processed_root", "table", "statement", formats=True)
     add("decode", _decode, "raw_root", "data_dir")

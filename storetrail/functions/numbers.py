@@ -13,6 +13,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def digest(*names: str) -> Column:
+    """A 64-bit hash of the named columns. A hash skips nulls, so it is also told where they stand."""
+    return F.xxhash64(*names, *(F.isnull(name) for name in names))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: the sum, or 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import MIB
 from storetrail.functions.requests import has_time, succeeded
-from storetrail.functions.times import Instant, instant
+from storetrail.functions.times import Instant, hour_start, instant
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.workspace import checkpoint
 
@@ -60,6 +60,33 @@ def expected_latencies(requests: DataFrame, train_before: Instant) -> DataFrame:
     return LatencyModel(measured.where(is_training)).predict(measured.where(~is_training))
 
 
+def latency_incidents(
+    requests: DataFrame, train_before: Instant, min_slowdown: float = 1.5, sigmas: float = 4
+) -> DataFrame:
+    """Per account and hour from ``train_before`` on, how much slower the service was than it should have been.
+
+    ``slowdown`` is the geometric mean of latency over expected latency, so an hour of large transfers does
+    not look slow. The hour ``is_incident`` if that reaches ``min_slowdown`` and lies ``sigmas`` standard
+    errors above 1, judged by how widely the training requests scatter.
+    """
+    measured, is_training = measured_requests(requests), F.col("request_time") < instant(train_before)
+    error = F.log1p("server_latency_ms") - F.log1p("expected_ms")
+    scored = LatencyModel(measured.where(is_training)).predict(measured).withColumn("error", error)
+    scatter = scored.where(is_training).select(F.stddev_pop("error")).scalar()
+    is_significant = F.log("slowdown") * F.sqrt("requests") > scatter * sigmas
+    return (
+        scored.where(~is_training)
+        .groupBy("account", hour_start("request_time").alias("hour_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.avg("server_latency_ms").alias("mean_ms"),
+            F.avg("expected_ms").alias("expected_ms"),
+            F.exp(F.avg("error")).alias("slowdown"),
+        )
+        .withColumn("is_incident", F.coalesce((F.col("slowdown") >= min_slowdown) & is_significant, F.lit(False)))
+    )
+
+
 def _mebibytes() -> Column:
     return F.greatest("payload_bytes", F.lit(0)) / MIB
 

@@ -59,3 +59,8 @@ def expected_latency_model(spark: SparkSession, data_dir: str, train_before: Ins
     return scored.select(
         "account", "correlation_id", "operation_name", "payload_bytes", "server_latency_ms", "expected_ms"
     )
+
+
+def latency_incidents(spark: SparkSession, data_dir: str, train_before: Instant = TRAIN_BEFORE) -> DataFrame:
+    """Flag the hours in which an account was served more slowly than its mix of requests explains."""
+    return latency.latency_incidents(read_requests(spark, data_dir), train_before)

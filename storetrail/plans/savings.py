@@ -36,6 +36,11 @@ def small_file_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.small_file_datasets(read_table(spark, data_dir, "stored_objects"), read_requests(spark, data_dir))
 
 
+def reads_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find data that is read too often, or too seldom, for the tier it lies in."""
+    return storage.reads_by_tier(read_table(spark, data_dir, "stored_objects"), read_requests(spark, data_dir))
+
+
 def data_age_at_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how old data is when it is read."""
     return storage.data_age_at_read(read_requests(spark, data_dir), read_table(spark, data_dir, "stored_objects"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import GIB, total
+from storetrail.functions.numbers import GIB, digest, total
 from storetrail.functions.requests import caller_host
 from storetrail.functions.times import utc_date
 from storetrail.operators.joins import broadcast_if_small
@@ -28,10 +28,8 @@ def billable(requests: DataFrame) -> DataFrame:
 
     The other fields only tell apart records that share an id and a time, so they are shuffled as a digest.
     """
-    others = [F.col(name) for name in requests.columns if name not in {"arrived_at", *_BILLING_FIELDS, *DERIVED_FIELDS}]
-    # A hash skips nulls, so it is also told where they stand.
-    digest = F.xxhash64(*others, *(column.isNull() for column in others))
-    distinct = requests.select(*_BILLING_FIELDS, digest).distinct()
+    others = [name for name in requests.columns if name not in {"arrived_at", *_BILLING_FIELDS, *DERIVED_FIELDS}]
+    distinct = requests.select(*_BILLING_FIELDS, digest(*others)).distinct()
     return distinct.select(*_BILLING_FIELDS, caller_host("caller_ip_address").alias("caller_host"))
 
 

@@ -85,8 +85,7 @@ def written_never_read(requests: DataFrame) -> DataFrame:
 
 def small_file_datasets(stored_objects: DataFrame, requests: DataFrame, small: int = SMALL_OBJECT_BYTES) -> DataFrame:
     """Per dataset, the sizes of its stored objects and how many downloads go to those under ``small`` bytes."""
-    downloads = requests.where(downloaded()).groupBy(*_OBJECT).agg(F.count("*").alias("downloads"))
-    objects = stored_objects.join(downloads, _OBJECT, "left").withColumn("dataset", dataset("object_path"))
+    objects = _with_downloads(stored_objects, requests)
     is_small = F.col("size_bytes") < small
     sums = {
         "objects": F.count("*"),
@@ -100,6 +99,26 @@ def small_file_datasets(stored_objects: DataFrame, requests: DataFrame, small: i
     return datasets.select(*keys, "objects", "total_bytes", "median_bytes", "small_objects", "reads", "small_reads")
 
 
+def reads_by_tier(stored_objects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per dataset and access tier, what is stored against what is downloaded from it.
+
+    ``turnover`` is how many times over the stored bytes were read. Where it is high in a cheap tier, the
+    data is not as cold as its owner thinks; where it is near 0 in a dear one, speed is paid for in vain.
+    """
+    return (
+        _with_downloads(stored_objects, requests)
+        .groupBy("account", "dataset", "access_tier")
+        .agg(
+            F.count("*").alias("objects"),
+            F.sum("size_bytes").alias("stored_bytes"),
+            F.count("downloads").alias("read_objects"),
+            total("downloads").alias("reads"),
+            total("downloaded_bytes").alias("read_bytes"),
+        )
+        .withColumn("turnover", F.try_divide("read_bytes", "stored_bytes"))
+    )
+
+
 def data_age_at_read(requests: DataFrame, stored_objects: DataFrame) -> DataFrame:
     """Each account's downloads by the time since the object was last written, in the log or the listing."""
     logged = requests.where(is_operation(*DOWNLOADS, *COMMITS) & succeeded() & has_time() & has_object()).select(
@@ -125,3 +144,13 @@ def data_age_at_read(requests: DataFrame, stored_objects: DataFrame) -> DataFram
         .groupBy("account", band.otherwise("older").alias("age_band"))
         .agg(F.sum("reads").alias("reads"), F.sum("read_bytes").alias("read_bytes"))
     )
+
+
+def _with_downloads(stored_objects: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add each object's ``dataset`` and, if it has any, its ``downloads`` and ``downloaded_bytes``."""
+    downloads = (
+        requests.where(downloaded())
+        .groupBy(*_OBJECT)
+        .agg(F.count("*").alias("downloads"), F.sum("response_body_size").alias("downloaded_bytes"))
+    )
+    return stored_objects.join(downloads, _OBJECT, "left").withColumn("dataset", dataset("object_path"))

@@ -33,10 +33,11 @@ def test_all_plans_are_listed_with_their_purpose(run):
     assert list(listed) == list(all_plans())
 
 
-def test_a_share_is_previewed_loaded_and_queried(run, tree, target):
+def test_a_share_is_previewed_loaded_queried_and_audited(run, tree, target):
     assert "rangeStart: string" in run("preview", tree, "acme")
     run("load", tree, "acme", *target, "--categories", "read")
     assert "3 rows" in run("sql", *target, f"SELECT count(*) || ' rows' FROM {target[1]}")
+    assert "|NULL|NULL|NULL|NULL|1|0|1|0|" in run("reconcile", tree, "acme", *target).replace(" ", "")
 
 
 def test_raw_files_are_decoded_and_reported_on(spark, run, tree, tmp_path):

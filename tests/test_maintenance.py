@@ -1,4 +1,4 @@
-"""Refreshing, merging and compacting log tables, also when a run is stopped. The damaged lines are made up."""
+"""Refreshing, merging, auditing and compacting log tables, and stopping midway. The damaged lines are made up."""
 
 from itertools import permutations
 from pathlib import Path
@@ -9,6 +9,7 @@ from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_share
 from storetrail.ingest.merge import merge_deliveries
 from storetrail.ingest.parse import log_rows
+from storetrail.ingest.reconcile import reconcile
 from storetrail.ingest.refresh import refresh_share, refresh_with_report
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable
 from storetrail.sources.partitioned import PartitionedTable
@@ -124,6 +125,16 @@ def test_a_table_of_another_kind_of_job_is_refused(spark, raw, target):
         merge_deliveries(spark, delivery(spark, (1, line("b", 1))), *target)
 
 
+def test_an_audit_finds_missing_doubled_and_altered_rows(spark):
+    def lines(*texts):
+        return delivery(spark, *((0, text) for text in texts))
+
+    raw = lines(line("a", 1), line("b", 2), line("b", 2), line("c", 3), line("d", 4, uri="x"), "cut{")
+    table = lines(line("a", 1), line("b", 2), line("c", 3), line("c", 3), line("d", 4, statusText="x"), line("e", 5))
+    hours = reconcile(log_rows(table), raw).select("hour", "missing_rows", "surplus_rows")
+    assert_rows(hours, [(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 1, 1), (5, 0, 1), (None, 1, 0)])
+
+
 @pytest.fixture
 def fragmented(spark, target) -> LogTable:
     """Four files in the first hour and among the rows without a time, and one in the second hour."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storetrail.functions.times import instant
 from storetrail.models.callers import OPERATION_SHARES, classify_caller_workload, cluster_callers
 from storetrail.models.forecast import forecast_hourly_requests
-from storetrail.models.latency import expected_latencies
+from storetrail.models.latency import expected_latencies, latency_incidents
 from storetrail.plans import estimates
 from storetrail.plans.defaults import TRAIN_BEFORE
 from storetrail.sources.tables import read_requests, read_table
@@ -96,3 +96,20 @@ def test_latency_is_learned_from_earlier_requests_only_and_carries_over_to_new_o
     later = {"response_body_size": 10 * 2**20, "server_latency_ms": 9999}
     records = [*earlier, record(at(days=2), **later), record(at(days=2), operation_name="Unseen", **later)]
     assert values_of(expected_latencies(requests(spark, records), at(days=1)), "expected_ms") == pytest.approx([40, 40])
+
+
+def test_a_slow_hour_is_an_incident_but_large_transfers_and_one_straggler_are_not(spark):
+    def hour(number, mebibytes, factors):
+        size, usual = mebibytes * 2**20, 20 + 5 * mebibytes
+        return [record(at(hours=number), response_body_size=size, server_latency_ms=int(usual * f)) for f in factors]
+
+    normal = (0.7, 1, 1.4) * 10
+    records = hour(0, 1, normal) + hour(1, 16, normal)
+    records += hour(24, 1, normal) + hour(25, 64, normal) + hour(26, 1, [2]) + hour(27, 1, [2 * f for f in normal])
+    hours = latency_incidents(requests(spark, records), at(days=1)).select("hour_start", "is_incident")
+    assert_rows(hours, [(at(hours=number), number == 27) for number in range(24, 28)])
+
+
+def test_incidents_are_rare_in_the_sample(spark, large_sample_dir):
+    hours = estimates.latency_incidents(spark, large_sample_dir).toArrow().to_pandas()
+    assert hours.slowdown.median() == pytest.approx(1, abs=0.1) and hours.is_incident.mean() < 0.02

@@ -12,10 +12,10 @@ SAME_NAME = """
     data_age_at_read data_flow_depth datasets_read_together delivery_health directory_traffic error_breakdown
     file_closing_delays hourly_traffic_profile hourly_traffic_spikes log_file_catalog missing_log_hours
     missing_path_polling object_lifetimes operation_transitions outdated_clients overlapping_writes
-    peak_concurrency peak_request_rate range_size_histogram raw_schema_report read_amplification repeated_reads
-    retry_chains rolling_working_set sender_containers signed_url_usage small_file_datasets throttling_episodes
-    time_ordered_log top_callers top_objects traffic_by_location traffic_rollup transaction_cost unknown_accounts
-    upload_cycles week_over_week_change weekly_load_pattern workload_groups written_never_read
+    peak_concurrency peak_request_rate range_size_histogram raw_schema_report read_amplification reads_by_tier
+    repeated_reads retry_chains rolling_working_set sender_containers signed_url_usage small_file_datasets
+    throttling_episodes time_ordered_log top_callers top_objects traffic_by_location traffic_rollup transaction_cost
+    unknown_accounts upload_cycles week_over_week_change weekly_load_pattern workload_groups written_never_read
 """.split()
 
 STATEMENTS = {
@@ -43,7 +43,7 @@ STATEMENTS = {
 # These are held to error bounds, held-out data or worked examples instead.
 WITHOUT_FIXED_RESULT = """
     approx_distinct_usage approx_hot_objects approx_latency_percentiles classify_caller_workload cluster_callers
-    expected_latency_model forecast_hourly_requests optimization_guidance sample_requests
+    expected_latency_model forecast_hourly_requests latency_incidents optimization_guidance sample_requests
 """.split()
 
 
