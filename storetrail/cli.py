@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -60,14 +59,18 @@ log = logging.getLogger("storetrail")
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A result is shown, or saved if ``--save`` names a folder."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command is None:
         for name, plan in all_plans().items():
             print(f"{name:30} {_summary(plan)}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    result = args.command(get_session(args.master, dict(args.conf)), args)
+    try:
+        result = args.command(get_session(args.master, dict(args.conf)), args)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
@@ -142,7 +145,13 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the plans over a data folder."""
-    return all_plans()[args.plan](spark, args.data_dir, **{name: _typed(value) for name, value in args.set})
+    plan = all_plans()[args.plan]
+    _, _, *parameters = inspect.signature(plan).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in parameters}
+    for name, _ in args.set:
+        if name not in defaults:
+            raise ValueError(f"{args.plan} has no parameter {name!r}. It takes: {', '.join(defaults) or 'none'}.")
+    return plan(spark, args.data_dir, **{name: _typed(value, defaults[name]) for name, value in args.set})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,9 +212,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _typed(value: str) -> Any:
-    """Numbers and lists are written as in JSON; anything else is text."""
-    try:
-        return json.loads(value)
-    except json.JSONDecodeError:
-        return value
+def _typed(value: str, default: object) -> object:
+    """Read a parameter as the kind of value that its default is. Lists are separated by commas."""
+    if isinstance(default, tuple):
+        return value.split(",")
+    return type(default)(value) if isinstance(default, int | float) else value

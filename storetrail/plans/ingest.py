@@ -11,13 +11,13 @@ from storetrail.ingest import load, lookups, merge, quarantine, records
 from storetrail.ingest.parse import log_rows
 from storetrail.plans.defaults import SHARE
 from storetrail.plans.output import output, output_folder
-from storetrail.sources.archive import read_archive, restored_tree, whole_file_path
+from storetrail.sources.archive import read_archive, restored_share, restored_tree, whole_file_path
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable
 
 
 def ingest_share_logs(spark: SparkSession, data_dir: str, share: str = SHARE, out_dir: str | None = None) -> DataFrame:
     """Load one share's files into an hour-partitioned catalog table."""
-    with restored_tree(read_archive(spark, data_dir, share)) as raw_root:
+    with restored_share(spark, data_dir, share) as raw_root:
         return load.load_share(spark, raw_root, share, *output(spark, out_dir, "logs")).read()
 
 
@@ -38,7 +38,7 @@ def ingest_hour_range(
 ) -> DataFrame:
     """Backfill a table from the folders of some categories and hours only."""
     target = output(spark, out_dir, "backfill")
-    with restored_tree(read_archive(spark, data_dir, share)) as raw_root:
+    with restored_share(spark, data_dir, share) as raw_root:
         return load.load_share(spark, raw_root, share, *target, categories=categories, hours=(start, end)).read()
 
 

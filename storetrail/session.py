@@ -38,10 +38,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block, then put the earlier values back.
+
+    Those that hold already are left alone, so equal blocks that run side by side leave nothing behind.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    earlier = {name: value for name, value in current.items() if value != settings[name]}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

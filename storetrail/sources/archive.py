@@ -20,6 +20,7 @@ from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.session import shuffle_partitions
 from storetrail.sources.files import Location
 from storetrail.sources.layout import Layout, path_fact
+from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import read_table
 from storetrail.workspace import scratch_folder
 
@@ -44,6 +45,14 @@ def restored_tree(lines: DataFrame) -> Iterator[str]:
         yield root
 
 
+@contextmanager
+def restored_share(spark: SparkSession, data_dir: str, share: str) -> Iterator[str]:
+    """Like ``restored_tree``, for one share of the archive. If it has no lines there, its folder is empty."""
+    with restored_tree(read_archive(spark, data_dir, share)) as root:
+        Location(spark, RawTree(spark, root).folder_of(share)).make_folder()
+        yield root
+
+
 def split_long_files(lines: DataFrame, max_lines: int = LINES_PER_PIECE) -> DataFrame:
     """Spread each file of more than ``max_lines`` over numbered pieces, so that no task has to write it all."""
     sizes = lines.groupBy("file_path").agg(F.ceil(F.count("*") / max_lines).alias("_pieces"))

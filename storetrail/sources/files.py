@@ -32,9 +32,13 @@ class Location:
         """Whether there is anything at this path."""
         return self._system.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, taken as a glob, matches a file or folder."""
-        return bool(self._system.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The files and folders that the path, taken as a glob, matches."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path) or []]
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two paths are the same or one lies within the other."""
@@ -73,7 +77,7 @@ class NewFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
 
     def __enter__(self) -> str:
         return self.path

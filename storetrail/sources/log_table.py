@@ -92,6 +92,7 @@ class LogTable(PartitionedTable):
             return False
         if self.spark.catalog.tableExists(self.name):
             raise ValueError(f"The table {self.name} exists already, and not at {self.location}.")
+        Location(self.spark, self.location).make_folder()
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {self._identifier()} ({self.schema.toDDL()}) USING {self.file_format} "
@@ -143,7 +144,7 @@ class LogTable(PartitionedTable):
             if not names:
                 return None
             folder = f"{folder}/{names[0]}"
-        return folder if Location(self.spark, f"{escape_glob(folder)}/part-*").matches_anything() else None
+        return folder if Location(self.spark, f"{escape_glob(folder)}/part-*").matches() else None
 
     def _is_registered(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):

@@ -17,7 +17,7 @@ _LINES = "file_path string, category string, appended_at timestamp, line_text st
 _FILES = "file_path string, file_size bigint"
 
 # A carriage return does not end a line: within one it is white space or damage.
-_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 
 # Globs are expanded one folder at a time, so they stop at months and Spark lists the rest in parallel.
 _MONTHS = "y=*/m=*"
@@ -44,11 +44,11 @@ class RawTree:
         return self.root.replace(_PLACEHOLDER, share) if _PLACEHOLDER in self.root else f"{self.root}/{share}"
 
     def require_apart(self, share: str, target: str) -> None:
-        """Refuse a load that would overwrite the share's raw files, or empty ``target`` over a mistyped root."""
+        """Refuse a load that would overwrite the share's raw files, or empty ``target`` over a mistyped name."""
         folder = self.folder_of(share)
         if Location(self.spark, folder).overlaps(Location(self.spark, target)):
             raise ValueError(f"The table at {target} overlaps the raw files at {folder}.")
-        self._require(self.root.replace(_PLACEHOLDER, share))
+        self._require(folder)
 
     def shares(self) -> list[str]:
         """The shares that have at least one log file."""
@@ -64,20 +64,19 @@ class RawTree:
     ) -> DataFrame:
         """A share's lines, optionally only those filed from ``hours[0]`` up to but excluding ``hours[1]``."""
         if hours is None:
-            return self._lines(self._globs(self._share(share), categories, [_MONTHS]))
+            return self._lines(self._folders(self._share(share), categories, [_MONTHS]))
         filed = folder_hour(_encoded_path())
         in_range = (filed >= instant(hours[0])) & (filed < instant(hours[1]))
-        return self._lines(self._globs(self._share(share), categories, hour_globs(*hours)), in_range)
+        return self._lines(self._folders(self._share(share), categories, hour_globs(*hours)), in_range)
 
     def all_lines(self) -> DataFrame:
         """The lines of all shares."""
-        return self._lines(self._globs(self._every_share(), CATEGORIES, [_MONTHS]))
+        return self._lines(self._folders(self._every_share(), CATEGORIES, [_MONTHS]))
 
     def lines_of(self, share: str, file_paths: Sequence[str]) -> DataFrame:
         """The lines of some of a share's ``files``."""
         folder = self.folder_of(share)
-        with batched_listing(self.spark):
-            return self._lines([escape_glob(f"{folder}/{path.partition('/')[2]}") for path in file_paths])
+        return self._lines([f"{folder}/{path.partition('/')[2]}" for path in file_paths])
 
     def stream(self, share: str, before: Instant | None = None, files_per_batch: int | None = None) -> DataFrame:
         """A share's lines as a stream, leaving out the hours from ``before`` on.
@@ -87,7 +86,7 @@ class RawTree:
         """
         times = ",".join([_MONTHS] if before is None else hour_globs("1970-01-01", before))
         # By default a file that is a week older than the newest one would be passed over.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **_TEXT_OPTIONS)
+        reader = self.spark.readStream.options(maxFileAge="36500d", **_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._with_origin(reader.text(f"{self._share(share)}/{self.layout.account_glob()}/{{{times}}}"))
@@ -103,25 +102,27 @@ class RawTree:
 
     def _require(self, folder: str) -> None:
         if not Location(self.spark, folder).exists():
-            raise FileNotFoundError(f"There is no raw tree at {folder}.")
+            raise FileNotFoundError(f"There is no folder of raw logs at {folder}.")
 
-    def _globs(self, share_glob: str, categories: Sequence[str], times: Sequence[str]) -> list[str]:
+    def _folders(self, share_glob: str, categories: Sequence[str], times: Sequence[str]) -> list[str]:
         accounts = f"{share_glob}/{self.layout.account_glob(categories)}"
-        globs = (f"{accounts}/{time}" for time in times)
-        return [glob for glob in globs if Location(self.spark, glob).matches_anything()]
+        return [folder for time in times for folder in Location(self.spark, f"{accounts}/{time}").matches()]
+
+    def _scan(self, paths: Sequence[str], file_format: str) -> DataFrame:
+        with batched_listing(self.spark):
+            return self.spark.read.load(list(map(escape_glob, paths)), file_format, **_OPTIONS)
 
     def _files(self, share_glob: str) -> DataFrame:
-        globs = self._globs(share_glob, CATEGORIES, [_MONTHS])
-        if not globs:
+        folders = self._folders(share_glob, CATEGORIES, [_MONTHS])
+        if not folders:
             return no_rows(self.spark, _FILES)
-        scan = self.spark.read.load(globs, format="binaryFile", recursiveFileLookup=True)
+        scan = self._scan(folders, "binaryFile")
         return scan.where(self.layout.fits(_encoded_path())).select(_file_path(), F.col("length").alias("file_size"))
 
-    def _lines(self, globs: list[str], *conditions: Column) -> DataFrame:
-        if not globs:
+    def _lines(self, paths: Sequence[str], *conditions: Column) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, _LINES)
-        scan = self.spark.read.options(**_TEXT_OPTIONS).text(globs)
-        return self._with_origin(reduce(DataFrame.where, conditions, scan))
+        return self._with_origin(reduce(DataFrame.where, conditions, self._scan(paths, "text")))
 
     def _with_origin(self, scan: DataFrame) -> DataFrame:
         # Spark applies filters on _metadata to the listing, before it opens any file.

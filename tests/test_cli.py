@@ -52,3 +52,14 @@ def test_wrong_arguments_end_with_a_usage_message(run, capsys):
         with pytest.raises(SystemExit):
             run(*arguments)
         assert "usage:" in capsys.readouterr().err
+
+
+def test_a_refusal_ends_with_its_reason(run, capsys, tree, target):
+    refusals = {
+        "no folder of raw logs": ["load", tree, "amce", *target],
+        "takes: count": ["run", "top_callers", tree, "--set", "n=1"],
+    }
+    for reason, arguments in refusals.items():
+        with pytest.raises(SystemExit, match="1"):
+            run(*arguments)
+        assert reason in capsys.readouterr().err

@@ -103,7 +103,16 @@ def test_a_backfill_goes_by_the_folder_and_opens_no_other_file(spark, raw, targe
     assert values_of(table.read(), "correlationId") == ["b", "d"]
 
 
+def test_a_mistyped_share_leaves_the_table_as_it_was(spark, raw, target):
+    append_lines(raw, TREE)
+    table = load_share(spark, raw, "acme", *target)
+    with pytest.raises(FileNotFoundError, match="amce"):
+        load_share(spark, raw, "amce", *target)
+    assert table.read().count() == 6
+
+
 def test_a_share_without_files_gives_an_empty_table(spark, raw, target):
+    Path(raw, "acme").mkdir()
     table = load_share(spark, raw, "acme", *target)
     assert table.read().isEmpty() and table.read().columns == table.schema.names
 
