@@ -96,7 +96,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a log table up to date, replacing only the hours that changed."""
-    written = refresh_share(spark, *_share_to_table(args), layout=args.layout)
+    written = refresh_share(spark, *_share_to_table(args), hours=args.hours, layout=args.layout)
     log.info("Wrote %d partitions of %s.", len(written), args.table)
 
 
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storetrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    hours = {"nargs": 2, "metavar": ("FROM", "BEFORE"), "help": "look only into these hour folders"}
 
     def add(name: str, command: Command, *positional: str, formats: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=_summary(command), description=_summary(command))
@@ -179,11 +180,11 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, *_SHARE_TO_TABLE, formats=True)
     load.add_argument("--categories", nargs="+", choices=CATEGORIES, default=CATEGORIES, help="read only these")
-    load.add_argument("--hours", nargs=2, metavar=("FROM", "BEFORE"), help="read only these hour folders")
+    load.add_argument("--hours", **hours)
     load_all = add("load-all", _load_all, "raw_root", "processed_root", formats=True)
     load_all.add_argument("--shares", nargs="+", metavar="SHARE", help="load only these")
     add("validate", _validate, "raw_root", "processed_root")
-    add("refresh", _refresh, *_SHARE_TO_TABLE)
+    add("refresh", _refresh, *_SHARE_TO_TABLE).add_argument("--hours", **hours)
     stream = add("stream", _stream, *_SHARE_TO_TABLE)
     stream.add_argument("--grace-hours", type=float, default=2, help="how long after its hour a file may grow")
     add("compact", _compact, "processed_root", "table", formats=True)

@@ -7,12 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.functions.times import Instant
 from storetrail.ingest.parse import log_rows
 from storetrail.session import side_by_side
 from storetrail.sources.layout import CATEGORIES, Layout
 from storetrail.sources.log_table import LOG_SCHEMA, LogTable, table_name_for
-from storetrail.sources.raw_tree import RawTree
+from storetrail.sources.raw_tree import Hours, RawTree
 from storetrail.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
@@ -26,7 +25,7 @@ def load_share(
     table_name: str,
     *,
     categories: Sequence[str] = CATEGORIES,
-    hours: tuple[Instant, Instant] | None = None,
+    hours: Hours = None,
     file_format: str = "parquet",
     layout: Layout = Layout(),
 ) -> LogTable:
@@ -37,6 +36,7 @@ def load_share(
     are read. The folder alone decides then, whatever the timestamps in its files say.
     """
     tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, file_format)
+    tree.require_share(share)
     tree.require_apart(share, table.location)
     rows = log_rows(tree.lines(share, categories, hours))
     log.info("Loading share %s into %s with the schema\n%s", share, table.location, rows.schema.treeString())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from storetrail.ingest.parse import log_rows
 from storetrail.operators.filters import where_computed
+from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.ranking import first_per_group
-from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
+from storetrail.sources.log_table import LogTable
 from storetrail.workspace import brief_snapshot
 
 # What makes one delivery later than another. It is stored with each row, so loads may come in any order.
@@ -14,6 +15,9 @@ VERSION = ("appended_at", "file_path", "line_no")
 _LINEAGE = "appended_at timestamp, file_path string, line_no bigint"
 _KEY = "correlationId"
 
+# The hashed ids of a load of up to this many lines are broadcast.
+_BROADCAST_IDS = 2_000_000
+
 
 def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str, table_name: str) -> LogTable:
     """Upsert a load of archived lines into the table, creating it if need be.
@@ -24,19 +28,26 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str,
     """
     table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
     identified = where_computed(log_rows(lines, keep=VERSION), F.col(_KEY).isNotNull())
-    delivered = first_per_group(identified, [_KEY], [F.desc(name) for name in VERSION])
     if not table.attach():
-        table.overwrite(delivered)
+        table.overwrite(_latest(identified))
         return table
 
     table.recover()
-    # Finding the known requests scans only the table's key and version columns.
-    known = table.read().select(_KEY, F.struct(*VERSION).alias("known"), table.partition_name().alias("held_in"))
-    is_news = F.col("known").isNull() | (F.struct(*VERSION) > F.col("known"))
-    with brief_snapshot(delivered.join(known, _KEY, "left").where(is_news).drop("known"), "news") as news:
-        places = news.select(*HOUR_COLUMNS, "held_in").distinct().select(table.partition_name(), "held_in")
-        touched = sorted({name for row in places.collect() for name in row if name})
+    with brief_snapshot(identified, "load") as load:
+        touched = table.partitions_of(_delivered_again(table.read(), load).unionByName(load))
         if touched:
-            kept = table.read_partitions(touched).join(news, _KEY, "left_anti")
-            table.replace(kept.unionByName(news.drop("held_in")), touched)
+            table.replace(_latest(table.read_partitions(touched).unionByName(load)), touched)
     return table
+
+
+def _latest(deliveries: DataFrame) -> DataFrame:
+    return first_per_group(deliveries, [_KEY], [F.desc(name) for name in VERSION])
+
+
+def _delivered_again(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The stored row for each line of the load that has one. Only this step looks at the whole table.
+
+    It compares hashes, to move 8 bytes per id at most. A collision only rewrites a partition needlessly.
+    """
+    hashes = broadcast_if_small(load.select(F.xxhash64(_KEY).alias("hash")), _BROADCAST_IDS)
+    return stored.join(hashes, F.xxhash64(_KEY) == F.col("hash")).drop("hash")

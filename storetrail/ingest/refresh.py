@@ -14,7 +14,7 @@ from storetrail.operators.joins import join_groups
 from storetrail.sources.files import escape_glob
 from storetrail.sources.layout import Layout
 from storetrail.sources.log_table import HOUR_COLUMNS, RECORD_COLUMNS, LogTable
-from storetrail.sources.raw_tree import RawTree
+from storetrail.sources.raw_tree import Hours, RawTree
 from storetrail.sources.tables import no_rows
 from storetrail.workspace import cached, checkpoint
 
@@ -24,7 +24,14 @@ _CONTRIBUTION = ["file_path", "partition", "row_count", "digest"]
 
 
 def refresh_share(
-    spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str, *, layout: Layout = Layout()
+    spark: SparkSession,
+    raw_root: str,
+    share: str,
+    processed_root: str,
+    table_name: str,
+    *,
+    hours: Hours = None,
+    layout: Layout = Layout(),
 ) -> list[str]:
     """Add a share's new lines to its table and return the names of the partitions that were written.
 
@@ -32,15 +39,19 @@ def refresh_share(
     the lines were filed in, and write nothing if no file has changed. A line that was still being written
     at one refresh is put right by the next. Rows and ledger are committed together, so a refresh that
     was stopped can be run again.
+
+    With ``hours`` only those folders are listed, so frequent refreshes need not walk years of history.
+    Whatever changed elsewhere is found by the next refresh that looks there.
     """
     tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    tree.require_share(share)
     tree.require_apart(share, table.location)
     table.require_batch_table()
     version = table.recover().get("ledger")
     if version is None:
-        return _load_all(table, tree, share)
+        return _load_all(table, tree, share, hours)
     table.attach()
-    return _load_changes(table, tree, share, version)
+    return _load_changes(table, tree, share, hours, version)
 
 
 def refresh_with_report(
@@ -60,18 +71,18 @@ def refresh_with_report(
     )
 
 
-def _load_all(table: LogTable, tree: RawTree, share: str) -> list[str]:
+def _load_all(table: LogTable, tree: RawTree, share: str, hours: Hours) -> list[str]:
     # Sizes are listed before the files are read, so a file that grows in between counts as changed next time.
-    files = tree.files(share)
-    table.overwrite(log_rows(tree.lines(share), keep=["file_path"]))
+    files = tree.files(share, hours)
+    table.overwrite(log_rows(tree.lines(share, hours=hours), keep=["file_path"]))
     _write_ledger(table, 0, files.join(_contributions(table, table.read()), "file_path", "full"))
     table.bookmark(ledger=0)
     return _partition_names(_read_ledger(table, 0))
 
 
-def _load_changes(table: LogTable, tree: RawTree, share: str, version: int) -> list[str]:
+def _load_changes(table: LogTable, tree: RawTree, share: str, hours: Hours, version: int) -> list[str]:
     ledger = _read_ledger(table, version)
-    changed = checkpoint(tree.files(share).join(ledger, ["file_path", "file_size"], "left_anti"))
+    changed = checkpoint(tree.files(share, hours).join(ledger, ["file_path", "file_size"], "left_anti"))
     # Spark plans any scan from a list of its files, so this list is no larger than that one.
     paths = [row.file_path for row in changed.collect()]
     if not paths:

@@ -57,16 +57,25 @@ def outdated_clients(requests: DataFrame, oldest_supported: str = "2019-12-12")
     """The callers that use plain HTTP or an API version before ``oldest_supported``, and their last agent."""
     plain, version = unencrypted(), F.col("operation_version")
     old = (version < oldest_supported) & version.rlike(r"^\d{4}-\d\d-\d\d\z")
-    last = F.max(F.when((plain | old) & has_time(), F.struct("request_time", "user_agent_header")))
-    return (
+    is_outdated = F.col("plain") | F.col("old")
+    # The agent is a key here, because to take the maximum of a text Spark would sort every request.
+    agents = (
         requests.where(has_caller())
-        .groupBy("account", "caller_host")
+        .withColumns({"plain": plain, "old": old})
+        .groupBy("account", "caller_host", F.when(is_outdated, F.col("user_agent_header")).alias("last_agent"))
         .agg(
             F.count("*").alias("requests"),
-            F.count_if(plain).alias("plain_requests"),
-            F.count_if(old).alias("old_requests"),
-            last["request_time"].alias("last_seen"),
-            last["user_agent_header"].alias("last_agent"),
+            F.count_if("plain").alias("plain_requests"),
+            F.count_if("old").alias("old_requests"),
+            F.max(F.when(is_outdated, F.col("request_time"))).alias("last_seen"),
+        )
+    )
+    last = F.max(F.when(F.col("last_seen").isNotNull(), F.struct("last_seen", "last_agent")))
+    return (
+        agents.groupBy("account", "caller_host")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("requests", "plain_requests", "old_requests")),
+            *(last[name].alias(name) for name in ("last_seen", "last_agent")),
         )
         .where(F.col("plain_requests") + F.col("old_requests") > 0)
     )

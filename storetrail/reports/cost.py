@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import GIB, digest, total
-from storetrail.functions.requests import caller_host
 from storetrail.functions.times import utc_date
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.ranking import ranked_by_weight
@@ -12,25 +11,17 @@ from storetrail.sources.tables import DERIVED_FIELDS
 
 REQUESTS_PER_PRICE = 10_000
 
-_BILLING_FIELDS = (
-    "correlation_id",
-    "request_time",
-    "share_name",
-    "account",
-    "caller_ip_address",
-    "operation_name",
-    "response_body_size",
-)
+_PRICED_FIELDS = ("request_time", "operation_name", "response_body_size")
 
 
-def billable(requests: DataFrame) -> DataFrame:
-    """Each request once, with the fields that bill it: records that differ only in when they arrived are copies.
+def billable(requests: DataFrame, *payer: str) -> DataFrame:
+    """Each request once, with its ``payer`` and what prices it. Records that differ only in their arrival are copies.
 
-    The other fields only tell apart records that share an id and a time, so they are shuffled as a digest.
+    The other fields only tell apart a payer's requests of the same microsecond, so they are shuffled as a digest.
     """
-    others = [name for name in requests.columns if name not in {"arrived_at", *_BILLING_FIELDS, *DERIVED_FIELDS}]
-    distinct = requests.select(*_BILLING_FIELDS, digest(*others)).distinct()
-    return distinct.select(*_BILLING_FIELDS, caller_host("caller_ip_address").alias("caller_host"))
+    kept = (*payer, *_PRICED_FIELDS)
+    others = [name for name in requests.columns if name not in {"arrived_at", *kept, *DERIVED_FIELDS}]
+    return requests.select(*kept, digest(*others)).distinct().select(*kept)
 
 
 def with_prices(requests: DataFrame, operation_prices: DataFrame) -> DataFrame:
@@ -62,7 +53,7 @@ def transfer_cost() -> Column:
 def transaction_cost(requests: DataFrame, operation_prices: DataFrame) -> DataFrame:
     """The cost of requests and of their responses per account, date and price class."""
     return (
-        with_prices(billable(requests), operation_prices)
+        with_prices(billable(requests, "account"), operation_prices)
         .groupBy("account", utc_date("request_time").alias("request_date"), "price_class")
         .agg(
             F.count("*").alias("requests"),
@@ -80,7 +71,7 @@ def caller_cost_ranking(requests: DataFrame, operation_prices: DataFrame) -> Dat
     """
     scaled_cost = total("price_per_10k") * GIB + _transfer_charges() * REQUESTS_PER_PRICE
     callers = (
-        with_prices(billable(requests), operation_prices)
+        with_prices(billable(requests, "share_name", "caller_host"), operation_prices)
         .groupBy("share_name", "caller_host")
         .agg(F.count("*").alias("requests"), scaled_cost.alias("scaled_cost"))
     )

@@ -25,7 +25,9 @@ CATEGORIES = ("read", "write", "delete")
 # How many segments a path has from the share on, and where the facts stand among them.
 DEPTH = 19
 _NAMES = {"share_name": 1, "category": 3, "subscription_id": 5, "resource_group": 7, "account": 11}
-_YEAR, _MONTH, _DAY, _HOUR, _MINUTE = range(14, 19)
+
+# The folders just above a file. Their digits stand at fixed places.
+_TIME_FOLDERS = "y=YYYY/m=MM/d=DD/h=HH/m=NN"
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,13 @@ class Layout:
 
 def path_fact(path: Column | str, name: str) -> Column:
     """The ``share_name``, ``category``, ``subscription_id``, ``resource_group`` or ``account`` of a log file."""
-    return _segment(path, _NAMES[name])
+    return F.substring_index(F.substring_index(path, "/", _NAMES[name]), "/", -1)
 
 
 def path_facts(path: Column | str) -> dict[str, Column]:
     """Everything that the path of a log file tells."""
     names = {name: path_fact(path, name) for name in _NAMES}
-    return {**names, "folder_time": _folder_time(path, _number(path, _MINUTE))}
+    return {**names, "folder_time": _folder_time(path, _number(path, "NN"))}
 
 
 def folder_hour(path: Column | str) -> Column:
@@ -105,14 +107,11 @@ def _next_whole_hour(moment: datetime) -> datetime:
     return whole if whole == moment else whole + timedelta(hours=1)
 
 
-def _segment(path: Column | str, place: int) -> Column:
-    return F.substring_index(F.substring_index(path, "/", place), "/", -1)
-
-
-def _number(path: Column | str, place: int) -> Column:
-    return F.substring_index(_segment(path, place), "=", -1).try_cast("int")
+def _number(path: Column | str, digits: str) -> Column:
+    from_year_on = F.substring_index(path, "/", -_TIME_FOLDERS.count("/") - 2)
+    return F.substring(from_year_on, _TIME_FOLDERS.index(digits) + 1, len(digits)).try_cast("int")
 
 
 def _folder_time(path: Column | str, minute: Column) -> Column:
-    fields = [_number(path, place) for place in (_YEAR, _MONTH, _DAY, _HOUR)]
+    fields = [_number(path, digits) for digits in ("YYYY", "MM", "DD", "HH")]
     return F.try_make_timestamp(*fields, minute, F.lit(0), F.lit("UTC"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,9 @@ _MONTHS = "y=*/m=*"
 
 _PLACEHOLDER = "{share}"
 
+# The hour folders from the first instant up to but excluding the second; None stands for all.
+Hours = tuple[Instant, Instant] | None
+
 
 @dataclass(frozen=True)
 class RawTree:
@@ -44,34 +46,31 @@ class RawTree:
         return self.root.replace(_PLACEHOLDER, share) if _PLACEHOLDER in self.root else f"{self.root}/{share}"
 
     def require_apart(self, share: str, target: str) -> None:
-        """Refuse a load that would overwrite the share's raw files, or empty ``target`` over a mistyped name."""
+        """Refuse to write to a ``target`` that would overwrite the share's raw files."""
         folder = self.folder_of(share)
         if Location(self.spark, folder).overlaps(Location(self.spark, target)):
             raise ValueError(f"The table at {target} overlaps the raw files at {folder}.")
-        self._require(folder)
+
+    def require_share(self, share: str) -> None:
+        """Refuse a share without a folder. Loading a mistyped name would replace a table with nothing."""
+        self._require(self.folder_of(share))
 
     def shares(self) -> list[str]:
         """The shares that have at least one log file."""
         names = self._files(self._every_share()).select(path_fact("file_path", "share_name")).distinct()
         return sorted(name for (name,) in names.collect())
 
-    def files(self, share: str) -> DataFrame:
+    def files(self, share: str, hours: Hours = None) -> DataFrame:
         """``file_path`` and ``file_size`` of a share's log files that are not empty. None is opened."""
-        return self._files(self._share(share)).where(F.col("file_size") > 0)
-
-    def lines(
-        self, share: str, categories: Sequence[str] = CATEGORIES, hours: tuple[Instant, Instant] | None = None
-    ) -> DataFrame:
-        """A share's lines, optionally only those filed from ``hours[0]`` up to but excluding ``hours[1]``."""
-        if hours is None:
-            return self._lines(self._folders(self._share(share), categories, [_MONTHS]))
-        filed = folder_hour(_encoded_path())
-        in_range = (filed >= instant(hours[0])) & (filed < instant(hours[1]))
-        return self._lines(self._folders(self._share(share), categories, hour_globs(*hours)), in_range)
+        return self._files(self._share(share), hours).where(F.col("file_size") > 0)
+
+    def lines(self, share: str, categories: Sequence[str] = CATEGORIES, hours: Hours = None) -> DataFrame:
+        """A share's lines, optionally only those filed under some categories and hours."""
+        return self._lines(self._folders(self._share(share), categories, hours), hours)
 
     def all_lines(self) -> DataFrame:
         """The lines of all shares."""
-        return self._lines(self._folders(self._every_share(), CATEGORIES, [_MONTHS]))
+        return self._lines(self._folders(self._every_share()))
 
     def lines_of(self, share: str, file_paths: Sequence[str]) -> DataFrame:
         """The lines of some of a share's ``files``."""
@@ -89,7 +88,8 @@ class RawTree:
         reader = self.spark.readStream.options(maxFileAge="36500d", **_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_origin(reader.text(f"{self._share(share)}/{self.layout.account_glob()}/{{{times}}}"))
+        scan = reader.text(f"{self._share(share)}/{self.layout.account_glob()}/{{{times}}}")
+        return _with_origin(scan.where(self.layout.fits(_encoded_path())))
 
     def _share(self, share: str) -> str:
         return escape_glob(self.folder_of(share))
@@ -104,34 +104,39 @@ class RawTree:
         if not Location(self.spark, folder).exists():
             raise FileNotFoundError(f"There is no folder of raw logs at {folder}.")
 
-    def _folders(self, share_glob: str, categories: Sequence[str], times: Sequence[str]) -> list[str]:
+    def _folders(self, share_glob: str, categories: Sequence[str] = CATEGORIES, hours: Hours = None) -> list[str]:
         accounts = f"{share_glob}/{self.layout.account_glob(categories)}"
+        times = [_MONTHS] if hours is None else hour_globs(*hours)
         return [folder for time in times for folder in Location(self.spark, f"{accounts}/{time}").matches()]
 
-    def _scan(self, paths: Sequence[str], file_format: str) -> DataFrame:
-        with batched_listing(self.spark):
-            return self.spark.read.load(list(map(escape_glob, paths)), file_format, **_OPTIONS)
-
-    def _files(self, share_glob: str) -> DataFrame:
-        folders = self._folders(share_glob, CATEGORIES, [_MONTHS])
+    def _files(self, share_glob: str, hours: Hours = None) -> DataFrame:
+        folders = self._folders(share_glob, hours=hours)
         if not folders:
             return no_rows(self.spark, _FILES)
-        scan = self._scan(folders, "binaryFile")
-        return scan.where(self.layout.fits(_encoded_path())).select(_file_path(), F.col("length").alias("file_size"))
-
-    def _lines(self, paths: Sequence[str], *conditions: Column) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, _LINES)
-        return self._with_origin(reduce(DataFrame.where, conditions, self._scan(paths, "text")))
-
-    def _with_origin(self, scan: DataFrame) -> DataFrame:
-        # Spark applies filters on _metadata to the listing, before it opens any file.
-        return scan.where(self.layout.fits(_encoded_path())).select(
-            _file_path(),
-            path_fact(_encoded_path(), "category").alias("category"),
-            F.col("_metadata.file_modification_time").alias("appended_at"),
-            F.col("value").alias("line_text"),
-        )
+        return self._scan(folders, "binaryFile", hours).select(_file_path(), F.col("length").alias("file_size"))
+
+    def _lines(self, paths: Sequence[str], hours: Hours = None) -> DataFrame:
+        return _with_origin(self._scan(paths, "text", hours)) if paths else no_rows(self.spark, _LINES)
+
+    def _scan(self, paths: Sequence[str], file_format: str, hours: Hours) -> DataFrame:
+        with batched_listing(self.spark):
+            scan = self.spark.read.load(list(map(escape_glob, paths)), file_format, **_OPTIONS)
+        wanted = self.layout.fits(_encoded_path())
+        if hours is not None:
+            filed = folder_hour(_encoded_path())
+            wanted &= (filed >= instant(hours[0])) & (filed < instant(hours[1]))
+        # Spark applies a filter on _metadata to the listing, before it opens any file, but then again to
+        # every line. So it is left out if a scan of the unwanted files would have nothing to read.
+        return scan.where(wanted) if scan.where(~wanted.eqNullSafe(True)).rdd.getNumPartitions() else scan
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        _file_path(),
+        path_fact(_encoded_path(), "category").alias("category"),
+        F.col("_metadata.file_modification_time").alias("appended_at"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _encoded_path() -> Column:

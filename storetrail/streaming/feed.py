@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from storetrail.functions.requests import delivery_lag
 from storetrail.session import overridden
 from storetrail.sources.files import Location
-from storetrail.sources.tables import SCHEMAS, as_requests, read_if_present
+from storetrail.sources.tables import DERIVED_FIELDS, SCHEMAS, as_requests, read_if_present
 from storetrail.workspace import cached
 
 
@@ -34,8 +34,8 @@ def arrived_within(delay: int) -> Column:
 class FeedJob(ABC):
     """A job that follows the feed and keeps its tables and checkpoints under one folder."""
 
-    # The fields of an access record that the job looks at; none stands for all.
-    fields: Sequence[str] = ()
+    # The fields of an access record that the job looks at, unless it sets the record aside.
+    fields: Sequence[str]
 
     # SQL settings that the job's queries are started with.
     settings: Mapping[str, str] = {}
@@ -53,12 +53,20 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for all that it has seen so far."""
 
+    def side_tables(self) -> dict[str, Column]:
+        """The tables in the job's folder to which records are copied whole, each with the condition for that."""
+        return {}
+
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
+        writers = self.writers(feed)
+        for name, condition in self.side_tables().items():
+            records = feed.where(condition).drop(*DERIVED_FIELDS)
+            writers[name] = records.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         with overridden(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoints}/{name}").start()
-                for name, writer in self.writers(feed).items()
+                for name, writer in writers.items()
             ]
 
     def catch_up(self, feed: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Hourly totals that are kept current as records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +8,6 @@ from storetrail.functions.numbers import total
 from storetrail.functions.requests import failed, has_time, in_category
 from storetrail.functions.times import HOUR, hour_start, utc_date
 from storetrail.sources.partitioned import PartitionedTable
-from storetrail.sources.tables import DERIVED_FIELDS
 from storetrail.streaming.feed import FeedJob, arrived_within
 
 _KEYS = ("account", "category", "hour_start", "date")
@@ -26,6 +25,8 @@ class HourlyTraffic(FeedJob):
     and not in stream state, and each batch is added to the days it touches.
     """
 
+    fields = ("account", "category", "arrived_at", "request_time", "status_code", "properties.response_body_size")
+
     def __init__(self, spark: SparkSession, folder: str, late_after: int = 2 * HOUR):
         super().__init__(spark, folder)
         self.late_after = late_after
@@ -36,11 +37,10 @@ class HourlyTraffic(FeedJob):
         counted = feed.where(has_time()).select(
             "account", "category", "request_time", "status_code", "response_body_size", on_time.alias("on_time")
         )
-        late = feed.where(~on_time).drop(*DERIVED_FIELDS)
-        return {
-            "totals": counted.writeStream.foreachBatch(self.add_batch),
-            "late": late.writeStream.format("parquet").option("path", f"{self.folder}/late"),
-        }
+        return {"totals": counted.writeStream.foreachBatch(self.add_batch)}
+
+    def side_tables(self) -> dict[str, Column]:
+        return {"late": ~arrived_within(self.late_after)}
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch to the totals, unless they include it already."""

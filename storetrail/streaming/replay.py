@@ -1,9 +1,12 @@
 """Filling a new stream job's tables with history."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storetrail.sources.files import Location, escape_glob
 from storetrail.streaming.feed import FeedJob, read_feed
@@ -19,7 +22,7 @@ def replay(job: FeedJob, records: DataFrame, batches: int) -> None:
     if Location(job.spark, job.checkpoints).exists():
         raise FileExistsError(f"The job in {job.folder} has run before, and would take the same history as new.")
     with scratch_folder(job.spark, "feed") as inbox:
-        batched = records.select(*_record_columns(job.fields), _batch_number(records, batches).alias("batch"))
+        batched = records.select(*_needed_columns(job, records.schema), _batch_number(records, batches).alias("batch"))
         batched.write.partitionBy("batch").parquet(inbox, mode="append")
         for batch in range(batches):
             arrived = ",".join(map(str, range(batch + 1)))
@@ -33,8 +36,15 @@ def _batch_number(records: DataFrame, batches: int) -> Column:
     return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
-def _record_columns(fields: Sequence[str]) -> list[Column | str]:
-    """The part of a record that holds ``fields``. The feed reads what is left out as null."""
-    nested = [name for name in fields if name.startswith("properties.")]
-    plain = [name for name in fields if name not in nested] or ["*"]
-    return [*plain, F.struct(*nested).alias("properties")] if nested else plain
+def _needed_columns(job: FeedJob, schema: StructType, prefix: str = "") -> Iterator[Column]:
+    """The part of a record that the job reads or sets aside. The feed reads what is left out as null."""
+    set_aside = job.side_tables().values()
+    for field in schema:
+        path = prefix + field.name
+        if isinstance(field.dataType, StructType):
+            if members := list(_needed_columns(job, field.dataType, f"{path}.")):
+                yield F.struct(*members).alias(field.name)
+        elif path in job.fields:
+            yield F.col(path)
+        elif set_aside:
+            yield F.when(reduce(or_, set_aside), F.col(path)).alias(field.name)

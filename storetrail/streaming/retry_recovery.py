@@ -26,7 +26,14 @@ class RetryRecovery(FeedJob):
     ``outcomes`` once no record within ``max_delay`` can change its outcome.
     """
 
-    fields = ("account", "arrived_at", "request_time", "caller_ip_address", "status_code", "properties.client_request_id")
+    fields = (
+        "account",
+        "arrived_at",
+        "request_time",
+        "caller_ip_address",
+        "status_code",
+        "properties.client_request_id",
+    )
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = 15 * MINUTE, patience: int = 5 * MINUTE):
         super().__init__(spark, folder)

@@ -1,10 +1,9 @@
 """Each request exactly once, from a feed that repeats some."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storetrail.sources.tables import DERIVED_FIELDS
 from storetrail.streaming.feed import BatchLog, FeedJob
 
 _DELIVERY = ("arrived_at", "request_time", "operation_name", "status_code", "uri")
@@ -20,11 +19,14 @@ class UniqueRequests(FeedJob):
     It is an aggregate because ``dropDuplicates`` keeps an arbitrary one of the copies within a batch.
     """
 
+    fields = ("account", "correlation_id", *_DELIVERY)
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys would cost a lookup for each one that is written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,10 +34,9 @@ class UniqueRequests(FeedJob):
         self.requests = BatchLog(spark, f"{folder}/requests", _SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        identified = F.col("correlation_id").isNotNull()
         is_new = F.min("batch_time") == F.max("batch_time")
         first_seen = (
-            feed.where(identified)
+            feed.where(F.col("correlation_id").isNotNull())
             # In a stream this is the time of the batch, which stays the same if the batch is repeated.
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("account", "correlation_id")
@@ -43,11 +44,10 @@ class UniqueRequests(FeedJob):
             .where("is_new")
             .select("account", "correlation_id", "first.*")
         )
-        others = feed.where(~identified).drop(*DERIVED_FIELDS)
-        return {
-            "requests": first_seen.writeStream.outputMode("update").foreachBatch(self.requests.append),
-            "unidentified": others.writeStream.format("parquet").option("path", f"{self.folder}/unidentified"),
-        }
+        return {"requests": first_seen.writeStream.outputMode("update").foreachBatch(self.requests.append)}
+
+    def side_tables(self) -> dict[str, Column]:
+        return {"unidentified": F.col("correlation_id").isNull()}
 
     def result(self) -> DataFrame:
         return self.requests.read()

@@ -77,6 +77,15 @@ def test_a_line_that_was_half_written_is_put_right(spark, raw, target):
     assert values_of(spark.table(target[1]), "correlationId") == ["a", "b"]
 
 
+def test_a_refresh_of_recent_hours_leaves_older_changes_for_a_wider_one(spark, raw, target):
+    append_lines(raw, {file_of(1): [line("a", 1)], file_of(5): [line("b", 5)]})
+    refresh_share(spark, raw, "acme", *target)
+    append_lines(raw, {file_of(1): [line("c", 1)], file_of(5): [line("d", 5)]})
+    assert refresh_share(spark, raw, "acme", *target, hours=("2025-01-01T04:00", "2025-01-02")) == [partition(5)]
+    assert refresh_share(spark, raw, "acme", *target) == [partition(1)]
+    assert_equals_full_load(spark, raw, target)
+
+
 def test_rows_outlive_their_raw_files(spark, tmp_path, target):
     append_lines(f"{tmp_path}/then", {file_of(1): [line("a", 1)]})
     append_lines(f"{tmp_path}/now", {file_of(2): [line("late", 1)]})

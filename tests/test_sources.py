@@ -16,7 +16,7 @@ from storetrail.sources.log_table import table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.workspace import scratch_folder, shared_folder, snapshot
 from tests.builders import START, append_lines, frame, log_path
-from tests.comparison import assert_rows, values_of
+from tests.comparison import assert_rows, query_plan, values_of
 
 
 @settings(database=None, deadline=None, max_examples=60)
@@ -46,6 +46,16 @@ def test_only_files_in_the_layout_are_read(spark, raw):
     assert values_of(RawTree(spark, raw, Layout("Other.Storage")).lines("acme"), "line_text") == ["Other."]
 
 
+def test_paths_are_checked_line_by_line_only_if_there_are_stray_files(spark, raw):
+    def lines():
+        return RawTree(spark, raw).lines("acme", hours=("2025-01-01", "2025-03-01"))
+
+    append_lines(raw, {log_path(): ["kept"]})
+    assert "RLIKE" not in query_plan(lines())
+    append_lines(raw, {log_path("2025-02-30T00"): ["no such day"]})
+    assert values_of(lines(), "line_text") == ["kept"]
+
+
 def test_share_names_are_taken_literally(spark, raw):
     shares = sorted(["a*", "ab", "a{b,c}", "a b+c%20", "Énergie"])
     append_lines(raw, {**{log_path(share=share): [share] for share in shares}, "no-logs/readme.txt": ["stray"]})

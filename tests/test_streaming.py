@@ -143,8 +143,10 @@ def test_a_budget_raises_one_alert_at_the_arrival_that_crosses_it(spark, folder)
 
 
 def test_history_is_replayed_once_and_the_live_feed_can_follow(spark, folder):
-    job, history = HourlyTraffic(spark, folder), frame(spark, "access_records", [record(at(minutes=n)) for n in range(4)])
+    job, late = HourlyTraffic(spark, folder), record(arrived_at=at(days=1))
+    history = frame(spark, "access_records", [*(record(at(minutes=minute)) for minute in range(4)), late])
     replay(job, history, batches=2)
+    assert_rows(spark.read.parquet(f"{folder}/late").select("uri", "etag"), [(late["uri"], "v1")])
     deliver(job, record(at(minutes=30)))
     assert values_of(job.result(), "requests") == [5]
     with pytest.raises(FileExistsError):
