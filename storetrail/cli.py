@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_all_shares, load_share
 from storetrail.ingest.lookups import earliest_rows
+from storetrail.ingest.merge import merge_deliveries
 from storetrail.ingest.parse import log_rows
 from storetrail.ingest.quarantine import load_validated
 from storetrail.ingest.reconcile import reconcile
@@ -19,6 +20,7 @@ from storetrail.ingest.records import save_access_records
 from storetrail.ingest.refresh import refresh_share
 from storetrail.plans import all_plans
 from storetrail.session import get_session
+from storetrail.sources.archive import archive_tree, restore_tree
 from storetrail.sources.layout import CATEGORIES, Layout
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
@@ -100,6 +102,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("Wrote %d partitions of %s.", len(written), args.table)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert a share's lines into a table that holds each request once, in its latest version."""
+    tree = RawTree(spark, args.raw_root, args.layout)
+    tree.require_apart(args.share, f"{args.processed_root}/{args.table}")
+    merge_deliveries(spark, tree.lines(args.share, hours=args.hours), args.processed_root, args.table)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the files of the hours that have closed since the last run."""
     closed_before = first_open_hour(timedelta(hours=args.grace_hours))
@@ -136,6 +145,16 @@ def _decode(spark: SparkSession, args: argparse.Namespace) -> None:
     save_access_records(RawTree(spark, args.raw_root, args.layout).all_lines(), args.data_dir)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack the raw files of all shares into the line archive that the delivery reports read."""
+    archive_tree(RawTree(spark, args.raw_root, args.layout), args.data_dir)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unpack a line archive into a new raw tree."""
+    log.info("Restored %d files.", restore_tree(spark, args.data_dir, args.raw_root))
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Let a stream job take the access records that have arrived since its last run."""
     job = FEED_JOBS[args.job](spark, args.folder)
@@ -185,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     load_all.add_argument("--shares", nargs="+", metavar="SHARE", help="load only these")
     add("validate", _validate, "raw_root", "processed_root")
     add("refresh", _refresh, *_SHARE_TO_TABLE).add_argument("--hours", **hours)
+    add("merge", _merge, *_SHARE_TO_TABLE).add_argument("--hours", **hours)
     stream = add("stream", _stream, *_SHARE_TO_TABLE)
     stream.add_argument("--grace-hours", type=float, default=2, help="how long after its hour a file may grow")
     add("compact", _compact, "processed_root", "table", formats=True)
@@ -192,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     add("preview", _preview, "raw_root", "share")
     add("sql", _sql, "processed_root", "table", "statement", formats=True)
     add("decode", _decode, "raw_root", "data_dir")
+    add("archive", _archive, "raw_root", "data_dir")
+    add("restore", _restore, "data_dir", "raw_root")
     add("follow", _follow, "job", "inbox", "folder")
     add("run", _run, "plan", "data_dir").add_argument("--set", help="a parameter of the plan", **pairs)
     commands.add_parser("plans", help="List the plans.").set_defaults(command=None)
@@ -216,5 +238,5 @@ def _pair(text: str) -> tuple[str, str]:
 def _typed(value: str, default: object) -> object:
     """Read a parameter as the kind of value that its default is. Lists are separated by commas."""
     if isinstance(default, tuple):
-        return value.split(",")
+        return [_typed(part, default[0]) for part in value.split(",")]
     return type(default)(value) if isinstance(default, int | float) else value

@@ -20,11 +20,13 @@ _BROADCAST_IDS = 2_000_000
 
 
 def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str, table_name: str) -> LogTable:
-    """Upsert a load of archived lines into the table, creating it if need be.
+    """Upsert a load of lines, from the raw tree or the archive, into the table, creating it if need be.
 
     New requests are inserted and known ones replaced by later deliveries; lines without a request id
     are left out. A revision can change a request's time, so the partition that held it is rewritten
     along with the one that gains it. Merging a load again, or after a stop, gives the same table.
+
+    Raw files do not say when each line came, so there all lines of a file date from when it last grew.
     """
     table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
     identified = where_computed(log_rows(lines, keep=VERSION), F.col(_KEY).isNotNull())

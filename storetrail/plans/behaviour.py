@@ -1,5 +1,7 @@
 """Plans that show how callers use the store, and what goes wrong for them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storetrail.reports import callers, datasets, reads, reliability, writes
@@ -61,6 +63,11 @@ def repeated_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.repeated_reads(read_requests(spark, data_dir))
 
 
+def cache_hit_curve(spark: SparkSession, data_dir: str, keep_minutes: Sequence[int] = reads.CACHE_MINUTES) -> DataFrame:
+    """Show how many downloads a shared cache would serve, to choose how long it keeps content."""
+    return reads.cache_hit_curve(read_requests(spark, data_dir), keep_minutes)
+
+
 def missing_path_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find callers that poll for a path that is not there."""
     return reads.missing_path_polling(read_requests(spark, data_dir))

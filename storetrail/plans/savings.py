@@ -1,9 +1,11 @@
 """Plans about money: what traffic and storage cost, and how to spend less."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storetrail.functions.times import Instant
-from storetrail.plans.defaults import COLD_BEFORE
+from storetrail.plans.defaults import COLD_BEFORE, REPORT_START
 from storetrail.plans.output import output_folder
 from storetrail.reports import cost, guidance, scorecard, storage
 from storetrail.sources.archive import read_archive
@@ -26,6 +28,14 @@ def cold_data_savings(spark: SparkSession, data_dir: str, modified_before: Insta
     return storage.cold_data_savings(objects, read_requests(spark, data_dir), prices, modified_before)
 
 
+def lifecycle_rule_savings(
+    spark: SparkSession, data_dir: str, listed_on: Instant = REPORT_START, after_days: Sequence[int] = storage.RULE_DAYS
+) -> DataFrame:
+    """Compare rules that move data to the Cool tier by age: what each saves, and how many reads it slows."""
+    objects, prices = (read_table(spark, data_dir, name) for name in ("stored_objects", "tier_prices"))
+    return storage.lifecycle_rule_savings(objects, read_requests(spark, data_dir), prices, listed_on, after_days)
+
+
 def written_never_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find datasets whose new objects nobody reads or deletes."""
     return storage.written_never_read(read_requests(spark, data_dir))

@@ -4,21 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetrail.plans.output import output
 from storetrail.sharing import accounts, shares
+from storetrail.sources.archive import read_archive
 from storetrail.sources.tables import read_requests, read_table, save_table
 
+_SEND_INPUTS = ("send_requests", "account_listings", "catalog_listings")
+_RECEIVE_INPUTS = ("receive_requests", "account_listings", "catalog_listings")
+
 
 def plan_sent_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the source, share and invitation that each request to share logs would create."""
-    inputs = (read_table(spark, data_dir, name) for name in ("send_requests", "account_listings", "catalog_listings"))
+    inputs = (read_table(spark, data_dir, name) for name in _SEND_INPUTS)
     planned = save_table(shares.sent_shares(*inputs), *output(spark, out_dir, "sent_shares"))
     return planned.drop("recipient", "asset_name", "asset_paths")
 
 
 def plan_received_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the invitations that each request would accept, and where their logs would be mapped."""
-    inputs = (read_table(spark, data_dir, name) for name in ("receive_requests", "account_listings", "catalog_listings"))
+    inputs = (read_table(spark, data_dir, name) for name in _RECEIVE_INPUTS)
     planned = save_table(shares.received_shares(*inputs), *output(spark, out_dir, "received_shares"))
-    return planned.drop("resource_id", "folder")
+    return planned.drop("folder", "source_name", "resource_id", "resource_group", "location", "root_collection")
+
+
+def share_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check which accepted shares have begun to deliver logs, and which logs nobody accepted."""
+    inputs = (read_table(spark, data_dir, name) for name in _RECEIVE_INPUTS)
+    return shares.share_arrivals(shares.received_shares(*inputs), read_archive(spark, data_dir))
 
 
 def sender_containers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Read patterns that waste requests or bytes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import MIB, total
+from storetrail.functions.numbers import MIB, floor_div, total
 from storetrail.functions.requests import downloaded, has_caller, has_object, has_time, in_category, succeeded
 from storetrail.functions.text import ascii_lower
 from storetrail.functions.times import MINUTE
@@ -11,8 +13,14 @@ from storetrail.operators.filters import where_computed
 from storetrail.operators.intervals import coverage
 from storetrail.operators.joins import join_groups
 from storetrail.operators.lookback import over_recent
+from storetrail.operators.running import Running, running
 from storetrail.operators.runs import Measure, adjoining_runs, segments
 
+CACHE_MINUTES = (1, 5, 15, 60, 360, 1440)
+
+# Downloads that agree in these return the same bytes.
+_CONTENT = ("account", "object_path", "etag", "download_range")
+
 
 def range_size_histogram(requests: DataFrame) -> DataFrame:
     """Each account's range reads by size, in buckets of powers of two; unusable ranges have a null bucket."""
@@ -49,9 +57,9 @@ def read_amplification(requests: DataFrame) -> DataFrame:
 
 def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE) -> DataFrame:
     """Per caller, the downloads of content that it had fetched at most ``cache_for`` earlier."""
-    content = ("account", "caller_host", "object_path", "etag", "download_range")
+    content = (*_CONTENT, "caller_host")
     reads = (
-        requests.where(downloaded() & has_caller() & has_time() & F.col("etag").isNotNull())
+        _versioned(requests.where(has_caller()))
         .groupBy(*content, "request_micros")
         .agg(F.max("response_body_size").alias("size"))
     )
@@ -70,6 +78,30 @@ def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE) -> DataFram
     )
 
 
+def cache_hit_curve(requests: DataFrame, keep_minutes: Sequence[int] = CACHE_MINUTES) -> DataFrame:
+    """What a cache in front of each account would serve, by how long it keeps content after its last use.
+
+    The cache is shared by all callers and has room for everything. Each read's distance from the one
+    before is found once, and decides for all of ``keep_minutes``.
+    """
+    previous = {"previous": Running(F.max, F.col("request_micros"), strict=True)}
+    size = F.max("response_body_size").alias("size")
+    reads = running(_versioned(requests), _CONTENT, "request_micros", previous, [size])
+    is_hit = F.col("pause") <= F.col("keep_minutes")
+    return (
+        reads.groupBy("account", (-floor_div(F.col("previous") - F.col("request_micros"), MINUTE)).alias("pause"))
+        .agg(F.count("*").alias("reads"), F.sum("size").alias("bytes"))
+        .withColumn("keep_minutes", F.explode(F.lit(sorted(set(keep_minutes)))))
+        .groupBy("account", "keep_minutes")
+        .agg(
+            F.sum("reads").alias("reads"),
+            total(F.when(is_hit, F.col("reads"))).alias("hits"),
+            total(F.when(is_hit, F.col("bytes"))).alias("hit_bytes"),
+        )
+        .withColumn("hit_share", F.col("hits") / F.col("reads"))
+    )
+
+
 def missing_path_polling(requests: DataFrame, min_misses: int = 5) -> DataFrame:
     """The streaks in which a caller keeps asking for a path that is not there, and when it then was.
 
@@ -111,6 +143,11 @@ def conditional_request_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
+def _versioned(requests: DataFrame) -> DataFrame:
+    """The downloads of which it is known when they fetched which version."""
+    return requests.where(downloaded() & has_time() & F.col("etag").isNotNull())
+
+
 def _range_reads(requests: DataFrame) -> DataFrame:
     """The successful reads of a usable byte range."""
     reads = requests.where(in_category("read") & succeeded() & F.col("download_range").isNotNull())

@@ -1,5 +1,7 @@
 """What is stored against how it is used: cold, unread, tiny and ageing data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from storetrail.functions.requests import (
     is_operation,
     succeeded,
 )
-from storetrail.functions.times import DAY, HOUR, Instant, instant
+from storetrail.functions.times import DAY, HOUR, Instant, epoch_micros, instant
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.quantiles import exact_percentiles
 from storetrail.operators.running import Running, running
 
 SMALL_OBJECT_BYTES = 4 * MIB
 AGE_BANDS = {"under_1h": HOUR, "under_1d": DAY, "under_7d": 7 * DAY, "under_30d": 30 * DAY}
+RULE_DAYS = (7, 30, 90, 180, 365)
 
 _OBJECT = ["account", "object_path"]
 
@@ -39,15 +42,12 @@ def cold_data_savings(
     An object is cold if no successful request names it, it was last modified before ``modified_before``,
     and its own tier is known to be dearer.
     """
-    price = F.col("price_per_gib_month")
-    target_price = tier_prices.where(F.col("access_tier") == target_tier).select(F.min(price)).scalar()
-    premiums = tier_prices.select("access_tier", (price - target_price).alias("premium"))
     touched = requests.where(succeeded()).select(*_OBJECT, F.lit(True).alias("touched")).distinct()
     is_cold = F.col("touched").isNull() & (F.col("last_modified") < instant(modified_before)) & (F.col("premium") > 0)
     cold_bytes = F.when(is_cold, F.col("size_bytes"))
     return (
         stored_objects.join(touched, _OBJECT, "left")
-        .join(broadcast_if_small(premiums), "access_tier", "left")
+        .join(_premiums(tier_prices, target_tier), "access_tier", "left")
         .groupBy("account", dataset("object_path").alias("dataset"))
         .agg(
             F.count("*").alias("objects"),
@@ -58,6 +58,36 @@ def cold_data_savings(
     )
 
 
+def lifecycle_rule_savings(
+    stored_objects: DataFrame,
+    requests: DataFrame,
+    tier_prices: DataFrame,
+    listed_on: Instant,
+    after_days: Sequence[int] = RULE_DAYS,
+    target_tier: str = "Cool",
+) -> DataFrame:
+    """What a rule "move to ``target_tier`` some days after the last change" would have done on ``listed_on``.
+
+    Such a rule goes by age alone, so beside its saving stand the downloads that would have come from
+    the slower tier. There is a row for each account and number of ``after_days`` that moves anything.
+    """
+    age = epoch_micros(listed_on) - F.unix_micros("last_modified")
+    return (
+        _with_downloads(stored_objects, requests)
+        .join(_premiums(tier_prices, target_tier), "access_tier")
+        .withColumn("after_days", F.explode(F.lit(sorted(set(after_days)))))
+        .where((F.col("premium") > 0) & (age >= F.col("after_days") * DAY))
+        .groupBy("account", "after_days")
+        .agg(
+            F.count("*").alias("moved_objects"),
+            F.sum("size_bytes").alias("moved_bytes"),
+            (F.sum(F.col("size_bytes") * F.col("premium")).cast("double") / GIB).alias("monthly_saving"),
+            total("downloads").alias("affected_reads"),
+            total("downloaded_bytes").alias("affected_read_bytes"),
+        )
+    )
+
+
 def written_never_read(requests: DataFrame) -> DataFrame:
     """Per dataset, the objects written in the log that were neither read nor deleted after their last write."""
     written_at, used_at = (
@@ -146,6 +176,13 @@ def data_age_at_read(requests: DataFrame, stored_objects: DataFrame) -> DataFram
     )
 
 
+def _premiums(tier_prices: DataFrame, target_tier: str) -> DataFrame:
+    """For each ``access_tier``, the ``premium`` that a GiB costs there per month over ``target_tier``."""
+    price = F.col("price_per_gib_month")
+    target_price = tier_prices.where(F.col("access_tier") == target_tier).select(F.min(price)).scalar()
+    return broadcast_if_small(tier_prices.select("access_tier", (price - target_price).alias("premium")))
+
+
 def _with_downloads(stored_objects: DataFrame, requests: DataFrame) -> DataFrame:
     """Add each object's ``dataset`` and, if it has any, its ``downloads`` and ``downloaded_bytes``."""
     downloads = (

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.functions.text import empty_as_null, slug
+from storetrail.operators.joins import join_groups
 from storetrail.sharing.accounts import tenant_accounts
 from storetrail.sharing.listings import invitations, root_collections
-from storetrail.sources.layout import ASSET
+from storetrail.sources.layout import ASSET, path_fact
 
 # The containers to which the storage service writes its logs, and the folder each appears as in a share.
 LOG_CONTAINERS = {
@@ -51,7 +52,7 @@ def sent_shares(send_requests: DataFrame, account_listings: DataFrame, catalog_l
 
 
 def received_shares(receive_requests: DataFrame, account_listings: DataFrame, catalog_listings: DataFrame) -> DataFrame:
-    """One row per invitation that a request accepts, with the container and folder its logs appear in.
+    """One row per invitation that a request accepts, with the source to register and where its logs appear.
 
     A request that names a sender accepts all of that sender's invitations, any other request the first
     one. A request that fails has one row.
@@ -64,7 +65,7 @@ def received_shares(receive_requests: DataFrame, account_listings: DataFrame, ca
     checked = (
         _with_lookups(receive_requests, account_listings, catalog_listings)
         .withColumn("asked_for", F.coalesce("sender_name", F.lit(_ANY_SENDER)))
-        .join(_picks(catalog_listings), ["catalog_name", "asked_for"], "left")
+        .transform(join_groups, _picks(catalog_listings), ["catalog_name", "asked_for"], "left")
         .withColumn("status", status.otherwise("ok"))
         .select("*", F.inline_outer(F.when(F.col("status") == "ok", F.col("picks"))))
     )
@@ -74,8 +75,39 @@ def received_shares(receive_requests: DataFrame, account_listings: DataFrame, ca
         **{name: F.col(name) for name in copied},
         container_name=slug("sender"),
         received_share=F.concat(F.lit(RECEIVED_SHARE_PREFIX), slug("sender")),
-        resource_id=F.col("resource_id"),
         folder=F.lit(ASSET),
+        source_name=F.col("account"),
+        **{name: F.col(name) for name in ("resource_id", "resource_group", "location", "root_collection")},
+    )
+
+
+def share_arrivals(received: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether logs have appeared in each container that the ``received`` shares were mapped to.
+
+    The ``state`` is 'waiting' until there is a file, 'partial' while a category is missing, and then
+    'complete'. Logs in a container for which no share was accepted are 'unexpected'.
+    """
+    accepted = received.dropna(subset="container_name").groupBy("container_name").agg(F.count("*").alias("acceptances"))
+    arrived = (
+        lines.groupBy("file_path")
+        .agg(F.max("appended_at").alias("appended_at"))
+        .groupBy(path_fact("file_path", "share_name").alias("container_name"))
+        .agg(
+            F.count_distinct(path_fact("file_path", "category")).alias("categories"),
+            F.count("*").alias("files"),
+            F.max("appended_at").alias("last_appended_at"),
+        )
+    )
+    state = (
+        F.when(F.col("files").isNull(), "waiting")
+        .when(F.col("acceptances").isNull(), "unexpected")
+        .when(F.col("categories") < len(LOG_CONTAINERS), "partial")
+        .otherwise("complete")
+    )
+    return (
+        accepted.join(arrived, "container_name", "full")
+        .select("container_name", state.alias("state"), "acceptances", "files", "last_appended_at")
+        .fillna(0)
     )
 
 
@@ -95,8 +127,8 @@ def sender_containers(catalog_listings: DataFrame) -> DataFrame:
 
 
 def _with_lookups(requests: DataFrame, account_listings: DataFrame, catalog_listings: DataFrame) -> DataFrame:
-    with_account = requests.join(tenant_accounts(account_listings), ["tenant_id", "account"], "left")
-    return with_account.join(root_collections(catalog_listings), "catalog_name", "left")
+    with_account = join_groups(requests, tenant_accounts(account_listings), ["tenant_id", "account"], "left")
+    return join_groups(with_account, root_collections(catalog_listings), ["catalog_name"], "left")
 
 
 def _picks(catalog_listings: DataFrame) -> DataFrame:

@@ -37,6 +37,18 @@ def read_archive(spark: SparkSession, data_dir: str, share: str | None = None, l
     return archive.where(layout.fits("file_path")).withColumn("category", path_fact("file_path", "category"))
 
 
+def archive_tree(tree: RawTree, data_dir: str) -> None:
+    """Write the lines of all shares as the ``log_lines`` of a data folder that has none yet."""
+    tree.all_lines().drop("category").write.parquet(f"{data_dir}/log_lines.parquet")
+
+
+def restore_tree(spark: SparkSession, data_dir: str, raw_root: str) -> int:
+    """Write the archive of a data folder out as a new raw tree, and return the number of files."""
+    if Location(spark, raw_root).exists():
+        raise FileExistsError(f"{raw_root} exists already, and restoring could replace files in it.")
+    return restore_files(split_long_files(read_archive(spark, data_dir)), raw_root)
+
+
 @contextmanager
 def restored_tree(lines: DataFrame) -> Iterator[str]:
     """Restore archived lines to a raw tree for the length of a block, which is given its root."""

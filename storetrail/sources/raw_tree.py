@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetrail.functions.numbers import KIB, floor_div
 from storetrail.functions.times import Instant, instant
 from storetrail.session import batched_listing
 from storetrail.sources.files import Location, escape_glob
 from storetrail.sources.layout import CATEGORIES, DEPTH, Layout, folder_hour, hour_globs, path_fact
 from storetrail.sources.tables import no_rows
 
-_LINES = "file_path string, category string, appended_at timestamp, line_text string"
+_LINES = "file_path string, category string, appended_at timestamp, line_text string, line_no bigint"
 _FILES = "file_path string, file_size bigint"
 
 # A carriage return does not end a line: within one it is white space or damage.
@@ -32,7 +33,8 @@ class RawTree:
     """A folder with one subfolder of logs per share, or a URI in which ``{share}`` names a share's container.
 
     Lines come as ``file_path`` (from the share on), ``category``, ``appended_at`` (when the file last
-    grew) and ``line_text``. Files outside the layout are never opened, and a missing folder is empty.
+    grew), ``line_text`` and, except in a stream, ``line_no``. Files outside the layout are never opened,
+    and a missing folder is empty.
     """
 
     spark: SparkSession
@@ -116,7 +118,7 @@ class RawTree:
         return self._scan(folders, "binaryFile", hours).select(_file_path(), F.col("length").alias("file_size"))
 
     def _lines(self, paths: Sequence[str], hours: Hours = None) -> DataFrame:
-        return _with_origin(self._scan(paths, "text", hours)) if paths else no_rows(self.spark, _LINES)
+        return _with_origin(self._scan(paths, "text", hours), _line_no()) if paths else no_rows(self.spark, _LINES)
 
     def _scan(self, paths: Sequence[str], file_format: str, hours: Hours) -> DataFrame:
         with batched_listing(self.spark):
@@ -130,15 +132,22 @@ class RawTree:
         return scan.where(wanted) if scan.where(~wanted.eqNullSafe(True)).rdd.getNumPartitions() else scan
 
 
-def _with_origin(scan: DataFrame) -> DataFrame:
+def _with_origin(scan: DataFrame, *more: Column) -> DataFrame:
     return scan.select(
         _file_path(),
         path_fact(_encoded_path(), "category").alias("category"),
         F.col("_metadata.file_modification_time").alias("appended_at"),
         F.col("value").alias("line_text"),
+        *more,
     )
 
 
+def _line_no() -> Column:
+    """Rises through a file, with gaps: the KiB at which a task's part of it starts, then the task's row count."""
+    part = floor_div(F.col("_metadata.file_block_start"), KIB)
+    return (part * 2**32 + F.monotonically_increasing_id() % 2**32).alias("line_no")
+
+
 def _encoded_path() -> Column:
     return F.substring_index("_metadata.file_path", "/", -DEPTH)
 

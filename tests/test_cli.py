@@ -47,6 +47,18 @@ def test_raw_files_are_decoded_and_reported_on(spark, run, tree, tmp_path):
     assert "lake" in run("follow", "hourly-traffic", f"{tmp_path}/data/access_records.parquet", f"{tmp_path}/job")
 
 
+def test_raw_files_are_archived_and_checked(run, tree, tmp_path):
+    run("archive", tree, f"{tmp_path}/data")
+    assert "callerIpAddress" in run("run", "raw_schema_report", f"{tmp_path}/data")
+
+
+def test_a_later_line_of_a_file_wins_a_merge(spark, run, tree, target):
+    append_lines(tree, {log_path(): [log_line("id-0", uri="revised")]})
+    run("merge", tree, "acme", *target)
+    merged = spark.table(target[1]).select("correlationId", "uri")
+    assert_rows(merged, [("id-0", "revised"), ("id-1", None), ("id-2", None)])
+
+
 def test_wrong_arguments_end_with_a_usage_message(run, capsys):
     for arguments in (["run", "no_such_plan", "data"], ["load", "raw"], ["run", "top_callers", "data", "--set", "count"]):
         with pytest.raises(SystemExit):

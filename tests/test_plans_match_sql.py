@@ -7,15 +7,16 @@ from storetrail.specs import statement
 from tests.comparison import assert_matches_sql, assert_scalable
 
 SAME_NAME = """
-    account_directory account_scorecard append_file_requests caller_cost_ranking caller_network_overhead
-    caller_sessions client_software_mix cold_data_savings conditional_request_outcomes contiguous_read_runs
-    data_age_at_read data_flow_depth datasets_read_together delivery_health directory_traffic error_breakdown
-    file_closing_delays hourly_traffic_profile hourly_traffic_spikes log_file_catalog missing_log_hours
-    missing_path_polling object_lifetimes operation_transitions outdated_clients overlapping_writes
-    peak_concurrency peak_request_rate range_size_histogram raw_schema_report read_amplification reads_by_tier
-    repeated_reads retry_chains rolling_working_set sender_containers signed_url_usage small_file_datasets
-    throttling_episodes time_ordered_log top_callers top_objects traffic_by_location traffic_rollup transaction_cost
-    unknown_accounts upload_cycles week_over_week_change weekly_load_pattern workload_groups written_never_read
+    account_directory account_scorecard append_file_requests cache_hit_curve caller_cost_ranking
+    caller_network_overhead caller_sessions client_software_mix cold_data_savings conditional_request_outcomes
+    contiguous_read_runs data_age_at_read data_flow_depth datasets_read_together delivery_health directory_traffic
+    error_breakdown file_closing_delays hourly_traffic_profile hourly_traffic_spikes lifecycle_rule_savings
+    log_file_catalog missing_log_hours missing_path_polling object_lifetimes operation_transitions outdated_clients
+    overlapping_writes peak_concurrency peak_request_rate range_size_histogram raw_schema_report read_amplification
+    reads_by_tier repeated_reads retry_chains rolling_working_set sender_containers share_arrivals signed_url_usage
+    small_file_datasets throttling_episodes time_ordered_log top_callers top_objects traffic_by_location
+    traffic_rollup transaction_cost unknown_accounts upload_cycles week_over_week_change weekly_load_pattern
+    workload_groups written_never_read
 """.split()
 
 STATEMENTS = {

@@ -6,8 +6,9 @@ import pytest
 
 from storetrail.plans.sharing import plan_sent_shares
 from storetrail.sharing.accounts import account_directory
-from storetrail.sharing.shares import received_shares, sender_containers, sent_shares
-from tests.builders import frame
+from storetrail.sharing.shares import received_shares, sender_containers, sent_shares, share_arrivals
+from storetrail.sources.layout import CATEGORIES
+from tests.builders import START, frame, log_path
 from tests.comparison import assert_rows
 
 
@@ -94,6 +95,21 @@ def test_a_named_sender_gets_all_their_invitations_accepted_and_otherwise_the_fi
     )
 
 
+def test_a_share_is_complete_once_all_three_categories_have_arrived(spark):
+    received = frame(spark, "container_name string", zip(["full", "full", "half", "silent", None]))
+    files = [*(("full", name) for name in CATEGORIES), ("half", "read"), ("half", "read"), ("stray", "read")]
+    lines = frame(spark, "log_lines", [(log_path(category=name, share=share), 1, START, "") for share, name in files])
+    assert_rows(
+        share_arrivals(received, lines),
+        [
+            ("full", "complete", 2, 3, START),
+            ("half", "partial", 1, 1, START),
+            ("silent", "waiting", 1, 0, None),
+            ("stray", "unexpected", 0, 1, START),
+        ],
+    )
+
+
 def test_senders_with_the_same_container_collide(catalogs):
     assert_rows(sender_containers(catalogs), [(name, "acme-ltd", 3, 2, True, "acme-ltd") for name in ("full", "rootless")])
 

@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from storetrail.sources.archive import restore_files, restored_tree, split_long_files, whole_file_path
+from storetrail.session import overridden
+from storetrail.sources.archive import (
+    archive_tree,
+    restore_files,
+    restore_tree,
+    restored_tree,
+    split_long_files,
+    whole_file_path,
+)
 from storetrail.sources.layout import Layout, hour_globs, path_facts
 from storetrail.sources.log_table import table_name_for
 from storetrail.sources.raw_tree import RawTree
@@ -84,6 +92,16 @@ def test_archived_lines_are_restored_in_order_and_removed_afterwards(spark):
     assert not Path(root).exists()
 
 
+def test_a_file_that_many_tasks_read_is_archived_and_restored_byte_for_byte(spark, raw, tmp_path):
+    append_lines(raw, {log_path(): [f"line {number} ü" * (number % 5) for number in range(2000)]})
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        archive_tree(RawTree(spark, raw), f"{tmp_path}/data")
+    assert restore_tree(spark, f"{tmp_path}/data", f"{tmp_path}/again") == 1
+    assert Path(tmp_path, "again", log_path()).read_bytes() == Path(raw, log_path()).read_bytes()
+    with pytest.raises(FileExistsError):
+        restore_tree(spark, f"{tmp_path}/data", raw)
+
+
 def test_a_long_file_is_split_without_losing_a_line(spark):
     rows = [("long", number, START, str(number)) for number in range(100)] + [("short", 1, START, "x")]
     pieces = split_long_files(frame(spark, "log_lines", rows), max_lines=25)
