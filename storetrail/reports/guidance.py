@@ -1,24 +1,24 @@
 """From traffic patterns to advice: what each account should change, why, and what that would save."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import GIB, MIB
-from storetrail.functions.requests import DOWNLOADS, STATUS_CHECKS
+from storetrail.functions.numbers import GIB, MIB, digest, total
+from storetrail.functions.requests import DOWNLOADS, STATUS_CHECKS, throttled
 from storetrail.functions.times import instant
 from storetrail.operators.ranking import top_per_group
 from storetrail.reports.callers import operation_transitions
-from storetrail.reports.cost import REQUESTS_PER_PRICE, with_prices
+from storetrail.reports.cost import REQUESTS_PER_PRICE, billable, with_prices
 from storetrail.reports.reads import contiguous_read_runs, missing_path_polling, repeated_reads
 from storetrail.reports.storage import cold_data_savings, written_never_read
 from storetrail.reports.writes import upload_cycles
 
 # The size of one read or append that clients are advised to aim for.
 TRANSFER_BYTES = 4 * MIB
+
 MONTH = timedelta(days=30)
 
 # For each recommendation: what to do, and its evidence, filled with (1) cases, (2) requests and (3) bytes.
@@ -43,6 +43,10 @@ ADVICE = {
         "Read directly and handle a missing object, instead of checking first.",
         "%2$d status calls were followed within a minute by a download of the same object.",
     ),
+    "smooth_bursts": (
+        "Spread bursts over time, and back off when the account is throttled.",
+        "%2$d requests were turned down because the account was too busy.",
+    ),
     "move_cold_data": (
         "Move untouched objects to the Cool tier with a lifecycle rule.",
         "%1$d objects (%3$d bytes) went unused and had not been modified for 30 days.",
@@ -53,6 +57,9 @@ ADVICE = {
     ),
 }
 
+_AMOUNTS = ("cases", "requests", "bytes")
+_UPLOAD_FIELDS = ("account", "uri", "object_path", "request_time", "operation_name", "status_code", "request_body_size")
+
 
 def optimization_guidance(
     requests: DataFrame,
@@ -67,85 +74,89 @@ def optimization_guidance(
     scaled from the time it covers (a day at least) to 30 days. New objects are taken to lie in
     ``default_tier``. Each saving is estimated by itself; two may overlap, so their sum is an upper bound.
     """
-    seconds = F.unix_seconds("request_time")
-    first, last = requests.agg(F.min(seconds), F.max(seconds)).first()
-    end = datetime.fromtimestamp(last or 0, timezone.utc)
-    covered = max(timedelta(seconds=(last or 0) - (first or 0)), timedelta(days=1))
-
-    wasted = reduce(DataFrame.unionByName, _wasted_requests(requests)).withColumn("request_time", instant(end))
+    start, end = _period(requests)
+    months = max(end - start, timedelta(days=1)) / MONTH
     charge = F.col("requests") * F.col("price_per_10k").cast("double") / REQUESTS_PER_PRICE
     charge += F.col("bytes") * F.col("price_per_gib").cast("double") / GIB
-    wasted = with_prices(wasted, operation_prices).withColumn("saving", charge * (MONTH / covered))
-    stored = _wasted_storage(requests, stored_objects, tier_prices, end - MONTH, default_tier)
+    wasted = _summed(_named(_wasted_requests(requests)), _AMOUNTS, "operation_name")
+    priced = with_prices(wasted.withColumn("request_time", instant(end)), operation_prices)
+    stored = _named(_wasted_storage(requests, stored_objects, tier_prices, end - MONTH, default_tier))
+    findings = priced.withColumn("saving", charge / months).select(*stored.columns).unionByName(stored)
 
     advice = F.create_map(*(F.lit(part) for name, texts in ADVICE.items() for part in (name, list(texts))))
     action, evidence = (advice[F.col("recommendation")][place] for place in (0, 1))
-    findings = wasted.select(*stored.columns).unionByName(stored)
-    explained = findings.select(
+    explained = _summed(findings, (*_AMOUNTS, "saving")).select(
         "account",
         "recommendation",
         action.alias("action"),
-        F.printf(evidence, "cases", "requests", "bytes").alias("evidence"),
+        F.printf(evidence, *_AMOUNTS).alias("evidence"),
         F.col("requests").alias("avoidable_requests"),
         F.col("bytes").alias("affected_bytes"),
-        F.coalesce("saving", F.lit(0.0)).alias("monthly_saving"),
+        F.col("saving").alias("monthly_saving"),
     )
     order = (F.round("monthly_saving", 12).desc(), "recommendation")
     ranked = top_per_group(explained, ["account"], order, len(ADVICE), "priority")
     return ranked.select("account", "priority", *explained.columns[1:])
 
 
-def _wasted_requests(requests: DataFrame) -> Iterator[DataFrame]:
-    """One finding per habit, with the ``operation_name`` at whose price its requests are valued."""
-
-    def finding(report: DataFrame, name: str, operation: str, surplus: Column, size: Column | None = None) -> DataFrame:
-        return (
-            report.where(surplus > 0)
-            .groupBy("account")
-            .agg(
-                F.lit(name).alias("recommendation"),
-                F.lit(operation).alias("operation_name"),
-                F.count("*").alias("cases"),
-                F.sum(surplus).alias("requests"),
-                (F.lit(0).cast("bigint") if size is None else F.sum(size)).alias("bytes"),
-            )
-        )
+def _period(requests: DataFrame) -> tuple[datetime, datetime]:
+    """The first and the last request. One dated after its own delivery has a wrong clock, and does not count."""
+    seconds = F.unix_seconds(F.when(F.col("request_time") <= F.col("arrived_at"), F.col("request_time")))
+    first, last = requests.agg(F.min(seconds), F.max(seconds)).first()
+    return datetime.fromtimestamp(first or 0, timezone.utc), datetime.fromtimestamp(last or 0, timezone.utc)
 
-    def beyond_need(transfers: str, size: Column) -> Column:
-        return F.greatest(F.col(transfers) - F.greatest(F.ceil(size / TRANSFER_BYTES), F.lit(1)), F.lit(0))
 
-    extra_reads = beyond_need("reads", F.col("last_byte") - F.col("first_byte") + 1)
-    extra_writes = beyond_need("appends", F.col("appended_bytes")) + F.greatest(F.col("flushes") - 1, F.lit(0))
+def _wasted_requests(requests: DataFrame) -> dict[str, DataFrame]:
+    """The cases of each habit, with the ``operation_name`` at whose price their surplus is valued."""
+    extra_reads = _beyond_need("reads", F.col("last_byte") - F.col("first_byte") + 1)
+    extra_writes = _beyond_need("appends", F.col("appended_bytes")) + F.greatest(F.col("flushes") - 1, F.lit(0))
     checks = operation_transitions(requests).where(
         F.col("from_operation").isin(*STATUS_CHECKS) & F.col("to_operation").isin(*DOWNLOADS)
     )
-    yield finding(contiguous_read_runs(requests), "coalesce_range_reads", "ReadFile", extra_reads)
-    yield finding(repeated_reads(requests), "cache_repeated_reads", "ReadFile", F.col("repeats"), F.col("repeat_bytes"))
-    yield finding(upload_cycles(requests), "buffer_uploads", "AppendFile", extra_writes)
-    yield finding(missing_path_polling(requests), "replace_polling", "GetPathStatus", F.col("misses") - 1)
-    yield finding(checks, "skip_status_checks", "GetPathStatus", F.col("transitions"))
+    # Otherwise a flush that was only delivered twice would look like one too many.
+    uploads = upload_cycles(requests.select(*_UPLOAD_FIELDS, digest("correlation_id")).distinct())
+    read, append, poll = (F.lit(name) for name in ("ReadFile", "AppendFile", "GetPathStatus"))
+    return {
+        "coalesce_range_reads": _cases(contiguous_read_runs(requests), read, extra_reads),
+        "cache_repeated_reads": _cases(repeated_reads(requests), read, F.col("repeats"), F.col("repeat_bytes")),
+        "buffer_uploads": _cases(uploads, append, extra_writes),
+        "replace_polling": _cases(missing_path_polling(requests), poll, F.col("misses") - 1),
+        "skip_status_checks": _cases(checks, F.col("from_operation"), F.col("transitions")),
+        "smooth_bursts": _cases(billable(requests.where(throttled()), "account"), F.col("operation_name"), F.lit(1)),
+    }
 
 
 def _wasted_storage(
     requests: DataFrame, stored_objects: DataFrame, tier_prices: DataFrame, cold_before: datetime, default_tier: str
-) -> DataFrame:
-    def finding(report: DataFrame, name: str, objects: str, size: str, saving: Column) -> DataFrame:
-        return (
-            report.where(F.col(objects) > 0)
-            .withColumn("saving", saving)
-            .groupBy("account")
-            .agg(
-                F.lit(name).alias("recommendation"),
-                F.sum(objects).alias("cases"),
-                F.lit(0).cast("bigint").alias("requests"),
-                F.sum(size).alias("bytes"),
-                F.sum("saving").alias("saving"),
-            )
-        )
+) -> dict[str, DataFrame]:
+    """The datasets with objects that need not cost what they do, with the monthly ``saving``."""
+
+    def cases(datasets: DataFrame, objects: str, size: str, saving: Column) -> DataFrame:
+        affected = datasets.where(F.col(objects) > 0)
+        return affected.select("account", objects, F.lit(0), size, saving).toDF("account", *_AMOUNTS, "saving")
 
     rent = tier_prices.where(F.col("access_tier") == default_tier).select(F.min("price_per_gib_month")).scalar()
-    cold = cold_data_savings(stored_objects, requests, tier_prices, cold_before)
-    unread, unread_rent = written_never_read(requests), F.col("unread_bytes") / GIB * rent
-    return finding(cold, "move_cold_data", "cold_objects", "cold_bytes", F.col("monthly_saving")).unionByName(
-        finding(unread, "expire_unread_output", "unread_objects", "unread_bytes", unread_rent)
-    )
+    cold, unread = cold_data_savings(stored_objects, requests, tier_prices, cold_before), written_never_read(requests)
+    return {
+        "move_cold_data": cases(cold, "cold_objects", "cold_bytes", F.col("monthly_saving")),
+        "expire_unread_output": cases(unread, "unread_objects", "unread_bytes", F.col("unread_bytes") / GIB * rent),
+    }
+
+
+def _beyond_need(transfers: str, size: Column) -> Column:
+    """How many more ``transfers`` were made than ``size`` bytes take in pieces of the advised size."""
+    return F.greatest(F.col(transfers) - F.greatest(F.ceil(size / TRANSFER_BYTES), F.lit(1)), F.lit(0))
+
+
+def _cases(report: DataFrame, operation: Column, surplus: Column, size: Column | int = 0) -> DataFrame:
+    wasteful = report.where(surplus > 0).select("account", operation, F.lit(1), surplus, F.lit(size))
+    return wasteful.toDF("account", "operation_name", *_AMOUNTS)
+
+
+def _named(findings: dict[str, DataFrame]) -> DataFrame:
+    labelled = (cases.withColumn("recommendation", F.lit(name)) for name, cases in findings.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def _summed(findings: DataFrame, amounts: tuple[str, ...], *keys: str) -> DataFrame:
+    return findings.groupBy("account", "recommendation", *keys).agg(*(total(name).alias(name) for name in amounts))

@@ -10,7 +10,7 @@ from tests.comparison import assert_rows, assert_scalable, rows_of
 
 
 def habits() -> list[dict]:
-    """Thirty days of log with one account per habit, and one that does nothing wrong."""
+    """Thirty days of log with one account per habit, and one whose only faults are redeliveries and a wrong clock."""
 
     def calls(account, *steps):
         return [record(at(seconds=second), account=account, **step) for second, step in enumerate(steps)]
@@ -25,7 +25,10 @@ def habits() -> list[dict]:
         *calls("polls", *[{"operation_name": "GetPathStatus", "status_code": 404}] * 6),
         *calls("checks", {"operation_name": "GetPathStatus"}, {}),
         *calls("unread", write("PutBlob", 2 * GIB)),
+        *calls("bursts", {"status_code": 503}, {**write("AppendFile"), "status_code": 503}) * 2,
+        *calls("tidy", write("CreatePathFile"), write("AppendFile", 10), write("FlushFile"), {}) * 2,
         record(at(days=30), account="tidy", uri=uri("/data/sales/used")),
+        record(at(days=9000), account="tidy", arrived_at=at(days=1)),
     ]
 
 
@@ -46,6 +49,7 @@ def test_each_habit_gets_its_advice_and_saving(spark):
             ("appends", "buffer_uploads", 4, 0, 8.0),
             ("polls", "replace_polling", 5, 0, 15.0),
             ("checks", "skip_status_checks", 1, 0, 3.0),
+            ("bursts", "smooth_bursts", 2, 0, 3.0),
             ("unread", "expire_unread_output", 0, 2 * GIB, 1.0),
             ("cold", "move_cold_data", 0, 10 * GIB, 3.0),
         ],
