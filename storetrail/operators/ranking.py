@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetrail.operators.running import Running, running_over_unique
+from storetrail.session import shuffle_partitions
 from storetrail.workspace import snapshot
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -78,5 +79,10 @@ def _in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Ties are ordered by the partition they came from, so a flood of equal rows is split as well. The
     result is written down because the borders between blocks come from a sample and differ per run.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        # Left to itself Spark would join blocks by their compressed size, and equal rows have next to none.
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
+        .sortWithinPartitions(*order)
+    )
     return snapshot(ordered.select(*rows.columns, F.monotonically_increasing_id().alias("_place")), "sorted")

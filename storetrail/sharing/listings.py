@@ -50,4 +50,5 @@ def invitations(catalog_listings: DataFrame) -> DataFrame:
 def root_collections(catalog_listings: DataFrame) -> DataFrame:
     """Each catalog's ``root_collection``: the name of the first collection that it lists."""
     collections = entries(catalog_listings, "collections_json", "name string", ["catalog_name"])
-    return collections.where(F.col("position") == 0).select("catalog_name", F.col("entry.name").alias("root_collection"))
+    first = collections.where(F.col("position") == 0)
+    return first.select("catalog_name", F.col("entry.name").alias("root_collection"))

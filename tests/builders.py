@@ -27,7 +27,8 @@ def at(**offset: float) -> datetime:
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows, as tuples or by name, under a DDL schema or that of the named input table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:

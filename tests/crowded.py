@@ -135,7 +135,7 @@ def _line(draw: Random, number: int) -> tuple:
 def _control_plane(draw: Random) -> dict[str, list[tuple]]:
     pick = draw.choice
     senders, catalogs = ("Acme Ltd", "acme-ltd", "Acme  Ltd", "ÉNERGIE", "", None), [f"c{n}" for n in range(12)]
-    groups = ("resourceGroups/g/providers/p", "resourcegroups/g/providers/p", "resourceGroups/g/providers/a/providers/b")
+    groups = ("resourceGroups/g/providers/p", "resourcegroups/g/providers/p", "resourceGroups/g/providers/providers/p")
 
     def listing(entry) -> str | None:
         whole = json.dumps({"value": [entry() for _ in range(draw.randint(1, 5))]})
@@ -152,7 +152,7 @@ def _control_plane(draw: Random) -> dict[str, list[tuple]]:
         return number, tenant, pick((*catalogs, "unknown", None)), name
 
     return {
-        "account_listings": [(f"sub-{number}", f"t{number % 2}", number // 2, listing(account)) for number in range(12)],
+        "account_listings": [(f"sub-{n}", f"t{n % 2}", n // 2, listing(account)) for n in range(12)],
         "catalog_listings": [
             (name, listing(lambda: pick(({"name": "root"}, {"name": "top"}, {}))), listing(invitation))
             for name in catalogs

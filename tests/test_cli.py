@@ -60,9 +60,9 @@ def test_a_later_line_of_a_file_wins_a_merge(spark, run, tree, target):
 
 
 def test_wrong_arguments_end_with_a_usage_message(run, capsys):
-    for arguments in (["run", "no_such_plan", "data"], ["load", "raw"], ["run", "top_callers", "data", "--set", "count"]):
+    for command in ("run no_such_plan data", "load raw", "run top_callers data --set count"):
         with pytest.raises(SystemExit):
-            run(*arguments)
+            run(*command.split())
         assert "usage:" in capsys.readouterr().err
 
 

@@ -23,7 +23,8 @@ def keyed(rows, width: int = 2) -> dict:
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = """SELECT account, request_time::DATE AS day, count(*), count(DISTINCT caller_host), count(DISTINCT object_path)
+    sql = """SELECT account, request_time::DATE AS day,
+                    count(*), count(DISTINCT caller_host), count(DISTINCT object_path)
              FROM requests WHERE request_time IS NOT NULL GROUP BY GROUPING SETS ((account, day), (account))"""
     exact, found = keyed(over_requests(sql, data_dir)), keyed(rows_of(estimates.approx_distinct_usage(spark, data_dir)))
     assert found.keys() == exact.keys()

@@ -4,6 +4,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_share
@@ -36,8 +37,8 @@ def file_of(hour: int) -> str:
 
 def delivery(spark, *lines: tuple[int, str]):
     """Archived lines, each given with the minute at which it was appended."""
-    rows = [("f", number, at(minutes=minute), text, "read") for number, (minute, text) in enumerate(lines)]
-    return frame(spark, "file_path string, line_no long, appended_at timestamp, line_text string, category string", rows)
+    rows = [("f", number, at(minutes=minute), text) for number, (minute, text) in enumerate(lines)]
+    return frame(spark, "log_lines", rows).withColumn("category", F.lit("read"))
 
 
 def assert_equals_full_load(spark, raw, target):
@@ -149,7 +150,9 @@ def fragmented(spark, target) -> LogTable:
     """Four files in the first hour and among the rows without a time, and one in the second hour."""
     table = LogTable(spark, *target)
     for load in range(4):
-        texts = [line("same", 1, 59 - minute) for minute in range(load, 60, 4)] + ["cut{"] + [line("b", 2)] * (load == 0)
+        texts = [line("same", 1, 59 - minute) for minute in range(load, 60, 4)] + ["cut{"]
+        if load == 0:
+            texts.append(line("b", 2))
         table.append(log_rows(delivery(spark, *((0, text) for text in texts))))
     return table
 

@@ -54,7 +54,8 @@ def test_workloads_are_predicted_well_without_the_held_out_labels(spark, large_s
 def test_one_label_or_none_is_all_that_can_be_predicted(spark, label):
     labels = frame(spark, "caller_labels", [("10.0.0.1", label, START.date())])
     records = [record(), record(caller_ip_address="10.0.0.2"), record(caller_ip_address=None)]
-    assert values_of(classify_caller_workload(requests(spark, records), labels, TRAIN_BEFORE), "predicted") == [label] * 2
+    classified = classify_caller_workload(requests(spark, records), labels, TRAIN_BEFORE)
+    assert values_of(classified, "predicted") == [label] * 2
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, large_sample_dir):

@@ -69,7 +69,10 @@ def timed_frame(spark, points):
 
 
 def test_running_aggregates_look_back_and_ahead(spark, points):
-    columns = {"so_far": Running(F.sum, F.col("value")), "next": Running(F.min, F.col("place"), ahead=True, strict=True)}
+    columns = {
+        "so_far": Running(F.sum, F.col("value")),
+        "next": Running(F.min, F.col("place"), ahead=True, strict=True),
+    }
     expected = [
         (key, place, sum(v for p, v in rows if p <= place), min((p for p, _ in rows if p > place), default=None))
         for key, rows in by_key(points).items()
@@ -141,7 +144,9 @@ def test_adjoining_ranges_form_numbered_runs(spark, draw):
             if not runs or row[1] != runs[-1][-1][2] + 1:
                 runs.append([])
             runs[-1].append(row)
-        expected += [(key, no, run[0][0], run[-1][0], run[0][1], run[-1][2], len(run)) for no, run in enumerate(runs, 1)]
+        for number, run in enumerate(runs, 1):
+            (started_at, first, _), (ended_at, _, last) = run[0], run[-1]
+            expected.append((key, number, started_at, ended_at, first, last, len(run)))
     rows = frame(spark, "key string, time timestamp, first bigint, last bigint", ranges)
     assert_rows(adjoining_runs(rows, ["key"], "time", slice_width=8 * SECOND), expected)
 
@@ -188,6 +193,12 @@ def test_rows_are_numbered_without_gaps_through_a_flood_of_ties(spark, draw):
     assert_rows(numbered(frame(spark, "value int", zip(values)), ["value"], "number"), enumerate(ordered, 1))
 
 
+def test_a_flood_of_equal_rows_is_sorted_by_several_tasks(spark):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        rows = numbered(spark.range(0, 8000, numPartitions=8).select(F.lit(1).alias("value")), ["value"], "number")
+    assert max(spark.read.parquet(block).count() for block in rows.inputFiles()) <= 4000
+
+
 def test_ranks_and_cumulative_weights_cross_blocks(spark, points):
     expected = []
     for key, rows in by_key(points).items():

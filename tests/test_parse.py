@@ -12,7 +12,8 @@ from tests.comparison import assert_rows
 
 
 def lines(spark, texts, category="read"):
-    return frame(spark, "file_path string, category string, line_text string", [("f", category, text) for text in texts])
+    rows = [("f", category, text) for text in texts]
+    return frame(spark, "file_path string, category string, line_text string", rows)
 
 
 def test_a_full_line_fills_all_columns(spark):
@@ -48,7 +49,8 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     whole = log_line("id", properties={"etag": "v1"}, statusCode=200)
     damaged = [whole[:length] for length in range(1, len(whole))]
     damaged += [whole + whole, whole + "}", whole + " x", f"[{whole}]", whole.replace('"', "'"), "null", "7", '"text"']
-    damaged += [f'{whole},"more":1', f"{whole},{whole}", f"{whole},null", '{"uri":"u","durationMs":NaN}', '{"uri":"u",}']
+    damaged += [f'{whole},"more":1', f"{whole},{whole}", f"{whole},null"]
+    damaged += ['{"uri":"u","durationMs":NaN}', '{"uri":"u",}']
     assert_rows(log_rows(lines(spark, damaged)), [(None,) * len(LOG_COLUMNS)] * len(damaged))
 
 

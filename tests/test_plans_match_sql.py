@@ -1,6 +1,10 @@
 """Every plan with a fixed result returns what its plain SQL statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from storetrail.plans import all_plans
 from storetrail.specs import statement
@@ -52,10 +56,23 @@ def test_no_plan_is_left_out():
     assert sorted([*STATEMENTS, *WITHOUT_FIXED_RESULT]) == sorted(all_plans())
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "crowded_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, crowded_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases run ahead and side by side, since one at a time would leave most cores idle."""
+    folders = {"sample": sample_dir, "crowded": crowded_dir}
+
+    def compare(plan: str, tables: str) -> DataFrame:
+        result = all_plans()[plan](spark, folders[tables])
+        assert assert_matches_sql(result, statement(STATEMENTS[plan]), folders[tables]) > 0
+        return result
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["plan"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "crowded"])
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_matches_its_statement(spark, request, plan, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = all_plans()[plan](spark, data_dir)
-    assert_scalable(result)
-    assert assert_matches_sql(result, statement(STATEMENTS[plan]), data_dir) > 0
+def test_plan_matches_its_statement_and_scales(comparisons, plan, tables):
+    assert_scalable(comparisons[plan, tables].result())

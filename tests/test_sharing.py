@@ -111,7 +111,8 @@ def test_a_share_is_complete_once_all_three_categories_have_arrived(spark):
 
 
 def test_senders_with_the_same_container_collide(catalogs):
-    assert_rows(sender_containers(catalogs), [(name, "acme-ltd", 3, 2, True, "acme-ltd") for name in ("full", "rootless")])
+    expected = [(catalog, "acme-ltd", 3, 2, True, "acme-ltd") for catalog in ("full", "rootless")]
+    assert_rows(sender_containers(catalogs), expected)
 
 
 def test_the_stored_plan_maps_the_three_log_containers(spark, crowded_dir, tmp_path):

@@ -48,7 +48,7 @@ def test_a_path_tells_month_and_minute_apart(spark):
 
 def test_only_files_in_the_layout_are_read(spark, raw):
     path = log_path()
-    changes = [("/read/", "/audit/"), ("/m=00/", "/"), ("/m=00/", "/m=00/deeper/"), ("h=10", "h=1"), ("Cloud.", "Other.")]
+    changes = [("/read/", "/audit/"), ("/m=00/", "/"), ("/m=00/", "/m=00/x/"), ("h=10", "h=1"), ("Cloud.", "Other.")]
     append_lines(raw, {path: ["kept"], "acme/notes.txt": ["stray"], **{path.replace(*c): [c[1]] for c in changes}})
     assert_rows(RawTree(spark, raw).lines("acme").select("file_path", "line_text"), [(path, "kept")])
     assert values_of(RawTree(spark, raw, Layout("Other.Storage")).lines("acme"), "line_text") == ["Other."]

@@ -58,7 +58,8 @@ def test_files_are_loaded_once_their_hour_has_closed(spark, raw, target):
     assert run("2025-01-01T10:00") == []
     append_lines(raw, {log_path("2025-01-01T10"): [log_line("a"), "cut{"], log_path("2025-01-01T11"): [log_line("b")]})
     assert run("2025-01-01T11:30") == ["a", None]
-    append_lines(raw, {log_path("2025-01-01T11"): [log_line("c")], log_path("2020-05-05T05", "delete"): [log_line("a")]})
+    append_lines(raw, {log_path("2025-01-01T11"): [log_line("c")]})
+    append_lines(raw, {log_path("2020-05-05T05", "delete"): [log_line("a")]})
     assert run("2025-01-01T12:00") == ["a", "a", "b", "c", None]
     forget_last_commits(target[0])
     spark.sql(f"DROP TABLE {target[1]}")
@@ -78,7 +79,8 @@ def test_a_stream_does_not_take_over_a_loaded_table(spark, raw, target):
 def test_hourly_totals_count_each_record_once_and_set_late_ones_aside(spark, folder):
     deliver(HourlyTraffic(spark, folder), record(), record(None))
     job = HourlyTraffic(spark, folder)
-    on_time, late = record(arrived_at=at(hours=2), status_code=500), record(arrived_at=at(days=9), correlation_id="late")
+    on_time = record(arrived_at=at(hours=2), status_code=500)
+    late = record(arrived_at=at(days=9), correlation_id="late")
     deliver(job, on_time, late, twice=True)
     assert_rows(job.result(), [("lake", "read", START, 2, 1, 200, 1)])
     assert values_of(spark.read.parquet(f"{folder}/late"), "correlation_id") == ["late"]
@@ -114,9 +116,10 @@ def test_a_late_change_never_replaces_a_newer_one(spark, folder):
     job.add_listing(frame(spark, "stored_objects", [(path, "lake", 1, "Hot", START) for path in ("/d/old", "/d/gone")]))
     deliver(job, change("/d/gone", "DeleteBlob", 5), change("/e/new", "PutBlob", 5, etag="v2"))
     late = [change("/d/gone", "PutBlob", 5), change("/e/new", "DeleteBlob", 4), change("/e/new", "FlushFile", 5)]
-    deliver(ObjectState(spark, folder, buckets=7), *late, change("/d/old", "DeleteFile", 9, status_code=403), twice=True)
-    expected = [("/d/old", True, START, None), ("/d/gone", False, at(minutes=5), None), ("/e/new", True, at(minutes=5), "v2")]
-    assert_rows(job.result().drop("account"), expected)
+    denied = change("/d/old", "DeleteFile", 9, status_code=403)
+    deliver(ObjectState(spark, folder, buckets=7), *late, denied, twice=True)
+    changed = [("/d/gone", False, at(minutes=5), None), ("/e/new", True, at(minutes=5), "v2")]
+    assert_rows(job.result().drop("account"), [("/d/old", True, START, None), *changed])
 
 
 def test_a_failure_finds_its_retry_across_restarts_in_either_order(spark, folder):
