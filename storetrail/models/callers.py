@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storetrail.functions.requests import DELETES, has_caller, in_category, is_operation
 from storetrail.functions.times import Instant, as_utc
-from storetrail.session import shuffle_partitions, side_by_side
+from storetrail.session import side_by_side
 from storetrail.workspace import checkpoint
 
 # The operations whose mix defines a caller's type.
@@ -23,6 +23,8 @@ OPERATION_SHARES = {
     "put_blob_share": "PutBlob",
 }
 
+_CALLERS_PER_TASK = 20_000
+
 
 def cluster_callers(requests: DataFrame, clusters: int = 6, min_requests: int = 10, starts: int = 3) -> DataFrame:
     """Group the callers with at least ``min_requests`` by their mix of operations, with k-means.
@@ -38,7 +40,7 @@ def cluster_callers(requests: DataFrame, clusters: int = 6, min_requests: int =
         )
         .where(F.col("requests") >= min_requests)
     )
-    callers = _in_fixed_order(callers)
+    callers = _in_fixed_order(checkpoint(callers))
     if callers.isEmpty():
         return callers.withColumn("cluster_id", F.lit(0))
     points = callers.withColumn("features", array_to_vector(F.array(*OPERATION_SHARES)))
@@ -107,6 +109,9 @@ def _share(condition: Column) -> Column:
 
 
 def _in_fixed_order(callers: DataFrame) -> DataFrame:
-    """Spark's learners draw random numbers row by row, so a seed repeats a result only on the same layout."""
-    partitions = shuffle_partitions(callers.sparkSession)
+    """Spark's learners draw random numbers row by row, so a seed repeats a result only on the same layout.
+
+    This one follows from the rows alone, which are read twice.
+    """
+    partitions = callers.count() // _CALLERS_PER_TASK + 2
     return checkpoint(callers.repartition(partitions, "caller_host").sortWithinPartitions("caller_host"))

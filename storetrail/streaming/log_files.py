@@ -40,9 +40,9 @@ def stream_closed_hours(
     table.require_stream_table()
     table.register()
     before = None if closed_before is None else first_open_hour(timedelta(), closed_before)
-    rows = log_rows(tree.stream(share, before, files_per_batch))
-    writer = rows.hint("rebalance", *HOUR_COLUMNS).writeStream.partitionBy(*HOUR_COLUMNS).trigger(availableNow=True)
     with batched_listing(spark):
+        rows = log_rows(tree.stream(share, before, files_per_batch)).hint("rebalance", *HOUR_COLUMNS)
+        writer = rows.writeStream.partitionBy(*HOUR_COLUMNS).trigger(availableNow=True)
         query = writer.start(table.location, "parquet", checkpointLocation=f"{table.journal}/checkpoint")
         try:
             query.awaitTermination()

@@ -12,12 +12,13 @@ from storetrail.models.forecast import forecast_hourly_requests
 from storetrail.models.latency import expected_latencies, latency_incidents
 from storetrail.plans import estimates
 from storetrail.plans.defaults import TRAIN_BEFORE
+from storetrail.session import overridden
 from storetrail.sources.tables import read_requests, read_table
 from tests.builders import START, at, frame, record, requests
 from tests.comparison import assert_rows, assert_scalable, over_requests, rows_of, values_of
 
 
-def test_clusters_are_tight_and_the_same_in_any_row_order(spark, large_sample_dir):
+def test_clusters_are_tight_and_the_same_however_rows_are_spread(spark, large_sample_dir):
     clustered = estimates.cluster_callers(spark, large_sample_dir)
     callers = clustered.toArrow().to_pandas()
     shares = callers[list(OPERATION_SHARES)]
@@ -28,7 +29,8 @@ def test_clusters_are_tight_and_the_same_in_any_row_order(spark, large_sample_di
     sql = """SELECT caller_host, count(*) AS n, count(*) FILTER (operation_name = 'AppendFile') / n
              FROM requests WHERE caller_host IS NOT NULL GROUP BY caller_host HAVING n >= 10"""
     assert_rows(clustered.select("caller_host", "requests", "append_share"), over_requests(sql, large_sample_dir))
-    assert_rows(cluster_callers(read_requests(spark, large_sample_dir).repartition(5)), rows_of(clustered))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "9"}):
+        assert_rows(cluster_callers(read_requests(spark, large_sample_dir).repartition(5)), rows_of(clustered))
 
 
 def test_there_may_be_fewer_kinds_of_caller_than_clusters(spark):
