@@ -21,7 +21,7 @@ from storetrail.ingest.refresh import refresh_share
 from storetrail.plans import all_plans
 from storetrail.session import get_session
 from storetrail.sources.archive import archive_tree, restore_tree
-from storetrail.sources.layout import CATEGORIES, Layout
+from storetrail.sources.layout import CATEGORIES
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
 from storetrail.streaming.feed import read_feed
@@ -81,30 +81,28 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one share into a log table, replacing what it held."""
-    choice = {"categories": args.categories, "hours": args.hours}
-    load_share(spark, *_share_to_table(args), **choice, file_format=args.format, layout=args.layout)
+    load_share(spark, *_share_to_table(args), categories=args.categories, hours=args.hours, file_format=args.format)
 
 
 def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every share into a log table of its own."""
-    roots = (args.raw_root, args.processed_root)
-    load_all_shares(spark, *roots, shares=args.shares, file_format=args.format, layout=args.layout)
+    load_all_shares(spark, args.raw_root, args.processed_root, shares=args.shares, file_format=args.format)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load every share, setting bad lines aside, and count each file's lines by verdict."""
-    return load_validated(spark, args.raw_root, args.processed_root, layout=args.layout).verdicts
+    return load_validated(spark, args.raw_root, args.processed_root).verdicts
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a log table up to date, replacing only the hours that changed."""
-    written = refresh_share(spark, *_share_to_table(args), hours=args.hours, layout=args.layout)
+    written = refresh_share(spark, *_share_to_table(args), hours=args.hours)
     log.info("Wrote %d partitions of %s.", len(written), args.table)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a share's lines into a table that holds each request once, in its latest version."""
-    tree = RawTree(spark, args.raw_root, args.layout)
+    tree = RawTree(spark, args.raw_root)
     tree.require_apart(args.share, f"{args.processed_root}/{args.table}")
     merge_deliveries(spark, tree.lines(args.share, hours=args.hours), args.processed_root, args.table)
 
@@ -112,7 +110,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the files of the hours that have closed since the last run."""
     closed_before = first_open_hour(timedelta(hours=args.grace_hours))
-    stream_closed_hours(spark, *_share_to_table(args), closed_before, layout=args.layout)
+    stream_closed_hours(spark, *_share_to_table(args), closed_before)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,13 +121,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the hours in which a log table differs from the raw files."""
     table = LogTable.open(spark, args.processed_root, args.table, args.format)
-    hours = reconcile(table.read(), RawTree(spark, args.raw_root, args.layout).lines(args.share))
+    hours = reconcile(table.read(), RawTree(spark, args.raw_root).lines(args.share))
     return hours.where("missing_rows + surplus_rows > 0").orderBy(*HOUR_COLUMNS)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a share's schema and first rows without loading it."""
-    rows = log_rows(RawTree(spark, args.raw_root, args.layout).lines(args.share))
+    rows = log_rows(RawTree(spark, args.raw_root).lines(args.share))
     rows.printSchema()
     return earliest_rows(rows)
 
@@ -142,12 +140,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _decode(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the raw files of all shares into the access records that the reports read."""
-    save_access_records(RawTree(spark, args.raw_root, args.layout).all_lines(), args.data_dir)
+    save_access_records(RawTree(spark, args.raw_root).all_lines(), args.data_dir)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack the raw files of all shares into the line archive that the delivery reports read."""
-    archive_tree(RawTree(spark, args.raw_root, args.layout), args.data_dir)
+    archive_tree(RawTree(spark, args.raw_root), args.data_dir)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,8 +186,6 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, choices=choices, metavar=argument, help=meaning)
         sub.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         sub.add_argument("--conf", help="a Spark setting", **pairs)
-        if "raw_root" in positional:
-            sub.add_argument("--provider", dest="layout", type=Layout, default=Layout(), help="the provider's folder")
         if formats:
             sub.add_argument("--format", default="parquet", help="the file format of the tables")
         if inspect.signature(command).return_annotation is DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storetrail.ingest.parse import log_rows
 from storetrail.session import side_by_side
-from storetrail.sources.layout import CATEGORIES, Layout
+from storetrail.sources.layout import CATEGORIES
 from storetrail.sources.log_table import LOG_SCHEMA, LogTable, table_name_for
 from storetrail.sources.raw_tree import Hours, RawTree
 from storetrail.sources.tables import no_rows
@@ -27,7 +27,6 @@ def load_share(
     categories: Sequence[str] = CATEGORIES,
     hours: Hours = None,
     file_format: str = "parquet",
-    layout: Layout = Layout(),
 ) -> LogTable:
     """Load a share's logs into the table at ``<processed_root>/<table_name>``, replacing what it held.
 
@@ -35,7 +34,7 @@ def load_share(
     For a backfill, ``categories`` and ``hours`` (from, and up to but excluding) choose the folders that
     are read. The folder alone decides then, whatever the timestamps in its files say.
     """
-    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, file_format)
+    tree, table = RawTree(spark, raw_root), LogTable(spark, processed_root, table_name, file_format)
     tree.require_share(share)
     tree.require_apart(share, table.location)
     rows = log_rows(tree.lines(share, categories, hours))
@@ -52,7 +51,6 @@ def load_all_shares(
     *,
     shares: Sequence[str] | None = None,
     file_format: str = "parquet",
-    layout: Layout = Layout(),
 ) -> dict[str, LogTable]:
     """Load each of ``shares``, by default all, into a table of its own, and check that the schemas agree.
 
@@ -61,9 +59,9 @@ def load_all_shares(
 
     def load(share: str) -> LogTable:
         name = table_name_for(share, prefix)
-        return load_share(spark, raw_root, share, processed_root, name, file_format=file_format, layout=layout)
+        return load_share(spark, raw_root, share, processed_root, name, file_format=file_format)
 
-    tables = side_by_side(spark, load, RawTree(spark, raw_root, layout).shares() if shares is None else shares)
+    tables = side_by_side(spark, load, RawTree(spark, raw_root).shares() if shares is None else shares)
     deviating = [t.name for t in tables.values() if t.read().schema.simpleString() != t.schema.simpleString()]
     if deviating:
         raise RuntimeError(f"These tables do not have the log schema: {', '.join(deviating)}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storetrail.ingest.parse import NUMBERS, decoded, raw_field, unified, where_kept, with_derived_columns
 from storetrail.session import side_by_side
 from storetrail.sources.files import Location
-from storetrail.sources.layout import Layout, path_fact
+from storetrail.sources.layout import path_fact
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable, table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import save_table
@@ -47,15 +47,13 @@ def judged_rows(lines: DataFrame) -> DataFrame:
     return rows.withColumn("verdict", verdict).select("file_path", "verdict", evidence, *LOG_COLUMNS)
 
 
-def load_validated(
-    spark: SparkSession, raw_root: str, processed_root: str, prefix: str = "validated", *, layout: Layout = Layout()
-) -> ValidatedLoad:
+def load_validated(spark: SparkSession, raw_root: str, processed_root: str, prefix: str = "validated") -> ValidatedLoad:
     """Load all shares with validation into tables whose names start with ``prefix``.
 
     The JSON is parsed once, into a scratch table from which all outputs are written. Each output is
     replaced as a whole, so running the job again doubles nothing.
     """
-    lines = RawTree(spark, raw_root, layout).all_lines()
+    lines = RawTree(spark, raw_root).all_lines()
     if Location(spark, raw_root).overlaps(Location(spark, processed_root)):
         raise ValueError(f"The tables under {processed_root} overlap the raw files at {raw_root}.")
     judged = judged_rows(lines).withColumn("share_name", path_fact("file_path", "share_name"))

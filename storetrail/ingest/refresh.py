@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from storetrail.ingest.parse import log_rows
 from storetrail.operators.joins import join_groups
 from storetrail.sources.files import escape_glob
-from storetrail.sources.layout import Layout
 from storetrail.sources.log_table import HOUR_COLUMNS, RECORD_COLUMNS, LogTable
 from storetrail.sources.raw_tree import Hours, RawTree
 from storetrail.sources.tables import no_rows
@@ -24,14 +23,7 @@ _CONTRIBUTION = ["file_path", "partition", "row_count", "digest"]
 
 
 def refresh_share(
-    spark: SparkSession,
-    raw_root: str,
-    share: str,
-    processed_root: str,
-    table_name: str,
-    *,
-    hours: Hours = None,
-    layout: Layout = Layout(),
+    spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str, *, hours: Hours = None
 ) -> list[str]:
     """Add a share's new lines to its table and return the names of the partitions that were written.
 
@@ -40,28 +32,28 @@ def refresh_share(
     at one refresh is put right by the next. Rows and ledger are committed together, so a refresh that
     was stopped can be run again.
 
-    With ``hours`` only those folders are listed, so frequent refreshes need not walk years of history.
+    With ``hours`` a later call lists only those folders, so it need not walk years of history.
     Whatever changed elsewhere is found by the next refresh that looks there.
     """
-    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    tree, table = RawTree(spark, raw_root), LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
     tree.require_share(share)
     tree.require_apart(share, table.location)
     table.require_batch_table()
     version = table.recover().get("ledger")
     if version is None:
-        return _load_all(table, tree, share, hours)
+        return _load_all(table, tree, share)
     table.attach()
     return _load_changes(table, tree, share, hours, version)
 
 
 def refresh_with_report(
-    spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str, *, layout: Layout = Layout()
+    spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str
 ) -> DataFrame:
     """Refresh a table and return, per partition, its rows before and after and whether it was rewritten."""
     table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
     ledger = _read_ledger(table, table.recover().get("ledger"))
     before = checkpoint(ledger.groupBy("partition").agg(F.sum("row_count").alias("rows_before")))
-    written = refresh_share(spark, raw_root, share, processed_root, table_name, layout=layout)
+    written = refresh_share(spark, raw_root, share, processed_root, table_name)
     after = table.read().groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_after"))
     return join_groups(after.withColumn("partition", table.partition_name()), before, ["partition"], "left").select(
         *HOUR_COLUMNS,
@@ -71,10 +63,10 @@ def refresh_with_report(
     )
 
 
-def _load_all(table: LogTable, tree: RawTree, share: str, hours: Hours) -> list[str]:
+def _load_all(table: LogTable, tree: RawTree, share: str) -> list[str]:
     # Sizes are listed before the files are read, so a file that grows in between counts as changed next time.
-    files = tree.files(share, hours)
-    table.overwrite(log_rows(tree.lines(share, hours=hours), keep=["file_path"]))
+    files = tree.files(share)
+    table.overwrite(log_rows(tree.lines(share), keep=["file_path"]))
     _write_ledger(table, 0, files.join(_contributions(table, table.read()), "file_path", "full"))
     table.bookmark(ledger=0)
     return _partition_names(_read_ledger(table, 0))

@@ -10,11 +10,11 @@ from storetrail.functions.times import HOUR, MINUTE, SECOND, Instant, epoch_micr
 from storetrail.operators.filters import where_computed
 from storetrail.operators.joins import join_groups
 from storetrail.session import overridden
-from storetrail.sources.layout import Layout, folder_hour, path_fact, path_facts
+from storetrail.sources.layout import fits_layout, folder_hour, path_fact, path_facts
 from storetrail.workspace import checkpoint
 
 
-def log_file_catalog(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def log_file_catalog(archive: DataFrame) -> DataFrame:
     """Every archived file with its size and, if it fits the layout, what its path tells."""
     files = archive.groupBy("file_path").agg(
         F.count("*").alias("line_count"),
@@ -22,12 +22,12 @@ def log_file_catalog(archive: DataFrame, layout: Layout = Layout()) -> DataFrame
         F.max("appended_at").alias("last_appended_at"),
     )
     facts = (F.when(F.col("in_layout"), fact).alias(name) for name, fact in path_facts("file_path").items())
-    return files.withColumn("in_layout", layout.fits("file_path")).select(
+    return files.withColumn("in_layout", fits_layout(archive.sparkSession, "file_path")).select(
         "file_path", "in_layout", *facts, "line_count", "byte_count", "last_appended_at"
     )
 
 
-def missing_log_hours(files: DataFrame, start: Instant, hours: int, layout: Layout = Layout()) -> DataFrame:
+def missing_log_hours(files: DataFrame, start: Instant, hours: int) -> DataFrame:
     """The runs of hours, among ``hours`` from ``start``, for which an account has no file of a category.
 
     Only ``file_path`` is read. Accounts and categories without any file are unknown and so not reported.
@@ -37,7 +37,7 @@ def missing_log_hours(files: DataFrame, start: Instant, hours: int, layout: Layo
     # Spark would drop a plain distinct below a set aggregate, and then parse the path of every line.
     paths = files.groupBy("file_path").count()
     present = (
-        where_computed(paths, (F.col("count") > 0) & layout.fits("file_path"))
+        where_computed(paths, (F.col("count") > 0) & fits_layout(files.sparkSession, "file_path"))
         .groupBy(*(path_fact("file_path", key).alias(key) for key in keys))
         .agg(F.sort_array(F.collect_set(F.when(hour_no.between(0, hours - 1), hour_no))).alias("hours"))
     )
@@ -58,12 +58,13 @@ def missing_log_hours(files: DataFrame, start: Instant, hours: int, layout: Layo
     )
 
 
-def file_closing_delays(archive: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def file_closing_delays(archive: DataFrame) -> DataFrame:
     """How long each share's files go on growing after their hour, to choose the grace period of a streamed load.
 
     Per whole number of ``grace_hours``: the files that are complete only then, the lines that come only
     then, and the share of all lines that a load which waits that long would see.
     """
+    is_log_file = fits_layout(archive.sparkSession, "file_path") & folder_hour("file_path").isNotNull()
     grace = F.greatest(F.col("hour_no") - periods_since(folder_hour("file_path"), HOUR), F.lit(0))
     # Both windows hold one row per hour in which something was appended, however many lines that was.
     is_last = F.col("hour_no") == F.max("hour_no").over(Window.partitionBy("file_path"))
@@ -72,7 +73,7 @@ def file_closing_delays(archive: DataFrame, layout: Layout = Layout()) -> DataFr
         archive.groupBy("file_path", periods_since("appended_at", HOUR).alias("hour_no"))
         .agg(F.count("*").alias("lines"))
         .withColumn("is_last", is_last)
-        .transform(where_computed, layout.fits("file_path") & folder_hour("file_path").isNotNull())
+        .transform(where_computed, is_log_file)
         .groupBy(path_fact("file_path", "share_name").alias("share_name"), grace.alias("grace_hours"))
         .agg(F.count_if("is_last").alias("files_completed"), F.sum("lines").alias("lines"))
         .withColumn("seen_share", F.sum("lines").over(share.orderBy("grace_hours")) / F.sum("lines").over(share))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.session import shuffle_partitions
 from storetrail.sources.files import Location
-from storetrail.sources.layout import Layout, path_fact
+from storetrail.sources.layout import fits_layout, path_fact
 from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import read_table
 from storetrail.workspace import scratch_folder
@@ -29,12 +29,12 @@ LINES_PER_PIECE = 150_000
 _PIECE = ".piece-"
 
 
-def read_archive(spark: SparkSession, data_dir: str, share: str | None = None, layout: Layout = Layout()) -> DataFrame:
+def read_archive(spark: SparkSession, data_dir: str, share: str | None = None) -> DataFrame:
     """The lines in ``log_lines`` that belong to log files, of one share or all, each with its ``category``."""
     archive = read_table(spark, data_dir, "log_lines")
     if share is not None:
         archive = archive.where(F.col("file_path").startswith(f"{share}/"))
-    return archive.where(layout.fits("file_path")).withColumn("category", path_fact("file_path", "category"))
+    return archive.where(fits_layout(spark, "file_path")).withColumn("category", path_fact("file_path", "category"))
 
 
 def archive_tree(tree: RawTree, data_dir: str) -> None:
@@ -46,7 +46,7 @@ def restore_tree(spark: SparkSession, data_dir: str, raw_root: str) -> int:
     """Write the archive of a data folder out as a new raw tree, and return the number of files."""
     if Location(spark, raw_root).exists():
         raise FileExistsError(f"{raw_root} exists already, and restoring could replace files in it.")
-    return restore_files(split_long_files(read_archive(spark, data_dir)), raw_root)
+    return restore_files(split_long_files(read_table(spark, data_dir, "log_lines")), raw_root)
 
 
 @contextmanager

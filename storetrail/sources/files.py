@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# For a file stream's maxFileAge. By default it passes over a file that is a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally."""

@@ -11,14 +11,17 @@ import re
 from calendar import monthrange
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from storetrail.functions.times import Instant, as_utc
 
+# The session setting that names the provider's folder.
+PROVIDER_SETTING = "spark.storetrail.provider"
+DEFAULT_PROVIDER = "Cloud.Storage"
+
 ASSET = "logs"
 CATEGORIES = ("read", "write", "delete")
 
@@ -30,30 +33,25 @@ _NAMES = {"share_name": 1, "category": 3, "subscription_id": 5, "resource_group"
 _TIME_FOLDERS = "y=YYYY/m=MM/d=DD/h=HH/m=NN"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The layout for one storage provider."""
-
-    provider: str = "Cloud.Storage"
+def fits_layout(spark: SparkSession, path: Column | str) -> Column:
+    """Whether a path, from the share on, is that of a log file."""
+    pattern = (
+        rf"^[^/]+/{ASSET}/(?:{'|'.join(CATEGORIES)})/subscriptions/[^/]+/resourceGroups/[^/]+"
+        rf"/providers/{re.escape(_provider(spark))}/storageAccounts/[^/]+/blobServices/default"
+        r"/y=\d{4}/m=\d\d/d=\d\d/h=\d\d/m=\d\d/[^/]+\z"
+    )
+    return F.rlike(path, F.lit(pattern))
 
-    def fits(self, path: Column | str) -> Column:
-        """Whether a path, from the share on, is that of a log file."""
-        pattern = (
-            rf"^[^/]+/{ASSET}/(?:{'|'.join(CATEGORIES)})/subscriptions/[^/]+/resourceGroups/[^/]+"
-            rf"/providers/{re.escape(self.provider)}/storageAccounts/[^/]+/blobServices/default"
-            r"/y=\d{4}/m=\d\d/d=\d\d/h=\d\d/m=\d\d/[^/]+\z"
-        )
-        return F.rlike(path, F.lit(pattern))
 
-    def account_glob(self, categories: Sequence[str] = CATEGORIES) -> str:
-        """The glob, below a share, for the folders that hold the year folders."""
-        if not categories or not set(categories) <= set(CATEGORIES):
-            raise ValueError(f"Choose categories from {CATEGORIES}, not {categories!r}.")
-        chosen = ",".join(name for name in CATEGORIES if name in categories)
-        return (
-            f"{ASSET}/{{{chosen}}}/subscriptions/*/resourceGroups/*"
-            f"/providers/{self.provider}/storageAccounts/*/blobServices/default"
-        )
+def account_glob(spark: SparkSession, categories: Sequence[str] = CATEGORIES) -> str:
+    """The glob, below a share, for the folders that hold the year folders."""
+    if not categories or not set(categories) <= set(CATEGORIES):
+        raise ValueError(f"Choose categories from {CATEGORIES}, not {categories!r}.")
+    chosen = ",".join(name for name in CATEGORIES if name in categories)
+    return (
+        f"{ASSET}/{{{chosen}}}/subscriptions/*/resourceGroups/*"
+        f"/providers/{_provider(spark)}/storageAccounts/*/blobServices/default"
+    )
 
 
 def path_fact(path: Column | str, name: str) -> Column:
@@ -87,6 +85,10 @@ def hour_globs(start: Instant, end: Instant) -> list[str]:
     return [f"{parent}={{{','.join(values)}}}" for parent, values in siblings.items()]
 
 
+def _provider(spark: SparkSession) -> str:
+    return spark.conf.get(PROVIDER_SETTING, DEFAULT_PROVIDER)
+
+
 def _blocks_from(start: datetime) -> list[tuple[str, datetime]]:
     """The calendar folders that begin at ``start``, largest first, each with the time at which it ends."""
     year = "y={0.year:04}"

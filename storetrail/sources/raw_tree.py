@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from storetrail.functions.numbers import KIB, floor_div
 from storetrail.functions.times import Instant, instant
 from storetrail.session import batched_listing
-from storetrail.sources.files import Location, escape_glob
-from storetrail.sources.layout import CATEGORIES, DEPTH, Layout, folder_hour, hour_globs, path_fact
+from storetrail.sources.files import ANY_AGE, Location, escape_glob
+from storetrail.sources.layout import CATEGORIES, DEPTH, account_glob, fits_layout, folder_hour, hour_globs, path_fact
 from storetrail.sources.tables import no_rows
 
 _LINES = "file_path string, category string, appended_at timestamp, line_text string, line_no bigint"
@@ -39,7 +39,6 @@ class RawTree:
 
     spark: SparkSession
     root: str
-    layout: Layout = Layout()
 
     def folder_of(self, share: str) -> str:
         """Where a share's ``logs`` folder lies."""
@@ -86,12 +85,11 @@ class RawTree:
         glob and not by a filter, and a later run with a later bound picks them up.
         """
         times = ",".join([_MONTHS] if before is None else hour_globs("1970-01-01", before))
-        # By default a file that is a week older than the newest one would be passed over.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **_OPTIONS)
+        reader = self.spark.readStream.options(maxFileAge=ANY_AGE, **_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        scan = reader.text(f"{self._share(share)}/{self.layout.account_glob()}/{{{times}}}")
-        return _with_origin(scan.where(self.layout.fits(_encoded_path())))
+        scan = reader.text(f"{self._share(share)}/{account_glob(self.spark)}/{{{times}}}")
+        return _with_origin(scan.where(fits_layout(self.spark, _encoded_path())))
 
     def _share(self, share: str) -> str:
         return escape_glob(self.folder_of(share))
@@ -107,7 +105,7 @@ class RawTree:
             raise FileNotFoundError(f"There is no folder of raw logs at {folder}.")
 
     def _folders(self, share_glob: str, categories: Sequence[str] = CATEGORIES, hours: Hours = None) -> list[str]:
-        accounts = f"{share_glob}/{self.layout.account_glob(categories)}"
+        accounts = f"{share_glob}/{account_glob(self.spark, categories)}"
         times = [_MONTHS] if hours is None else hour_globs(*hours)
         return [folder for time in times for folder in Location(self.spark, f"{accounts}/{time}").matches()]
 
@@ -123,7 +121,7 @@ class RawTree:
     def _scan(self, paths: Sequence[str], file_format: str, hours: Hours) -> DataFrame:
         with batched_listing(self.spark):
             scan = self.spark.read.load(list(map(escape_glob, paths)), file_format, **_OPTIONS)
-        wanted = self.layout.fits(_encoded_path())
+        wanted = fits_layout(self.spark, _encoded_path())
         if hours is not None:
             filed = folder_hour(_encoded_path())
             wanted &= (filed >= instant(hours[0])) & (filed < instant(hours[1]))

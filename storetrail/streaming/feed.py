@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storetrail.functions.requests import delivery_lag
 from storetrail.session import overridden
-from storetrail.sources.files import Location
+from storetrail.sources.files import ANY_AGE, Location
 from storetrail.sources.tables import DERIVED_FIELDS, SCHEMAS, as_requests, read_if_present
 from storetrail.workspace import cached
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the requests in the Parquet files of access records that appear under the folder or glob ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS["access_records"]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS["access_records"]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return as_requests(reader.parquet(inbox))

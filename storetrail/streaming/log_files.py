@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 from storetrail.functions.times import Instant, as_utc
 from storetrail.ingest.parse import log_rows
 from storetrail.session import batched_listing
-from storetrail.sources.layout import Layout
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.raw_tree import RawTree
 
@@ -27,7 +26,6 @@ def stream_closed_hours(
     closed_before: Instant | None,
     *,
     files_per_batch: int = 10_000,
-    layout: Layout = Layout(),
 ) -> LogTable:
     """Append the files not loaded yet whose hour has ended by ``closed_before`` (None: all), then stop.
 
@@ -35,7 +33,7 @@ def stream_closed_hours(
     appears and wherever a run was stopped. Lines added to a file after that are not seen; use
     ``refresh_share`` for a service that does not keep to any grace period.
     """
-    tree, table = RawTree(spark, raw_root, layout), LogTable(spark, processed_root, table_name)
+    tree, table = RawTree(spark, raw_root), LogTable(spark, processed_root, table_name)
     tree.require_apart(share, table.location)
     table.require_stream_table()
     table.register()

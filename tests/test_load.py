@@ -103,6 +103,12 @@ def test_a_backfill_goes_by_the_folder_and_opens_no_other_file(spark, raw, targe
     assert values_of(table.read(), "correlationId") == ["b", "d"]
 
 
+def test_placeholder_times_from_either_end_of_the_calendar_are_loaded(spark, raw, target):
+    append_lines(raw, {log_path(): [log_line("a", "0001-01-01T00:00:00Z"), log_line("z", "9999-12-31T23:59:59Z")]})
+    table = load_share(spark, raw, "acme", *target)
+    assert_rows(table.read().select("correlationId", *HOUR_COLUMNS), [("a", 1, 1, 1, 0), ("z", 9999, 12, 31, 23)])
+
+
 def test_a_mistyped_share_leaves_the_table_as_it_was(spark, raw, target):
     append_lines(raw, TREE)
     table = load_share(spark, raw, "acme", *target)

@@ -80,9 +80,11 @@ def test_a_line_that_was_half_written_is_put_right(spark, raw, target):
 
 def test_a_refresh_of_recent_hours_leaves_older_changes_for_a_wider_one(spark, raw, target):
     append_lines(raw, {file_of(1): [line("a", 1)], file_of(5): [line("b", 5)]})
-    refresh_share(spark, raw, "acme", *target)
+    recent = ("2025-01-01T04:00", "2025-01-02")
+    first_load = refresh_share(spark, raw, "acme", *target, hours=recent)
+    assert first_load == [partition(1), partition(5)]
     append_lines(raw, {file_of(1): [line("c", 1)], file_of(5): [line("d", 5)]})
-    assert refresh_share(spark, raw, "acme", *target, hours=("2025-01-01T04:00", "2025-01-02")) == [partition(5)]
+    assert refresh_share(spark, raw, "acme", *target, hours=recent) == [partition(5)]
     assert refresh_share(spark, raw, "acme", *target) == [partition(1)]
     assert_equals_full_load(spark, raw, target)
 

@@ -19,7 +19,7 @@ from storetrail.sources.archive import (
     split_long_files,
     whole_file_path,
 )
-from storetrail.sources.layout import Layout, hour_globs, path_facts
+from storetrail.sources.layout import PROVIDER_SETTING, hour_globs, path_facts
 from storetrail.sources.log_table import table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.workspace import scratch_folder, shared_folder, snapshot
@@ -51,7 +51,8 @@ def test_only_files_in_the_layout_are_read(spark, raw):
     changes = [("/read/", "/audit/"), ("/m=00/", "/"), ("/m=00/", "/m=00/x/"), ("h=10", "h=1"), ("Cloud.", "Other.")]
     append_lines(raw, {path: ["kept"], "acme/notes.txt": ["stray"], **{path.replace(*c): [c[1]] for c in changes}})
     assert_rows(RawTree(spark, raw).lines("acme").select("file_path", "line_text"), [(path, "kept")])
-    assert values_of(RawTree(spark, raw, Layout("Other.Storage")).lines("acme"), "line_text") == ["Other."]
+    with overridden(spark, {PROVIDER_SETTING: "Other.Storage"}):
+        assert values_of(RawTree(spark, raw).lines("acme"), "line_text") == ["Other."]
 
 
 def test_paths_are_checked_line_by_line_only_if_there_are_stray_files(spark, raw):

@@ -1,5 +1,6 @@
 """The streaming jobs under restarts, repeated batches and late records. The damaged lines are made up."""
 
+import os
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -86,6 +87,15 @@ def test_hourly_totals_count_each_record_once_and_set_late_ones_aside(spark, fol
     assert values_of(spark.read.parquet(f"{folder}/late"), "correlation_id") == ["late"]
 
 
+def test_an_old_file_that_is_moved_into_the_inbox_is_not_passed_over(spark, folder):
+    job = HourlyTraffic(spark, folder)
+    deliver(job, record())
+    pq.write_table(arrow_table("access_records", [record()]), f"{folder}-inbox/old.parquet")
+    os.utime(f"{folder}-inbox/old.parquet", (1e9, 1e9))
+    deliver(job)
+    assert values_of(job.result(), "requests") == [2]
+
+
 def test_a_request_is_passed_on_once_however_late_its_copy_comes(spark, folder):
     copies = [record(arrived_at=at(minutes=minute), status_code=200 + minute) for minute in (3, 1, 2)]
     deliver(UniqueRequests(spark, folder), *copies)
