@@ -92,9 +92,12 @@ def restore_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no"
     """
     spark = lines.sparkSession
     uri = re.sub(r"^s3[an]:", "s3:", Location(spark, root).uri)
+    # Not by the path itself: after a join on it Spark would skip this shuffle, and might then replan the
+    # join in a way that scatters a file's lines over tasks, which would overwrite one another.
+    path_hash = F.xxhash64("file_path")
     grouped = (
-        lines.repartition(shuffle_partitions(spark), "file_path")
-        .sortWithinPartitions(F.hash("file_path"), "file_path", *order)
+        lines.repartition(shuffle_partitions(spark), path_hash)
+        .sortWithinPartitions(path_hash, "file_path", *order)
         .select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
     )
     return grouped.mapInArrow(_file_writer(uri), "files bigint").agg(F.sum("files")).first()[0] or 0

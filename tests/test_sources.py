@@ -103,6 +103,18 @@ def test_a_file_that_many_tasks_read_is_archived_and_restored_byte_for_byte(spar
         restore_tree(spark, f"{tmp_path}/data", raw)
 
 
+def test_files_stay_whole_after_a_join_that_turns_into_a_broadcast(spark, raw):
+    lines = frame(spark, "log_lines", [(f"f{number % 20}", number, START, "x") for number in range(2000)])
+    replanned = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, replanned):
+        restore_files(lines.join(lines.select("file_path").distinct(), "file_path", "left_semi"), raw)
+    assert [file.read_text().count("x") for file in Path(raw).iterdir()] == [100] * 20
+
+
 def test_a_long_file_is_split_without_losing_a_line(spark):
     rows = [("long", number, START, str(number)) for number in range(100)] + [("short", 1, START, "x")]
     pieces = split_long_files(frame(spark, "log_lines", rows), max_lines=25)
