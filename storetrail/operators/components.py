@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +11,29 @@ from pyspark.sql import functions as F
 from storetrail.operators.joins import join_groups
 from storetrail.workspace import snapshot
 
-# A task holds this many Arrow batches at a time: by default a million edges.
-_BATCHES_PER_CHUNK = 100
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Return ``node`` and ``component`` for each end of the undirected ``links`` (columns ``a`` and ``b``).
 
     A component is named after one of its nodes. In each pass every node merges into its neighbour with
     the smallest hash. The graph shrinks by a constant factor each time, so even a chain takes a
-    logarithmic number of passes. A hub's neighbours are only ever aggregated or joined, never listed.
+    logarithmic number of passes. A hub's neighbours are only ever aggregated or joined, never listed,
+    and no task holds more than about ``edges_per_task`` edges.
     """
-    edges, merges = _shortened(links, seed=0), []
-    while not merges or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        edges = _shortened(_relabel(_relabel(edges, leaders), leaders).where("a <> b"), seed=len(merges))
-
-    components = merges.pop()
+    merges = []
+    while True:
+        edges = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges = snapshot(edges, "edges")
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        stars = _stars(edges.repartition(tasks), seed=len(merges))
+        if tasks == 1:
+            break
+        merges.append(_leaders(stars, seed=len(merges)))
+        links = _relabel(_relabel(stars, merges[-1]), merges[-1]).where("a <> b")
+
+    components = stars.toDF("node", "component")
     for leaders in reversed(merges):
         later = components.toDF("component", "_final")
         components = join_groups(leaders, later, ["component"], "left").select(
@@ -37,15 +42,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """Store an equivalent graph, in which whatever one task sees to be connected is a star around its smallest hash.
 
     The next pass merges each star at once, which spares the many passes that a small remainder would take.
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk])
+        if held := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held])
             by_draw = np.argsort(ends.field("draw").to_numpy())
             nodes = ends.field("name").take(by_draw).dictionary_encode()
             a, b = nodes.indices.to_numpy()[np.argsort(by_draw)].reshape(2, -1)
@@ -56,9 +61,8 @@ def _shortened(edges: DataFrame, seed: int) -> DataFrame:
                     centre = centre[centre]
             yield pa.record_batch({"a": nodes.dictionary, "b": nodes.dictionary.take(centre)})
 
-    distinct = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ranked = distinct.select(*(_priority(end, seed).alias(end) for end in "ab"))
-    return snapshot(ranked.mapInArrow(stars, distinct.schema), "edges")
+    ranked = edges.select(*(_priority(end, seed).alias(end) for end in "ab"))
+    return snapshot(ranked.mapInArrow(stars, edges.schema), "stars")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
