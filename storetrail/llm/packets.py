@@ -7,13 +7,12 @@ its records by bucket into compressed packets, Spark groups the packets, and eac
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from storetrail.llm.arrays import run_bounds
 from storetrail.session import shuffle_partitions
@@ -66,19 +65,33 @@ def per_bucket(
     packets: DataFrame, buckets: Buckets, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Call ``work`` once with all records of each bucket that has any, in no particular order."""
+    return delivered(packets, buckets).applyInArrow(lambda group: pa.table(work(unpack(group))), schema)
+
+
+def delivered(packets: DataFrame, buckets: Buckets) -> GroupedData:
+    """Bring all packets to their buckets, and group them by those."""
+
+    def forward(span: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda group: pa.table(buckets.bundle(_addressed(group), span))
+
     for span in buckets.spans[1:]:
-        packets = _grouped(packets, partial(buckets.bundle, span=span), PACKETS)
-    return _grouped(packets, lambda addressed: work(addressed[1:]), schema)
+        packets = by_bucket(packets).applyInArrow(forward(span), PACKETS)
+    return by_bucket(packets)
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group ``rows`` by ``bucket``. Buckets are dealt to the tasks in turn, which is more even than a hash."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+
 
+def unpack(packets: pa.Table) -> np.ndarray:
+    """The records in one or more packets."""
+    return _addressed(packets)[1:]
 
-def _grouped(packets: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    def unpack(group: pa.Table) -> pa.Table:
-        decompressor = zstandard.ZstdDecompressor()
-        addressed = np.hstack([_decode(packet.as_py(), decompressor) for packet in group["records"]])
-        return pa.Table.from_batches([work(addressed)])
 
-    evenly = packets.repartitionById(shuffle_partitions(packets.sparkSession), "bucket")
-    return evenly.groupBy("bucket").applyInArrow(unpack, schema)
+def _addressed(packets: pa.Table) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    return np.hstack([_decode(packet.as_py(), decompressor) for packet in packets["records"]])
 
 
 def _encode(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
