@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.llm import mixing, packing, substrings, tokens
-from storetrail.llm.corpus import read_table
+from storetrail.llm import cross_entropy, licenses, minhash, mixing, packing, projections, substrings, tokens, toxicity
+from storetrail.llm.corpus import held_out, read_table
+from storetrail.llm.known_licenses import known_licenses
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
@@ -19,6 +20,35 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"), "removed_spans")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return minhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than the corpus at large."""
+    good = _training_labels(spark, data_dir).where(F.col("quality") == 1)
+    return cross_entropy.cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "margin")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known license that each document is, and those that its lines state."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"), known_licenses(spark))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to nearly parallel ones of its label, and whether it is the one to keep."""
+    return projections.embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources takes from each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -35,3 +65,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """Tokenize and pack ``docs``, and list the pieces with a checksum in place of their ids."""
     pieces = tokens.token_pieces(docs)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labelled documents of a data folder."""
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out())
