@@ -10,7 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from storetrail.sources.tables import SCHEMAS
 from storetrail.specs import with_dependencies
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -19,10 +18,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
