@@ -1,10 +1,12 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value and hand out whatever they read before an error, so a cut
-line or two lines glued together can pass for a record. Here the text is put into a list in an envelope.
-It was exactly one complete value if the list has one element and the seal behind it is reached.
+line or two lines glued together can pass for a record. Here the text is put into a list in an envelope,
+followed by a seal. It was exactly one complete value if the seal is the second element of that list.
+The list and the seal have a random name, so no text can close the one and supply the other.
 """
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import getitem
@@ -12,6 +14,8 @@ from operator import getitem
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,12 +24,12 @@ _STRICT = {
 
 
 def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('{"body":['), text, F.lit('],"sealed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def parse_envelope(text: Column | str, schema: str) -> Column:
     """Parse ``text`` with the DDL ``schema``. Select this once, then apply ``opened`` to the column."""
-    return F.from_json(_envelope(text), f"body array<struct<{schema}>>, sealed boolean, mismatch string", _STRICT)
+    return F.from_json(_envelope(text), f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, mismatch string", _STRICT)
 
 
 def opened(envelope: Column) -> Column:
@@ -35,7 +39,7 @@ def opened(envelope: Column) -> Column:
     a second time, to tell the two apart.
     """
     well_formed = envelope["mismatch"].isNull() | F.json_object_keys(envelope["mismatch"]).isNotNull()
-    return F.when(envelope["sealed"] & (F.size(envelope["body"]) == 1) & well_formed, envelope["body"][0])
+    return F.when(F.get(envelope[_SEAL], 1)[_SEAL] & well_formed, envelope[_SEAL][0].dropFields(_SEAL))
 
 
 def parse_untyped_envelope(text: Column | str) -> Column:
@@ -45,8 +49,7 @@ def parse_untyped_envelope(text: Column | str) -> Column:
 
 def opened_members(envelope: Column) -> Column:
     """The object's members as a map of variants; null if the text was not one complete JSON object."""
-    is_alone = F.try_variant_get(envelope, "$.body[1]", "variant").isNull()
-    return F.when(F.try_variant_get(envelope, "$.sealed", "boolean") & is_alone, members(envelope, "$.body[0]"))
+    return F.when(F.try_variant_get(envelope, f"$.{_SEAL}[1].{_SEAL}", "boolean"), members(envelope, f"$.{_SEAL}[0]"))
 
 
 def members(value: Column, path: str = "$") -> Column:

@@ -1,10 +1,14 @@
 """From raw lines to log rows. The damaged lines are made up for the tests."""
 
+import json
 from datetime import datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from storetrail.ingest.parse import log_rows
+from storetrail.functions.documents import opened, opened_members, parse_envelope, parse_untyped_envelope
+from storetrail.ingest.parse import RAW_SCHEMA, log_rows
 from storetrail.ingest.quarantine import judged_rows
 from storetrail.sources.log_table import LOG_COLUMNS, LOG_SCHEMA
 from tests.builders import frame, log_line
@@ -50,10 +54,32 @@ def test_anything_but_one_whole_object_gives_a_row_of_nulls(spark):
     damaged = [whole[:length] for length in range(1, len(whole))]
     damaged += [whole + whole, whole + "}", whole + " x", f"[{whole}]", whole.replace('"', "'"), "null", "7", '"text"']
     damaged += [f'{whole},"more":1', f"{whole},{whole}", f"{whole},null"]
+    damaged += [whole + ending for ending in ('],"x":[1', '],"sealed":true} junk', "]}", f'],"body":[{whole}')]
     damaged += ['{"uri":"u","durationMs":NaN}', '{"uri":"u",}']
     assert_rows(log_rows(lines(spark, damaged)), [(None,) * len(LOG_COLUMNS)] * len(damaged))
 
 
+@settings(database=None, deadline=None, max_examples=5)
+@given(draw=st.randoms(use_true_random=True))
+def test_both_parsers_accept_just_what_a_strict_parser_takes_for_an_object(spark, draw):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    def damaged(text):
+        for scrap in draw.sample([*'{}[],:"\\ 1', "", '],"x":[', '],"y":true}', ',"z":', "null", "{}"], draw.randrange(4)):
+            place = draw.choice([0, len(text), draw.randrange(len(text))])
+            text = text[:place] + scrap + text[place + draw.randrange(2) :]
+        return text
+
+    texts = [damaged(log_line("a", properties=draw.choice([{"etag": "v"}, "flat", [1]]))) for _ in range(2000)]
+    typed, untyped = opened(parse_envelope("line_text", RAW_SCHEMA)), opened_members(parse_untyped_envelope("line_text"))
+    accepted = lines(spark, texts).select("line_text", typed.isNotNull(), untyped.isNotNull())
+    assert_rows(accepted, [(text, is_object(text), is_object(text)) for text in texts])
+
+
 def test_blank_lines_are_dropped_and_repeats_are_kept(spark):
     rows = log_rows(lines(spark, ["", " \t\r", log_line("a"), log_line("a"), f" {log_line('b')}\r"]))
     assert_rows(rows.select("correlationId"), [("a",), ("a",), ("b",)])
