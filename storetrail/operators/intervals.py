@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import floor_div
+from storetrail.operators.joins import join_in_tiles
 from storetrail.operators.running import TIME_SLICE, Running, running
 
 # Each level of the grid has cells eight times as wide as the level below.
@@ -93,14 +94,15 @@ def join_covering(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
 
     An interval is filed in the coarsest grid whose cells are no longer than itself, where it touches
     at most nine cells. A point looks into its own cell of each grid that its key uses. Short intervals
-    so meet only nearby points, and long ones are not copied without end. ``intervals`` is read twice.
+    so meet only nearby points, and long ones are not copied without end. The pairs of a crowded cell
+    are shared by several tasks. Both inputs are read more than once.
     """
     magnitude = F.length(F.bin(F.col("end") - F.col("start"))) - 1
     graded = intervals.withColumn("_bits", magnitude - magnitude % _BITS_PER_LEVEL)
     filed = graded.withColumn("_cell", F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))))
     probes = points.join(graded.select(*keys, "_bits").distinct(), list(keys)).withColumn("_cell", _cell(F.col(at)))
     return (
-        probes.join(filed, ["_cell", "_bits", *keys])
+        join_in_tiles(probes, filed, ["_cell", "_bits", *keys])
         .where((F.col("start") <= F.col(at)) & (F.col(at) < F.col("end")))
         .drop("_bits", "_cell")
     )

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.session import shuffle_partitions
+
 BROADCAST_ROWS = 100_000
 
+# A tile pairs about this many rows of one side with as many of the other.
+TILE_ROWS = 256
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark narrow, cheap ``rows`` for broadcast if a count shows them to be few; else leave them as they are."""
@@ -22,3 +27,28 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_group_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for sides that may both have many rows of one key. Each side is read twice.
+
+    Such a key has few rows in and many out, which adaptive execution cannot see. So its rows are dealt to bands on
+    either side, and each pair of bands is joined by itself. The number of tasks is fixed, or Spark would merge the
+    small tiles again.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
+    bands = [F.ceil(F.count_if(F.col("_side") == name) / tile_rows).alias(f"{name}_bands") for name in sides]
+    crowded = DataFrame.union(*tagged).groupBy(*keys).agg(*bands).where("_left_bands * _right_bands > 1")
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        own_bands, other_bands = (F.coalesce(f"{name}_bands", F.lit(1)) for name in (own, other))
+        banded = join_groups(rows, crowded, keys, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_bands).alias(own),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other),
+        )
+        return banded.repartition(shuffle_partitions(rows.sparkSession), *keys, *sides)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*keys, *sides]).drop(*sides)

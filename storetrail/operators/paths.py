@@ -1,12 +1,14 @@
 """Shortest distances from the sources of a directed graph."""
 
+from contextlib import ExitStack
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.operators.joins import join_groups
-from storetrail.workspace import snapshot
+from storetrail.workspace import brief_snapshot, snapshot
 
 # Shortcuts inside a cycle that nothing feeds double in length for ever; no real path is this long.
 _LONGEST_PATH = 2**31 - 1
@@ -20,7 +22,8 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
 
     This is a breadth-first search with shortcuts. Once a node has a single way in, its outgoing edges
     are moved to start where that way starts. Chains halve in each pass, so the passes number no more
-    than the greatest depth, and for tree-like graphs about its logarithm.
+    than the greatest depth, and for tree-like graphs about its logarithm. Routes that are done are set
+    aside, and each pass is released once the next is written.
     """
     ends = F.array(
         F.struct(F.col("tail").alias("node"), F.lit(0).alias("fed")),
@@ -31,13 +34,23 @@ def nearest_sources(edges: DataFrame) -> DataFrame:
     tails = nodes.select(F.col("node").alias("tail"), is_source.alias("rooted"))
     routes = join_groups(edges, tails, ["tail"]).withColumn("length", F.lit(1).cast("bigint"))
 
-    for settled_depth in count(1):
-        routes = snapshot(_shorten(routes, settled_depth), "routes")
-        advanced, unrooted = routes.agg(F.bool_or("advanced"), F.bool_or(~F.col("rooted"))).first()
-        if not (advanced and unrooted):
-            break
+    settled, held = [], ExitStack()
+    with held:
+        for settled_depth in count(1):
+            with held.pop_all():
+                routes = held.enter_context(brief_snapshot(_shorten(routes, settled_depth), "routes"))
+            advanced, unrooted = routes.agg(F.bool_or("advanced"), F.bool_or(~F.col("rooted"))).first()
+            rooted, pending = routes.where("rooted"), routes.where("NOT rooted")
+            if not (advanced and unrooted):
+                settled.append(snapshot(rooted, "settled"))
+                break
+            # Only a route that ends where a pending one starts can still be extended.
+            starts = pending.select(F.col("tail").alias("head")).distinct()
+            settled.append(snapshot(rooted.join(starts, "head", "left_anti"), "settled"))
+            routes = pending.unionByName(rooted.join(starts, "head", "left_semi"))
 
-    reached = routes.where("rooted").select(F.col("head").alias("node"), "length", "tail")
+    ways = reduce(DataFrame.unionByName, settled).groupBy(F.col("head").alias("node"))
+    reached = ways.agg(F.min(F.struct("length", "tail")).alias("way")).select("node", "way.*")
     return nodes.join(reached, "node", "left").select(
         "node",
         "in_degree",

@@ -11,7 +11,7 @@ from storetrail.functions.times import MINUTE, periods_since, utc_date
 from storetrail.operators.components import connected_components
 from storetrail.operators.filters import where_computed
 from storetrail.operators.itemsets import frequent_itemsets
-from storetrail.operators.joins import join_groups
+from storetrail.operators.joins import join_groups, join_in_tiles
 from storetrail.operators.paths import nearest_sources
 from storetrail.workspace import snapshot
 
@@ -45,21 +45,29 @@ def data_flows(requests: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     and last use of a dataset in each cell decide: within a cell the first read must not follow the last
     write, and across a border the last read must be near enough to the first write.
     """
-
-    def cells(operations: tuple[str, ...], name: str, use: str) -> DataFrame:
-        return (
-            _uses(requests.where(is_operation(*operations) & has_time()))
-            .groupBy("caller_host", periods_since("request_time", within).alias("cell"), F.col("dataset").alias(name))
-            .agg(F.min("request_micros").alias(f"first_{use}"), F.max("request_micros").alias(f"last_{use}"))
+    downloads, commits = (F.when(is_operation(*names), F.col("request_micros")) for names in (DOWNLOADS, COMMITS))
+    cells = (
+        _uses(requests.where(is_operation(*DOWNLOADS, *COMMITS) & has_time()))
+        .groupBy("caller_host", periods_since("request_time", within).alias("cell"), "dataset")
+        .agg(
+            F.min(downloads).alias("first_read"),
+            F.max(downloads).alias("last_read"),
+            F.min(commits).alias("first_write"),
+            F.max(commits).alias("last_write"),
         )
+    )
+    cells = snapshot(cells, "cells")
+
+    def side(use: str, name: str) -> DataFrame:
+        return cells.select("caller_host", "cell", F.col("dataset").alias(name), f"first_{use}", f"last_{use}").dropna()
 
-    reads = cells(DOWNLOADS, "source", "read").withColumn("ahead", F.explode(F.lit([0, 1])))
+    reads = side("read", "source").withColumn("ahead", F.explode(F.lit([0, 1])))
     follows = F.when(F.col("ahead") == 0, F.col("first_read") <= F.col("last_write")).otherwise(
         F.col("first_write") - F.col("last_read") <= within
     )
     return (
         reads.withColumn("cell", F.col("cell") + F.col("ahead"))
-        .join(cells(COMMITS, "target", "write"), ["caller_host", "cell"])
+        .transform(join_in_tiles, side("write", "target"), ["caller_host", "cell"])
         .where(follows & (F.col("source") != F.col("target")))
         .select("source", "target")
         .distinct()

@@ -11,7 +11,7 @@ from storetrail.functions.times import SECOND
 from storetrail.operators.components import connected_components
 from storetrail.operators.intervals import coverage, flatten, join_covering, peak_overlaps
 from storetrail.operators.itemsets import frequent_itemsets
-from storetrail.operators.joins import broadcast_if_small, join_groups
+from storetrail.operators.joins import broadcast_if_small, join_groups, join_in_tiles
 from storetrail.operators.lookback import over_recent, trailing_sum
 from storetrail.operators.paths import nearest_sources
 from storetrail.operators.quantiles import exact_percentiles
@@ -239,14 +239,21 @@ def test_a_hot_key_is_split_when_rows_meet_their_group(spark):
         assert "skew=true" in query_plan(joined)
 
 
-def test_components_of_a_chain_a_hub_and_scattered_links(spark, draw):
+def test_a_tiled_join_equals_a_plain_one(spark, draw):
+    left, right = ([(draw.choice(KEYS), draw.randrange(30)) for _ in range(size)] for size in (90, 40))
+    joined = join_in_tiles(frame(spark, "key string, a int", left), frame(spark, "key string, b int", right), ["key"], 9)
+    assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other and key is not None])
+
+
+@pytest.mark.parametrize("edges_per_task", [30, 1000])
+def test_components_of_a_chain_a_hub_and_scattered_links(spark, draw, edges_per_task):
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(120)] + [("hub", f"spoke{n}") for n in range(100)]
     links += [(f"n{draw.randrange(150)}", f"n{draw.randrange(150)}") for _ in range(90)] + [("alone", "alone")]
     expected = []
     for link in map(set, links):
         touching = [group for group in expected if group & link]
         expected = [group for group in expected if not group & link] + [link.union(*touching)]
-    found = connected_components(frame(spark, "a string, b string", links)).select("component", "node")
+    found = connected_components(frame(spark, "a string, b string", links), edges_per_task).select("component", "node")
     groups = {name: sorted(node for (node,) in nodes) for name, nodes in by_key(rows_of(found)).items()}
     assert sorted(groups.values()) == sorted(map(sorted, expected))
     assert all(name in nodes for name, nodes in groups.items())
