@@ -7,51 +7,70 @@ from pyspark.sql.streaming import DataStreamWriter
 from storetrail.functions.requests import COMMITS, CREATES, DELETES, has_object, has_time, is_operation, succeeded
 from storetrail.session import shuffle_partitions
 from storetrail.sources.partitioned import PartitionedTable
-from storetrail.streaming.feed import FeedJob
+from storetrail.streaming.feed import BatchLog, FeedJob
 
-_SCHEMA = "account string, object_path string, is_present boolean, changed_at timestamp, etag string, bucket int"
+FOLD_EVERY = 256
+
+_CHANGES = "account string, object_path string, is_present boolean, changed_at timestamp, etag string"
+_BASE = f"{_CHANGES}, bucket int"
 
 
 class ObjectState(FeedJob):
     """One row per object with its latest change. Deleted objects stay, so a late write cannot revive them.
 
     The latest time wins, then a delete, then the greatest etag. That is a maximum, so neither the order
-    of arrival nor a repeated batch matters. Objects are bucketed by their directory: the writes of a
-    batch cluster in few directories, and only their buckets are rewritten.
+    of arrival nor a repeated batch matters.
+
+    A batch only writes its own latest changes, and reading takes the latest of those and the base table.
+    Once ``fold_every`` batches have gathered, they are folded into the base, and their folders are reused.
     """
 
     fields = ("account", "request_time", "operation_name", "status_code", "uri", "properties.etag")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None, fold_every: int = FOLD_EVERY):
         super().__init__(spark, folder)
-        self.objects = PartitionedTable(spark, f"{folder}/objects", _SCHEMA, ["bucket"], ["account", "object_path"])
+        self.objects = PartitionedTable(spark, f"{folder}/objects", _BASE, ["bucket"], ["account", "object_path"])
+        self.recent = BatchLog(spark, f"{folder}/changes", _CHANGES)
         self.buckets = self.objects.recover().get("buckets", buckets or shuffle_partitions(spark))
+        self.fold_every = fold_every
 
     def add_listing(self, stored_objects: DataFrame) -> None:
         """Take a listing of the store as a write of each object at its ``last_modified``."""
-        self._upsert(self._changes(stored_objects, F.lit(True), F.col("last_modified"), F.lit(None).cast("string")))
+        self._fold(_changes(stored_objects, F.lit(True), F.col("last_modified"), F.lit(None).cast("string")))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         effective = feed.where(is_operation(*CREATES, *COMMITS, *DELETES) & succeeded() & has_time() & has_object())
         writes = ~is_operation(*DELETES)
-        changes = self._changes(effective, writes, F.col("request_time"), F.when(writes, F.col("etag")))
-        return {"objects": changes.writeStream.foreachBatch(lambda batch, _: self._upsert(_latest(batch)))}
+        changes = _changes(effective, writes, F.col("request_time"), F.when(writes, F.col("etag")))
+        return {"objects": changes.writeStream.foreachBatch(self.add_batch)}
+
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Upsert one batch. Changes that were folded but are not yet overwritten only repeat the base."""
+        gathered = batch_id - self.objects.recover().get("folded_before", 0)
+        if gathered >= self.fold_every:
+            self._fold(_latest(self.recent.read()))
+            self.objects.bookmark(folded_before=batch_id)
+            gathered = 0
+        self.recent.append(_latest(changes), gathered)
 
     def result(self) -> DataFrame:
-        return self.objects.read().drop("bucket")
+        return _latest(self.objects.read().drop("bucket").unionByName(self.recent.read()))
 
-    def _changes(self, rows: DataFrame, is_present: Column, time: Column, etag: Column) -> DataFrame:
+    def _fold(self, changes: DataFrame) -> None:
+        """Objects are bucketed by their directory, so the buckets of quiet directories are not rewritten."""
         name_length = F.length(F.substring_index("object_path", "/", -1))
         directory = F.left("object_path", F.length("object_path") - name_length)
-        bucket = F.pmod(F.xxhash64("account", directory), F.lit(self.buckets)).cast("int")
-        return rows.select("account", "object_path", is_present, time, etag, bucket).toDF(*self.objects.schema.names)
+        bucketed = changes.withColumn("bucket", F.pmod(F.xxhash64("account", directory), self.buckets).cast("int"))
+        self.objects.upsert(bucketed, lambda rows: _latest(rows, "bucket"), buckets=self.buckets)
+
 
-    def _upsert(self, changes: DataFrame) -> None:
-        self.objects.upsert(changes, _latest, buckets=self.buckets)
+def _changes(rows: DataFrame, is_present: Column, time: Column, etag: Column) -> DataFrame:
+    details = {"is_present": is_present, "changed_at": time, "etag": etag}
+    return rows.select("account", "object_path", *(value.alias(name) for name, value in details.items()))
 
 
-def _latest(changes: DataFrame) -> DataFrame:
+def _latest(changes: DataFrame, *kept: str) -> DataFrame:
     winner = F.max(F.struct("changed_at", (~F.col("is_present")).alias("deletes"), "etag"))
-    return changes.groupBy("account", "object_path", "bucket").agg(
+    return changes.groupBy("account", "object_path", *kept).agg(
         (~winner["deletes"]).alias("is_present"), winner["changed_at"].alias("changed_at"), winner["etag"].alias("etag")
     )

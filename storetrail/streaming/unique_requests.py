@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storetrail.streaming.feed import BatchLog, FeedJob
 
+_KEY = ("account", "correlation_id")
 _DELIVERY = ("arrived_at", "request_time", "operation_name", "status_code", "uri")
 _SCHEMA = """
     account string, correlation_id string, arrived_at timestamp, request_time timestamp,
@@ -16,10 +17,11 @@ class UniqueRequests(FeedJob):
     """Appends each request's earliest delivery to ``requests``, and records without an id to ``unidentified``.
 
     A copy can come any time later, so no request is ever forgotten, and the state is kept on disk.
-    It is an aggregate because ``dropDuplicates`` keeps an arbitrary one of the copies within a batch.
+    It holds only each request's key and the batches that saw it first and last. The deliveries pass it
+    by, and meet the keys that are new when their batch is written.
     """
 
-    fields = ("account", "correlation_id", *_DELIVERY)
+    fields = (*_KEY, *_DELIVERY)
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,17 +36,19 @@ class UniqueRequests(FeedJob):
         self.requests = BatchLog(spark, f"{folder}/requests", _SCHEMA)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        is_new = F.min("batch_time") == F.max("batch_time")
-        first_seen = (
-            feed.where(F.col("correlation_id").isNotNull())
-            # In a stream this is the time of the batch, which stays the same if the batch is repeated.
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("account", "correlation_id")
-            .agg(F.min(F.struct(*_DELIVERY)).alias("first"), is_new.alias("is_new"))
-            .where("is_new")
-            .select("account", "correlation_id", "first.*")
-        )
-        return {"requests": first_seen.writeStream.outputMode("update").foreachBatch(self.requests.append)}
+        identified = feed.where(F.col("correlation_id").isNotNull())
+        # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+        sightings = identified.select(*_KEY, F.current_timestamp().alias("batch_time"))
+        # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle.
+        keys = sightings.groupBy(*_KEY).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        deliveries = identified.select(*_KEY, F.struct(*_DELIVERY).alias("delivery"))
+        both = deliveries.unionByName(keys, allowMissingColumns=True)
+        return {"requests": both.writeStream.outputMode("update").foreachBatch(self.add_batch)}
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's earliest delivery of each key that is new."""
+        requests = batch.groupBy(*_KEY).agg(F.min("delivery").alias("first"), F.bool_or("is_new").alias("is_new"))
+        self.requests.append(requests.where("is_new").select(*_KEY, "first.*"), batch_id)
 
     def side_tables(self) -> dict[str, Column]:
         return {"unidentified": F.col("correlation_id").isNull()}

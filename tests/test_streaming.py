@@ -9,6 +9,7 @@ import pytest
 
 from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_share
+from storetrail.session import overridden
 from storetrail.streaming.feed import FeedJob, read_feed
 from storetrail.streaming.hourly_traffic import HourlyTraffic
 from storetrail.streaming.log_files import first_open_hour, stream_closed_hours
@@ -105,6 +106,9 @@ def test_a_request_is_passed_on_once_however_late_its_copy_comes(spark, folder):
     passed = job.result().select("account", "arrived_at", "status_code")
     assert_rows(passed, [("lake", at(minutes=1), 201), ("vault", at(days=90), 200)])
     assert values_of(spark.read.parquet(f"{folder}/unidentified"), "correlation_id") == [None]
+    with overridden(spark, job.settings):
+        state = spark.read.load(f"{job.checkpoints}/requests", "statestore")
+        assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"} and state.count() == 2
 
 
 def test_an_alert_is_raised_at_once_and_withdrawn_if_its_span_calms_down(spark, folder):
@@ -132,6 +136,24 @@ def test_a_late_change_never_replaces_a_newer_one(spark, folder):
     assert_rows(job.result().drop("account"), [("/d/old", True, START, None), *changed])
 
 
+def test_batches_leave_the_base_alone_until_they_are_folded_into_it(spark, folder):
+    def deliver_changes(operation, minute, numbers, twice=False):
+        changes = [record(at(minutes=minute), uri=uri(f"/d{n}/f"), operation_name=operation) for n in numbers]
+        deliver(ObjectState(spark, folder, fold_every=2), *changes, twice=twice)
+
+    job = ObjectState(spark, folder)
+    job.add_listing(frame(spark, "stored_objects", [(f"/d{n}/f", "lake", 1, "Hot", START) for n in range(40)]))
+    base = data_files(job.objects.location)
+    deliver_changes("DeleteBlob", 5, range(20))
+    deliver_changes("PutBlob", 6, range(10))
+    assert data_files(job.objects.location) == base and job.recent.read().count() == 30
+    deliver_changes("PutBlob", 4, range(15, 30), twice=True)
+    assert data_files(job.objects.location) != base
+    states = [(True, 6), (False, 5), (True, 4), (True, 0)]
+    expected = [(f"/d{n}/f", states[n // 10][0], at(minutes=states[n // 10][1])) for n in range(40)]
+    assert_rows(job.result().select("object_path", "is_present", "changed_at"), expected)
+
+
 def test_a_failure_finds_its_retry_across_restarts_in_either_order(spark, folder):
     def attempt(call, status, minute, arrival):
         return record(at(minutes=minute), client_request_id=call, status_code=status, arrived_at=at(minutes=arrival))
