@@ -11,17 +11,25 @@ _SEND_INPUTS = ("send_requests", "account_listings", "catalog_listings")
 _RECEIVE_INPUTS = ("receive_requests", "account_listings", "catalog_listings")
 
 
-def plan_sent_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_sent_shares(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint_suffix: str | None = None,
+    application: str | None = None,
+) -> DataFrame:
     """Store the source, share and invitation that each request to share logs would create."""
     inputs = (read_table(spark, data_dir, name) for name in _SEND_INPUTS)
-    planned = save_table(shares.sent_shares(*inputs), *output(spark, out_dir, "sent_shares"))
-    return planned.drop("recipient", "asset_name", "asset_paths")
+    planned = shares.sent_shares(*inputs, endpoint_suffix, application)
+    return save_table(planned, *output(spark, out_dir, "sent_shares")).drop("recipient", "asset_name", "asset_paths")
 
 
-def plan_received_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_received_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, endpoint_suffix: str | None = None
+) -> DataFrame:
     """Store the invitations that each request would accept, and where their logs would be mapped."""
     inputs = (read_table(spark, data_dir, name) for name in _RECEIVE_INPUTS)
-    planned = save_table(shares.received_shares(*inputs), *output(spark, out_dir, "received_shares"))
+    planned = save_table(shares.received_shares(*inputs, endpoint_suffix), *output(spark, out_dir, "received_shares"))
     return planned.drop("folder", "source_name", "resource_id", "resource_group", "location", "root_collection")
 
 

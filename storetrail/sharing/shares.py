@@ -27,8 +27,18 @@ RECEIVED_SHARE_PREFIX = "share-logs-from-"
 _ANY_SENDER = ""
 
 
-def sent_shares(send_requests: DataFrame, account_listings: DataFrame, catalog_listings: DataFrame) -> DataFrame:
-    """One row per request to share an account's logs, with the source, share, asset and invitation to create."""
+def sent_shares(
+    send_requests: DataFrame,
+    account_listings: DataFrame,
+    catalog_listings: DataFrame,
+    endpoint_suffix: str | None = None,
+    application: str | None = None,
+) -> DataFrame:
+    """One row per request to share an account's logs, with the source, share, asset and invitation to create.
+
+    A request that names no recipient invites the ``application``, given as ``<tenant id>/<object id>``. With the
+    ``endpoint_suffix`` that follows an account's name in its host name, there is a ``source_endpoint`` too.
+    """
     registers = F.col("create_source")
     status = _account_status().when(registers & F.col("root_collection").isNull(), "no_root_collection")
     checked = _with_lookups(send_requests, account_listings, catalog_listings).withColumn(
@@ -45,17 +55,23 @@ def sent_shares(send_requests: DataFrame, account_listings: DataFrame, catalog_l
         source_name=F.when(registers, F.concat(F.lit(SOURCE_PREFIX), "account")),
         root_collection=F.when(registers, F.col("root_collection")),
         invitation_kind=F.when(_is_missing("share_with"), "Application").otherwise("User"),
-        recipient=empty_as_null("share_with"),
+        recipient=F.coalesce(empty_as_null("share_with"), F.lit(application)),
         asset_name=F.lit(ASSET),
         asset_paths=F.array(*paths),
+        **_source_endpoint(F.when(registers, F.col("account")), endpoint_suffix),
     )
 
 
-def received_shares(receive_requests: DataFrame, account_listings: DataFrame, catalog_listings: DataFrame) -> DataFrame:
+def received_shares(
+    receive_requests: DataFrame,
+    account_listings: DataFrame,
+    catalog_listings: DataFrame,
+    endpoint_suffix: str | None = None,
+) -> DataFrame:
     """One row per invitation that a request accepts, with the source to register and where its logs appear.
 
     A request that names a sender accepts all of that sender's invitations, any other request the first
-    one. A request that fails has one row.
+    one. A request that fails has one row. ``endpoint_suffix`` is as for ``sent_shares``.
     """
     status = (
         _account_status()
@@ -78,6 +94,7 @@ def received_shares(receive_requests: DataFrame, account_listings: DataFrame, ca
         folder=F.lit(ASSET),
         source_name=F.col("account"),
         **{name: F.col(name) for name in ("resource_id", "resource_group", "location", "root_collection")},
+        **_source_endpoint(F.col("account"), endpoint_suffix),
     )
 
 
@@ -143,6 +160,10 @@ def _picks(catalog_listings: DataFrame) -> DataFrame:
     )
 
 
+def _source_endpoint(account: Column, suffix: str | None) -> dict[str, Column]:
+    return {"source_endpoint": F.concat(F.lit("https://"), account, F.lit(f".{suffix}/"))} if suffix else {}
+
+
 def _is_missing(argument: str) -> Column:
     return empty_as_null(argument).isNull()
 
