@@ -11,19 +11,20 @@ from storetrail.ingest import load, lookups, merge, quarantine, records
 from storetrail.ingest.parse import log_rows
 from storetrail.plans.defaults import SHARE
 from storetrail.plans.output import output, output_folder
-from storetrail.sources.archive import read_archive, restored_share, restored_tree, whole_file_path
+from storetrail.sources.archive import read_archive, staged_share, staged_tree, whole_file_path
+from storetrail.sources.layout import folder_hour
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable
 
 
 def ingest_share_logs(spark: SparkSession, data_dir: str, share: str = SHARE, out_dir: str | None = None) -> DataFrame:
     """Load one share's files into an hour-partitioned catalog table."""
-    with restored_share(spark, data_dir, share) as raw_root:
+    with staged_share(read_archive(spark, data_dir, share), share) as raw_root:
         return load.load_share(spark, raw_root, share, *output(spark, out_dir, "logs")).read()
 
 
 def ingest_all_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every share into a table of its own."""
-    with restored_tree(read_archive(spark, data_dir)) as raw_root:
+    with staged_tree(read_archive(spark, data_dir)) as raw_root:
         return load.rows_by_share(spark, load.load_all_shares(spark, raw_root, *output(spark, out_dir, "logs")))
 
 
@@ -38,13 +39,15 @@ def ingest_hour_range(
 ) -> DataFrame:
     """Backfill a table from the folders of some categories and hours only."""
     target = output(spark, out_dir, "backfill")
-    with restored_share(spark, data_dir, share) as raw_root:
+    filed = folder_hour("file_path")
+    wanted = F.col("category").isin(*categories) & (filed >= instant(start)) & (filed < instant(end))
+    with staged_share(read_archive(spark, data_dir, share).where(wanted), share) as raw_root:
         return load.load_share(spark, raw_root, share, *target, categories=categories, hours=(start, end)).read()
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all shares, setting bad lines aside, and count each file's lines by verdict."""
-    with restored_tree(read_archive(spark, data_dir)) as raw_root:
+    with staged_tree(read_archive(spark, data_dir)) as raw_root:
         verdicts = quarantine.load_validated(spark, raw_root, *output(spark, out_dir, "validated")).verdicts
     return verdicts.groupBy(whole_file_path("file_path").alias("file_path"), "verdict").agg(
         F.sum("line_count").alias("line_count")

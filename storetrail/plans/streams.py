@@ -8,7 +8,7 @@ from storetrail.functions.numbers import GIB
 from storetrail.functions.times import Instant
 from storetrail.plans.defaults import SHARE
 from storetrail.plans.output import output, output_folder
-from storetrail.sources.archive import restored_share
+from storetrail.sources.archive import read_archive, staged_share
 from storetrail.sources.files import Location
 from storetrail.sources.tables import read_table
 from storetrail.streaming.feed import FeedJob
@@ -35,7 +35,7 @@ def stream_ingest_logs(
     folder, name = output(spark, out_dir, "streamed_logs")
     if Location(spark, f"{folder}/{name}").exists():
         raise FileExistsError(f"A stream has written to {folder} before, and would take the same files as new.")
-    with restored_share(spark, data_dir, share) as raw_root:
+    with staged_share(read_archive(spark, data_dir, share), share) as raw_root:
         for closed_before in (*run_times, None):
             table = stream_closed_hours(spark, raw_root, share, folder, name, closed_before)
     return table.read()

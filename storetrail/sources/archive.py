@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetrail.operators.joins import broadcast_if_small, join_groups
+from storetrail.functions.numbers import floor_div
 from storetrail.session import shuffle_partitions
 from storetrail.sources.files import Location
 from storetrail.sources.layout import fits_layout, path_fact
@@ -24,9 +24,8 @@ from storetrail.sources.raw_tree import RawTree
 from storetrail.sources.tables import read_table
 from storetrail.workspace import scratch_folder
 
-# About 100 MB of log lines.
-LINES_PER_PIECE = 150_000
-_PIECE = ".piece-"
+# At most about 100 MB of log lines.
+LINE_NUMBERS_PER_PIECE = 150_000
 
 
 def read_archive(spark: SparkSession, data_dir: str, share: str | None = None) -> DataFrame:
@@ -43,45 +42,45 @@ def archive_tree(tree: RawTree, data_dir: str) -> None:
 
 
 def restore_tree(spark: SparkSession, data_dir: str, raw_root: str) -> int:
-    """Write the archive of a data folder out as a new raw tree, and return the number of files."""
+    """Write the archive of a data folder out as a new raw tree, each file whole. Returns the number of files."""
     if Location(spark, raw_root).exists():
         raise FileExistsError(f"{raw_root} exists already, and restoring could replace files in it.")
-    return restore_files(split_long_files(read_table(spark, data_dir, "log_lines")), raw_root)
+    return restore_files(read_table(spark, data_dir, "log_lines"), raw_root)
 
 
 @contextmanager
-def restored_tree(lines: DataFrame) -> Iterator[str]:
-    """Restore archived lines to a raw tree for the length of a block, which is given its root."""
+def staged_tree(lines: DataFrame) -> Iterator[str]:
+    """Write archived lines ``in_pieces`` as a raw tree for the length of a block, which is given its root."""
     with scratch_folder(lines.sparkSession, "raw") as root:
-        restore_files(split_long_files(lines), root)
+        restore_files(in_pieces(lines), root)
         yield root
 
 
 @contextmanager
-def restored_share(spark: SparkSession, data_dir: str, share: str) -> Iterator[str]:
-    """Like ``restored_tree``, for one share of the archive. If it has no lines there, its folder is empty."""
-    with restored_tree(read_archive(spark, data_dir, share)) as root:
+def staged_share(lines: DataFrame, share: str) -> Iterator[str]:
+    """Like ``staged_tree``, for the lines of one share. If there are none, its folder is empty."""
+    spark = lines.sparkSession
+    with staged_tree(lines) as root:
         Location(spark, RawTree(spark, root).folder_of(share)).make_folder()
         yield root
 
 
-def split_long_files(lines: DataFrame, max_lines: int = LINES_PER_PIECE) -> DataFrame:
-    """Spread each file of more than ``max_lines`` over numbered pieces, so that no task has to write it all."""
-    sizes = lines.groupBy("file_path").agg(F.ceil(F.count("*") / max_lines).alias("_pieces"))
-    long_files = sizes.where(F.col("_pieces") > 1)
-    if long_files.isEmpty():
-        return lines
-    piece = F.pmod(F.xxhash64("line_no"), F.col("_pieces")).cast("string")
-    return (
-        join_groups(lines, broadcast_if_small(long_files), ["file_path"], "left")
-        .withColumn("file_path", F.concat_ws(_PIECE, "file_path", piece))
-        .drop("_pieces")
-    )
+def in_pieces(lines: DataFrame, line_numbers: int = LINE_NUMBERS_PER_PIECE) -> DataFrame:
+    """Give each range of ``line_numbers`` of every file a path of its own, so that no task has to write a whole file.
+
+    A piece is named ``piece-<file>.<number>``. So a file's pieces sort in the order of their lines, and Spark
+    neither hides one for a leading dot or underscore nor takes it for compressed.
+    """
+    name = F.substring_index("file_path", "/", -1)
+    folder = F.left("file_path", F.length("file_path") - F.length(name))
+    # With the sign bit flipped, negative numbers sort first as text too.
+    number = F.lpad(F.hex(floor_div(F.col("line_no"), line_numbers).bitwiseXOR(-(2**63))), 16, "0")
+    return lines.withColumn("file_path", F.concat(folder, F.lit("piece-"), name, F.lit("."), number))
 
 
-def whole_file_path(file_path: Column | str) -> Column:
-    """The path of the file that a piece was split from."""
-    return F.regexp_replace(file_path, re.escape(_PIECE) + r"\d+\z", "")
+def whole_file_path(piece_path: Column | str) -> Column:
+    """The path of the file that a piece belongs to."""
+    return F.regexp_replace(piece_path, r"(^|/)piece-([^/]*)\.\p{XDigit}{16}\z", "$1$2")
 
 
 def restore_files(lines: DataFrame, root: str, order: Sequence[str] = ("line_no",)) -> int:

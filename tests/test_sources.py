@@ -10,21 +10,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from storetrail.plans.ingest import ingest_with_quarantine
 from storetrail.session import overridden
 from storetrail.sources.archive import (
+    LINE_NUMBERS_PER_PIECE,
     archive_tree,
+    in_pieces,
     restore_files,
     restore_tree,
-    restored_tree,
-    split_long_files,
+    staged_tree,
     whole_file_path,
 )
 from storetrail.sources.layout import PROVIDER_SETTING, hour_globs, path_facts
 from storetrail.sources.log_table import table_name_for
 from storetrail.sources.raw_tree import RawTree
 from storetrail.workspace import scratch_folder, shared_folder, snapshot
-from tests.builders import START, append_lines, frame, log_path
-from tests.comparison import assert_rows, query_plan, values_of
+from tests.builders import START, append_lines, frame, log_line, log_path, save
+from tests.comparison import assert_rows, query_plan, rows_of, values_of
 
 
 @settings(database=None, deadline=None, max_examples=60)
@@ -85,14 +87,28 @@ def test_similar_shares_get_different_table_names():
     assert len(names) == 7 and all(re.fullmatch("[a-z0-9_]+", name) for name in names)
 
 
-def test_archived_lines_are_restored_in_order_and_removed_afterwards(spark):
+def test_archived_lines_are_restored_in_order(spark, raw):
     archive = frame(spark, "log_lines", [("a/f", 9, START, "ü\rlast"), ("a/f", 2, START, ""), ("g", 1, START, "x")])
-    with restored_tree(archive) as root:
-        assert Path(root, "a/f").read_bytes() == "\nü\rlast\n".encode()
-        assert sorted(file.name for file in Path(root).rglob("*")) == ["a", "f", "g"]
+    restore_files(archive, raw)
+    assert Path(raw, "a/f").read_bytes() == "\nü\rlast\n".encode()
+    assert sorted(file.name for file in Path(raw).rglob("*")) == ["a", "f", "g"]
+
+
+def test_staging_spreads_a_long_file_and_is_removed_afterwards(spark):
+    rows = [("f", number * LINE_NUMBERS_PER_PIECE // 2, START, str(number)) for number in range(40)]
+    with staged_tree(frame(spark, "log_lines", rows)) as root:
+        pieces = [file.read_text().split() for file in sorted(Path(root).iterdir())]
+    assert pieces == [[str(number), str(number + 1)] for number in range(0, 40, 2)]
     assert not Path(root).exists()
 
 
+def test_files_of_any_name_load_under_their_own_paths(spark, tmp_path):
+    names = ["_x.json", ".x.json", "x", "x.piece-3", "x.gz", "piece-x.8000000000000000"]
+    paths = [log_path().replace("PT1H.json", name) for name in names]
+    save(tmp_path, "log_lines", [(path, 1, START, log_line("a")) for path in paths])
+    assert_rows(ingest_with_quarantine(spark, str(tmp_path)), [(path, "accepted", 1) for path in paths])
+
+
 def test_a_file_that_many_tasks_read_is_archived_and_restored_byte_for_byte(spark, raw, tmp_path):
     append_lines(raw, {log_path(): [f"line {number} ü" * (number % 5) for number in range(2000)]})
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
@@ -116,9 +132,10 @@ def test_files_stay_whole_after_a_join_that_turns_into_a_broadcast(spark, raw):
 
 
 def test_a_long_file_is_split_without_losing_a_line(spark):
-    rows = [("long", number, START, str(number)) for number in range(100)] + [("short", 1, START, "x")]
-    pieces = split_long_files(frame(spark, "log_lines", rows), max_lines=25)
+    rows = [("long", number, START, str(number)) for number in range(-25, 75)] + [("short", 1, START, "x")]
+    pieces = in_pieces(frame(spark, "log_lines", rows), line_numbers=25)
     assert len(set(values_of(pieces, "file_path"))) == 5
+    assert [row[1:] for row in sorted(rows_of(pieces))] == [row[1:] for row in rows]
     assert_rows(pieces.withColumn("file_path", whole_file_path("file_path")), rows)
 
 
