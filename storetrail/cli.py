@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_all_shares, load_share
 from storetrail.ingest.lookups import earliest_rows
-from storetrail.ingest.merge import merge_deliveries
+from storetrail.ingest.merge import merge_share
 from storetrail.ingest.parse import log_rows
 from storetrail.ingest.quarantine import load_validated
 from storetrail.ingest.reconcile import reconcile
@@ -101,10 +101,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Upsert a share's lines into a table that holds each request once, in its latest version."""
-    tree = RawTree(spark, args.raw_root)
-    tree.require_apart(args.share, f"{args.processed_root}/{args.table}")
-    merge_deliveries(spark, tree.lines(args.share, hours=args.hours), args.processed_root, args.table)
+    """Upsert a share's new lines into a table that holds each request once, in its latest version."""
+    merge_share(spark, *_share_to_table(args), hours=args.hours)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

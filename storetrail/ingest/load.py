@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storetrail.ingest.parse import log_rows
 from storetrail.session import side_by_side
-from storetrail.sources.layout import CATEGORIES
+from storetrail.sources.layout import CATEGORIES, PROVIDER_SETTING, provider
 from storetrail.sources.log_table import LOG_SCHEMA, LogTable, table_name_for
 from storetrail.sources.raw_tree import Hours, RawTree
 from storetrail.sources.tables import no_rows
@@ -33,11 +33,18 @@ def load_share(
     Where each share has a container of its own, ``raw_root`` is its URI with ``{share}`` for its name.
     For a backfill, ``categories`` and ``hours`` (from, and up to but excluding) choose the folders that
     are read. The folder alone decides then, whatever the timestamps in its files say.
+
+    A load that fails leaves the table as it was, and so does one that would empty it, which is refused.
     """
     tree, table = RawTree(spark, raw_root), LogTable(spark, processed_root, table_name, file_format)
     tree.require_share(share)
     tree.require_apart(share, table.location)
     rows = log_rows(tree.lines(share, categories, hours))
+    if table.is_filled() and rows.isEmpty():
+        raise ValueError(
+            f"The load found no lines of {share}, so {table.name} keeps its rows. {PROVIDER_SETTING} is "
+            f"{provider(spark)}; the share's provider folders are: {', '.join(tree.providers(share)) or 'none'}."
+        )
     log.info("Loading share %s into %s with the schema\n%s", share, table.location, rows.schema.treeString())
     table.overwrite(rows)
     return table

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetrail.ingest.ledger import FILES_PER_STEP, Ledger
 from storetrail.ingest.parse import log_rows
 from storetrail.operators.filters import where_computed
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.ranking import first_per_group
+from storetrail.operators.running import Running, running_over_unique
 from storetrail.sources.log_table import LogTable
+from storetrail.sources.raw_tree import LINE_NUMBERS_PER_PART, Hours, RawTree
 from storetrail.workspace import brief_snapshot
 
 # What makes one delivery later than another. It is stored with each row, so loads may come in any order.
@@ -20,26 +23,65 @@ _BROADCAST_IDS = 2_000_000
 
 
 def merge_deliveries(spark: SparkSession, lines: DataFrame, processed_root: str, table_name: str) -> LogTable:
-    """Upsert a load of lines, from the raw tree or the archive, into the table, creating it if need be.
+    """Upsert a load of archived lines into the table, creating it if need be.
 
     New requests are inserted and known ones replaced by later deliveries; lines without a request id
     are left out. A revision can change a request's time, so the partition that held it is rewritten
     along with the one that gains it. Merging a load again, or after a stop, gives the same table.
-
-    Raw files do not say when each line came, so there all lines of a file date from when it last grew.
     """
     table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
-    identified = where_computed(log_rows(lines, keep=VERSION), F.col(_KEY).isNotNull())
+    if table.attach():
+        with brief_snapshot(_identified(lines), "load") as load:
+            _upsert(table, load)
+    else:
+        table.overwrite(_latest(_identified(lines)))
+    return table
+
+
+def merge_share(
+    spark: SparkSession,
+    raw_root: str,
+    share: str,
+    processed_root: str,
+    table_name: str,
+    *,
+    hours: Hours = None,
+    files_per_step: int = FILES_PER_STEP,
+) -> LogTable:
+    """Like ``merge_deliveries``, for the lines of a share's raw files that have not been merged yet.
+
+    A raw file does not say when each line came, so new lines date from when it last grew. A ledger counts each
+    file's merged deliveries. Those are not taken again, or a file that grows would make its stale versions new.
+    """
+    tree, table = RawTree(spark, raw_root), LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
+    tree.require_share(share)
+    tree.require_apart(share, table.location)
     if not table.attach():
-        table.overwrite(_latest(identified))
-        return table
+        table.register()
+    ledger, place = Ledger(table, "deliveries bigint"), {"place": Running(F.sum, F.lit(1))}
+    for files, paths in ledger.steps(tree.files(share, hours), files_per_step):
+        with brief_snapshot(_identified(tree.lines_of(share, paths)), "files") as read:
+            placed = running_over_unique(read, ["file_path"], "line_no", place, LINE_NUMBERS_PER_PART)
+            # At most one row for each of the step's files.
+            merged = F.broadcast(ledger.read().join(files, "file_path", "left_semi"))
+            new = placed.join(merged, "file_path", "left").where(F.col("place") > F.coalesce("deliveries", F.lit(0)))
+            bookmark = ledger.draft(files, read.groupBy("file_path").agg(F.count("*").alias("deliveries")))
+            with brief_snapshot(new.select(*read.columns), "load") as load:
+                _upsert(table, load, **bookmark)
+    return table
+
+
+def _identified(lines: DataFrame) -> DataFrame:
+    return where_computed(log_rows(lines, keep=VERSION), F.col(_KEY).isNotNull())
 
+
+def _upsert(table: LogTable, load: DataFrame, **bookmarks: int) -> None:
     table.recover()
-    with brief_snapshot(identified, "load") as load:
-        touched = table.partitions_of(_delivered_again(table.read(), load).unionByName(load))
-        if touched:
-            table.replace(_latest(table.read_partitions(touched).unionByName(load)), touched)
-    return table
+    touched = table.partitions_of(_delivered_again(table.read(), load).unionByName(load))
+    if touched:
+        table.replace(_latest(table.read_partitions(touched).unionByName(load)), touched, **bookmarks)
+    elif bookmarks:
+        table.bookmark(**bookmarks)
 
 
 def _latest(deliveries: DataFrame) -> DataFrame:

@@ -9,28 +9,34 @@ expire without the table losing their rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetrail.ingest.ledger import FILES_PER_STEP, Ledger
 from storetrail.ingest.parse import log_rows
 from storetrail.operators.joins import join_groups
-from storetrail.sources.files import escape_glob
 from storetrail.sources.log_table import HOUR_COLUMNS, RECORD_COLUMNS, LogTable
 from storetrail.sources.raw_tree import Hours, RawTree
-from storetrail.sources.tables import no_rows
 from storetrail.workspace import cached, checkpoint
 
 _LINEAGE = "file_path string"
-_LEDGER = "file_path string, file_size bigint, partition string, row_count bigint, digest bigint"
+_LEDGER = "partition string, row_count bigint, digest bigint"
 _CONTRIBUTION = ["file_path", "partition", "row_count", "digest"]
 
 
 def refresh_share(
-    spark: SparkSession, raw_root: str, share: str, processed_root: str, table_name: str, *, hours: Hours = None
+    spark: SparkSession,
+    raw_root: str,
+    share: str,
+    processed_root: str,
+    table_name: str,
+    *,
+    hours: Hours = None,
+    files_per_step: int = FILES_PER_STEP,
 ) -> list[str]:
     """Add a share's new lines to its table and return the names of the partitions that were written.
 
     The first call is a full load. Later calls replace the partitions whose rows change, whichever folder
     the lines were filed in, and write nothing if no file has changed. A line that was still being written
-    at one refresh is put right by the next. Rows and ledger are committed together, so a refresh that
-    was stopped can be run again.
+    at one refresh is put right by the next. Rows and ledger are committed together, for
+    ``files_per_step`` files at a time, so a refresh that was stopped goes on where it was.
 
     With ``hours`` a later call lists only those folders, so it need not walk years of history.
     Whatever changed elsewhere is found by the next refresh that looks there.
@@ -39,11 +45,15 @@ def refresh_share(
     tree.require_share(share)
     tree.require_apart(share, table.location)
     table.require_batch_table()
-    version = table.recover().get("ledger")
-    if version is None:
-        return _load_all(table, tree, share)
+    ledger = Ledger(table, _LEDGER)
+    if ledger.version() is None:
+        # Sizes are listed before the files are read, so a file that grows in between counts as changed next time.
+        return _load_all(table, ledger, tree.files(share), tree.lines(share))
     table.attach()
-    return _load_changes(table, tree, share, hours, version)
+    written = set()
+    for files, paths in ledger.steps(tree.files(share, hours), files_per_step):
+        written.update(_load_changes(table, ledger, files, tree.lines_of(share, paths)))
+    return sorted(written)
 
 
 def refresh_with_report(
@@ -51,7 +61,7 @@ def refresh_with_report(
 ) -> DataFrame:
     """Refresh a table and return, per partition, its rows before and after and whether it was rewritten."""
     table = LogTable(spark, processed_root, table_name, lineage=_LINEAGE)
-    ledger = _read_ledger(table, table.recover().get("ledger"))
+    ledger = Ledger(table, _LEDGER).read()
     before = checkpoint(ledger.groupBy("partition").agg(F.sum("row_count").alias("rows_before")))
     written = refresh_share(spark, raw_root, share, processed_root, table_name)
     after = table.read().groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("rows_after"))
@@ -63,30 +73,20 @@ def refresh_with_report(
     )
 
 
-def _load_all(table: LogTable, tree: RawTree, share: str) -> list[str]:
-    # Sizes are listed before the files are read, so a file that grows in between counts as changed next time.
-    files = tree.files(share)
-    table.overwrite(log_rows(tree.lines(share), keep=["file_path"]))
-    _write_ledger(table, 0, files.join(_contributions(table, table.read()), "file_path", "full"))
-    table.bookmark(ledger=0)
-    return _partition_names(_read_ledger(table, 0))
-
-
-def _load_changes(table: LogTable, tree: RawTree, share: str, hours: Hours, version: int) -> list[str]:
-    ledger = _read_ledger(table, version)
-    changed = checkpoint(tree.files(share, hours).join(ledger, ["file_path", "file_size"], "left_anti"))
-    # Spark plans any scan from a list of its files, so this list is no larger than that one.
-    paths = [row.file_path for row in changed.collect()]
-    if not paths:
-        return []
-
-    with cached(log_rows(tree.lines_of(share, paths), keep=["file_path"])) as rows:
-        entries = changed.join(_contributions(table, rows), "file_path", "left")
-        _write_ledger(table, version + 1, ledger.join(changed, "file_path", "left_anti").unionByName(entries))
-        in_either = ledger.unionByName(_read_ledger(table, version + 1)).groupBy(*_CONTRIBUTION).count()
-        touched = _partition_names(in_either.where(F.col("count") == 1))
-        kept = table.read_partitions(touched).join(changed, "file_path", "left_anti")
-        table.replace(kept.unionByName(rows.where(table.partition_name().isin(touched))), touched, ledger=version + 1)
+def _load_all(table: LogTable, ledger: Ledger, files: DataFrame, lines: DataFrame) -> list[str]:
+    table.overwrite(log_rows(lines, keep=["file_path"]))
+    table.bookmark(**ledger.draft(files, _contributions(table, table.read())))
+    return _partition_names(ledger.read())
+
+
+def _load_changes(table: LogTable, ledger: Ledger, files: DataFrame, lines: DataFrame) -> list[str]:
+    with cached(log_rows(lines, keep=["file_path"])) as rows:
+        before = ledger.read().join(files, "file_path", "left_semi").select(*_CONTRIBUTION)
+        after = _contributions(table, rows)
+        touched = _partition_names(before.union(after).groupBy(*_CONTRIBUTION).count().where(F.col("count") == 1))
+        kept = table.read_partitions(touched).join(files, "file_path", "left_anti")
+        fresh = rows.where(table.partition_name().isin(touched))
+        table.replace(kept.unionByName(fresh), touched, **ledger.draft(files, after))
     return touched
 
 
@@ -102,18 +102,3 @@ def _contributions(table: LogTable, rows: DataFrame) -> DataFrame:
 
 def _partition_names(entries: DataFrame) -> list[str]:
     return sorted(name for (name,) in entries.select("partition").dropna().distinct().collect())
-
-
-def _read_ledger(table: LogTable, version: int | None) -> DataFrame:
-    if version is None:
-        return no_rows(table.spark, _LEDGER)
-    return table.spark.read.schema(_LEDGER).parquet(escape_glob(_ledger_folder(table, version)))
-
-
-def _write_ledger(table: LogTable, version: int, entries: DataFrame) -> None:
-    entries.hint("rebalance").write.parquet(_ledger_folder(table, version), mode="overwrite")
-
-
-def _ledger_folder(table: LogTable, version: int) -> str:
-    # Two folders take turns, so the current ledger stays whole until the next is committed.
-    return f"{table.journal}/ledger-{version % 2}"

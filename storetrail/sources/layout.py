@@ -37,7 +37,7 @@ def fits_layout(spark: SparkSession, path: Column | str) -> Column:
     """Whether a path, from the share on, is that of a log file."""
     pattern = (
         rf"^[^/]+/{ASSET}/(?:{'|'.join(CATEGORIES)})/subscriptions/[^/]+/resourceGroups/[^/]+"
-        rf"/providers/{re.escape(_provider(spark))}/storageAccounts/[^/]+/blobServices/default"
+        rf"/providers/{re.escape(provider(spark))}/storageAccounts/[^/]+/blobServices/default"
         r"/y=\d{4}/m=\d\d/d=\d\d/h=\d\d/m=\d\d/[^/]+\z"
     )
     return F.rlike(path, F.lit(pattern))
@@ -45,13 +45,15 @@ def fits_layout(spark: SparkSession, path: Column | str) -> Column:
 
 def account_glob(spark: SparkSession, categories: Sequence[str] = CATEGORIES) -> str:
     """The glob, below a share, for the folders that hold the year folders."""
+    return f"{providers_glob(categories)}/{provider(spark)}/storageAccounts/*/blobServices/default"
+
+
+def providers_glob(categories: Sequence[str] = CATEGORIES) -> str:
+    """The glob, below a share, for the folders that hold the provider's folder."""
     if not categories or not set(categories) <= set(CATEGORIES):
         raise ValueError(f"Choose categories from {CATEGORIES}, not {categories!r}.")
     chosen = ",".join(name for name in CATEGORIES if name in categories)
-    return (
-        f"{ASSET}/{{{chosen}}}/subscriptions/*/resourceGroups/*"
-        f"/providers/{_provider(spark)}/storageAccounts/*/blobServices/default"
-    )
+    return f"{ASSET}/{{{chosen}}}/subscriptions/*/resourceGroups/*/providers"
 
 
 def path_fact(path: Column | str, name: str) -> Column:
@@ -70,6 +72,11 @@ def folder_hour(path: Column | str) -> Column:
     return _folder_time(path, F.lit(0))
 
 
+def time_folders(path: Column | str) -> Column:
+    """The path of a log file from its year folder on, which sorts by time."""
+    return F.substring_index(path, "/", -_TIME_FOLDERS.count("/") - 2)
+
+
 def hour_globs(start: Instant, end: Instant) -> list[str]:
     """Globs for the hour folders from ``start`` up to but excluding ``end``.
 
@@ -85,7 +92,8 @@ def hour_globs(start: Instant, end: Instant) -> list[str]:
     return [f"{parent}={{{','.join(values)}}}" for parent, values in siblings.items()]
 
 
-def _provider(spark: SparkSession) -> str:
+def provider(spark: SparkSession) -> str:
+    """The name of the provider's folder that the session expects."""
     return spark.conf.get(PROVIDER_SETTING, DEFAULT_PROVIDER)
 
 
@@ -110,8 +118,7 @@ def _next_whole_hour(moment: datetime) -> datetime:
 
 
 def _number(path: Column | str, digits: str) -> Column:
-    from_year_on = F.substring_index(path, "/", -_TIME_FOLDERS.count("/") - 2)
-    return F.substring(from_year_on, _TIME_FOLDERS.index(digits) + 1, len(digits)).try_cast("int")
+    return F.substring(time_folders(path), _TIME_FOLDERS.index(digits) + 1, len(digits)).try_cast("int")
 
 
 def _folder_time(path: Column | str, minute: Column) -> Column:

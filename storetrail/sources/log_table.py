@@ -2,10 +2,14 @@
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, or_
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storetrail.sources.files import Location, escape_glob
@@ -61,10 +65,21 @@ class LogTable(PartitionedTable):
         """All rows, through the catalog."""
         return self.spark.table(self.name)
 
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows of the named partitions, chosen by plain comparisons, which a metastore can evaluate."""
+        return self.read().where(_among([name.split("/") for name in partitions]))
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Create the table, or replace all that it held, bookmarks included."""
-        writer = self._writer(rows.select(*self.schema.names))
-        writer.saveAsTable(self.name, mode="overwrite", path=self.location, partitionOverwriteMode="static")
+        """Create the table, or replace all that it held. The old rows stay until the new ones are safely written."""
+        if self.is_filled():
+            self.attach()
+            self.require_batch_table()
+            self.recover()
+            held = self.spark.sql(f"SHOW PARTITIONS {self._identifier()}").collect()
+            self.replace(rows, [name for (name,) in held])
+        else:
+            writer = self._writer(rows.select(*self.schema.names))
+            writer.saveAsTable(self.name, mode="overwrite", path=self.location, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if need be."""
@@ -107,6 +122,10 @@ class LogTable(PartitionedTable):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def is_filled(self) -> bool:
+        """Whether any partition has files."""
+        return self._some_partition() is not None
+
     def is_streamed(self) -> bool:
         """Whether a stream writes the table. Its readers then follow the stream's own list of files."""
         return Location(self.spark, f"{self.location}/_spark_metadata").exists()
@@ -118,7 +137,7 @@ class LogTable(PartitionedTable):
 
     def require_stream_table(self) -> None:
         """Refuse to stream into a table that was loaded in batch, whose rows would vanish from view."""
-        if not self.is_streamed() and self._some_partition():
+        if not self.is_streamed() and self.is_filled():
             raise ValueError(f"The table {self.name} was loaded in batch; a stream needs a table of its own.")
 
     def _published(self, partitions: Sequence[str]) -> None:
@@ -138,13 +157,15 @@ class LogTable(PartitionedTable):
         return self.spark.read.load(escape_glob(folder), self.file_format, basePath=self.location).schema
 
     def _some_partition(self) -> str | None:
-        folder = self.location
-        for column in self.partition_by:
-            names = [name for name in Location(self.spark, folder).subfolders() if name.startswith(f"{column}=")]
-            if not names:
-                return None
-            folder = f"{folder}/{names[0]}"
-        return folder if Location(self.spark, f"{escape_glob(folder)}/part-*").matches() else None
+        return next(self._filled_folders(self.location, self.partition_by), None)
+
+    def _filled_folders(self, folder: str, columns: Sequence[str]) -> Iterator[str]:
+        if columns:
+            for name in Location(self.spark, folder).subfolders():
+                if name.startswith(f"{columns[0]}="):
+                    yield from self._filled_folders(f"{folder}/{name}", columns[1:])
+        elif Location(self.spark, f"{escape_glob(folder)}/part-*").matches():
+            yield folder
 
     def _is_registered(self) -> bool:
         if not self.spark.catalog.tableExists(self.name):
@@ -158,3 +179,14 @@ class LogTable(PartitionedTable):
 
     def _identifier(self) -> str:
         return ".".join(f"`{part}`" for part in self.name.split("."))
+
+
+def _among(partitions: list[list[str]]) -> Column:
+    """The condition for partitions that are given as lists of folders, such as ``["day=2", "hour=5"]``."""
+    conditions = []
+    for folder, below in groupby(sorted(partitions), itemgetter(0)):
+        column, _, value = folder.partition("=")
+        here = F.isnull(column) if value == NULL_FOLDER else F.col(column) == int(value)
+        deeper = [folders[1:] for folders in below if folders[1:]]
+        conditions.append(here & _among(deeper) if deeper else here)
+    return reduce(or_, conditions, F.lit(False))

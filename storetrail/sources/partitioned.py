@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storetrail.session import batched_listing
 from storetrail.sources.files import Location, NewFolder, escape_glob
 from storetrail.sources.tables import no_rows, read_if_present
 from storetrail.workspace import cached
@@ -51,8 +52,14 @@ class PartitionedTable:
         return read_if_present(self.spark, self.location, self.schema).select(*self.schema.names)
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of the named partitions. No other partition is scanned."""
-        return self.read().where(self.partition_name().isin(list(partitions)))
+        """The rows of the named partitions. No other folder is listed or scanned."""
+        folders = (f"{self.location}/{name}" for name in partitions)
+        present = [escape_glob(folder) for folder in folders if Location(self.spark, folder).exists()]
+        if not present:
+            return no_rows(self.spark, self.schema)
+        with batched_listing(self.spark):
+            rows = self.spark.read.load(present, self.file_format, self.schema, basePath=self.location)
+        return rows.select(*self.schema.names)
 
     def partition_name(self) -> Column:
         """The name of the partition to which a row belongs."""
@@ -87,7 +94,11 @@ class PartitionedTable:
         bookmarks = {**self.recover(), **bookmarks}
         copy, seen = NewFolder(self.spark, self.journal, "rows"), Observation()
         observed = rows.select(*self.schema.names).observe(seen, F.collect_set(self.partition_name()).alias("filled"))
-        observed.write.parquet(copy.path, mode="append")
+        try:
+            observed.write.parquet(copy.path, mode="append")
+        except Exception:
+            copy.remove()
+            raise
         filled = set(seen.get["filled"])
         note = {
             "copy": copy.name,
@@ -127,8 +138,9 @@ class PartitionedTable:
             self._writer(rows, spread).save(self.location, mode="overwrite", partitionOverwriteMode="dynamic")
         for folder in (f"{self.location}/{partition}" for partition in note["emptied"]):
             if Location(self.spark, folder).exists():
-                nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.save(folder, self.file_format, mode="overwrite")
+                # A partitioned write of no rows leaves no file.
+                nothing = no_rows(self.spark, self.schema).write.partitionBy(*self.partition_by)
+                nothing.save(folder, self.file_format, mode="overwrite", partitionOverwriteMode="static")
         self._published(note["filled"])
         self._write_note("finished", note)
 

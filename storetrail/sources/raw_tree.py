@@ -10,7 +10,16 @@ from storetrail.functions.numbers import KIB, floor_div
 from storetrail.functions.times import Instant, instant
 from storetrail.session import batched_listing
 from storetrail.sources.files import ANY_AGE, Location, escape_glob
-from storetrail.sources.layout import CATEGORIES, DEPTH, account_glob, fits_layout, folder_hour, hour_globs, path_fact
+from storetrail.sources.layout import (
+    CATEGORIES,
+    DEPTH,
+    account_glob,
+    fits_layout,
+    folder_hour,
+    hour_globs,
+    path_fact,
+    providers_glob,
+)
 from storetrail.sources.tables import no_rows
 
 _LINES = "file_path string, category string, appended_at timestamp, line_text string, line_no bigint"
@@ -24,6 +33,9 @@ _MONTHS = "y=*/m=*"
 
 _PLACEHOLDER = "{share}"
 
+# The line numbers of the part of a file that one task reads lie in one such range.
+LINE_NUMBERS_PER_PART = 2**32
+
 # The hour folders from the first instant up to but excluding the second; None stands for all.
 Hours = tuple[Instant, Instant] | None
 
@@ -34,7 +46,7 @@ class RawTree:
 
     Lines come as ``file_path`` (from the share on), ``category``, ``appended_at`` (when the file last
     grew), ``line_text`` and, except in a stream, ``line_no``. Files outside the layout are never opened,
-    and a missing folder is empty.
+    and a missing folder is empty. Spark does not list files whose names start with a dot or an underscore.
     """
 
     spark: SparkSession
@@ -61,6 +73,11 @@ class RawTree:
         names = self._files(self._every_share()).select(path_fact("file_path", "share_name")).distinct()
         return sorted(name for (name,) in names.collect())
 
+    def providers(self, share: str) -> list[str]:
+        """The names of the provider folders that a share really has."""
+        folders = Location(self.spark, f"{self._share(share)}/{providers_glob()}/*").matches()
+        return sorted({folder.rpartition("/")[2] for folder in folders})
+
     def files(self, share: str, hours: Hours = None) -> DataFrame:
         """``file_path`` and ``file_size`` of a share's log files that are not empty. None is opened."""
         return self._files(self._share(share), hours).where(F.col("file_size") > 0)
@@ -143,7 +160,7 @@ def _with_origin(scan: DataFrame, *more: Column) -> DataFrame:
 def _line_no() -> Column:
     """Rises through a file, with gaps: the KiB at which a task's part of it starts, then the task's row count."""
     part = floor_div(F.col("_metadata.file_block_start"), KIB)
-    return (part * 2**32 + F.monotonically_increasing_id() % 2**32).alias("line_no")
+    return (part * LINE_NUMBERS_PER_PART + F.monotonically_increasing_id() % LINE_NUMBERS_PER_PART).alias("line_no")
 
 
 def _encoded_path() -> Column:

@@ -3,13 +3,16 @@
 import logging
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from storetrail.ingest.load import load_all_shares, load_share, rows_by_share
 from storetrail.ingest.lookups import earliest_rows, operation_counts, requests_between, requests_of_operation
 from storetrail.ingest.quarantine import load_validated
 from storetrail.session import overridden
+from storetrail.sources.layout import PROVIDER_SETTING
 from storetrail.sources.log_table import HOUR_COLUMNS, LogTable
 from storetrail.sources.partitioned import NULL_FOLDER
 from tests.builders import append_lines, data_files, in_time_order, log_line, log_path
@@ -117,6 +120,31 @@ def test_a_mistyped_share_leaves_the_table_as_it_was(spark, raw, target):
     assert table.read().count() == 6
 
 
+def test_a_reload_that_fails_while_reading_or_writing_leaves_the_table_as_it_was(spark, raw, target):
+    append_lines(raw, TREE)
+    before = rows_of(load_share(spark, raw, "acme", *target).read())
+    append_lines(raw, {f"{log_path(share='broken')}.gz": ["not compressed"], log_path(share="new"): [log_line("z")]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_share(spark, raw, "broken", *target)
+    assert_rows(spark.table(target[1]), before)
+
+    def full_disk(table, rows, spread=None, writer=LogTable._writer):
+        return writer(table, rows, lambda dealt: dealt.withColumn("uri", F.raise_error("disk full").cast("string")))
+
+    with mock.patch.object(LogTable, "_writer", full_disk), pytest.raises(Exception, match="disk full"):
+        load_share(spark, raw, "new", *target)
+    assert_rows(spark.table(target[1]), before)
+    assert_rows(load_share(spark, raw, "acme", *target).read(), before)
+
+
+def test_a_wrong_provider_cannot_empty_the_table(spark, raw, target):
+    append_lines(raw, TREE)
+    table = load_share(spark, raw, "acme", *target)
+    with overridden(spark, {PROVIDER_SETTING: "Other"}), pytest.raises(ValueError, match="folders are: Cloud.Storage"):
+        load_share(spark, raw, "acme", *target)
+    assert table.read().count() == 6
+
+
 def test_a_share_without_files_gives_an_empty_table(spark, raw, target):
     Path(raw, "acme").mkdir()
     table = load_share(spark, raw, "acme", *target)

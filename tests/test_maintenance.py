@@ -1,22 +1,25 @@
 """Refreshing, merging, auditing and compacting log tables, and stopping midway. The damaged lines are made up."""
 
+import os
 from itertools import permutations
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from storetrail.ingest.compaction import compact
 from storetrail.ingest.load import load_share
-from storetrail.ingest.merge import merge_deliveries
+from storetrail.ingest.merge import merge_deliveries, merge_share
 from storetrail.ingest.parse import log_rows
 from storetrail.ingest.reconcile import reconcile
 from storetrail.ingest.refresh import refresh_share, refresh_with_report
+from storetrail.sources.archive import LINE_NUMBERS_PER_PIECE, archive_tree, restore_tree
 from storetrail.sources.log_table import LOG_COLUMNS, LogTable
 from storetrail.sources.partitioned import PartitionedTable
 from storetrail.sources.raw_tree import RawTree
 from tests.builders import append_lines, at, data_files, frame, in_time_order, log_line, log_path, stopped_at
-from tests.comparison import assert_rows, rows_of, values_of
+from tests.comparison import assert_rows, query_plan, rows_of, values_of
 
 # Before a change is announced, before its files are in place, and before it is marked as finished.
 STOPS = [(PartitionedTable, "_write_note"), (PartitionedTable, "_publish"), (LogTable, "_published")]
@@ -89,6 +92,16 @@ def test_a_refresh_of_recent_hours_leaves_older_changes_for_a_wider_one(spark, r
     assert_equals_full_load(spark, raw, target)
 
 
+def test_a_refresh_after_an_outage_takes_the_files_in_bounded_steps(spark, raw, target):
+    append_lines(raw, {file_of(1): [line("a", 1)]})
+    refresh_share(spark, raw, "acme", *target)
+    append_lines(raw, {file_of(hour): [line("b", hour), line("late", 1)] for hour in (1, 2, 3)})
+    with mock.patch.object(RawTree, "lines_of", autospec=True, side_effect=RawTree.lines_of) as opened:
+        assert refresh_share(spark, raw, "acme", *target, files_per_step=2) == [partition(hour) for hour in (1, 2, 3)]
+    assert [sorted(call.args[2]) for call in opened.call_args_list] == [[file_of(1), file_of(2)], [file_of(3)]]
+    assert_equals_full_load(spark, raw, target)
+
+
 def test_rows_outlive_their_raw_files(spark, tmp_path, target):
     append_lines(f"{tmp_path}/then", {file_of(1): [line("a", 1)]})
     append_lines(f"{tmp_path}/now", {file_of(2): [line("late", 1)]})
@@ -130,6 +143,27 @@ def test_a_stopped_merge_can_be_run_again(spark, target, stop):
     assert_rows(merge_deliveries(spark, revised, *target).read().select("correlationId", "hour"), [("a", 2), ("b", 1)])
 
 
+def test_a_late_line_in_an_old_file_revives_nothing_but_can_revise(spark, raw, target):
+    def merge(minute, hour, *texts, end="\n"):
+        append_lines(raw, {file_of(hour): texts}, end)
+        os.utime(Path(raw, file_of(hour)), (60 * minute,) * 2)
+        return dict(rows_of(merge_share(spark, raw, "acme", *target).read().select("correlationId", "uri")))
+
+    last = line("b", 10, uri="last")
+    merge(1, 10, line("a", 10, uri="stale"), last[:20], end="")
+    merge(2, 11, line("a", 10, uri="revised"), line("b", 10, uri="first"))
+    assert merge(3, 10, last[20:], line("c", 10)) == {"a": "revised", "b": "last", "c": None}
+
+
+def test_a_file_longer_than_a_piece_is_restored_whole_and_its_revisions_win(spark, raw, target, tmp_path):
+    versions = [[line(f"id-{number}", 1, uri=version) for number in range(50)] for version in ("stale", "revised")]
+    append_lines(raw, {file_of(1): [*versions[0], *[""] * LINE_NUMBERS_PER_PIECE, *versions[1]]})
+    archive_tree(RawTree(spark, raw), f"{tmp_path}/data")
+    assert restore_tree(spark, f"{tmp_path}/data", f"{tmp_path}/again") == 1
+    assert Path(tmp_path, "again", file_of(1)).read_bytes() == Path(raw, file_of(1)).read_bytes()
+    assert values_of(merge_share(spark, f"{tmp_path}/again", "acme", *target).read(), "uri") == ["revised"] * 50
+
+
 def test_a_table_of_another_kind_of_job_is_refused(spark, raw, target):
     append_lines(raw, {file_of(1): [line("a", 1)]})
     load_share(spark, raw, "acme", *target)
@@ -159,6 +193,12 @@ def fragmented(spark, target) -> LogTable:
     return table
 
 
+def test_partitions_are_chosen_by_plain_comparisons(fragmented):
+    chosen = fragmented.read_partitions([name for name in data_files(fragmented.location) if name != partition(1)])
+    assert values_of(chosen, "hour") == [2, *[None] * 4]
+    assert "concat" not in query_plan(chosen, "formatted")
+
+
 def test_compaction_merges_small_files_and_leaves_the_rest(spark, target, fragmented):
     rows, before = rows_of(fragmented.read()), data_files(fragmented.location)
     report = compact(spark, *target).select("hour", "row_count", "files_before", "files_after")
