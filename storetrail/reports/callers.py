@@ -82,18 +82,18 @@ def outdated_clients(requests: DataFrame, oldest_supported: str = "2019-12-12")
 
 
 def signed_url_usage(requests: DataFrame) -> DataFrame:
-    """The use of signed URLs per account, access policy and permissions.
+    """Who uses which signed URL: one row per account, access policy, permissions, signature and caller.
 
-    It shows whom revoking a policy would cut off, and which policies to revoke because their
-    signatures travelled unencrypted.
+    It shows whom revoking a policy would cut off, and which signatures to revoke because they travelled
+    unencrypted. A signature is a secret, so it is named by its SHA-256 fingerprint.
     """
-    policy, permissions = (query_parameter("uri", name) for name in ("policy", "sp"))
+    policy, permissions, signature = (query_parameter("uri", name) for name in ("policy", "sp", "sig"))
+    fingerprint = F.sha2(signature, 256).alias("signature_sha256")
     return (
-        requests.where(F.col("uri").contains("sig=") & query_parameter("uri", "sig").isNotNull())
-        .groupBy("account", policy.alias("policy"), permissions.alias("permissions"))
+        requests.where(F.col("uri").contains("sig=") & signature.isNotNull())
+        .groupBy("account", policy.alias("policy"), permissions.alias("permissions"), fingerprint, "caller_host")
         .agg(
             F.count("*").alias("requests"),
-            F.count_distinct("caller_host").alias("callers"),
             F.count_if(unencrypted()).alias("unencrypted"),
             F.count_if(F.col("status_code") == 403).alias("denied"),
             read_bytes().alias("read_bytes"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import GIB, digest, total
+from storetrail.functions.numbers import GIB, total
 from storetrail.functions.times import utc_date
 from storetrail.operators.joins import broadcast_if_small
 from storetrail.operators.ranking import ranked_by_weight
@@ -15,13 +15,9 @@ _PRICED_FIELDS = ("request_time", "operation_name", "response_body_size")
 
 
 def billable(requests: DataFrame, *payer: str) -> DataFrame:
-    """Each request once, with its ``payer`` and what prices it. Records that differ only in their arrival are copies.
-
-    The other fields only tell apart a payer's requests of the same microsecond, so they are shuffled as a digest.
-    """
-    kept = (*payer, *_PRICED_FIELDS)
-    others = [name for name in requests.columns if name not in {"arrived_at", *kept, *DERIVED_FIELDS}]
-    return requests.select(*kept, digest(*others)).distinct().select(*kept)
+    """Each request once, with its ``payer`` and what prices it. Records that differ only in arrival are copies."""
+    logged = [name for name in requests.columns if name not in {"arrived_at", *payer, *DERIVED_FIELDS}]
+    return requests.select(*payer, *logged).distinct().select(*payer, *_PRICED_FIELDS)
 
 
 def with_prices(requests: DataFrame, operation_prices: DataFrame) -> DataFrame:

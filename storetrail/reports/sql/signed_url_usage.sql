@@ -7,8 +7,9 @@ WITH signed AS (
 SELECT account,
        [p[8:] FOR p IN parameters IF p LIKE 'policy=%'][1] AS policy,
        [p[4:] FOR p IN parameters IF p LIKE 'sp=%'][1] AS permissions,
-       count(*) AS requests, count(DISTINCT caller_host) AS callers,
+       sha256([p[5:] FOR p IN parameters IF p LIKE 'sig=%'][1]) AS signature_sha256,
+       caller_host, count(*) AS requests,
        count(*) FILTER (lower(protocol) = 'http') AS unencrypted, count(*) FILTER (status_code = 403) AS denied,
        sum(bytes_read)::BIGINT AS read_bytes, max(request_time) AS last_seen
 FROM signed
-GROUP BY 1, 2, 3
+GROUP BY 1, 2, 3, 4, 5
