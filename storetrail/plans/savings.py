@@ -25,7 +25,8 @@ def caller_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_data_savings(spark: SparkSession, data_dir: str, modified_before: Instant = COLD_BEFORE) -> DataFrame:
     """Estimate the saving from moving untouched data to the Cool tier."""
     objects, prices = (read_table(spark, data_dir, name) for name in ("stored_objects", "tier_prices"))
-    return storage.cold_data_savings(objects, read_requests(spark, data_dir), prices, modified_before)
+    use = storage.object_use(read_requests(spark, data_dir))
+    return storage.cold_data_savings(objects, use, prices, modified_before)
 
 
 def lifecycle_rule_savings(
@@ -38,7 +39,7 @@ def lifecycle_rule_savings(
 
 def written_never_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find datasets whose new objects nobody reads or deletes."""
-    return storage.written_never_read(read_requests(spark, data_dir))
+    return storage.written_never_read(storage.object_use(read_requests(spark, data_dir)))
 
 
 def small_file_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

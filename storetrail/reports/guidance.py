@@ -6,21 +6,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.functions.numbers import GIB, MIB, digest, total
+from storetrail.functions.numbers import GIB, MIB, total
 from storetrail.functions.requests import DOWNLOADS, STATUS_CHECKS, throttled
-from storetrail.functions.times import instant
+from storetrail.functions.times import DAY, instant, periods_since
 from storetrail.operators.ranking import top_per_group
 from storetrail.reports.callers import operation_transitions
-from storetrail.reports.cost import REQUESTS_PER_PRICE, billable, with_prices
+from storetrail.reports.cost import REQUESTS_PER_PRICE, with_prices
 from storetrail.reports.reads import contiguous_read_runs, missing_path_polling, repeated_reads
-from storetrail.reports.storage import cold_data_savings, written_never_read
+from storetrail.reports.storage import cold_data_savings, object_use, written_never_read
 from storetrail.reports.writes import upload_cycles
+from storetrail.sources.tables import with_derived_fields
+from storetrail.workspace import snapshot
 
 # The size of one read or append that clients are advised to aim for.
 TRANSFER_BYTES = 4 * MIB
 
 MONTH = timedelta(days=30)
 
+# The log begins and ends with a day that has at least this share of a typical day's requests.
+_BUSY_SHARE = 0.05
+
 # For each recommendation: what to do, and its evidence, filled with (1) cases, (2) requests and (3) bytes.
 ADVICE = {
     "coalesce_range_reads": (
@@ -58,7 +63,11 @@ ADVICE = {
 }
 
 _AMOUNTS = ("cases", "requests", "bytes")
-_UPLOAD_FIELDS = ("account", "uri", "object_path", "request_time", "operation_name", "status_code", "request_body_size")
+
+# What the advice looks at. Deliveries of one request that agree in these are the same to it.
+_FIELDS = """
+    account category request_time caller_ip_address operation_name status_code uri
+    etag download_range request_body_size response_body_size""".split()
 
 
 def optimization_guidance(
@@ -71,11 +80,13 @@ def optimization_guidance(
     """Each account's recommendations, ranked by ``monthly_saving``, with the evidence for each.
 
     Requests and bytes that could be avoided are valued at the prices in force when the log ends, and
-    scaled from the time it covers (a day at least) to 30 days. New objects are taken to lie in
-    ``default_tier``. Each saving is estimated by itself; two may overlap, so their sum is an upper bound.
+    scaled from its days with traffic to 30 days. Each request counts once, however often it was delivered.
+    New objects are taken to lie in ``default_tier``. Each saving is estimated by itself; two may overlap,
+    so their sum is an upper bound.
     """
-    start, end = _period(requests)
-    months = max(end - start, timedelta(days=1)) / MONTH
+    requests = _without_redeliveries(requests)
+    days, end = _period(requests)
+    months = timedelta(days=days) / MONTH
     charge = F.col("requests") * F.col("price_per_10k").cast("double") / REQUESTS_PER_PRICE
     charge += F.col("bytes") * F.col("price_per_gib").cast("double") / GIB
     wasted = _summed(_named(_wasted_requests(requests)), _AMOUNTS, "operation_name")
@@ -99,11 +110,28 @@ def optimization_guidance(
     return ranked.select("account", "priority", *explained.columns[1:])
 
 
-def _period(requests: DataFrame) -> tuple[datetime, datetime]:
-    """The first and the last request. One dated after its own delivery has a wrong clock, and does not count."""
-    seconds = F.unix_seconds(F.when(F.col("request_time") <= F.col("arrived_at"), F.col("request_time")))
-    first, last = requests.agg(F.min(seconds), F.max(seconds)).first()
-    return datetime.fromtimestamp(first or 0, timezone.utc), datetime.fromtimestamp(last or 0, timezone.utc)
+def _without_redeliveries(requests: DataFrame) -> DataFrame:
+    """One narrow, parsed copy of the requests, from which all findings are made."""
+    once = requests.groupBy("correlation_id", *_FIELDS).agg(F.min("arrived_at").alias("arrived_at"))
+    # From here on a URI only has to show that it names an object.
+    parsed = with_derived_fields(once).withColumn("uri", F.when(F.col("object_path").isNotNull(), "///"))
+    return snapshot(parsed.drop("correlation_id"), "requests")
+
+
+def _period(requests: DataFrame) -> tuple[int, datetime]:
+    """How many days hold traffic, from the first busy one to the last, and when that traffic ends.
+
+    Stray records outside them have a wrong clock, as does one that is dated after its own delivery.
+    """
+    plausible = requests.where(F.col("request_time") <= F.col("arrived_at"))
+    by_day = plausible.groupBy(periods_since("request_time", DAY))
+    days = sorted(by_day.agg(F.count("*").alias("size"), F.max(F.unix_seconds("request_time")).alias("end")).collect())
+    if not days:
+        return 1, datetime.fromtimestamp(0, timezone.utc)
+    # The size of the day in which the average request lies, to which strays add next to nothing.
+    typical = sum(day.size**2 for day in days) / sum(day.size for day in days)
+    busy = [place for place, day in enumerate(days) if day.size >= _BUSY_SHARE * typical]
+    return busy[-1] - busy[0] + 1, datetime.fromtimestamp(days[busy[-1]].end, timezone.utc)
 
 
 def _wasted_requests(requests: DataFrame) -> dict[str, DataFrame]:
@@ -113,16 +141,16 @@ def _wasted_requests(requests: DataFrame) -> dict[str, DataFrame]:
     checks = operation_transitions(requests).where(
         F.col("from_operation").isin(*STATUS_CHECKS) & F.col("to_operation").isin(*DOWNLOADS)
     )
-    # Otherwise a flush that was only delivered twice would look like one too many.
-    uploads = upload_cycles(requests.select(*_UPLOAD_FIELDS, digest("correlation_id")).distinct())
-    read, append, poll = (F.lit(name) for name in ("ReadFile", "AppendFile", "GetPathStatus"))
+    own = ["operation_name"]
+    operation = F.col("operation_name")
+    repeats = repeated_reads(requests, per=own)
     return {
-        "coalesce_range_reads": _cases(contiguous_read_runs(requests), read, extra_reads),
-        "cache_repeated_reads": _cases(repeated_reads(requests), read, F.col("repeats"), F.col("repeat_bytes")),
-        "buffer_uploads": _cases(uploads, append, extra_writes),
-        "replace_polling": _cases(missing_path_polling(requests), poll, F.col("misses") - 1),
+        "coalesce_range_reads": _cases(contiguous_read_runs(requests, per=own), operation, extra_reads),
+        "cache_repeated_reads": _cases(repeats, operation, F.col("repeats"), F.col("repeat_bytes")),
+        "buffer_uploads": _cases(upload_cycles(requests), F.lit("AppendFile"), extra_writes),
+        "replace_polling": _cases(missing_path_polling(requests, noting=own), operation, F.col("misses") - 1),
         "skip_status_checks": _cases(checks, F.col("from_operation"), F.col("transitions")),
-        "smooth_bursts": _cases(billable(requests.where(throttled()), "account"), F.col("operation_name"), F.lit(1)),
+        "smooth_bursts": _cases(requests.where(throttled()), operation, F.lit(1)),
     }
 
 
@@ -136,7 +164,8 @@ def _wasted_storage(
         return affected.select("account", objects, F.lit(0), size, saving).toDF("account", *_AMOUNTS, "saving")
 
     rent = tier_prices.where(F.col("access_tier") == default_tier).select(F.min("price_per_gib_month")).scalar()
-    cold, unread = cold_data_savings(stored_objects, requests, tier_prices, cold_before), written_never_read(requests)
+    use = snapshot(object_use(requests), "objects")
+    cold, unread = cold_data_savings(stored_objects, use, tier_prices, cold_before), written_never_read(use)
     return {
         "move_cold_data": cases(cold, "cold_objects", "cold_bytes", F.col("monthly_saving")),
         "expire_unread_output": cases(unread, "unread_objects", "unread_bytes", F.col("unread_bytes") / GIB * rent),

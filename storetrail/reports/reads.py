@@ -36,11 +36,14 @@ def range_size_histogram(requests: DataFrame) -> DataFrame:
     return buckets.withColumn("cumulative_share", sized.over(account.orderBy("bucket_bytes")) / sized.over(account))
 
 
-def contiguous_read_runs(requests: DataFrame) -> DataFrame:
-    """The runs in which a caller reads an object range after adjoining range; one request could replace each."""
+def contiguous_read_runs(requests: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The runs in which a caller reads an object range after adjoining range; one request could replace each.
+
+    Reads that differ in the columns ``per`` form separate runs.
+    """
     reads = _range_reads(requests.where(has_caller() & has_time()))
     ranges = reads.withColumnsRenamed({"range_start": "first", "range_end": "last"})
-    runs = adjoining_runs(ranges, ("account", "object_path", "caller_host"), "request_time")
+    runs = adjoining_runs(ranges, ("account", "object_path", "caller_host", *per), "request_time")
     return runs.withColumnsRenamed({"first": "first_byte", "last": "last_byte", "members": "reads"})
 
 
@@ -55,13 +58,13 @@ def read_amplification(requests: DataFrame) -> DataFrame:
     )
 
 
-def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE) -> DataFrame:
-    """Per caller, the downloads of content that it had fetched at most ``cache_for`` earlier."""
+def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE, per: Sequence[str] = ()) -> DataFrame:
+    """Per caller and the columns ``per``, the downloads of content that it fetched at most ``cache_for`` earlier."""
     content = (*_CONTENT, "caller_host")
     reads = (
         _versioned(requests.where(has_caller()))
         .groupBy(*content, "request_micros")
-        .agg(F.max("response_body_size").alias("size"))
+        .agg(F.max("response_body_size").alias("size"), *(F.max(name).alias(name) for name in per))
     )
 
     def repeat(window: WindowSpec) -> dict[str, Column]:
@@ -69,7 +72,7 @@ def repeated_reads(requests: DataFrame, cache_for: int = 5 * MINUTE) -> DataFram
 
     return (
         over_recent(reads, content, ["request_micros"], cache_for, repeat)
-        .groupBy("account", "caller_host")
+        .groupBy("account", "caller_host", *per)
         .agg(
             F.count("*").alias("reads"),
             F.count_if("is_repeat").alias("repeats"),
@@ -82,30 +85,37 @@ def cache_hit_curve(requests: DataFrame, keep_minutes: Sequence[int] = CACHE_MIN
     """What a cache in front of each account would serve, by how long it keeps content after its last use.
 
     The cache is shared by all callers and has room for everything. Each read's distance from the one
-    before is found once, and decides for all of ``keep_minutes``.
+    before is found once, and decides for all of ``keep_minutes``. Of simultaneous downloads the largest
+    goes first, and the cache serves the others. A record that is delivered again is no further download.
     """
+    downloads = (
+        _versioned(requests)
+        .groupBy(*_CONTENT, "request_micros", "correlation_id", "caller_ip_address")
+        .agg(F.coalesce(F.max("response_body_size"), F.lit(0)).alias("size"))
+    )
     previous = {"previous": Running(F.max, F.col("request_micros"), strict=True)}
-    size = F.max("response_body_size").alias("size")
-    reads = running(_versioned(requests), _CONTENT, "request_micros", previous, [size])
-    is_hit = F.col("pause") <= F.col("keep_minutes")
+    measures = [F.count("*").alias("reads"), F.sum("size").alias("bytes"), F.max("size").alias("first_bytes")]
+    instants = running(downloads, _CONTENT, "request_micros", previous, measures)
+    is_miss = F.col("pause").isNull() | (F.col("pause") > F.col("keep_minutes"))
     return (
-        reads.groupBy("account", (-floor_div(F.col("previous") - F.col("request_micros"), MINUTE)).alias("pause"))
-        .agg(F.count("*").alias("reads"), F.sum("size").alias("bytes"))
+        instants.groupBy("account", (-floor_div(F.col("previous") - F.col("request_micros"), MINUTE)).alias("pause"))
+        .agg(F.count("*").alias("firsts"), *(F.sum(name).alias(name) for name in ("reads", "bytes", "first_bytes")))
         .withColumn("keep_minutes", F.explode(F.lit(sorted(set(keep_minutes)))))
         .groupBy("account", "keep_minutes")
         .agg(
             F.sum("reads").alias("reads"),
-            total(F.when(is_hit, F.col("reads"))).alias("hits"),
-            total(F.when(is_hit, F.col("bytes"))).alias("hit_bytes"),
+            (F.sum("reads") - total(F.when(is_miss, F.col("firsts")))).alias("hits"),
+            (F.sum("bytes") - total(F.when(is_miss, F.col("first_bytes")))).alias("hit_bytes"),
         )
         .withColumn("hit_share", F.col("hits") / F.col("reads"))
     )
 
 
-def missing_path_polling(requests: DataFrame, min_misses: int = 5) -> DataFrame:
+def missing_path_polling(requests: DataFrame, min_misses: int = 5, noting: Sequence[str] = ()) -> DataFrame:
     """The streaks in which a caller keeps asking for a path that is not there, and when it then was.
 
     Most lookups are hits on paths that were never missed, so those are dropped before anything is sorted.
+    The columns in ``noting`` are carried over from a streak's misses, by their greatest value.
     """
     keys = ("account", "caller_host", "object_path")
     missed = F.col("status_code") == 404
@@ -116,6 +126,7 @@ def missing_path_polling(requests: DataFrame, min_misses: int = 5) -> DataFrame:
         "first_miss_at": Measure(F.min, miss_time),
         "last_miss_at": Measure(F.max, miss_time),
         "misses": Measure(F.sum, F.bool_or(missed).cast("int")),
+        **{name: Measure(F.max, F.max(F.when(missed, F.col(name)))) for name in noting},
     }
     suspects = join_groups(lookups, polled, keys, "left_semi")
     return (

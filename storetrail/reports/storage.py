@@ -30,19 +30,39 @@ RULE_DAYS = (7, 30, 90, 180, 365)
 _OBJECT = ["account", "object_path"]
 
 
+def object_use(requests: DataFrame) -> DataFrame:
+    """One row per object that a successful request names.
+
+    It says whether the object was ``written``, whether it then stayed ``unread`` and undeleted, and the ``bytes``
+    that were uploaded to it. Requests without a time only name their object.
+    """
+    written_at, used_at = (
+        F.max(F.when(is_operation(*names), F.col("request_time"))) for names in (COMMITS, DOWNLOADS + DELETES)
+    )
+    return (
+        requests.where(succeeded() & has_object())
+        .groupBy(*_OBJECT)
+        .agg(
+            written_at.isNotNull().alias("written"),
+            (used_at.isNull() | (used_at < written_at)).alias("unread"),
+            F.sum(F.when(is_operation(*UPLOADS) & has_time(), F.col("request_body_size"))).alias("bytes"),
+        )
+    )
+
+
 def cold_data_savings(
     stored_objects: DataFrame,
-    requests: DataFrame,
+    use: DataFrame,
     tier_prices: DataFrame,
     modified_before: Instant,
     target_tier: str = "Cool",
 ) -> DataFrame:
     """Per dataset, the monthly saving from moving its cold objects to ``target_tier``.
 
-    An object is cold if no successful request names it, it was last modified before ``modified_before``,
+    An object is cold if it has no row of ``object_use``, it was last modified before ``modified_before``,
     and its own tier is known to be dearer.
     """
-    touched = requests.where(succeeded()).select(*_OBJECT, F.lit(True).alias("touched")).distinct()
+    touched = use.select(*_OBJECT, F.lit(True).alias("touched"))
     is_cold = F.col("touched").isNull() & (F.col("last_modified") < instant(modified_before)) & (F.col("premium") > 0)
     cold_bytes = F.when(is_cold, F.col("size_bytes"))
     return (
@@ -88,22 +108,10 @@ def lifecycle_rule_savings(
     )
 
 
-def written_never_read(requests: DataFrame) -> DataFrame:
-    """Per dataset, the objects written in the log that were neither read nor deleted after their last write."""
-    written_at, used_at = (
-        F.max(F.when(is_operation(*names), F.col("request_time"))) for names in (COMMITS, DOWNLOADS + DELETES)
-    )
-    objects = (
-        requests.where(is_operation(*UPLOADS, *COMMITS, *DOWNLOADS, *DELETES) & succeeded() & has_time() & has_object())
-        .groupBy(*_OBJECT)
-        .agg(
-            written_at.isNotNull().alias("written"),
-            (used_at.isNull() | (used_at < written_at)).alias("unread"),
-            F.sum(F.when(is_operation(*UPLOADS), F.col("request_body_size"))).alias("bytes"),
-        )
-    )
+def written_never_read(use: DataFrame) -> DataFrame:
+    """Per dataset, the objects of ``object_use`` that were neither read nor deleted after their last write."""
     return (
-        objects.where("written")
+        use.where("written")
         .groupBy("account", dataset("object_path").alias("dataset"))
         .agg(
             F.count("*").alias("written_objects"),

@@ -50,13 +50,13 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_requests(records: DataFrame) -> DataFrame:
-    """Lift the properties of access records to the top level and add the derived fields.
+    """Lift the properties of access records to the top level and add the derived fields."""
+    return with_derived_fields(records.select("*", "properties.*").drop("properties"))
 
-    These are the caller, the object, the time in microseconds and the byte range. Spark computes only
-    those that a job uses.
-    """
+
+def with_derived_fields(flat: DataFrame) -> DataFrame:
+    """Add the caller, the object, the time in microseconds and the byte range. Spark computes only those in use."""
     start, end = map(offset, range_text("download_range"))
-    flat = records.select("*", "properties.*").drop("properties")
     derived = flat.withColumns(
         {
             "caller_host": caller_host("caller_ip_address"),

@@ -1,5 +1,6 @@
 """Each wasteful habit is recognised, valued and ranked."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from storetrail.functions.numbers import GIB
@@ -10,7 +11,7 @@ from tests.comparison import assert_rows, assert_scalable, rows_of
 
 
 def habits() -> list[dict]:
-    """Thirty days of log with one account per habit, and one whose only faults are redeliveries and a wrong clock."""
+    """Thirty days of log with one account per habit, and one whose only faults are redeliveries and wrong clocks."""
 
     def calls(account, *steps):
         return [record(at(seconds=second), account=account, **step) for second, step in enumerate(steps)]
@@ -18,23 +19,28 @@ def habits() -> list[dict]:
     def write(operation, size=None):
         return {"category": "write", "operation_name": operation, "request_body_size": size}
 
+    blob = {"operation_name": "GetBlob"}
     return [
         *calls("ranges", *({"download_range": f"bytes={start}-{start + 99}"} for start in (0, 100, 200, 300))),
         *calls("repeats", *[{"response_body_size": GIB}] * 3),
         *calls("appends", write("CreatePathFile"), *[write("AppendFile", 10), write("FlushFile")] * 3, {}),
         *calls("polls", *[{"operation_name": "GetPathStatus", "status_code": 404}] * 6),
+        *calls("blob ranges", *({**blob, "download_range": f"bytes={start}-{start + 99}"} for start in (0, 100))),
+        *calls("blob repeats", *[{**blob, "response_body_size": 0}] * 3),
+        *calls("blob polls", *[{**blob, "status_code": 404}] * 6),
         *calls("checks", {"operation_name": "GetPathStatus"}, {}),
-        *calls("unread", write("PutBlob", 2 * GIB)),
+        *calls("unread", write("PutBlob", 2 * GIB)) * 2,
         *calls("bursts", {"status_code": 503}, {**write("AppendFile"), "status_code": 503}) * 2,
         *calls("tidy", write("CreatePathFile"), write("AppendFile", 10), write("FlushFile"), {}) * 2,
-        record(at(days=30), account="tidy", uri=uri("/data/sales/used")),
+        *(record(at(days=1, hours=hour), account="tidy", uri=uri("/data/sales/used")) for hour in range(29 * 24)),
+        record(datetime(1970, 1, 1), account="tidy", arrived_at=at(days=1)),
         record(at(days=9000), account="tidy", arrived_at=at(days=1)),
     ]
 
 
 def test_each_habit_gets_its_advice_and_saving(spark):
     stored = [("/data/sales/used", account, 10 * GIB, "Hot", at(days=-90)) for account in ("cold", "tidy")]
-    prices = {"ReadFile": 10_000, "AppendFile": 20_000, "GetPathStatus": 30_000}
+    prices = {"ReadFile": 10_000, "AppendFile": 20_000, "GetPathStatus": 30_000, "GetBlob": 70_000}
     advice = optimization_guidance(
         requests(spark, habits()),
         frame(spark, "stored_objects", stored),
@@ -48,6 +54,9 @@ def test_each_habit_gets_its_advice_and_saving(spark):
             ("repeats", "cache_repeated_reads", 2, 2 * GIB, 12.0),
             ("appends", "buffer_uploads", 4, 0, 8.0),
             ("polls", "replace_polling", 5, 0, 15.0),
+            ("blob ranges", "coalesce_range_reads", 1, 0, 7.0),
+            ("blob repeats", "cache_repeated_reads", 2, 0, 14.0),
+            ("blob polls", "replace_polling", 5, 0, 35.0),
             ("checks", "skip_status_checks", 1, 0, 3.0),
             ("bursts", "smooth_bursts", 2, 0, 3.0),
             ("unread", "expire_unread_output", 0, 2 * GIB, 1.0),
@@ -59,6 +68,7 @@ def test_each_habit_gets_its_advice_and_saving(spark):
 def test_advice_is_ranked_by_saving_and_explained(spark, sample_dir):
     result = savings.optimization_guidance(spark, sample_dir)
     assert_scalable(result)
+    assert not [file for file in result.inputFiles() if "access_records" in file]
     advice = result.toArrow().to_pandas()
     assert set(advice.recommendation) == set(ADVICE) and advice.evidence.str.match(r"[1-9]\d* ").all()
     for _, own in advice.sort_values("priority").groupby("account"):
