@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 from tests.crowded import save_crowded_tables
 
 
+def sample_folder(size: str) -> str:
+    """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample folder {size}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session without the library's settings and far from UTC, since no result may depend on either."""
@@ -32,13 +39,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables at a size at which every report has rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The sample tables at a size at which estimates and models can be scored."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

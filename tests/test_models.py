@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storetrail.functions.times import instant
+from storetrail.functions.times import HOUR, instant, within
 from storetrail.models.callers import OPERATION_SHARES, classify_caller_workload, cluster_callers
 from storetrail.models.forecast import forecast_hourly_requests
 from storetrail.models.latency import expected_latencies, latency_incidents
@@ -116,3 +116,12 @@ def test_a_slow_hour_is_an_incident_but_large_transfers_and_one_straggler_are_no
 def test_incidents_are_rare_in_the_sample(spark, large_sample_dir):
     hours = estimates.latency_incidents(spark, large_sample_dir).toArrow().to_pandas()
     assert hours.slowdown.median() == pytest.approx(1, abs=0.1) and hours.is_incident.mean() < 0.02
+
+
+def test_a_slow_period_that_is_injected_into_the_sample_is_found(spark, large_sample_dir):
+    sample = read_requests(spark, large_sample_dir)
+    busiest = F.col("account") == sample.groupBy("account").count().orderBy(F.desc("count")).first().account
+    slow = busiest & within("request_time", at(days=11, hours=10), 3 * HOUR)
+    slowed = sample.withColumn("server_latency_ms", F.col("server_latency_ms") * F.when(slow, 5).otherwise(1))
+    incidents = latency_incidents(slowed, TRAIN_BEFORE).where(busiest & F.col("is_incident"))
+    assert {at(days=11, hours=hour) for hour in (10, 11, 12)} <= set(values_of(incidents, "hour_start"))
