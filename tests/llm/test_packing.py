@@ -78,8 +78,8 @@ def test_partitions_with_a_gap_gain_from_exchanging_pieces(spark):
 
 
 def test_sequences_give_back_every_documents_ids(spark):
-    rows = [(1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, "<|endoftext|> é许"), (None, "b"), (6, "c"), (6, "c")]
-    rows += [(7, text_of("long", 50_000)), *((n, text_of(n, n % 9)) for n in range(10, 60))]
+    rows = [(1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, "<|endoftext|> é许"), (None, "b")]
+    rows += [(6, "c"), (6, "c"), (7, text_of("long", 50_000)), *((n, text_of(n, n % 9)) for n in range(10, 60))]
     tokenizer, expected = Tokenizer.from_str(definition()), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

@@ -3,7 +3,6 @@
 from random import Random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -73,5 +72,4 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_plan_matches_its_statement(spark, sample_dir):
-    result = plans.substring_dedup(spark, sample_dir).drop("removed_spans")
-    assert assert_matches_sql(result, statement("kept_words"), sample_dir) > 0
+    assert assert_matches_sql(plans.substring_dedup(spark, sample_dir), statement("kept_words"), sample_dir) > 0

@@ -26,7 +26,7 @@ def test_entries_become_intervals(spark):
     history = [("block", 0, None), ("remove", 2, None), ("block", 4, 5), ("block", 4, 6), ("block", 4, 6)]
     history += [("allow", 4, 9), ("block", 7, 7), ("allow", 8, None), ("block", None, None), ("ban", 9, None)]
     rows = [("spam", "https://A.example/x/", *entry) for entry in [*history, (None, 9, None)]]
-    rows += [(None, "a.example/x", "block", 1, None), ("spam", None, "block", 0, None), ("spam", "/x", "block", 0, None)]
+    rows += [(None, "a.example/x", "block", 1, None), *(("spam", bad, "block", 0, None) for bad in (None, "/x"))]
     expected = [("spam", "block", 0, 2), ("spam", "block", 4, 6), ("spam", "allow", 8, None), (None, "block", 1, None)]
     assert_rows(
         validity_intervals(entries(spark, rows)),
@@ -82,5 +82,6 @@ def test_odd_urls_and_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert_rows(judge_captures(captures(spark, [("a.example", 0)]), entries(spark, [])).select("verdict"), [("unlisted",)])
+    without_lists = judge_captures(captures(spark, [("a.example", 0)]), entries(spark, []))
+    assert_rows(without_lists.select("verdict"), [("unlisted",)])
     assert_rows(judge_captures(captures(spark, []), entries(spark, [("spam", "a.example", "block", 0, None)])), [])
