@@ -241,7 +241,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_group(spark):
 
 def test_a_tiled_join_equals_a_plain_one(spark, draw):
     left, right = ([(draw.choice(KEYS), draw.randrange(30)) for _ in range(size)] for size in (90, 40))
-    joined = join_in_tiles(frame(spark, "key string, a int", left), frame(spark, "key string, b int", right), ["key"], 9)
+    joined = join_in_tiles(frame(spark, "k string, a int", left), frame(spark, "k string, b int", right), ["k"], 9)
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other and key is not None])
 
 

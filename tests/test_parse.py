@@ -69,13 +69,15 @@ def test_both_parsers_accept_just_what_a_strict_parser_takes_for_an_object(spark
             return False
 
     def damaged(text):
-        for scrap in draw.sample([*'{}[],:"\\ 1', "", '],"x":[', '],"y":true}', ',"z":', "null", "{}"], draw.randrange(4)):
+        scraps = [*'{}[],:"\\ 1', "", '],"x":[', '],"y":true}', ',"z":', "null", "{}"]
+        for scrap in draw.sample(scraps, draw.randrange(4)):
             place = draw.choice([0, len(text), draw.randrange(len(text))])
             text = text[:place] + scrap + text[place + draw.randrange(2) :]
         return text
 
     texts = [damaged(log_line("a", properties=draw.choice([{"etag": "v"}, "flat", [1]]))) for _ in range(2000)]
-    typed, untyped = opened(parse_envelope("line_text", RAW_SCHEMA)), opened_members(parse_untyped_envelope("line_text"))
+    typed = opened(parse_envelope("line_text", RAW_SCHEMA))
+    untyped = opened_members(parse_untyped_envelope("line_text"))
     accepted = lines(spark, texts).select("line_text", typed.isNotNull(), untyped.isNotNull())
     assert_rows(accepted, [(text, is_object(text), is_object(text)) for text in texts])
 

@@ -124,8 +124,8 @@ def test_the_stored_plan_maps_the_three_log_containers(spark, crowded_dir, tmp_p
 
 
 def test_endpoints_and_the_invited_application_are_planned_if_given(spark, accounts, catalogs):
-    asked = frame(spark, "send_requests", [(1, "t", "full", "lake", None, True), (2, "t", "full", "lake", "a@b", False)])
-    sent = sent_shares(asked, accounts, catalogs, "store.example", "tenant/reader")
+    calls = [(1, "t", "full", "lake", None, True), (2, "t", "full", "lake", "a@b", False)]
+    sent = sent_shares(frame(spark, "send_requests", calls), accounts, catalogs, "store.example", "tenant/reader")
     endpoint = "https://lake.store.example/"
     assert_rows(sent.select("recipient", "source_endpoint"), [("tenant/reader", endpoint), ("a@b", None)])
     asked = frame(spark, "receive_requests", [(1, "t", "full", "lake", None), (2, "t", "full", "unknown", None)])

@@ -33,7 +33,8 @@ EXAMPLES: dict[str, Example] = {}
 def example(build):
     """Register what ``build`` returns. A list in place of the tables is the access records."""
     tables, columns, rows = build()
-    EXAMPLES[build.__name__] = Example(tables if isinstance(tables, dict) else {"access_records": tables}, columns, rows)
+    named = tables if isinstance(tables, dict) else {"access_records": tables}
+    EXAMPLES[build.__name__] = Example(named, columns, rows)
     return build
 
 
@@ -198,7 +199,8 @@ def signed_url_usage():
     rows = [call(path=first), call(path=first, protocol="http"), call(path=first, by="b", status=403)]
     rows += [call(path=second, by=None), call(path="/f?nosig=x"), call(path="/sig=x")]
     made_up, other = (sha256(text).hexdigest() for text in (b"made-up", b"other"))
-    expected = [("p", "r", made_up, "a", 2, 1, 0), ("p", "r", made_up, "b", 1, 0, 1), (None, None, other, None, 1, 0, 0)]
+    expected = [("p", "r", made_up, "a", 2, 1, 0), ("p", "r", made_up, "b", 1, 0, 1)]
+    expected += [(None, None, other, None, 1, 0, 0)]
     return rows, "policy permissions signature_sha256 caller_host requests unencrypted denied", expected
 
 
@@ -223,7 +225,8 @@ def upload_cycles():
 @example
 def object_lifetimes():
     rows = [write(second, "PutBlob") for second in (0, 1, 2, 9)] + [call(s, "DeleteFile") for s in (-1, 0, 3.9, 3.9, 4)]
-    return rows, "created_at deleted_at lifetime_seconds", [(START, START, 0), (sec(1), sec(3.9), 2), (sec(9), None, None)]
+    expected = [(START, START, 0), (sec(1), sec(3.9), 2), (sec(9), None, None)]
+    return rows, "created_at deleted_at lifetime_seconds", expected
 
 
 @example
@@ -270,7 +273,7 @@ def retry_chains():
     attempts = [("healed", "1", 0, 503), ("healed", "2", 1, 304), ("tied", "1", 1, 200), ("tied", "2", 1, 500)]
     attempts += [("lost", "1", 0, 200), ("lost", "2", 1, None), ("copy", "1", 0, 500), ("copy", "1", 1, 500)]
     attempts += [("0-0", "1", 0, 500), ("0-0", "2", 1, 200)]
-    rows = [call(at, client_request_id=name, correlation_id=n, status=status) for name, n, at, status in attempts]
+    rows = [call(time, client_request_id=name, correlation_id=n, status=status) for name, n, time, status in attempts]
     expected = [("healed", 2, 304, True), ("tied", 2, 500, False), ("lost", 2, None, False)]
     return rows, "client_request_id attempts final_status recovered", expected
 
@@ -299,7 +302,8 @@ def caller_network_overhead():
 
 @example
 def hourly_traffic_spikes():
-    hours = {"above": [0, 10] * 36 + [21], "level": [0, 10] * 36 + [20], "few": [0] * 72 + [19], "early": [0] * 71 + [30]}
+    hours = {"above": [0, 10] * 36 + [21], "level": [0, 10] * 36 + [20]}
+    hours |= {"few": [0] * 72 + [19], "early": [0] * 71 + [30]}
     rows = [call(3600 * n, account=name) for name in hours for n, count in enumerate(hours[name]) for _ in range(count)]
     return rows, "account hour_start requests baseline_mean baseline_stddev", [("above", at(hours=72), 21, 5.0, 5.0)]
 
@@ -474,7 +478,8 @@ def account_scorecard():
         properties = {"downloadRange": f"bytes=0-{last}", "responseBodySize": 5}
         return log_path(), log_line("id", f"2025-01-01T{hour}:00:00Z", statusCode=status, properties=properties)
 
-    writes = [(log_path(category="write"), log_line("id", None, operationName=op)) for op in ("AppendFile", "FlushFile")]
+    uploads = (log_line("id", None, operationName=name) for name in ("AppendFile", "FlushFile"))
+    writes = [(log_path(category="write"), text) for text in uploads]
     tables = archive(read(11, 65_534, 503), read(10, 65_535, 400), *writes, (log_path(account="vault"), "cut{"))
     expected = [("lake", 10, 0.5, 0.5, 0.25, 0.5, 1.0, datetime(2025, 1, 1, 10))]
     expected += [("vault", 0, 1.0, 0.0, 0.0, None, None, None)]
