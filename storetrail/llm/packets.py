@@ -55,9 +55,10 @@ class Buckets:
         addressed, ranges = addressed.take(order, axis=1), ranges[order]
         compressor, buckets, packets = zstandard.ZstdCompressor(level=1), [], []
         for first, last in run_bounds(ranges):
-            lowest = int(ranges[first]) * span
-            packets.append(_encode(addressed[:, first:last], compressor))
-            buckets.append(lowest + xxhash.xxh3_64_intdigest(packets[-1]) % min(span, self.count - lowest))
+            records, lowest = addressed[:, first:last], int(ranges[first]) * span
+            # A sum does not depend on the order of the records, so a repeated task chooses the same bucket.
+            buckets.append(lowest + xxhash.xxh3_64_intdigest(records.sum().tobytes()) % min(span, self.count - lowest))
+            packets.append(_encode(records, compressor))
         return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "records": pa.array(packets, pa.binary())})
 
 

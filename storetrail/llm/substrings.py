@@ -43,7 +43,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Buckets
         raise ValueError("A window needs at least one word.")
     known = docs.where(F.col("doc_id").isNotNull())
     buckets = buckets or Buckets.holding(text_bytes(known), BUCKET_BYTES)
-    windows = texts_of(known).mapInArrow(partial(_hash_windows, window, buckets), PACKETS)
+    # Sorted, a task that is repeated cuts the same chunks, and so sends each window to the same bucket.
+    texts = texts_of(known).sortWithinPartitions("doc_id", "text")
+    windows = texts.mapInArrow(partial(_hash_windows, window, buckets), PACKETS)
     repeats = per_bucket(windows, buckets, partial(_find_repeats, buckets), PACKETS)
     return per_bucket(repeats, buckets, partial(_merge_into_spans, window), f"doc_id bigint, spans {_SPANS}")
 

@@ -18,6 +18,12 @@ def test_no_task_splits_its_records_more_ways_than_allowed():
     assert len(Buckets(1000, fan_out=10).pack(keys, keys.view(np.int64)[None])) == 10
 
 
+def test_a_repeated_task_sends_its_packets_the_same_way_in_whatever_order_it_got_them():
+    keys, buckets = np.arange(10_000, dtype=np.uint64), Buckets(1000, fan_out=10)
+    first, again = (buckets.pack(order, order.view(np.int64)[None])["bucket"] for order in (keys, keys[::-1]))
+    assert first == again
+
+
 @pytest.mark.parametrize("fan_out", [3, 64])
 def test_each_bucket_gets_exactly_its_records(spark, fan_out):
     buckets = Buckets(23, fan_out)
