@@ -29,7 +29,8 @@ from storetrail.workspace import brief_snapshot
 # A bucket gets the documents, and later the n-grams, of this much text.
 BUCKET_BYTES = 4 << 20
 
-_WORD = re.compile(r"\w+")
+# A run of punctuation counts as a word too, since it says much about the kind of a text.
+_WORD = re.compile(r"\w+|[^\w\s]+")
 
 # The token that ends a document and pads its start. Words follow it, and the unknown word comes last.
 _BOUNDARY = 1

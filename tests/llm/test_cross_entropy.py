@@ -15,7 +15,7 @@ from tests.llm.builders import documents
 
 
 def brute_force(rows: list[tuple], target: set[int], models: Models) -> list[tuple]:
-    texts = [re.findall(r"\w+", (text or "").lower()) for _, text in rows]
+    texts = [re.findall(r"\w+|[^\w\s]+", (text or "").lower()) for _, text in rows]
     vocabulary = {word for word, count in Counter(sum(texts, [])).items() if count >= models.min_count}
 
     def grams(words):
@@ -49,7 +49,7 @@ def ids(spark, values):
 def test_losses_equal_brute_force_on_odd_rows(spark, order):
     draw = Random(order)
     rows = [(n, " ".join(draw.choices(["a", "B,", "b", "ü", f"rare{n}"], [9, 3, 3, 2, 1], k=n))) for n in range(25)]
-    rows += [(30, None), (31, "?!"), (None, "a b"), (None, "b a"), (4, rows[4][1])]
+    rows += [(30, None), (31, " "), (None, "a b"), (None, "b a"), (4, rows[4][1])]
     models, target = Models(order=order, prior=3.0), ids(spark, [4, 4, 9, 20, 30, 99, None])
     scores = cross_entropy_difference(documents(spark, rows), target, models, Buckets(7))
     assert_scalable(scores)
