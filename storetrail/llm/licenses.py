@@ -59,33 +59,26 @@ def license_digests(known: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text, and each of its entire lines, among the ``known`` ``license_id`` and ``text``.
 
-    Returns ``doc_id``, the ``digest`` of the canonical text (SHA-256), ``license_id`` if the entire text is a known
-    one, and the sorted ``notices``: the licenses that single lines state. Frequent digests without a license are
-    candidates for the catalogue.
+    Returns ``doc_id``, ``scope``, the SHA-256 ``digest`` of the canonical form, and ``license_id``. Every row of
+    ``docs`` gives one row of scope 'text', whose license is null unless the entire text is a known one; frequent
+    digests without a license are candidates for the catalogue. Each distinct line that is known adds a row of scope
+    'line'. Nothing is shuffled while the catalogue is small enough to broadcast.
 
-    A text of which nothing remains, null included, has no digest, no license and no notices. Every row gets a
-    row of its own, whatever its id.
+    A text of which nothing remains, null included, has no digest and no license. Each row is scanned on its own,
+    whatever its id.
     """
     catalogue = broadcast_if_small(snapshot(license_digests(known), "licenses"))
     lines = F.col("lines")
-    # Part 0 is the entire text.
-    parts = F.array_prepend(F.array_distinct(F.split(lines, "\n")), F.replace(lines, F.lit("\n")))
-    entire = F.coalesce("part_no", F.lit(0)) == 0
+    parts = F.array_prepend(F.array_remove(F.array_distinct(F.split(lines, "\n")), ""), F.replace(lines, F.lit("\n")))
+    scope = F.when(F.col("part_no") > 0, "line").otherwise("text")
     return (
         spread(docs)
         .select("doc_id", _bare_lines("text").alias("lines"))
-        .select("doc_id", F.xxhash64(lines).alias("variant"), parts.alias("parts"))
-        .select("doc_id", "variant", F.posexplode_outer("parts").alias("part_no", "part"))
-        .withColumn("digest", _digest(_respelled(F.col("part"))))
+        .select("doc_id", F.posexplode_outer(parts).alias("part_no", "part"))
+        .select("doc_id", scope.alias("scope"), _digest(_respelled(F.col("part"))).alias("digest"))
         .join(catalogue, "digest", "left")
-        .groupBy("doc_id", "variant")
-        .agg(
-            F.count_if(entire).cast("int").alias("rows"),
-            F.get(F.collect_set(F.when(entire, F.struct("digest", "license_id"))), 0).alias("entire"),
-            F.sort_array(F.collect_set(F.when(~entire, F.col("license_id")))).alias("notices"),
-        )
-        .withColumn("rows", F.explode(F.array_repeat(F.lit(0), F.col("rows"))))
-        .select("doc_id", "entire.*", "notices")
+        .where((F.col("scope") == "text") | F.col("license_id").isNotNull())
+        .select("doc_id", "scope", "digest", "license_id")
     )
 
 

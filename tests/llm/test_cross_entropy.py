@@ -7,6 +7,8 @@ from random import Random
 
 import pytest
 
+from storetrail.llm import plans
+from storetrail.llm.corpus import held_out, read_table
 from storetrail.llm.cross_entropy import Models, cross_entropy_difference
 from storetrail.llm.packets import Buckets
 from tests.builders import frame
@@ -67,6 +69,13 @@ def test_word_order_alone_tells_unlabelled_target_documents_from_others(spark):
     assert max(scores[n] for n in range(40, 60)) < 0 < min(scores[n] for n in range(60, 200))
 
 
+def test_held_out_junk_is_less_like_the_target_than_held_out_good_documents(spark, large_sample_dir):
+    labels = read_table(spark, large_sample_dir, "labels").where(held_out())
+    scored = plans.quality_likeness(spark, large_sample_dir).join(labels, "doc_id").toArrow().to_pandas()
+    junk, good = (scored.score[scored.quality == label].to_numpy() for label in (0, 1))
+    assert not scored.in_target.any() and (junk[:, None] > good).mean() > 0.9
+
+
 def test_no_target_and_no_documents(spark):
     rows = [(1, "a a")]
     assert_rows(cross_entropy_difference(documents(spark, rows), ids(spark, [])), brute_force(rows, set(), Models()))

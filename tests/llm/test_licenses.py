@@ -17,6 +17,12 @@ def body(license_id: str) -> str:
     return files("storetrail.llm").joinpath("license_texts", f"{license_id}.txt").read_text(encoding="utf-8")
 
 
+def findings(cases) -> list[tuple]:
+    """The rows for (doc_id, license of the entire text, licenses of its lines)."""
+    entire = [(doc_id, "text", name) for doc_id, name, _ in cases]
+    return entire + [(doc_id, "line", name) for doc_id, _, names in cases for name in names]
+
+
 def test_the_canonical_form(spark):
     forms = {
         "Non-Commercial  LICENCE, “v2.0”": "noncommerciallicensev20",
@@ -45,7 +51,7 @@ def test_entire_texts_and_notices_are_recognised_but_altered_ones_are_not(spark)
         (text_of("long", 300_000) + "\n" + "-" * 200_000 + "\nAll rights reserved.", None, [ALL_RIGHTS_RESERVED]),
     ]
     scanned = scan_licenses(documents(spark, enumerate(case[0] for case in cases)), known_licenses(spark))
-    assert_rows(scanned.drop("digest"), [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)])
+    assert_rows(scanned.drop("digest"), findings([(doc_id, *case[1:]) for doc_id, case in enumerate(cases)]))
 
 
 def test_odd_rows_on_either_side(spark):
@@ -54,10 +60,10 @@ def test_odd_rows_on_either_side(spark):
     rows = [(1, None), (2, ""), (3, "?"), (4, "other"), (5, "use it"), (5, "use it"), (None, "use\nit"), (None, "x")]
     scanned = scan_licenses(documents(spark, rows), known)
     found = [(None, [])] * 4 + [("A", ["A"]), ("A", ["A"]), ("A", []), (None, [])]
-    assert_rows(scanned.drop("digest"), [(row[0], *licenses) for row, licenses in zip(rows, found)])
+    assert_rows(scanned.drop("digest"), findings([(row[0], *licenses) for row, licenses in zip(rows, found)]))
     assert_rows(scanned.where("digest IS NULL").select("doc_id"), [(1,), (2,), (3,)])
     assert_rows(scan_licenses(documents(spark, []), known), [])
-    assert_rows(scan_licenses(documents(spark, rows[4:5]), known.limit(0)).drop("digest"), [(5, None, [])])
+    assert_rows(scan_licenses(documents(spark, rows[4:5]), known.limit(0)).drop("digest"), [(5, "text", None)])
 
 
 def test_the_plan_finds_the_samples_notices_without_python(spark, sample_dir):
@@ -72,6 +78,6 @@ def test_the_plan_finds_the_samples_notices_without_python(spark, sample_dir):
     expected = [(n, [name for line, name in notices.items() if line in text.splitlines()]) for n, text in texts]
     scanned = plans.license_scan(spark, sample_dir)
     assert any(names for _, names in expected)
-    assert_rows(scanned.select("doc_id", "notices"), expected)
+    assert_rows(scanned.drop("digest"), findings(expected))
     assert_scalable(scanned)
     assert not re.search("Python|Pandas|Arrow|RDD", query_plan(scanned))
