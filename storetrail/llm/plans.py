@@ -16,7 +16,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occur earlier, and a digest of the words that it keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     # Only white space that is not already one space is replaced.
-    spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D]\s*| \s+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 

@@ -10,6 +10,7 @@ from storetrail.llm import plans
 from storetrail.llm.packets import Buckets
 from storetrail.llm.substrings import remove_repeats, repeated_spans, rolling_hashes
 from storetrail.specs import statement
+from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows, assert_scalable
 from tests.llm.builders import CLASHING, documents, text_of
 
@@ -73,3 +74,9 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_plan_matches_its_statement(spark, sample_dir):
     assert assert_matches_sql(plans.substring_dedup(spark, sample_dir), statement("kept_words"), sample_dir) > 0
+
+
+def test_the_plan_digests_null_blank_and_oddly_spaced_texts_as_their_words(spark, tmp_path):
+    texts = [None, "", " \n", "\x0ba \t\r\nb\x0c c\u00a0d\x1ce ", *[text_of("copy", 20)] * 2]
+    frame(spark, "doc_id bigint, text string", enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_matches_sql(plans.substring_dedup(spark, str(tmp_path)), statement("kept_words"), str(tmp_path))
