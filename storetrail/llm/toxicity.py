@@ -12,7 +12,6 @@ happened to fall in one class moves no score, and the model stays small.
 """
 
 import math
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,8 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.llm.arrays import CHUNK_BYTES, chunk_bounds, look_up, mix, owners, positions, text_chunks, word_hashes
+from storetrail.llm.arrays import CHUNK_BYTES, chunk_bounds, look_up, mix, owners, positions, text_chunks
 from storetrail.llm.corpus import restored, spread, stowed, texts_of, utf8
+from storetrail.llm.lexer import token_hashes
 from storetrail.operators.ranking import first_per_group
 from storetrail.workspace import brief_snapshot
 
@@ -37,7 +37,7 @@ _MIN_EVIDENCE = 12.0
 _MIN_CONTINUATIONS = 3
 
 # Longer words are cut into several tokens, so that the inflections of a stem share its evidence.
-_TOKEN = re.compile(r"\w{1,5}")
+_TOKEN_LETTERS = 5
 
 _CLASSES = ("toxic", "ordinary")
 
@@ -98,7 +98,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return restored(score_toxicity(stowed(docs, text=F.col("text")), model).where(F.col("score") < threshold))
 
 
-def margins_of(model: ToxicityModel, texts: list[bytes]) -> np.ndarray:
+def margins_of(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """The mean of ln(P_toxic / P_ordinary) over the tokens of each text."""
     tokens, lengths = _tokens(texts)
     histories = _previous(tokens, lengths)
@@ -118,12 +118,12 @@ def _margin(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
 
 def _batch_margins(shared: Broadcast, texts: pa.Array) -> pa.Array:
     model = ToxicityModel(*shared.value)
-    chunks = [margins_of(model, texts[first:last].to_pylist()) for first, last in chunk_bounds(texts, CHUNK_BYTES)]
+    chunks = [margins_of(model, texts[first:last]) for first, last in chunk_bounds(texts, CHUNK_BYTES)]
     return pa.array(np.concatenate([[], *chunks]))
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(_TOKEN.findall(text.decode(errors="replace").lower()) for text in texts)
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return token_hashes(texts, punctuation=False, longest=_TOKEN_LETTERS)
 
 
 def _previous(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -138,7 +138,7 @@ def _bigram(histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each token, with the two before it, and whether it and its bigram are new to the document."""
     for chunk in text_chunks(batches):
-        tokens, lengths = _tokens(chunk["text"].to_pylist())
+        tokens, lengths = _tokens(chunk["text"])
         histories, owner = _previous(tokens, lengths), owners(lengths)
         columns = {
             "toxic": chunk["toxic"].take(owner),

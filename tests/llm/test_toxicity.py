@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def test_margins_follow_the_formulas(spark):
         b"bad word": math.log(bad * (19.25 / 20 + 0.75 / 20 * word[0]) / word[1]) / 2,
         b"bad new": math.log(bad * 0.75 / 20 * unseen) / 2,
     }
-    assert margins_of(model, list(expected)) == pytest.approx(list(expected.values()))
+    assert margins_of(model, pa.array(list(expected))) == pytest.approx(list(expected.values()))
 
 
 def test_unseen_and_odd_documents_are_filtered(spark, model):
