@@ -21,9 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.functions.numbers import floor_div
 from storetrail.llm.arrays import look_up, mix, offsets, owners, positions, text_chunks, word_hashes
 from storetrail.llm.corpus import text_bytes, texts_of
-from storetrail.llm.packets import PACKETS, Buckets, by_bucket, delivered, per_bucket, unpack
+from storetrail.llm.packets import PACKETS, Buckets, by_route, delivered, per_bucket, unpack
 from storetrail.workspace import brief_snapshot
 
 # A bucket gets the documents, and later the n-grams, of this much text.
@@ -77,16 +78,22 @@ def cross_entropy_difference(
     buckets = buckets or Buckets.holding(text_bytes(docs), BUCKET_BYTES)
     texts = texts_of(docs)
     vocabulary = _vocabulary(texts, models)
-    encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary))
+    encode, token_kinds = partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary)), len(vocabulary) + 2
     # Target ids travel to the bucket of their document as rows without tokens, which spares a join of the texts.
     marks = target_ids.select(F.col("doc_id").cast("bigint")).dropna()
     rows = texts.mapInArrow(encode, "doc_id bigint, tokens array<int>").unionByName(marks, allowMissingColumns=True)
-    homes = by_bucket(rows.withColumn("bucket", _home(buckets)))
+    rows = rows.withColumn("home", _home(buckets))
+    homes = by_route(rows.withColumn("route", floor_div(F.col("home"), buckets.per_route).cast("int")))
 
-    tallies = homes.applyInArrow(lambda home: _tally(models, buckets, home), PACKETS)
-    totals = delivered(per_bucket(tallies, buckets, partial(_total, buckets), PACKETS), buckets)
-    score = partial(_score, models, len(vocabulary) + 2)
-    scores = homes.cogroup(totals).applyInArrow(lambda home, answers: score(home, answers), _SCORES)
+    def tally(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_tally(models, buckets, number, home) for number, home in _homes(group))
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        packets = buckets.split(answers)
+        return pa.concat_tables(_score(models, token_kinds, home, packets[number]) for number, home in _homes(group))
+
+    totals = per_bucket(homes.applyInArrow(tally, PACKETS), buckets, partial(_total, buckets), PACKETS)
+    scores = homes.cogroup(delivered(totals, buckets)).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -121,6 +128,11 @@ def _encode(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch({"doc_id": chunk["doc_id"], "tokens": tokens})
 
 
+def _homes(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    for number in pc.unique(rows["home"]):
+        yield number.as_py(), rows.filter(pc.equal(rows["home"], number))
+
+
 def _documents(home: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
     """A bucket's documents: their ids, whether each is in the target, their lengths, and all their tokens."""
     has_tokens = pc.is_valid(home["tokens"])
@@ -140,18 +152,18 @@ def _grams(models: Models, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[
         yield keys
 
 
-def _tally(models: Models, buckets: Buckets, home: pa.Table) -> pa.Table:
+def _tally(models: Models, buckets: Buckets, number: int, home: pa.Table) -> pa.RecordBatch:
     """Send (key, count in the target, count in all, home) for each distinct n-gram of a bucket's documents."""
     _, in_target, lengths, tokens = _documents(home)
     tallies = []
     for keys in _grams(models, tokens, lengths):
         distinct, counts = np.unique(keys, return_counts=True)
         targeted, target_counts = np.unique(keys[np.repeat(in_target, lengths)], return_counts=True)
-        tally = np.stack([distinct, np.zeros_like(counts), counts, np.full_like(counts, home["bucket"][0].as_py())])
+        tally = np.stack([distinct, np.zeros_like(counts), counts, np.full_like(counts, number)])
         tally[1, np.searchsorted(distinct, targeted)] = target_counts
         tallies.append(tally)
     records = np.hstack(tallies)
-    return pa.table(buckets.pack(mix(records[0].view(np.uint64)), records))
+    return buckets.pack(mix(records[0].view(np.uint64)), records)
 
 
 def _total(buckets: Buckets, tallies: np.ndarray) -> pa.RecordBatch:
@@ -163,10 +175,10 @@ def _total(buckets: Buckets, tallies: np.ndarray) -> pa.RecordBatch:
     return buckets.pack(homes[news].view(np.uint64), np.vstack([keys, elsewhere]).compress(news, axis=1))
 
 
-def _score(models: Models, token_kinds: int, home: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(models: Models, token_kinds: int, home: pa.Table, answers: list[bytes]) -> pa.Table:
     """Arrays of counts and probabilities have a row for the target and one for the background."""
     doc_ids, in_target, lengths, tokens = _documents(home)
-    elsewhere = unpack(answers) if len(answers) else np.empty((3, 0), np.int64)
+    elsewhere = unpack(answers) if answers else np.empty((3, 0), np.int64)
     owner, starts = owners(lengths), offsets(lengths)
     by_order = (_seen_in_others(keys, owner, in_target[owner], elsewhere) for keys in _grams(models, tokens, lengths))
 

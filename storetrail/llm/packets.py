@@ -1,12 +1,15 @@
 """Grouping records of a few whole numbers in Spark, many to a row.
 
 A row for each word of a corpus would cost several times the corpus in row headers alone. So a task bundles
-its records by bucket into compressed packets, Spark groups the packets, and each bucket is worked on as one array.
+its records into compressed packets, Spark groups the packets by their route, and each bucket of a route is worked
+on as one array.
 """
 
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +20,42 @@ from pyspark.sql import DataFrame, GroupedData
 from storetrail.llm.arrays import run_bounds
 from storetrail.session import shuffle_partitions
 
-PACKETS = "bucket int, records binary"
+PACKETS = "route int, records binary"
 
 
 @dataclass(frozen=True)
 class Buckets:
     """``count`` groups of records. Records are the columns of a 64-bit integer matrix whose rows are their fields.
 
-    With more buckets than ``fan_out``, records reach theirs in several shuffles, as in a radix sort.
-    That keeps packets large: a task never splits what it holds more than ``fan_out`` ways.
+    To keep packets large, no task splits what it holds more than ``fan_out`` ways. With more buckets than that, up
+    to ``per_task`` of them share a route, and wait compressed in the task at its end. With more routes than that,
+    records get there in several shuffles, as in a radix sort.
     """
 
     count: int
-    fan_out: int = 4096
+    fan_out: int = 2048
+    per_task: int = 16
 
     @classmethod
     def holding(cls, total: int, each: int) -> "Buckets":
         """Enough buckets that none gets more than ``each`` of an evenly spread ``total``."""
         return cls(max(1, math.ceil(total / each)))
 
+    @property
+    def per_route(self) -> int:
+        """How many consecutive buckets share a route."""
+        return min(self.per_task, math.ceil(self.count / self.fan_out))
+
+    @property
+    def routes(self) -> int:
+        """The number of groups that Spark forms."""
+        return math.ceil(self.count / self.per_route)
+
     @property
     def spans(self) -> list[int]:
-        """For each shuffle in turn, the length of the range of buckets that it narrows a record's place to."""
+        """For each shuffle in turn, the length of the range of routes that it narrows a record's place to."""
         spans = [1]
-        while spans[0] * self.fan_out < self.count:
+        while spans[0] * self.fan_out < self.routes:
             spans.insert(0, spans[0] * self.fan_out)
         return spans
 
@@ -49,58 +64,81 @@ class Buckets:
         return self.bundle(np.vstack([(keys % self.count).astype(np.int64), records]), self.spans[0])
 
     def bundle(self, addressed: np.ndarray, span: int) -> pa.RecordBatch:
-        """Make one packet for each range of ``span`` buckets, bound for any one of them. Field 0 is the bucket."""
-        ranges = addressed[0] // span
-        order = np.argsort((ranges % self.fan_out).astype(np.uint16), kind="stable")
-        addressed, ranges = addressed.take(order, axis=1), ranges[order]
-        compressor, buckets, packets = zstandard.ZstdCompressor(level=1), [], []
-        for first, last in run_bounds(ranges):
-            records, lowest = addressed[:, first:last], int(ranges[first]) * span
-            # A sum does not depend on the order of the records, so a repeated task chooses the same bucket.
-            buckets.append(lowest + xxhash.xxh3_64_intdigest(records.sum().tobytes()) % min(span, self.count - lowest))
-            packets.append(_encode(records, compressor))
-        return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "records": pa.array(packets, pa.binary())})
+        """Make one packet for each range of ``span`` routes, bound for any one of them. Field 0 is the bucket."""
+        routes, packets = [], []
+        for number, packet, checksum in _packets(addressed, span * self.per_route):
+            routes.append(number * span + checksum % min(span, self.routes - number * span))
+            packets.append(packet)
+        return pa.record_batch({"route": pa.array(routes, pa.int32()), "records": pa.array(packets, pa.binary())})
+
+    def portions(self, arrived: pa.Table) -> Iterator[tuple[bytes, ...]]:
+        """The packets of one route, about one bucket's worth at a time."""
+        return batched((packet.as_py() for packet in arrived["records"]), len(arrived) // self.per_route + 1)
+
+    def split(self, arrived: pa.Table) -> dict[int, list[bytes]]:
+        """The packets of each bucket at the end of one route."""
+        by_bucket = defaultdict(list)
+        for portion in self.portions(arrived):
+            if self.per_route == 1:
+                by_bucket[arrived["route"][0].as_py()] += portion
+            else:
+                for bucket, packet, _ in _packets(_decode(portion), 1):
+                    by_bucket[bucket].append(packet)
+        return by_bucket
 
 
 def per_bucket(
     packets: DataFrame, buckets: Buckets, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Call ``work`` once with all records of each bucket that has any, in no particular order."""
-    return delivered(packets, buckets).applyInArrow(lambda group: pa.table(work(unpack(group))), schema)
+
+    def in_turn(arrived: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(work(unpack(bucket)) for bucket in buckets.split(arrived).values())
+
+    return delivered(packets, buckets).applyInArrow(in_turn, schema)
 
 
 def delivered(packets: DataFrame, buckets: Buckets) -> GroupedData:
-    """Bring all packets to their buckets, and group them by those."""
+    """Bring all packets to the end of their routes, and group them by those."""
 
     def forward(span: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda group: pa.table(buckets.bundle(_addressed(group), span))
+        return lambda arrived: pa.Table.from_batches(
+            buckets.bundle(_decode(portion), span) for portion in buckets.portions(arrived)
+        )
 
     for span in buckets.spans[1:]:
-        packets = by_bucket(packets).applyInArrow(forward(span), PACKETS)
-    return by_bucket(packets)
+        packets = by_route(packets).applyInArrow(forward(span), PACKETS)
+    return by_route(packets)
 
 
-def by_bucket(rows: DataFrame) -> GroupedData:
-    """Group ``rows`` by ``bucket``. Buckets are dealt to the tasks in turn, which is more even than a hash."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+def by_route(rows: DataFrame) -> GroupedData:
+    """Group ``rows`` by ``route``. Routes are dealt to the tasks in turn, which is more even than a hash."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "route").groupBy("route")
 
 
-def unpack(packets: pa.Table) -> np.ndarray:
+def unpack(packets: Iterable[bytes]) -> np.ndarray:
     """The records in one or more packets."""
-    return _addressed(packets)[1:]
-
-
-def _addressed(packets: pa.Table) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    return np.hstack([_decode(packet.as_py(), decompressor) for packet in packets["records"]])
+    return _decode(packets)[1:]
 
 
-def _encode(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Store the bytes of equal significance together, so that those which hardly vary take hardly any room."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(len(records), -1, 8).swapaxes(1, 2)
-    return bytes([len(records)]) + compressor.compress(planes.tobytes())
+def _packets(addressed: np.ndarray, width: int) -> Iterator[tuple[int, bytes, int]]:
+    """For each range of ``width`` buckets: its number, its records as a packet, and a checksum of them.
 
-
-def _decode(packet: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    planes = np.frombuffer(decompressor.decompress(packet[1:]), np.uint8).reshape(packet[0], 8, -1)
-    return np.ascontiguousarray(planes.swapaxes(1, 2)).view("<i8")[:, :, 0]
+    Bytes of equal significance are stored together, so that those which hardly vary take hardly any room. The
+    checksum does not depend on the order of the records, so a repeated task arrives at the same.
+    """
+    ranges = addressed[0] // width
+    order = np.argsort(ranges.astype(np.uint16), kind="stable")
+    addressed, ranges = addressed.take(order, axis=1), ranges[order]
+    compressor = zstandard.ZstdCompressor(level=1)
+    for first, last in run_bounds(ranges):
+        records = np.ascontiguousarray(addressed[:, first:last], "<i8")
+        planes = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1, 8).swapaxes(1, 2))
+        packet = bytes([len(records)]) + compressor.compress(planes)
+        yield int(ranges[first]), packet, xxhash.xxh3_64_intdigest(records.sum().tobytes())
+
+
+def _decode(packets: Iterable[bytes]) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(decompress(packet[1:]), np.uint8).reshape(packet[0], 8, -1) for packet in packets)
+    return np.hstack([np.ascontiguousarray(each.swapaxes(1, 2)).view("<i8")[:, :, 0] for each in planes])

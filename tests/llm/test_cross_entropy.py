@@ -53,7 +53,7 @@ def test_losses_equal_brute_force_on_odd_rows(spark, order):
     rows = [(n, " ".join(draw.choices(["a", "B,", "b", "ü", f"rare{n}"], [9, 3, 3, 2, 1], k=n))) for n in range(25)]
     rows += [(30, None), (31, " "), (None, "a b"), (None, "b a"), (4, rows[4][1])]
     models, target = Models(order=order, prior=3.0), ids(spark, [4, 4, 9, 20, 30, 99, None])
-    scores = cross_entropy_difference(documents(spark, rows), target, models, Buckets(7))
+    scores = cross_entropy_difference(documents(spark, rows), target, models, Buckets(7, fan_out=order, per_task=3))
     assert_scalable(scores)
     assert_rows(scores, brute_force(rows, {4, 9, 20, 30}, models))
 

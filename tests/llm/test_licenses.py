@@ -77,7 +77,7 @@ def test_the_plan_finds_the_samples_notices_without_python(spark, sample_dir):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = [(n, None, [name for line, name in notices.items() if line in text.splitlines()]) for n, text in texts]
     scanned = plans.license_scan(spark, sample_dir)
-    assert any(names for _, names in expected)
+    assert any(names for *_, names in expected)
     assert_rows(scanned.drop("digest"), findings(expected))
     assert_scalable(scanned)
     assert not re.search("Python|Pandas|Arrow|RDD", query_plan(scanned))

@@ -10,23 +10,23 @@ from tests.comparison import assert_rows
 
 def test_extreme_numbers_survive_packing():
     records = np.array([[-(2**63), -1, 0, 2**63 - 1], [1, 2, 3, 4]])
-    assert (unpack(pa.table(Buckets(1).pack(np.zeros(4, np.uint64), records))) == records).all()
+    assert (unpack(Buckets(1).pack(np.zeros(4, np.uint64), records)["records"].to_pylist()) == records).all()
 
 
 def test_no_task_splits_its_records_more_ways_than_allowed():
     keys = np.arange(10_000, dtype=np.uint64)
-    assert len(Buckets(1000, fan_out=10).pack(keys, keys.view(np.int64)[None])) == 10
+    assert len(Buckets(2000, fan_out=10, per_task=2).pack(keys, keys.view(np.int64)[None])) == 10
 
 
 def test_a_repeated_task_sends_its_packets_the_same_way_in_whatever_order_it_got_them():
     keys, buckets = np.arange(10_000, dtype=np.uint64), Buckets(1000, fan_out=10)
-    first, again = (buckets.pack(order, order.view(np.int64)[None])["bucket"] for order in (keys, keys[::-1]))
+    first, again = (buckets.pack(order, order.view(np.int64)[None])["route"] for order in (keys, keys[::-1]))
     assert first == again
 
 
-@pytest.mark.parametrize("fan_out", [3, 64])
-def test_each_bucket_gets_exactly_its_records(spark, fan_out):
-    buckets = Buckets(23, fan_out)
+@pytest.mark.parametrize(("fan_out", "per_task"), [(64, 1), (8, 4), (3, 2)])
+def test_each_bucket_gets_exactly_its_records(spark, fan_out, per_task):
+    buckets = Buckets(23, fan_out, per_task)
 
     def send(batches):
         for ids in (batch["id"].to_numpy() for batch in batches):
