@@ -31,7 +31,7 @@ def chunk_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     return run_bounds(ends // size)
 
 
-def word_hashes(texts: Iterable[Sequence[bytes | str]]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the words of several texts in one array, and each text's number of words."""
     hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
     return np.concatenate([np.empty(0, np.uint64), *hashes]), np.fromiter(map(len, hashes), np.int64, len(hashes))

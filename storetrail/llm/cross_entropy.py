@@ -9,7 +9,6 @@ distinct n-grams once, with its counts, to where that n-gram is totalled, and ge
 frequent n-gram costs one record per bucket.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,17 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.functions.numbers import floor_div
-from storetrail.llm.arrays import look_up, mix, offsets, owners, positions, text_chunks, word_hashes
+from storetrail.llm.arrays import look_up, mix, offsets, owners, positions, text_chunks
 from storetrail.llm.corpus import text_bytes, texts_of
+from storetrail.llm.lexer import token_hashes
 from storetrail.llm.packets import PACKETS, Buckets, by_route, delivered, per_bucket, unpack
 from storetrail.workspace import brief_snapshot
 
 # A bucket gets the documents, and later the n-grams, of this much text.
 BUCKET_BYTES = 4 << 20
 
-# A run of punctuation counts as a word too, since it says much about the kind of a text.
-_WORD = re.compile(r"\w+|[^\w\s]+")
-
 # The token that ends a document and pads its start. Words follow it, and the unknown word comes last.
 _BOUNDARY = 1
 
@@ -111,7 +108,8 @@ def _vocabulary(texts: DataFrame, models: Models) -> np.ndarray:
 
 
 def _words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes(_WORD.findall(text.decode(errors="replace").lower()) for text in chunk["text"].to_pylist())
+    # A run of punctuation counts as a word too, since it says much about the kind of a text.
+    return token_hashes(chunk["text"], punctuation=True)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
