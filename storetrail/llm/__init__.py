@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models: filtering, deduplicating, mixing and packing.
 
 Operators take DataFrames whose documents have a whole-number ``doc_id`` and a ``text``. They read only the
-columns that they name, so other columns may be called anything. ``plans`` wires them to a data folder.
+columns that they name, so other columns may be called anything, and they take every text whole. ``plans`` wires them
+to a data folder.
 """
 
 import sys

@@ -70,7 +70,7 @@ def cross_entropy_difference(
 
     A null or empty text is just its end. Each row is counted and scored by itself, so repeated rows see each other.
     A row without an id is never in the target. Target ids that are null, repeated or unknown change nothing, and
-    without any target its model is uniform.
+    without any target its model is uniform. Long texts are scored whole, and no rows give no rows.
     """
     buckets = buckets or Buckets.holding(text_bytes(docs), BUCKET_BYTES)
     texts = texts_of(docs)

@@ -41,7 +41,7 @@ class Level(NamedTuple):
 
 
 def fingerprint(text: Column, names: int = SKETCH_NAMES, min_bytes: int = MIN_PHRASE_BYTES) -> Column:
-    """The fingerprint of a whole text: ``<root>:<name>,<name>,...`` in hexadecimal.
+    """The fingerprint of a whole text of any length: ``<root>:<name>,<name>,...`` in hexadecimal.
 
     The root is the 64-bit name of the entire text. The list samples its phrases: the smallest ``names`` 32-bit
     names among the root and the phrases of all levels that span ``min_bytes`` or more. Equal texts have equal
@@ -70,7 +70,7 @@ def phrase_signatures(docs: DataFrame, min_bytes: int = MIN_PHRASE_BYTES) -> Dat
     """Return ``doc_id``, ``level``, ``start``, ``length`` and ``name`` of all phrases of ``min_bytes`` or more.
 
     Starts and lengths count UTF-8 bytes. Joining on ``name`` finds shared passages at any offset. Null and empty
-    texts have no phrases, and each row is parsed on its own, whatever its id.
+    texts have no phrases, and each row is parsed on its own, whatever its id. No rows give no rows.
     """
     schema = "doc_id bigint, level int, start bigint, length bigint, name bigint"
     return texts_of(docs).mapInArrow(partial(_list_phrases, min_bytes), schema)

@@ -65,7 +65,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     'line'. Nothing is shuffled while the catalogue is small enough to broadcast.
 
     A text of which nothing remains, null included, has no digest and no license. Each row is scanned on its own,
-    whatever its id.
+    whatever its id. Other columns are ignored, no rows give no rows, and an empty catalogue matches nothing.
     """
     catalogue = broadcast_if_small(snapshot(license_digests(known), "licenses"))
     lines = F.col("lines")

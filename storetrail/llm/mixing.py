@@ -72,6 +72,7 @@ def plan_mix(
 
     A null source is a source like any other. A null or empty text has size 0 and is copied like its neighbours.
     Rows that are equal in ``doc_id``, ``text`` and ``source`` all count, and are sampled together.
+    No rows give no rows.
     """
     sized = stowed(
         spread(docs), source=F.col("source"), size=word_count("text"), draw=F.xxhash64(F.lit(seed), "doc_id", "text")

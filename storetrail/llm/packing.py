@@ -47,7 +47,7 @@ def pack_pieces(
     Exchanges stop once all partitions are certified or one saves nothing, and after ``exchanges`` at the latest.
 
     Every row is a piece of its own, repeated or not. One whose length is null, below 1 or above the capacity fits
-    nowhere and gets nulls.
+    nowhere and gets nulls. Pieces of equal length are placed in the order of their rows. No rows give no rows.
     """
     keyed = snapshot(stowed(pieces, key=F.monotonically_increasing_id()), "pieces")
     length = F.col("row.length").cast("bigint")

@@ -72,6 +72,7 @@ def embedding_duplicates(vectors: DataFrame, search: Search = Search()) -> DataF
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a null or a
     value that is not finite. Vectors of different lengths never link. A repeated row is a copy and links to its twin.
     Different vectors must not share an id; if they do, they share a component and may pool their links.
+    Other columns are ignored, and no rows give no rows.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)

@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Buckets
 
     Adds ``n_words`` and ``n_removed``, the words before and the words cut, and ``removed_spans``; columns of those
     names are replaced. Kept words keep the white space before them. A text without repeats stays exactly as it is,
-    null included, and one that is all repeats becomes empty.
+    null included, and one that is all repeats becomes empty. Long texts are taken whole. No rows give no rows.
     """
     cut = F.arrow_udf(_cut_spans, "n_words bigint, n_removed bigint, text binary")
     return restored(

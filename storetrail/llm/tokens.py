@@ -47,6 +47,7 @@ def token_pieces(
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library: a path on the submitting machine or a URL that
     Spark can read. The default is ``DEFAULT_TOKENIZER`` in the folder that the variable ``TOKENIZER_DIR`` names.
     A null or empty text gives one piece of just ``end_id``. Each row is cut on its own, whatever its id.
+    Long texts are taken whole, other columns are left out, and no rows give no pieces.
     """
     if max_tokens < 1:
         raise ValueError("A piece needs room for at least one token.")

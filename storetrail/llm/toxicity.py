@@ -82,11 +82,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``margin`` and ``score`` to every row of ``docs``, without a shuffle; columns of those names are replaced.
+    """Add ``margin`` and ``score`` to every row of ``docs``; columns of those names are replaced.
 
     The margin is the whole text's log-likelihood per token under the toxic model, less that under the ordinary one.
     The score, from 0 to 1, rises with it; from 0.5 on a text is taken for toxic. A null or empty text scores like
-    one in which nothing tells the classes apart.
+    one in which nothing tells the classes apart. Each row is scored on its own, and no rows give no rows.
     """
     scored = stowed(spread(docs), margin=_margin(docs, model, utf8("text")))
     odds = F.col("margin") * model.slope + model.intercept

@@ -67,7 +67,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, slice_width: int = H
     decided; columns of those names are replaced. Among active entries the longest host decides, then the longest
     path, then block over allow, then the one that holds longest, then the last list by name.
 
-    A capture without a host or a time cannot be judged and gets 'unknown'. Repeated rows all stay.
+    A capture without a host or a time cannot be judged and gets 'unknown'. Repeated rows all stay, URLs may be of
+    any length, and without entries every capture that can be judged is 'unlisted'. No captures give no rows.
     """
     intervals = snapshot(validity_intervals(entries, slice_width), "intervals")
     visits = stowed(captures, url=F.col("url"), at=F.unix_micros("fetched_at"))

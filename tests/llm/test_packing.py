@@ -17,7 +17,7 @@ from tests.builders import frame
 from tests.comparison import assert_rows, assert_scalable, rows_of
 from tests.llm.builders import CLASHING, documents, text_of, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "　", "\x1c", "\x85", "'", "'s", "a", "The", "é", "7", ".", "许", "😀"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "'", "'s", "a", "The", "é", "7", ".", "许", "😀"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:

@@ -23,6 +23,7 @@ TEXTS = {
     202: f"{PASSAGE}\n{text_of(202, 100)}",
     203: None,
     204: "",
+    205: "long" * 100_000,
     None: "no id",
 }
 
@@ -70,4 +71,5 @@ def test_the_mix_spends_its_budget_and_every_repetition_is_packed(outputs):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert_rows(corpus_pipeline.run(spark, save_corpus(tmp_path, {})), [])
+    assert_rows(corpus_pipeline.run(spark, save_corpus(tmp_path, {}), f"{tmp_path}/out"), [])
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == set(dict(corpus_pipeline.STAGES))

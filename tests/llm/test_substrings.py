@@ -59,7 +59,7 @@ def test_odd_rows_and_white_space(spark):
         (1, " a\tb ", " a\tb ", 2, 0),
         (2, "a\x0b\x0cb\nü\n\nx a\r\nb  y\n", "ü\n\nx  y", 7, 4),
         (3, "a b", "", 2, 2),
-        (4, "A b a b", "A b a b", 3, 0),
+        (4, "A b a\u00a0b", "A b a\u00a0b", 3, 0),
         (5, "", "", 0, 0),
         (6, None, None, 0, 0),
         (None, "a b a b", "a b a b", 4, 0),
