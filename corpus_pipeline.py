@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written
-as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor never repeats an earlier stage. All
-stages but the last return the columns that they were given.
+as Parquet and read again, so a lost executor never repeats an earlier stage. All stages but the last return the
+columns that they were given, further ones of any name included.
 
-Null and empty texts are neither toxic nor duplicates, and are packed as a lone end token. Rows that share an id are
-one document to the deduplicating stages, and rows without one pass them untouched. No rows in give no rows out.
+Texts of any length are taken whole. Null and empty ones are neither toxic nor duplicates, and are packed as a lone
+end token. Rows that share an id are one document to the deduplicating stages, and rows without one pass them
+untouched. A null source is a source of its own. No rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storetrail.llm import minhash, mixing, plans, substrings, toxicity
 from storetrail.llm.corpus import read_table, restored, stowed
-from storetrail.workspace import snapshot
+from storetrail.sources.files import escape_glob
+from storetrail.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
+
+    Each stage writes a new folder of its name in ``out_dir``, by default a new folder under ``spark.checkpoint.dir``.
+    """
+    out_dir = out_dir or scratch_folder(spark, "corpus").path
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{out_dir}/{name}")
+        docs = spark.read.schema(result.schema).parquet(escape_glob(f"{out_dir}/{name}"))
     return docs
