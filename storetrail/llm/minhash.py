@@ -25,7 +25,7 @@ from storetrail.llm.linking import BLOCK_MEMBERS, Matches, assured_count, smalle
 from storetrail.operators.components import connected_components
 from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.operators.ranking import first_per_group
-from storetrail.workspace import snapshot
+from storetrail.workspace import brief_snapshot
 
 # A similarity that is exactly the threshold may be computed as this much less, and its single-precision bound too.
 _ROUNDING = 1e-9
@@ -142,21 +142,26 @@ def _classes(docs: DataFrame, similarity: Similarity, block_members: int) -> Dat
     """Each ``node`` that has a duplicate, with the ``smallest`` id of its class."""
     texts = texts_of(docs.where(F.col("doc_id").isNotNull()))
     schema = "node bigint, digest binary, payload binary, bands array<bigint>"
-    sketches = snapshot(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
-    originals = snapshot(first_per_group(sketches, ["digest"], ["node"]), "originals")
-    copies = sketches.select("digest", F.col("node").alias("a")).join(
-        originals.select("digest", F.col("node").alias("b")), "digest"
-    )
-
-    banded = originals.select("node", F.explode("bands").alias("group"))
+    with (
+        brief_snapshot(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches") as sketches,
+        brief_snapshot(first_per_group(sketches, ["digest"], ["node"]), "originals") as originals,
+    ):
+        copies = sketches.select("digest", F.col("node").alias("a")).join(
+            originals.select("digest", F.col("node").alias("b")), "digest"
+        )
+        neighbourhoods = broadcast_if_small(_neighbourhoods(originals, similarity, block_members))
+        with brief_snapshot(texts.toDF("node", "payload").join(neighbourhoods, "node"), "neighbours") as neighbours:
+            verified = spanning_links(neighbours, partial(_text_matcher, similarity), block_members)
+            return smallest_reachable(verified.unionByName(copies.select("a", "b").where("a <> b")))
+
+
+def _neighbourhoods(sketches: DataFrame, similarity: Similarity, block_members: int) -> DataFrame:
+    """The ``group`` of each ``node`` that shares a band, and enough of all slots, with another."""
+    banded = sketches.select("node", F.explode("bands").alias("group"))
     colliding = join_groups(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "left_semi")
-    candidates = snapshot(colliding.join(originals.select("node", "payload"), "node"), "candidates")
     agreeing = partial(_signature_matcher, assured_count(similarity.slots, similarity.threshold, similarity.miss))
-    neighbourhoods = connected_components(spanning_links(candidates, agreeing, block_members)).toDF("node", "group")
-
-    neighbours = snapshot(texts.toDF("node", "payload").join(broadcast_if_small(neighbourhoods), "node"), "neighbours")
-    verified = spanning_links(neighbours, partial(_text_matcher, similarity), block_members)
-    return smallest_reachable(verified.unionByName(copies.select("a", "b").where("a <> b")))
+    with brief_snapshot(colliding.join(sketches.select("node", "payload"), "node"), "candidates") as candidates:
+        return connected_components(spanning_links(candidates, agreeing, block_members)).toDF("node", "group")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
