@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetrail.session import overridden
+from storetrail.workspace import snapshot
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -56,6 +59,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SMALLEST_SCAN_BYTES else rows
 
 
+def lean_snapshot(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``snapshot``, and the shuffle files that led to ``rows`` are freed as soon as these are written."""
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return snapshot(rows, label)
+
+
 def stowed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns into the struct ``row``, where they cannot clash with the ``working`` columns beside it."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

@@ -6,10 +6,14 @@ distribution gives the count that it reaches with the wanted recall. Only pairs
 
 A window holds a fixed share of whatever is sorted, so a large label is first cut into cells by random hyperplanes,
 in as many independent tables as the recall requires. At a threshold of 0.93 the work grows as n^1.18.
+The tables are searched a few at a time, so the shuffle files on disk do not grow with their number.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.llm.arrays import offsets
+from storetrail.llm.corpus import lean_snapshot
 from storetrail.llm.linking import assured_count, clusters, in_tiles, smallest_reachable
 from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.session import shuffle_partitions
@@ -25,21 +31,27 @@ from storetrail.workspace import snapshot
 # A window reaches this many times the distance of a pair at the threshold to either side.
 _WINDOW_REACH = 1.5
 
-_CELL = ("label", "dimensions", "table", "code")
+_SPACE = ("label", "dimensions")
+_CELL = (*_SPACE, "table", "code")
 
 
 @dataclass(frozen=True)
 class Search:
-    """Links need a cosine of ``threshold``. A pair at the very threshold is found with probability ``recall``."""
+    """Links need a cosine of ``threshold``. A pair at the very threshold is found with probability ``recall``.
+
+    One shuffle holds the vectors ``tables_at_once`` times. That number changes the room needed, never the result.
+    """
 
     threshold: float = 0.93
     recall: float = 0.995
     projections: int = 48
     cell_vectors: int = 1024
+    tables_at_once: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and min(self.projections, self.cell_vectors) > 0):
+        sizes = (self.projections, self.cell_vectors, self.tables_at_once)
+        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and min(sizes) > 0):
             raise ValueError("Threshold and recall must lie between 0 and 1, and the sizes must be positive.")
 
     @property
@@ -79,19 +91,20 @@ def embedding_duplicates(vectors: DataFrame, search: Search = Search()) -> DataF
     known = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     usable = (known & finite & F.exists(vector, lambda value: value != 0)).eqNullSafe(True)
     rows = vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding")
+    # Rows find their distinct vector again by 128 bits of hash, so that the vectors need not move for it.
+    digest = F.struct(*(F.xxhash64(F.lit(seed), vector) for seed in (0, 1))).alias("digest")
 
     copies = rows.where(usable).groupBy("label", "embedding")
-    distinct = snapshot(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    findings = snapshot(_search(distinct.withColumn("dimensions", F.size(vector)), search), "findings")
+    distinct = lean_snapshot(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    findings = _search(distinct.withColumn("dimensions", F.size(vector)), search)
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
     classes = smallest_reachable(findings.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    nodes = distinct.join(degrees.join(classes, "node"), "node", "left")
+    nodes = distinct.select("label", digest, "node", "copies").join(degrees.join(classes, "node"), "node", "left")
 
     component = F.coalesce("smallest", "node", "vec_id")
     return (
-        rows.where(usable)
-        .join(nodes, ["label", "embedding"])
-        .unionByName(rows.where(~usable), allowMissingColumns=True)
+        join_groups(rows.where(usable).select("vec_id", "label", digest), nodes, ["label", "digest"])
+        .unionByName(rows.where(~usable).select("vec_id"), allowMissingColumns=True)
         .select(
             "vec_id",
             (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
@@ -118,36 +131,52 @@ def collision_counts(queries: np.ndarray, points: np.ndarray, reach: float) -> n
 def _search(distinct: DataFrame, search: Search) -> DataFrame:
     """For each tile in which a ``node`` is linked: with how many rows, and to which ``root`` that connects it."""
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_vectors)), F.lit(0))
-    labels = distinct.groupBy("label", "dimensions").agg(planes.alias("planes"))
-    cell_codes = F.arrow_udf(lambda vectors, counts: _cell_codes(search, vectors, counts), "array<bigint>")
-    coded = join_groups(distinct, broadcast_if_small(labels), ["label", "dimensions"])
-    coded = snapshot(coded.withColumn("codes", cell_codes("embedding", "planes")), "coded")
-    filed = coded.select("*", F.posexplode("codes").alias("table", "code"))
+    spaces = snapshot(distinct.groupBy(*_SPACE).agg(planes.alias("planes")), "spaces")
+    tables = range(search.tables(spaces.agg(F.max("planes")).first()[0] or 0))
+    vectors = join_groups(distinct, broadcast_if_small(spaces), _SPACE)
 
     # No plane parts a flock of near copies, so a cell may be of any size. A large one is searched block by block.
-    sizes = filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / (2 * search.cell_vectors)).alias("blocks"))
-    crowded = broadcast_if_small(snapshot(sizes.where("blocks > 1"), "crowded"))
+    needed = F.ceil(F.count("*") / (2 * search.cell_vectors))
+    sizes = _filed(vectors, search, tables).groupBy(*_CELL).agg(needed.alias("blocks"))
+    crowded = broadcast_if_small(lean_snapshot(sizes.where("blocks > 1"), "crowded"))
     blocks = F.coalesce("blocks", F.lit(1))
-    tiled = in_tiles(filed.join(crowded, list(_CELL), "left"), F.pmod(F.xxhash64("node"), blocks), blocks)
-    return (
-        tiled.repartition(shuffle_partitions(distinct.sparkSession), *_CELL, "tile")
-        .groupBy(*_CELL, "tile")
-        .applyInArrow(lambda tile: _link_tile(search, tile), "node bigint, root bigint, links bigint")
-    )
 
+    def findings_in(some_tables: Sequence[int]) -> DataFrame:
+        filed = _filed(vectors, search, some_tables).join(crowded, list(_CELL), "left")
+        findings = (
+            in_tiles(filed, F.pmod(F.xxhash64("node"), blocks), blocks)
+            .repartition(shuffle_partitions(distinct.sparkSession), *_CELL, "tile")
+            .groupBy(*_CELL, "tile")
+            .applyInArrow(lambda tile: _link_tile(search, tile), "node bigint, root bigint, links bigint")
+        )
+        return lean_snapshot(findings, "findings")
+
+    return reduce(DataFrame.union, map(findings_in, batched(tables, search.tables_at_once)))
 
-def _cell_codes(search: Search, vectors: pa.Array, planes: pa.Array) -> pa.Array:
-    """For each vector and table, the sides of that table's planes on which it lies, as bits."""
+
+def _filed(vectors: DataFrame, search: Search, tables: Sequence[int]) -> DataFrame:
+    """Repeat each vector for each of the consecutive ``tables`` that its label needs, with the ``code`` of its cell."""
+    codes = F.arrow_udf(lambda rows, planes: _cell_codes(search, tables, rows, planes), "array<bigint>")
+    filed = vectors.select("*", F.posexplode(codes("embedding", "planes")).alias("table", "code"))
+    return filed.withColumn("table", F.col("table") + tables[0])
+
+
+def _cell_codes(search: Search, tables: Sequence[int], vectors: pa.Array, planes: pa.Array) -> pa.Array:
     shapes = np.stack([pc.list_value_length(vectors).to_numpy(), planes.to_numpy()], axis=1)
-    codes = [None] * len(shapes)
+    codes, used = np.zeros((len(shapes), len(tables)), np.int64), np.zeros((len(shapes), len(tables)), bool)
     for dimensions, count in np.unique(shapes, axis=0).tolist():
         rows = np.flatnonzero((shapes == (dimensions, count)).all(axis=1))
         matrix = _scaled(vectors.take(rows))
-        normals = np.random.default_rng([search.seed, 1]).standard_normal((search.tables(count), dimensions, count))
-        sides = np.stack([(matrix @ table > 0) @ (1 << np.arange(count)) for table in normals], axis=1)
-        for row, cells in zip(rows, sides):
-            codes[row] = cells
-    return pa.array(codes, pa.list_(pa.int64()))
+        for place, table in enumerate(tables):
+            if table < search.tables(count):
+                codes[rows, place], used[rows, place] = _sides(search, table, count, matrix), True
+    return pa.ListArray.from_arrays(offsets(used.sum(axis=1)), codes[used])
+
+
+def _sides(search: Search, table: int, planes: int, matrix: np.ndarray) -> np.ndarray:
+    """For each row of ``matrix``, the sides of a table's planes on which it lies, as bits."""
+    normals = np.random.default_rng([search.seed, 1, table]).standard_normal((matrix.shape[1], planes))
+    return (matrix @ normals > 0) @ (1 << np.arange(planes))
 
 
 def _link_tile(search: Search, tile: pa.Table) -> pa.Table:
@@ -162,8 +191,10 @@ def _link_tile(search: Search, tile: pa.Table) -> pa.Table:
     passing = collision_counts(projected[:, queries], projected[:, points], search.reach) >= search.collisions_needed
     if block[0] == partner[0]:
         passing &= nodes[:, None] < nodes
-    codes = tile["codes"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in codes.T[: tile["table"][0].as_py()]:
+    asking, asked = passing.any(axis=1), passing.any(axis=0)
+    queries, points, passing = queries[asking], points[asked], passing[np.ix_(asking, asked)]
+    for table in range(tile["table"][0].as_py()):
+        earlier = _sides(search, table, tile["planes"][0].as_py(), vectors)
         passing &= earlier[queries, None] != earlier[points]
 
     linked = np.zeros((len(tile), len(tile)), bool)

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.llm.arrays import mix, positions, run_heads, text_chunks, word_hashes
-from storetrail.llm.corpus import restored, stowed, text_bytes, texts_of, utf8
+from storetrail.llm.corpus import lean_snapshot, restored, stowed, text_bytes, texts_of, utf8
 from storetrail.llm.packets import PACKETS, Buckets, per_bucket
-from storetrail.session import overridden
-from storetrail.workspace import snapshot
 
 WINDOW_WORDS = 20
 
@@ -50,9 +48,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Buckets
     windows = texts.mapInArrow(partial(_hash_windows, window, buckets), PACKETS)
     repeats = per_bucket(windows, buckets, partial(_find_repeats, buckets), PACKETS)
     spans = per_bucket(repeats, buckets, partial(_merge_into_spans, window), f"doc_id bigint, spans {_SPANS}")
-    # The windows take more room than the corpus, so their shuffle files go as soon as the spans are written.
-    with overridden(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return snapshot(spans, "spans")
+    return lean_snapshot(spans, "spans")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, buckets: Buckets | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from storetrail.llm.projections import Search, collision_counts, embedding_duplicates
 from tests.builders import frame
@@ -29,7 +30,8 @@ def test_collisions_are_those_of_windows_centred_on_the_query():
     assert (collision_counts(queries, points, 0.7) == expected).all()
 
 
-def test_links_and_components_equal_brute_force_across_tables_and_tiles(spark):
+@pytest.mark.parametrize("tables_at_once", [5, 100])
+def test_links_and_components_equal_brute_force_across_tables_and_tiles(spark, tables_at_once):
     draw = np.random.default_rng(1)
     scattered = unit(draw.standard_normal((150, 16)))
     chain = [scattered[:5]]
@@ -44,7 +46,7 @@ def test_links_and_components_equal_brute_force_across_tables_and_tiles(spark):
         smallest = np.where(linked, smallest, len(vectors)).min(axis=1)
 
     rows = frame(spark, SCHEMA, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = embedding_duplicates(rows, Search(recall=1 - 1e-7, cell_vectors=30))
+    found = embedding_duplicates(rows, Search(recall=1 - 1e-7, cell_vectors=30, tables_at_once=tables_at_once))
     assert_scalable(found)
     expected = enumerate(zip(linked.sum(axis=1).tolist(), smallest.tolist()))
     assert_rows(found, [(vec_id, links - 1, name, vec_id == name) for vec_id, (links, name) in expected])
@@ -68,5 +70,10 @@ def test_odd_rows(spark):
     assert_rows(found, [(n, 0, n, True) for n, _, _ in alone] + [(n, 3, 1, n == 1) for n, _, _ in together])
 
 
+def test_copies_that_differ_in_the_sign_of_a_zero_each_keep_their_row(spark):
+    rows = [(1, [0.0, 1.0], 1), (2, [-0.0, 1.0], 1), (3, [1.0, -0.0], 1)]
+    assert_rows(embedding_duplicates(frame(spark, SCHEMA, rows)), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert_rows(embedding_duplicates(frame(spark, SCHEMA, [])), [])
