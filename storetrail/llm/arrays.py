@@ -1,6 +1,7 @@
 """NumPy helpers for tasks that treat a chunk of documents as one flat array, with a length for each document."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -13,6 +14,8 @@ CHUNK_BYTES = 2 << 20
 # What a row counts for beyond its text, so that a flood of empty texts is cut into chunks too.
 _ROW_BYTES = 256
 
+_BLANK = re.compile(rb"\s")
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -31,9 +34,19 @@ def chunk_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     return run_bounds(ends // size)
 
 
-def word_hashes(texts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def stretches(text: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """All of a text, in parts that end at the first white space after ``size`` bytes, so that no word is cut."""
+    start = 0
+    while blank := _BLANK.search(text, start + size):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
+def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the words of several texts in one array, and each text's number of words."""
-    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
+    split = (chain.from_iterable(map(bytes.split, stretches(text))) for text in texts)
+    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) for words in split]
     return np.concatenate([np.empty(0, np.uint64), *hashes]), np.fromiter(map(len, hashes), np.int64, len(hashes))
 
 

@@ -1,9 +1,11 @@
 """Splitting texts into the hashed tokens that the n-gram models count, without a Python object for each."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
-from storetrail.llm.arrays import GOLDEN_GAMMA, chunk_bounds, mix, offsets, positions, run_heads
+from storetrail.llm.arrays import GOLDEN_GAMMA, chunk_bounds, mix, offsets, positions, run_heads, stretches
 
 _SPACE, _WORD, _PUNCTUATION = range(3)
 
@@ -15,11 +17,13 @@ def token_hashes(texts: pa.Array, punctuation: bool, longest: int | None = None)
     """The 64-bit hashes of the lower-cased tokens of all ``texts`` in one array, and each text's number of tokens.
 
     A token is a run of letters, digits and underscores or, with ``punctuation``, of other characters but white space.
-    Runs are cut after every ``longest`` characters.
+    Runs are cut after every ``longest`` characters. A long text is worked through a stretch at a time.
     """
+    by_text = [list(stretches(text, _CHUNK_BYTES)) for text in texts.to_pylist()]
+    parts = pa.array(chain.from_iterable(by_text), pa.large_binary())
     hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for first, last in chunk_bounds(texts, _CHUNK_BYTES):
-        spaced = [text.decode(errors="replace").lower() + " " for text in texts[first:last].to_pylist()]
+    for first, last in chunk_bounds(parts, _CHUNK_BYTES):
+        spaced = [part.decode(errors="replace").lower() + " " for part in parts[first:last].to_pylist()]
         codes = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4").astype(np.int64)
         kinds = _kinds(codes, punctuation)
         starts = np.flatnonzero(run_heads(kinds))
@@ -29,7 +33,8 @@ def token_hashes(texts: pa.Array, punctuation: bool, longest: int | None = None)
         kept = np.flatnonzero(kinds[starts] != _SPACE)
         hashes.append(_hash_ranges(codes.view(np.uint64), starts[kept], starts[kept + 1]))
         counts.append(np.diff(np.searchsorted(starts[kept], offsets(list(map(len, spaced))))))
-    return np.concatenate(hashes), np.concatenate(counts)
+    first_parts = offsets(list(map(len, by_text)))
+    return np.concatenate(hashes), np.diff(offsets(np.concatenate(counts))[first_parts])
 
 
 def _kinds(codes: np.ndarray, punctuation: bool) -> np.ndarray:

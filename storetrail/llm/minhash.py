@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def shingles_of(text: bytes, width: int) -> Shingles:
     """The weighted shingles of ``width`` words. Damping keeps a line repeated often from outweighing all the rest."""
-    words, _ = word_hashes([text.decode(errors="replace").lower().encode().split()])
+    words, _ = word_hashes([text.decode(errors="replace").lower().encode()])
     names = words
     for shift in range(1, min(width, len(words))):
         names = names[:-1] * GOLDEN_GAMMA + words[shift:]

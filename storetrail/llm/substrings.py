@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storetrail.llm.arrays import mix, positions, run_heads, text_chunks, word_hashes
+from storetrail.llm.arrays import mix, offsets, owners, run_heads, stretches, text_chunks, word_hashes
 from storetrail.llm.corpus import lean_snapshot, restored, stowed, text_bytes, texts_of, utf8
 from storetrail.llm.packets import PACKETS, Buckets, per_bucket
 
@@ -23,6 +23,9 @@ WINDOW_WORDS = 20
 # A bucket gets the windows of this much text.
 BUCKET_BYTES = 4 << 20
 
+# The windows of a very long text are hashed and sent this many at a time.
+_SLAB_WINDOWS = 1 << 19
+
 # Three polynomial hashes: the largest primes below 2^32, each with an arbitrary base.
 _MODULI_AND_BASES = ((4_294_967_291, 1_779_033_703), (4_294_967_279, 3_144_134_277), (4_294_967_231, 1_013_904_242))
 
@@ -91,19 +94,27 @@ def _remainder(values: np.ndarray, modulus: int) -> np.ndarray:
 
 def _hash_windows(window: int, buckets: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send (hash, doc_id, start, settled) for each window. Settled ones are repeats already within their chunk."""
-    for chunk in text_chunks(batches):
-        words, lengths = word_hashes(text.split() for text in chunk["text"].to_pylist())
-        starts = positions(lengths)
-        whole = np.flatnonzero(starts + window <= np.repeat(lengths, lengths))
-        doc_ids, starts = np.repeat(chunk["doc_id"].to_numpy(), lengths)[whole], starts[whole]
-        high, low, route = (rolling_hashes(words, window, *lane)[whole] for lane in _MODULI_AND_BASES)
-        hashes = (high << 32 | low).view(np.int64)
+    for hashes, route, doc_ids, starts in chain.from_iterable(_slabs(window, chunk) for chunk in text_chunks(batches)):
         settled = _has_earlier(hashes, doc_ids, starts)
         # A settled window need not meet its equals. It goes by its document, so that they do not pile up.
         route[settled], hashes[settled] = mix(doc_ids[settled].view(np.uint64)), 0
         yield buckets.pack(route, np.stack([hashes, doc_ids, starts, settled]))
 
 
+def _slabs(window: int, chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The hash, route, document and start of all windows of a chunk, a bounded number at a time."""
+    words, lengths = word_hashes(chunk["text"].to_pylist())
+    doc_ids, bounds = chunk["doc_id"].to_numpy(), offsets(lengths)
+    for first in range(0, len(words), _SLAB_WINDOWS):
+        last = first + _SLAB_WINDOWS
+        owner = owners(np.diff(bounds.clip(first, last)))
+        starts = first + np.arange(len(owner)) - bounds[owner]
+        whole = np.flatnonzero(starts + window <= lengths[owner])
+        slab = words[first : last + window - 1]
+        high, low, route = (rolling_hashes(slab, window, *lane)[whole] for lane in _MODULI_AND_BASES)
+        yield (high << 32 | low).view(np.int64), route, doc_ids[owner[whole]], starts[whole]
+
+
 def _find_repeats(buckets: Buckets, windows: np.ndarray) -> pa.RecordBatch:
     """Send (doc_id, start) of each of a bucket's repeats to the bucket of its document."""
     repeated = windows[3] == 1
@@ -144,7 +155,7 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _cut(text: bytes, spans: list[dict[str, int]]) -> tuple[int, int, bytes | None]:
     """The number of words, the number removed, and what is left unless that is everything."""
     if not spans:
-        return len(text.split()), 0, None
+        return sum(len(part.split()) for part in stretches(text)), 0, None
     codes = np.frombuffer(text + b" ", np.uint8)
     blank = (codes == 0x20) | (codes - 0x09 <= 0x0D - 0x09)
     # Word number i, with the white space before it, lies between edges i and i + 1.

@@ -1,7 +1,9 @@
 """The array lexer against regular expressions."""
 
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -23,6 +25,20 @@ def test_equal_tokens_and_no_others_get_equal_hashes(pattern, punctuation, longe
     assert len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
 
 
+def test_a_very_long_text_keeps_every_token_and_needs_little_memory():
+    line, lines = "Größe, ΟΔΟΣ and\tso on!\n".encode(), 300_000
+    texts = pa.array([b"", line * lines, line], pa.binary())
+    tracemalloc.start()
+    try:
+        hashes, counts = token_hashes(texts, punctuation=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == [0, 7 * lines, 7]
+    assert (hashes == np.tile(hashes[-7:], lines + 1)).all()
+    assert peak < 10 * texts.nbytes
+
+
 def test_a_token_has_one_hash_in_all_chunks_and_beside_damaged_bytes():
     # The stray byte is made up for the test.
     hashes, _ = token_hashes(pa.array([b"word", b" " * 300_000 + b"Word", b"\xffword"]), punctuation=False)

@@ -48,6 +48,16 @@ def test_overlapping_repeats_a_flood_of_copies_and_a_very_long_text(spark):
     assert_rows(cleaned.select("doc_id", "text", "n_words", "n_removed"), brute_force(texts, 7))
 
 
+def test_no_window_is_lost_where_a_text_of_a_million_words_is_worked_on_in_parts(spark):
+    # Each window occurs once in the text, and a single lost one would leave its echo whole.
+    words = [f"w{n}" for n in range(1_100_000)]
+    starts = [edge + shift for edge in (1 << 19, 1 << 20) for shift in range(-25, 5)]
+    echoes = [(start, " ".join(words[start : start + 20])) for start in starts]
+    docs = documents(spark, [(0, " ".join(words)), *echoes])
+    counts = remove_repeats(docs).select("doc_id", "n_words", "n_removed")
+    assert_rows(counts, [(0, len(words), 0), *((start, 20, 20) for start in starts)])
+
+
 def test_windows_that_touch_form_one_span_and_a_gap_parts_two(spark):
     spans = repeated_spans(documents(spark, [(1, "a b x c d"), (2, "a b c d y a b")]), window=2)
     assert_rows(spans, [(2, [{"start": 0, "end": 4}, {"start": 5, "end": 7}])])
