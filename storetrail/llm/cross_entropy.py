@@ -1,17 +1,19 @@
 """Scoring how much a document resembles a target, by cross-entropy difference (Moore and Lewis, 2010).
 
 One n-gram model is counted from the target documents and one from the whole corpus. They have the same vocabulary,
-order and smoothing: a Dirichlet prior whose mean is the next lower order (MacKay and Peto, 1995). A document's
-own counts are left out when it is scored, so neither model gains from having seen it.
+which is every word of the corpus, and the same order and smoothing: a Dirichlet prior whose mean is the next lower
+order (MacKay and Peto, 1995). A document's own counts are left out when it is scored, so neither model gains from
+having seen it.
 
 The models are never pruned, gathered or broadcast. Documents are dealt to buckets. A bucket sends each of its
 distinct n-grams once, with its counts, to where that n-gram is totalled, and gets the totals back. So the most
-frequent n-gram costs one record per bucket.
+frequent n-gram costs one record per bucket. Frequent words travel as short codes, and all others as 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,13 @@ from storetrail.workspace import brief_snapshot
 # A bucket gets the documents, and later the n-grams, of this much text.
 BUCKET_BYTES = 4 << 20
 
-# The token that ends a document and pads its start. Words follow it, and the unknown word comes last.
+# Stands in for a word that travels as its hash.
+_UNCODED = 0
+
+# The token that ends a document and pads its start. The codes of words follow it.
 _BOUNDARY = 1
 
+_ENCODED = "doc_id bigint, tokens array<int>, uncoded array<bigint>"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -40,24 +46,22 @@ _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double
 class Models:
     """What both models have in common.
 
-    The vocabulary is the corpus's most frequent ``vocabulary_size`` lower-cased words among those seen ``min_count``
-    times; any other word is counted and scored as the unknown word. ``prior`` is how many observations of a context
-    weigh as much as the next lower order.
+    ``prior`` is how many observations of a context weigh as much as the next lower order. At most ``coded_words``
+    get a short code. That bounds the table which executors are sent, and changes the room needed, never a score.
     """
 
     order: int = 2
-    vocabulary_size: int = 1_000_000
-    min_count: int = 2
     prior: float = 1000.0
+    coded_words: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.order, self.vocabulary_size, self.prior) <= 0 or self.radix**self.order >= 2**63:
-            raise ValueError("Order, vocabulary and prior must be positive, and an n-gram's ids must fit 63 bits.")
+        if min(self.order, self.coded_words, self.prior) <= 0 or self.radix**self.order >= 2**63:
+            raise ValueError("Order, prior and coded words must be positive, and an n-gram's codes must fit 63 bits.")
 
     @property
     def radix(self) -> int:
-        """An n-gram's key has its token ids as digits in this base. No id is 0, so orders cannot collide."""
-        return self.vocabulary_size + 3
+        """An n-gram's key has its tokens as digits in this odd base, modulo 2^64. None is 0, so orders stay apart."""
+        return (self.coded_words + _BOUNDARY + 1) | 1
 
 
 def cross_entropy_difference(
@@ -74,11 +78,11 @@ def cross_entropy_difference(
     """
     buckets = buckets or Buckets.holding(text_bytes(docs), BUCKET_BYTES)
     texts = texts_of(docs)
-    vocabulary = _vocabulary(texts, models)
-    encode, token_kinds = partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary)), len(vocabulary) + 2
+    n_words, frequent = _vocabulary(texts, models)
+    encode, token_kinds = partial(_encode, docs.sparkSession.sparkContext.broadcast(frequent)), n_words + 1
     # Target ids travel to the bucket of their document as rows without tokens, which spares a join of the texts.
     marks = target_ids.select(F.col("doc_id").cast("bigint")).dropna()
-    rows = texts.mapInArrow(encode, "doc_id bigint, tokens array<int>").unionByName(marks, allowMissingColumns=True)
+    rows = texts.mapInArrow(encode, _ENCODED).unionByName(marks, allowMissingColumns=True)
     rows = rows.withColumn("home", _home(buckets))
     homes = by_route(rows.withColumn("route", floor_div(F.col("home"), buckets.per_route).cast("int")))
 
@@ -99,12 +103,16 @@ def _home(buckets: Buckets) -> Column:
     return F.pmod(identity, F.lit(buckets.count)).cast("int")
 
 
-def _vocabulary(texts: DataFrame, models: Models) -> np.ndarray:
-    """The hashes of the vocabulary's words, the most frequent first."""
+def _vocabulary(texts: DataFrame, models: Models) -> tuple[int, np.ndarray]:
+    """The number of distinct words, and the hashes of those that get a code, the most frequent first."""
     counts = texts.mapInArrow(_count_words, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("n"))
-    frequent = counts.where(F.col("n") >= models.min_count).orderBy(F.desc("n"), "word").limit(models.vocabulary_size)
-    with brief_snapshot(frequent, "vocabulary") as words:
-        return words.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy().view(np.uint64)
+    with brief_snapshot(counts.withColumn("octave", F.floor(F.log2("n"))), "vocabulary") as words:
+        # There are at most 64 octaves. Taking whole ones bounds the coded words without sorting all words.
+        sizes = dict(words.groupBy("octave").count().orderBy(F.desc("octave")).collect())
+        coded = [octave for octave, total in zip(sizes, accumulate(sizes.values())) if total <= models.coded_words]
+        frequent = words.where(F.col("octave").isin(coded)).toArrow()
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    return sum(sizes.values()), frequent["word"].to_numpy().view(np.uint64)
 
 
 def _words(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +126,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _encode(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, 2 * BUCKET_BYTES):
         words, lengths = _words(chunk)
-        ids = look_up(vocabulary.value, words).astype(np.int32) + _BOUNDARY + 1
-        tokens = pa.ListArray.from_arrays(offsets(lengths + 1), np.insert(ids, offsets(lengths)[1:], _BOUNDARY))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "tokens": tokens})
+        places, bounds = look_up(frequent.value, words), offsets(lengths)
+        rare = np.flatnonzero(places == len(frequent.value))
+        codes = places.astype(np.int32) + _BOUNDARY + 1
+        codes[rare] = _UNCODED
+        tokens = pa.ListArray.from_arrays(offsets(lengths + 1), np.insert(codes, bounds[1:], _BOUNDARY))
+        uncoded = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words[rare].view(np.int64))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "tokens": tokens, "uncoded": uncoded})
 
 
 def _homes(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -136,8 +148,9 @@ def _documents(home: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray,
     has_tokens = pc.is_valid(home["tokens"])
     docs, marks = home.filter(has_tokens), home["doc_id"].filter(pc.invert(has_tokens))
     in_target = pc.is_in(docs["doc_id"], marks).to_numpy()
-    lengths, tokens = pc.list_value_length(docs["tokens"]), pc.list_flatten(docs["tokens"])
-    return docs["doc_id"], in_target, lengths.to_numpy().astype(np.int64), tokens.to_numpy().astype(np.int64)
+    tokens = pc.list_flatten(docs["tokens"]).to_numpy().astype(np.int64)
+    tokens[tokens == _UNCODED] = pc.list_flatten(docs["uncoded"]).to_numpy()
+    return docs["doc_id"], in_target, pc.list_value_length(docs["tokens"]).to_numpy().astype(np.int64), tokens
 
 
 def _grams(models: Models, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:

@@ -18,17 +18,17 @@ from tests.llm.builders import documents
 
 def brute_force(rows: list[tuple], target: set[int], models: Models) -> list[tuple]:
     texts = [re.findall(r"\w+|[^\w\s]+", (text or "").lower()) for _, text in rows]
-    vocabulary = {word for word, count in Counter(sum(texts, [])).items() if count >= models.min_count}
+    vocabulary = {"</s>"}.union(*texts)
 
     def grams(words):
-        padded = ["<s>"] * (models.order - 1) + [word if word in vocabulary else "<unk>" for word in words] + ["</s>"]
+        padded = ["<s>"] * (models.order - 1) + words + ["</s>"]
         return [tuple(padded[start : start + models.order]) for start in range(len(words) + 1)]
 
     def loss(words, others):
         seen = [gram[cut:] for other in others for gram in grams(other) for cut in range(models.order)]
         counts, contexts, bits = Counter(seen), Counter(gram[:-1] for gram in seen), 0.0
         for gram in grams(words):
-            chance = (counts[gram[-1:]] + 1) / (contexts[()] + len(vocabulary) + 2)
+            chance = (counts[gram[-1:]] + 1) / (contexts[()] + len(vocabulary))
             for size in range(2, models.order + 1):
                 chance = (counts[gram[-size:]] + models.prior * chance) / (contexts[gram[-size:-1]] + models.prior)
             bits -= math.log2(chance)
@@ -47,12 +47,12 @@ def ids(spark, values):
     return frame(spark, "doc_id bigint", zip(values))
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_losses_equal_brute_force_on_odd_rows(spark, order):
+@pytest.mark.parametrize(("order", "coded_words"), [(2, 1_000_000), (2, 1), (3, 4)])
+def test_losses_equal_brute_force_on_odd_rows_however_many_words_have_a_code(spark, order, coded_words):
     draw = Random(order)
     rows = [(n, " ".join(draw.choices(["a", "B,", "b", "ü", f"rare{n}"], [9, 3, 3, 2, 1], k=n))) for n in range(25)]
     rows += [(30, None), (31, " "), (None, "a b"), (None, "b a"), (4, rows[4][1])]
-    models, target = Models(order=order, prior=3.0), ids(spark, [4, 4, 9, 20, 30, 99, None])
+    models, target = Models(order, prior=3.0, coded_words=coded_words), ids(spark, [4, 4, 9, 20, 30, 99, None])
     scores = cross_entropy_difference(documents(spark, rows), target, models, Buckets(7, fan_out=order, per_task=3))
     assert_scalable(scores)
     assert_rows(scores, brute_force(rows, {4, 9, 20, 30}, models))
@@ -64,7 +64,7 @@ def test_word_order_alone_tells_unlabelled_target_documents_from_others(spark):
         return " ".join(f"w{(word := (word + draw.choice(steps)) % 30)}" for _ in range(length))
 
     rows = [(n, walk(n, (1, 2) if n < 60 else (7, 11), 500_000 if n == 199 else 200)) for n in range(200)]
-    scored = cross_entropy_difference(documents(spark, rows), ids(spark, range(40)), Models(vocabulary_size=25))
+    scored = cross_entropy_difference(documents(spark, rows), ids(spark, range(40)), Models(coded_words=25))
     scores = dict(rows_of(scored.select("doc_id", "score")))
     assert max(scores[n] for n in range(40, 60)) < 0 < min(scores[n] for n in range(60, 200))
 
