@@ -6,7 +6,7 @@ connect what matches come out.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storetrail.llm.rare_features import Overlap, parts_of
 from storetrail.operators.components import connected_components
 from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.session import shuffle_partitions
@@ -34,10 +35,15 @@ _MEMBER_BYTES = 2048
 # The share of a block that is the same in all blocks of a group is one in this many.
 _WITNESS_RARITY = 16
 
+# Up to this many blocks of strays, comparing them with all of their group costs less than counting its features.
+_FEW_BLOCKS = 16
+
 _FINDINGS = pa.schema({"group": pa.int64(), "node": pa.int64(), "root": pa.int64(), "stray": pa.bool_()})
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def spanning_links(
+    members: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS, overlap: Overlap | None = None
+) -> DataFrame:
     """Return links ``a``, ``b`` that connect just those ``members`` that a chain of matches within a group connects.
 
     ``members`` has ``group``, ``node`` and ``payload``, and is read more than once.
@@ -45,15 +51,13 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_members: int = BL
     A large group is dealt to blocks, and a few witnesses go to all of them. Whatever a block connects with the
     witnesses' largest cluster is connected across the whole group, so a flood of near copies costs linear time.
     Only the strays that remain are compared with all other members, one pair of blocks per task. No pair is skipped
-    unless it is connected already.
+    unless it is connected already, or cannot have the ``overlap`` that a match needs: a group of many strays is first
+    parted by its rare features wherever that saves work. Either way the same members end up connected.
     """
     members = members.withColumn("room", F.greatest(F.octet_length("payload") / _MEMBER_BYTES, F.lit(1)))
-
-    def blocks_for(chosen: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(chosen, F.col("room")).otherwise(0)) / block_members)
-        return F.least(needed, F.count_if(chosen))
-
-    sizes = members.groupBy("group").agg(blocks_for(F.lit(True)).alias("blocks"), F.min("node").alias("first"))
+    sizes = members.groupBy("group").agg(
+        _blocks(F.lit(True), block_members).alias("blocks"), F.min("node").alias("first")
+    )
     crowded = snapshot(sizes.where("blocks > 1"), "crowded")
     blocks = F.coalesce("blocks", F.lit(1))
     lane = F.pmod(F.xxhash64("group", "node"), blocks * _WITNESS_RARITY)
@@ -65,18 +69,13 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_members: int = BL
     )
     findings = snapshot(_clustered(dealt, matcher, F.col("witness"), F.col("tile") == F.col("home")), "findings")
 
-    strays = findings.where("stray").select("group", "node", "stray")
-    if not strays.isEmpty():
-        stray = F.col("stray").isNotNull()
-        open_members = members.join(broadcast_if_small(strays.select("group").distinct()), "group", "left_semi")
-        open_members = snapshot(open_members.join(strays, ["group", "node"], "left"), "strays")
-        sizes = open_members.groupBy("group").agg(blocks_for(stray).alias("loose"), blocks_for(~stray).alias("tied"))
-        loose, tied, draw = F.col("loose"), F.col("tied"), F.xxhash64("node")
-        block = F.when(stray, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, tied))
-        sized = join_groups(open_members, broadcast_if_small(sizes), ["group"])
-        tiled = in_tiles(sized, block, F.when(stray, loose + tied).otherwise(loose))
-        findings = findings.unionByName(_clustered(tiled, matcher, F.lit(False), F.lit(False)))
-    return findings.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    strays = findings.where("stray")
+    if strays.isEmpty():
+        return _links(findings)
+    open_members = members.join(broadcast_if_small(strays.select("group").distinct()), "group", "left_semi")
+    heads = strays.groupBy("group", "node").agg(F.bool_or(F.col("node") == F.col("root")).alias("head"))
+    open_members = open_members.join(heads, ["group", "node"], "left").withColumn("stray", F.col("head").isNotNull())
+    return _links(findings).union(_stray_links(snapshot(open_members, "strays"), matcher, block_members, overlap))
 
 
 def in_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
@@ -113,6 +112,48 @@ def clusters(size: int, matches: Matches) -> np.ndarray:
     return roots
 
 
+def _stray_links(members: DataFrame, matcher: Matcher, block_members: int, overlap: Overlap | None) -> DataFrame:
+    """Connect each ``stray`` with what it matches in its group. One in each cluster of a block is its ``head``."""
+    stray, loose, tied, draw = F.col("stray"), F.col("loose"), F.col("tied"), F.xxhash64("node")
+    sizes = members.groupBy("group").agg(
+        _blocks(stray, block_members).alias("loose"), _blocks(~stray, block_members).alias("tied")
+    )
+    sizes, links = snapshot(sizes, "sizes"), []
+    vast = sizes.where(loose > _FEW_BLOCKS).select("group", (loose * (loose + 2 * tied) * block_members).alias("load"))
+    if overlap and not vast.isEmpty():
+        parted, part_members = _parted(members, vast, overlap, block_members)
+        links.append(spanning_links(part_members, matcher, block_members))
+        sizes = sizes.join(parted, "group", "left_anti")
+
+    block = F.when(stray, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, tied))
+    sized = join_groups(members, broadcast_if_small(sizes), ["group"])
+    tiled = in_tiles(sized, block, F.when(stray, loose + tied).otherwise(loose))
+    return reduce(DataFrame.union, links, _links(_clustered(tiled, matcher, F.lit(False), F.lit(False))))
+
+
+def _parted(members: DataFrame, groups: DataFrame, overlap: Overlap, block_members: int) -> tuple[DataFrame, DataFrame]:
+    """Those ``groups`` whose parts take less room than the ``load`` of their tiles, and these parts as new groups."""
+    members = members.join(broadcast_if_small(groups), "group", "left_semi")
+    parts = snapshot(parts_of(members, overlap), "parts").join(members, ["group", "node"])
+    # A flood of copies is settled in one pass, so it is the heads that tell how many tiles a part will need in turn.
+    load = F.sum("room") * F.greatest(_blocks(F.col("head"), block_members), F.lit(1))
+    loads = parts.groupBy("group", "part").agg(load.alias("load")).groupBy("group").agg(F.sum("load").alias("parted"))
+    gaining = groups.join(loads, "group", "left").where("coalesce(parted, 0) < load")
+    gaining = broadcast_if_small(snapshot(gaining.select("group"), "gaining"))
+    regrouped = parts.join(gaining, "group", "left_semi").select(F.col("part").alias("group"), "node", "payload")
+    return gaining, snapshot(regrouped, "parted")
+
+
+def _blocks(chosen: Column, block_members: int) -> Column:
+    """The number of blocks that the ``chosen`` members fill."""
+    needed = F.ceil(F.sum(F.when(chosen, F.col("room")).otherwise(0)) / block_members)
+    return F.least(needed, F.count_if(chosen))
+
+
+def _links(findings: DataFrame) -> DataFrame:
+    return findings.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
 def _clustered(tiled: DataFrame, matcher: Matcher, witness: Column, at_home: Column) -> DataFrame:
     # The number of tasks is given, or Spark would merge tiles by their size, which says little about their work.
     return (

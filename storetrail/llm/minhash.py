@@ -6,6 +6,7 @@ that is the ordinary Jaccard similarity.
 
 Exact copies are set aside first. Documents that share a band and agree in enough slots of their signatures form
 neighbourhoods, and only then do texts move: once, to their neighbourhood, where similarities are computed exactly.
+A band or neighbourhood that a common passage fills with unlike documents is parted by rare slots or shingles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetrail.llm.arrays import GOLDEN_GAMMA, mix, owners, text_chunks, word_hashes
 from storetrail.llm.corpus import texts_of
 from storetrail.llm.linking import BLOCK_MEMBERS, Matches, assured_count, smallest_reachable, spanning_links
+from storetrail.llm.rare_features import Overlap
 from storetrail.operators.components import connected_components
 from storetrail.operators.joins import broadcast_if_small, join_groups
 from storetrail.operators.ranking import first_per_group
@@ -65,6 +67,10 @@ class Similarity:
         lengths = range(1, self.slots + 1)
         return max((n for n in lengths if (1 - self.threshold**n) ** (self.slots // n) <= self.miss), default=0)
 
+    def within_reach[Shares: (np.ndarray, Column)](self, s: Shares, t: Shares) -> Shares:
+        """With shares s and t of their weights in common, two documents are at most 1 / (1/s + 1/t - 1) similar."""
+        return s * t > (self.threshold - _BOUND_ROUNDING) * (s + t - s * t)
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_members: int = BLOCK_MEMBERS
@@ -151,7 +157,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_members: int) -> Dat
         )
         neighbourhoods = broadcast_if_small(_neighbourhoods(originals, similarity, block_members))
         with brief_snapshot(texts.toDF("node", "payload").join(neighbourhoods, "node"), "neighbours") as neighbours:
-            verified = spanning_links(neighbours, partial(_text_matcher, similarity), block_members)
+            overlap = Overlap(partial(shingles_of, width=similarity.shingle_words), similarity.within_reach)
+            verified = spanning_links(neighbours, partial(_text_matcher, similarity), block_members, overlap)
             return smallest_reachable(verified.unionByName(copies.select("a", "b").where("a <> b")))
 
 
@@ -159,13 +166,14 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity, block_members:
     """The ``group`` of each ``node`` that shares a band, and enough of all slots, with another."""
     banded = sketches.select("node", F.explode("bands").alias("group"))
     colliding = join_groups(banded, banded.groupBy("group").count().where("count > 1"), ["group"], "left_semi")
-    agreeing = partial(_signature_matcher, assured_count(similarity.slots, similarity.threshold, similarity.miss))
+    needed = assured_count(similarity.slots, similarity.threshold, similarity.miss)
+    agreeing, overlap = partial(_signature_matcher, needed), _signature_overlap(needed / similarity.slots)
     with brief_snapshot(colliding.join(sketches.select("node", "payload"), "node"), "candidates") as candidates:
-        return connected_components(spanning_links(candidates, agreeing, block_members)).toDF("node", "group")
+        return connected_components(spanning_links(candidates, agreeing, block_members, overlap)).toDF("node", "group")
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text with words: a digest of its shingles, one byte of each slot, and a hash of each band."""
+    """For each text with words: a digest of its shingles, two bytes of each slot, and a hash of each band."""
     band_slots = similarity.band_slots
     salts = np.arange(similarity.slots // band_slots * band_slots, dtype=np.uint64) << 32
     for chunk in text_chunks(batches):
@@ -179,25 +187,33 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
                 {
                     "node": chunk["doc_id"].take(worded),
                     "digest": [xxhash.xxh3_128_digest(b"".join(document)) for document in documents],
-                    "payload": [row.tobytes() for row in slots.astype(np.uint8)],
+                    "payload": [row.tobytes() for row in slots.astype(np.uint16)],
                     "bands": list(bands.view(np.int64)),
                 }
             )
 
 
 def _signature_matcher(needed: int, payloads: Sequence[bytes]) -> Matches:
-    slots = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
+    slots = np.frombuffer(b"".join(payloads), np.uint16).reshape(len(payloads), -1)
     return lambda one, others: (slots[others] == slots[one]).sum(axis=1, dtype=np.uint16) >= needed
 
 
+def _signature_overlap(share: float) -> Overlap:
+    """Signatures agree in ``share`` of their slots or more. A feature is a slot with its value."""
+
+    def features(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+        slots = np.frombuffer(payload, np.uint16)
+        return np.arange(len(slots), dtype=np.uint64) << 16 | slots, np.full(len(slots), 1 / len(slots))
+
+    return Overlap(features, lambda s, t: F.least(s, t) >= share - _ROUNDING)
+
+
 def _text_matcher(similarity: Similarity, texts: Sequence[bytes]) -> Matches:
     documents = [shingles_of(text, similarity.shingle_words) for text in texts]
     shared = _shared_weights(documents)
 
     def matches(one: int, others: np.ndarray) -> np.ndarray:
-        # With shares s and t of their weight in common, two documents are at most 1 / (1/s + 1/t - 1) similar.
-        s, t = shared[one, others], shared[others, one]
-        matched = s * t > (similarity.threshold - _BOUND_ROUNDING) * (s + t - s * t)
+        matched = similarity.within_reach(shared[one, others], shared[others, one])
         exact = [probability_jaccard(documents[one], documents[other]) for other in others[matched]]
         matched[matched] = np.array(exact) >= similarity.threshold - _ROUNDING
         return matched

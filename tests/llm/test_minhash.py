@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storetrail.llm.arrays import GOLDEN_GAMMA, mix
 from storetrail.llm.linking import assured_count, smallest_reachable, spanning_links
@@ -18,6 +20,7 @@ from storetrail.llm.minhash import (
     shingles_of,
     signatures,
 )
+from storetrail.llm.rare_features import Overlap, parts_of
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.builders import CLASHING, documents, prose, text_of
@@ -34,6 +37,15 @@ def by_definition(first: str, second: str) -> float:
     return sum(1 / sum(max(x[j] / x[i], y[j] / y[i]) for j in either) for i in x.keys() & y.keys())
 
 
+def classes_of(texts: list[str]) -> list[tuple[int, int, bool]]:
+    smallest = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if smallest[a] != smallest[b] and by_definition(texts[a], texts[b]) >= 0.8 - 1e-9:
+            low, high = sorted((smallest[a], smallest[b]))
+            smallest = [low if name == high else name for name in smallest]
+    return [(doc_id, name, doc_id == name) for doc_id, name in enumerate(smallest)]
+
+
 def edited(words: list[str], changes: int, draw: Random) -> str:
     places = draw.sample(range(len(words)), changes)
     return " ".join(f"x{draw.random()}" if place in places else word for place, word in enumerate(words))
@@ -71,13 +83,50 @@ def test_classes_equal_brute_force_when_groups_span_many_blocks(spark):
     texts += [f"{text_of('passage', 40)} {text_of(number, draw.randrange(2, 20))}" for number in range(20)]
     texts += [text_of("border", 44), text_of("border", 54), text_of("below", 43), text_of("below", 53)]
     draw.shuffle(texts)
-    smallest = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if smallest[a] != smallest[b] and by_definition(texts[a], texts[b]) >= 0.8 - 1e-9:
-            low, high = sorted((smallest[a], smallest[b]))
-            smallest = [low if name == high else name for name in smallest]
-    classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_members=6)
-    assert_rows(classes, [(doc_id, name, doc_id == name) for doc_id, name in enumerate(smallest)])
+    assert_rows(near_duplicate_classes(documents(spark, enumerate(texts)), block_members=6), classes_of(texts))
+
+
+def test_classes_equal_brute_force_when_a_passage_fills_the_buckets(spark):
+    draw = Random(8)
+    texts = [f"{text_of('passage', 54)} {text_of(number, draw.randrange(8, 12))}" for number in range(130)]
+    texts += [f"{text} {text_of(text, draw.randrange(1, 20))}" for text in texts[:30]]
+    assert_rows(near_duplicate_classes(documents(spark, enumerate(texts)), block_members=4), classes_of(texts))
+
+
+def test_a_stray_shares_a_part_with_all_that_it_matches(spark):
+    draw = Random(9)
+    texts = [edited(prose(n % 3, 50) + prose("refrain", 6) * (n % 4), draw.randrange(3), draw) for n in range(90)]
+    strays = [draw.random() < 0.5 for _ in texts]
+    rows = [(1, node, strays[node], text.encode()) for node, text in enumerate(texts)]
+    members = frame(spark, "group bigint, node bigint, stray boolean, payload binary", rows + rows[:5])
+    parts = [set() for _ in texts]
+    for _, node, part in rows_of(parts_of(members, Overlap(partial(shingles_of, width=5), Similarity().within_reach))):
+        parts[node].add(part)
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if strays[a] or strays[b]]
+    matching = [(a, b) for a, b in pairs if by_definition(texts[a], texts[b]) >= 0.8 - 1e-9]
+    assert len(matching) > 100 and all(parts[a] & parts[b] for a, b in matching)
+    assert not any(parts[a] & parts[b] for a, b in pairs if a % 3 != b % 3)
+
+
+def test_unlike_members_of_a_vast_group_are_not_all_compared(spark):
+    size, comparisons = 6000, spark.sparkContext.accumulator(0)
+
+    def matcher(payloads):
+        kinds = np.frombuffer(b"".join(payloads), np.uint64)[1::2]
+
+        def matches(one, others):
+            comparisons.add(len(others))
+            return kinds[others] == kinds[one]
+
+        return matches
+
+    # All have feature 0. The other makes two floods, many pairs, and members that are like no other.
+    kinds = [n % 2 if n < 1000 else n - n % 2 if n < 3000 else n for n in range(size)]
+    rows = [(1, node, np.array([0, kind + 1], np.uint64).tobytes()) for node, kind in enumerate(kinds)]
+    overlap = Overlap(lambda row: (np.frombuffer(row, np.uint64), np.full(2, 0.5)), lambda s, t: F.least(s, t) == 1)
+    links = spanning_links(frame(spark, "group bigint, node bigint, payload binary", rows), matcher, 100, overlap)
+    assert_rows(smallest_reachable(links), list(enumerate(kinds))[:3000])
+    assert comparisons.value < 100 * size
 
 
 def test_a_flood_of_matching_members_gives_about_one_link_each(spark):
