@@ -31,6 +31,10 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Beyond this many characters, a run of white space could exhaust the backtracking of the faster encoder.
 _FAST_CHARS = 200_000
 
+# That split always cuts where white space begins, so a long text is encoded in stretches that end at such a place.
+_STRETCH_CHARS = 50_000
+_STRETCH_END = re.compile(r"(?<=\S)[\x09-\x0D ]")
+
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -58,11 +62,12 @@ def token_pieces(
     return texts_of(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def encoder(definition: str) -> Callable[[str], np.ndarray]:
+def encoder(definition: str, stretch_chars: int = _STRETCH_CHARS) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids under the tokenizer ``definition``, with no special tokens added.
 
-    A plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster. Other tokenizers,
-    texts that spell out an added token and very long texts are left to ``tokenizers`` itself.
+    A plain byte-level BPE is run by ``tiktoken``, which gives the same ids several times faster, on about
+    ``stretch_chars`` characters at a time. Other tokenizers are left to ``tokenizers`` itself, as are stretches that
+    spell out an added token or have no place to end.
     """
     settings = json.loads(definition)
     tokenizer = cache(lambda: Tokenizer.from_str(json.dumps(settings | {"truncation": None, "padding": None})))
@@ -75,7 +80,19 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
         return general
     fast = tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
     added = re.compile("|".join(re.escape(token["content"]) for token in settings["added_tokens"]) or r"\A(?!)")
-    return lambda text: general(text) if len(text) > _FAST_CHARS or added.search(text) else fast.encode_to_numpy(text)
+
+    def encode(text: str) -> np.ndarray:
+        return general(text) if len(text) > _FAST_CHARS or added.search(text) else fast.encode_to_numpy(text)
+
+    return lambda text: np.concatenate([encode(stretch) for stretch in _stretches(text, stretch_chars)])
+
+
+def _stretches(text: str, size: int) -> Iterator[str]:
+    start = 0
+    while end := _STRETCH_END.search(text, start + size):
+        yield text[start : end.start()]
+        start = end.start()
+    yield text[start:]
 
 
 def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
@@ -87,6 +104,7 @@ def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
         or not splitter.get("use_regex", True)
         or model.get("type") != "BPE"
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or any(token["rstrip"] or _STRETCH_END.search(token["content"]) for token in settings["added_tokens"])
     ):
         return None
     unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
@@ -107,7 +125,7 @@ def _cut_documents(
         encode = encode or encoder(definition.value)
         pieces = []
         for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-            ids = np.append(encode(text.decode(errors="replace")), end_id).astype("<u4")
+            ids = np.append(encode(text.decode(errors="replace")), np.uint32(end_id)).astype("<u4", copy=False)
             ends = range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
                 pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

@@ -39,9 +39,10 @@ def sequences_of(packed, capacity: int) -> int:
     return table.sequence_id.nunique()
 
 
+@pytest.mark.parametrize("stretch_chars", [1, 50_000])
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    encode, tokenizer = encoder(definition(name)), Tokenizer.from_str(definition(name))
+def test_the_encoder_gives_the_tokenizers_own_ids(name, stretch_chars):
+    encode, tokenizer = encoder(definition(name), stretch_chars), Tokenizer.from_str(definition(name))
     parts = st.one_of(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), st.characters(codec="utf-8"))
 
     @settings(database=None, deadline=None, max_examples=500)
